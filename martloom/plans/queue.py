@@ -1,0 +1,109 @@
+"""Plans for a whole table of queued requests, held against a listing of the mart store.
+
+Requests hold their arguments as they were typed. Each is judged on its own against the same listing.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from martloom.feeds.purchases import find_earliest_month
+from martloom.functions.dates import month_end, month_of, readable_day
+from martloom.functions.rates import mart_currency_of
+from martloom.plans.launch import BACKFILL_MONTHS, LEVEL_INFIX
+from martloom.sources.inputs import Inputs, read_table
+from martloom.sources.sinks import report
+from martloom.sources.workspace import output_folder
+
+# A listing has only names and sizes. A folder below a thousandth of a MiB is taken for a failed run.
+LEAST_MART_BYTES = 1049
+
+
+def listed_marts(listing: DataFrame) -> DataFrame:
+    """The ``folder`` of every mart whose visible files in a store listing are large enough to hold data."""
+    sizes = listing.where("NOT startswith(file_name, '.')").groupBy("folder").agg(F.sum("size_bytes").alias("size"))
+    return sizes.where(F.col("size") >= LEAST_MART_BYTES).select("folder")
+
+
+def read_requests(requests: DataFrame, *, needs_level: bool) -> DataFrame:
+    """Add each request's ``day``, ``month``, ``currency`` and ``level``, and a ``refusal`` if it has one."""
+    day = readable_day("part_date")
+    level = F.expr("coalesce(loyalty_level, 1)")
+    refusal = F.when(day.isNull(), "unreadable part_date")
+    if needs_level:
+        refusal = refusal.when(level < 1, "loyalty_level below 1")
+    currency = mart_currency_of("dm_currency")
+    return requests.withColumns(
+        {"day": day, "month": month_of(day), "currency": currency, "level": level, "refusal": refusal}
+    )
+
+
+def accept_requests(requests: DataFrame, output: str, *, needs_level: bool) -> DataFrame:
+    """Return the requests that can be served, and report the others in ``refused_requests``."""
+    judged = read_requests(requests, needs_level=needs_level)
+    refused = judged.where("refusal IS NOT NULL").select(*requests.columns, "refusal")
+    report(refused, "refused requests", f"{output}/refused_requests")
+    return judged.where("refusal IS NULL")
+
+
+def months_in_reach(wanted: Column, first_month: int | None) -> Column:
+    """How many of the ``wanted`` months before a request's ``month`` the history has."""
+    if first_month is None:
+        return F.lit(0)
+    return F.greatest(F.least(wanted, F.col("month") - first_month), F.lit(0))
+
+
+def mart_folder(day: str, currency: str, level: str | None = None) -> Column:
+    """The folder of a mart, from the names of the columns that identify it."""
+    suffix = [] if level is None else [F.lit(LEVEL_INFIX), level]
+    return F.concat_ws("", day, F.lit("_"), currency, *suffix)
+
+
+def backfill_marts(requests: DataFrame, stored: DataFrame, first_month: int | None) -> DataFrame:
+    """Per accepted request, its currency mart and those that its back-fill covers, and which to build."""
+    wanted = F.when(F.col("check_prev_dates"), BACKFILL_MONTHS).otherwise(0)
+    marts = _reach_back(requests, months_in_reach(wanted, first_month))
+    planned = _with_must_build(marts.withColumn("folder", mart_folder("mart_date", "dm_currency")), stored)
+    return planned.select("request_id", "months_back", "mart_date", "dm_currency", "folder", "must_build")
+
+
+def chain_links(requests: DataFrame, stored: DataFrame, first_month: int | None) -> DataFrame:
+    """Per accepted request, the links of its loyalty chain, and which to build."""
+    links = _reach_back(requests, months_in_reach(F.col("level") - 1, first_month))
+    links = links.withColumn("chain_level", F.expr("reach - months_back + 1"))
+    links = links.withColumn("folder", mart_folder("mart_date", "dm_currency", "chain_level"))
+    planned = _with_must_build(links, stored)
+    return planned.select("request_id", "chain_level", "mart_date", "dm_currency", "folder", "must_build")
+
+
+def backfill_plan(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
+    """Decide for each queued request which currency marts must be built and which are already stored."""
+    output = output_folder(spark, output, "backfill_plan")
+    requests = accept_requests(read_table(spark, inputs, "mart_requests"), output, needs_level=False)
+    return backfill_marts(requests, *_state_of_store(spark, inputs))
+
+
+def loyalty_chain_plan(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
+    """Lay out each queued request's chain of loyalty marts and decide which links must be built."""
+    output = output_folder(spark, output, "loyalty_chain_plan")
+    requests = accept_requests(read_table(spark, inputs, "mart_requests"), output, needs_level=True)
+    return chain_links(requests, *_state_of_store(spark, inputs))
+
+
+def _state_of_store(spark: SparkSession, inputs: Inputs) -> tuple[DataFrame, int | None]:
+    stored = listed_marts(read_table(spark, inputs, "mart_files"))
+    return stored, find_earliest_month(read_table(spark, inputs, "transactions_currency"))
+
+
+def _reach_back(requests: DataFrame, reach: Column) -> DataFrame:
+    """One row for the requested day and one for each of the ``reach`` month ends before it."""
+    steps = requests.withColumn("reach", reach).selectExpr("*", "explode(sequence(0, reach)) AS months_back")
+    mart_date = F.when(F.expr("months_back = 0"), F.col("day")).otherwise(month_end(F.expr("month - months_back")))
+    return steps.withColumns({"mart_date": mart_date, "dm_currency": F.col("currency")})
+
+
+def _with_must_build(marts: DataFrame, stored: DataFrame) -> DataFrame:
+    """The requested mart is always built, an earlier one only if it is missing."""
+    marked = marts.join(stored.withColumn("is_stored", F.lit(True)), "folder", "left")
+    return marked.withColumn("must_build", F.expr("months_back = 0 OR is_stored IS NULL"))

@@ -1,0 +1,103 @@
+"""Keeping loyalty and offers current, even when a late row closes a gap in a customer's past.
+
+The state of a customer's month is one number: bit k says that they bought k months earlier. A purchase
+sets a bit in its own month and in the following months of a chain, so Spark emits exactly the months that
+it can affect, in whatever order rows come.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from martloom.analytics.buying import USUAL_LOYALTY_LEVEL
+from martloom.feeds.purchases import dated, identified
+from martloom.functions.attributes import offer_flag
+from martloom.functions.dates import month_label
+from martloom.marts.loyalty import effective_level, with_loyalty
+from martloom.plans.launch import checked_level
+from martloom.sources.inputs import Inputs, read_table
+from martloom.sources.upsert_table import UpsertTable
+from martloom.sources.workspace import output_folder
+from martloom.streaming.runs import replay, start_batches
+
+HIGHEST_LEVEL = 62
+
+_KEY = ["customer_id", "month"]
+_COLUMNS = [*_KEY, "loyal_months_nr", "customer_loyalty", "offer"]
+_SCHEMA = "customer_id string, month int, loyal_months_nr int, customer_loyalty int, offer int"
+
+
+def capped_streaks(feed: DataFrame, level: int) -> DataFrame:
+    """The ``streak`` of every buying month, up to ``level``, as one aggregation that also works on a stream."""
+    if checked_level(level) > HIGHEST_LEVEL:
+        raise ValueError(f"a stream keeps chains of up to {HIGHEST_LEVEL} months, not {level}")
+    reached = dated(feed).selectExpr("customer_id", "month", f"explode(sequence(0, {level - 1})) AS later")
+    return (
+        reached.groupBy("customer_id", F.expr("month + later AS month"))
+        .agg(F.expr("bit_or(shiftleft(1L, later)) AS bought"))
+        .where("bought & 1 = 1")
+        .selectExpr(*_KEY, "bit_count(bought & ~(bought + 1)) AS streak")
+    )
+
+
+def start_loyalty_offers(
+    feed: DataFrame,
+    customers: DataFrame,
+    output: str,
+    *,
+    loyalty_level: int = USUAL_LOYALTY_LEVEL,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Upsert the loyalty and offer of every customer month that a batch of the currency feed affects.
+
+    Chains are shorter in the first months of the history. If a row turns up that is older than all before
+    it, the months that used to be the first are judged again for every customer.
+    """
+    spark = feed.sparkSession
+    table = _offers_table(spark, output)
+    history_starts = UpsertTable(spark, f"{output}/history_starts", "month int", key=["month"])
+
+    def store_batch(changed: DataFrame, batch_id: int) -> None:
+        changed = changed.persist()
+        try:
+            known = history_starts.read(before=batch_id).selectExpr("month", "month AS old")
+            starts = known.unionByName(changed.select("month"), allowMissingColumns=True)
+            old_start, start = starts.agg(F.min("old"), F.min("month")).first()
+            streaks = identified(changed)
+            if start != old_start:
+                history_starts.upsert(spark.range(1).select(F.lit(start).alias("month")), batch_id)
+            if start != old_start and old_start is not None:
+                cut_short = table.read(before=batch_id).where(F.col("month") < old_start + loyalty_level - 1)
+                unchanged = cut_short.join(streaks, _KEY, "left_anti")
+                streaks = streaks.unionByName(unchanged.selectExpr(*_KEY, "loyal_months_nr AS streak"))
+            rows = with_loyalty(streaks, effective_level(loyalty_level, start)).join(customers, "customer_id", "left")
+            table.upsert(rows.withColumn("offer", offer_flag()).selectExpr(*_COLUMNS), batch_id)
+        finally:
+            changed.unpersist()
+
+    return start_batches(capped_streaks(feed, loyalty_level), output, store_batch, interval)
+
+
+def read_loyalty_offers(spark: SparkSession, output: str) -> DataFrame:
+    """The current loyalty and offer of every customer and buying month."""
+    return _offers_table(spark, output).read().select("customer_id", month_label().alias("part_month"), *_COLUMNS[2:])
+
+
+def stream_loyalty_offers(
+    spark: SparkSession, inputs: Inputs, output: str | None = None, *, loyalty_level: int = USUAL_LOYALTY_LEVEL
+) -> DataFrame:
+    """Replay the currency feed through the loyalty stream and return the stored customer months."""
+    output = output_folder(spark, output, "stream_loyalty_offers")
+    customers = read_table(spark, inputs, "customers")
+
+    def start(feed: DataFrame) -> StreamingQuery:
+        return start_loyalty_offers(feed, customers, output, loyalty_level=loyalty_level)
+
+    replay(spark, inputs, "transactions_currency", output, start)
+    return read_loyalty_offers(spark, output)
+
+
+def _offers_table(spark: SparkSession, output: str) -> UpsertTable:
+    return UpsertTable(spark, f"{output}/offers", _SCHEMA, key=_KEY)

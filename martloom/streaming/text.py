@@ -1,0 +1,73 @@
+"""Keeping word and bigram counts current.
+
+A batch is counted like a small collection, and its counts are added to the stored ones. Only the units that
+occur in the batch are written again. A batch reads the table as it stood before its own id, so running it
+twice gives the same result.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from martloom.sources.inputs import Inputs
+from martloom.sources.sinks import write_table
+from martloom.sources.upsert_table import UpsertTable
+from martloom.sources.workspace import materialize, output_folder
+from martloom.streaming.runs import replay, start_batches
+from martloom.text.archives import count_archives
+from martloom.text.counting import BIGRAMS, WORDS, Unit, count_units_and_texts, total_of
+
+
+def word_table(spark: SparkSession, output: str) -> UpsertTable:
+    """The word counts, as the archive stream keeps them."""
+    return UpsertTable(spark, f"{output}/counts", "word string, count bigint", key=["word"])
+
+
+def bigram_table(spark: SparkSession, output: str) -> UpsertTable:
+    """The bigram counts, as the file stream keeps them."""
+    return UpsertTable(spark, f"{output}/counts", "bigram string, count bigint, files bigint", key=["bigram"])
+
+
+def total_table(spark: SparkSession, output: str, unit: Unit) -> UpsertTable:
+    """The sum of a stream's counts: a single row."""
+    return UpsertTable(spark, f"{output}/{unit.total_folder}", f"{unit.total_column} bigint", key=[])
+
+
+def start_archive_word_count(archives: DataFrame, output: str, *, interval: str | None = None) -> StreamingQuery:
+    """Add the tokens of arriving archives to the stored counts, and quarantine the unreadable archives."""
+    spark = archives.sparkSession
+
+    def store_batch(batch: DataFrame, batch_id: int) -> None:
+        counts, unreadable = count_archives(batch, WORDS)
+        write_table(unreadable, f"{output}/quarantine/batch={batch_id}")
+        word_table(spark, output).add(counts, batch_id)
+        total_table(spark, output, WORDS).add(total_of(counts, WORDS), batch_id)
+
+    return start_batches(archives, output, store_batch, interval)
+
+
+def stream_archive_word_count(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
+    """Replay the archives through the word count stream and return the stored counts."""
+    output = output_folder(spark, output, "stream_archive_word_count")
+    replay(spark, inputs, "text_archives", output, lambda archives: start_archive_word_count(archives, output))
+    return word_table(spark, output).read()
+
+
+def start_file_bigram_count(corpus: DataFrame, output: str, *, interval: str | None = None) -> StreamingQuery:
+    """Add the bigrams of arriving files, and the number of files that hold each, to the stored counts."""
+    spark = corpus.sparkSession
+
+    def store_batch(batch: DataFrame, batch_id: int) -> None:
+        counts = materialize(count_units_and_texts(batch, BIGRAMS).withColumnRenamed("texts", "files"))
+        bigram_table(spark, output).add(counts, batch_id)
+        total_table(spark, output, BIGRAMS).add(total_of(counts, BIGRAMS), batch_id)
+
+    return start_batches(corpus, output, store_batch, interval)
+
+
+def stream_file_bigram_count(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
+    """Replay the corpus files through the bigram stream and return the stored counts."""
+    output = output_folder(spark, output, "stream_file_bigram_count")
+    replay(spark, inputs, "corpus_files", output, lambda corpus: start_file_bigram_count(corpus, output))
+    return bigram_table(spark, output).read()
