@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from martloom.feeds.purchases import earliest_month, identified
 from martloom.marts.loyalty import effective_level, with_loyalty, with_offer
 from martloom.operators.months import with_streak
+from martloom.plans.launch import checked_level
 
 # The number of months in a row that make a customer loyal in the reports, unless they are told otherwise.
 USUAL_LOYALTY_LEVEL = 3
@@ -20,6 +21,6 @@ def buying_months(purchases: DataFrame, *measures: Column) -> DataFrame:
 
 def loyal_months(purchases: DataFrame, customers: DataFrame, level: int, *measures: Column) -> DataFrame:
     """The buying months with the loyalty and offer columns that each month's loyalty mart would give them."""
-    chain = effective_level(level, earliest_month(purchases).scalar())
+    chain = effective_level(checked_level(level), earliest_month(purchases).scalar())
     streaks = with_streak(buying_months(purchases, *measures)).withColumn("level", chain)
     return with_offer(with_loyalty(streaks, F.col("level")), customers)

@@ -102,22 +102,17 @@ def purchase_gaps(spark: SparkSession, inputs: Inputs) -> DataFrame:
     return shopping_gaps(dated(read_table(spark, inputs, "transactions_plain")))
 
 
-def group_pieces(purchases: DataFrame) -> DataFrame:
-    """The ``pieces`` of every identified customer, month and product group, the null group included."""
-    return identified(purchases).groupBy("customer_id", "month", "product_group_name").agg(F.count("*").alias("pieces"))
-
-
 def favourite_groups(purchases: DataFrame) -> DataFrame:
-    """The ``product_group_name`` that each customer bought most of in each month, partitioned by customer."""
-    by_customer = group_pieces(purchases).repartition("customer_id")
-    return by_customer.groupBy("customer_id", "month").agg(favourite_group().alias("product_group_name"))
+    """The ``product_group_name`` that each customer bought most of in each month."""
+    return buying_months(purchases, favourite_group().alias("product_group_name"))
 
 
 def ranked_groups(purchases: DataFrame) -> DataFrame:
     """The product groups of each customer's month, ranked as the marts pick the favourite."""
     customer_month = Window.partitionBy("customer_id", "month")
     most_first = customer_month.orderBy(F.desc("pieces"), F.asc_nulls_last("product_group_name"))
-    return group_pieces(purchases).select(
+    pieces = identified(purchases).groupBy("customer_id", "month", "product_group_name").agg(F.count("*").alias("pieces"))
+    return pieces.select(
         month_label().alias("part_month"),
         "customer_id",
         "product_group_name",

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from martloom.analytics.buying import USUAL_LOYALTY_LEVEL, buying_months, loyal_months
 from martloom.analytics.customers import favourite_groups
+from martloom.feeds.arrival import month_closings
 from martloom.feeds.purchases import (
     currency_purchases,
     earliest_month,
@@ -20,7 +21,7 @@ from martloom.functions.numerals import or_zero
 from martloom.functions.rates import DEFAULT_CURRENCY
 from martloom.marts.loyalty import effective_level
 from martloom.marts.tables import MartTables
-from martloom.operators.months import months_away, with_streak
+from martloom.operators.months import month_order, months_away, with_streak
 from martloom.operators.ranking import first_free_positions, with_position
 from martloom.periods import last_day, month_number
 from martloom.plans.launch import checked_level
@@ -104,6 +105,33 @@ def offer_next_month_return(
     return returns_after_offers(purchases, read_table(spark, inputs, "customers"), loyalty_level)
 
 
+def offers_lost_to_late_rows(purchases: DataFrame, customers: DataFrame, level: int) -> DataFrame:
+    """The customer months that earn an offer now, but did not in the mart that was built when they closed.
+
+    A chain month was unseen at the close if the customer's first row of it had not yet arrived.
+    ``unseen_months`` counts those, and ``earned_at`` is the row number that completed the chain.
+    """
+    chain = month_order("customer_id").rangeBetween(1 - level, Window.currentRow)
+    return (
+        loyal_months(purchases, customers, level, F.min("row_num").alias("first_seen"))
+        .withColumn("arrivals", F.collect_list("first_seen").over(chain))
+        .join(F.broadcast(month_closings(purchases)), "month")
+        .where("offer = 1 AND array_max(arrivals) > closed_at")
+        .select(
+            month_label().alias("part_month"),
+            "customer_id",
+            F.expr("size(filter(arrivals, row_num -> row_num > closed_at)) AS unseen_months"),
+            F.array_max("arrivals").alias("earned_at"),
+        )
+    )
+
+
+def missed_offers(spark: SparkSession, inputs: Inputs, *, loyalty_level: int = USUAL_LOYALTY_LEVEL) -> DataFrame:
+    """List the customers who were denied a month's offer only because their purchases were delivered late."""
+    customers = read_table(spark, inputs, "customers")
+    return offers_lost_to_late_rows(read_purchases(spark, inputs), customers, loyalty_level)
+
+
 def audience_with_suggestions(tables: MartTables, month: int, level: int) -> DataFrame:
     """The customers with an offer in ``month``, each with their favourite group's best seller that is new to them.
 

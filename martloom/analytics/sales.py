@@ -10,6 +10,7 @@ from martloom.feeds.purchases import identified, plain_purchases, read_purchases
 from martloom.feeds.register import with_customer
 from martloom.functions.dates import month_label
 from martloom.functions.rates import DEFAULT_CURRENCY
+from martloom.marts.features import dearest_article
 from martloom.operators.months import month_order
 from martloom.operators.ranking import top_per_group, with_position
 from martloom.operators.sketches import SKETCH_BITS
@@ -63,7 +64,7 @@ def band_group_sales_summary(spark: SparkSession, inputs: Inputs, *, dm_currency
 
 def biggest_spenders(purchases: DataFrame, customers: DataFrame, places: int) -> DataFrame:
     """The customers with the highest spend in each month and age band, with their dearest article."""
-    dearest = F.expr("max_by(article_id, struct(price, ~row_num)) AS most_exp_article_id")
+    dearest = dearest_article().alias("most_exp_article_id")
     spends = buying_months(purchases, F.sum("price").alias("amount"), dearest).where("amount IS NOT NULL")
     band = ["month", "customer_group_by_age"]
     best = top_per_group(with_customer(spends, customers), band, [F.desc("amount"), "customer_id"], places)

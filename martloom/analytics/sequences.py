@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from martloom.feeds.purchases import identified, read_purchases
 from martloom.operators.graphs import page_rank, partner_components
-from martloom.operators.groups import with_group_total
+from martloom.operators.groups import with_group_figures
 from martloom.operators.ordered import with_next
 from martloom.sources.inputs import Inputs
 from martloom.sources.workspace import materialize
@@ -31,7 +31,7 @@ def step_counts(purchases: DataFrame) -> DataFrame:
         .groupBy("article_id", "next_article_id")
         .agg(F.count("*").alias("step_count"), F.count_distinct("customer_id").alias("buyers"))
     )
-    leaving = with_group_total(counts, "article_id", "step_count", "leaving", salt_by="next_article_id")
+    leaving = with_group_figures(counts, "article_id", F.sum("step_count").alias("leaving"))
     return leaving.selectExpr(*counts.columns, "step_count / leaving AS share")
 
 

@@ -65,6 +65,14 @@ FROM {BUYERS}
 LEFT JOIN (SELECT * REPLACE ((month - INTERVAL 1 MONTH)::DATE AS month) FROM {_MONTHLY_SPEND}) USING (customer_id, month)
 WHERE month < (SELECT max(month) FROM {_BOUGHT}) GROUP BY 1, 2"""
 
+MISSED_OFFERS = f"""
+WITH arrivals AS (
+    SELECT customer_id, month AS link, min(row_num) AS row_num, min(open_month) AS open_month
+    FROM (SELECT *, max(month) OVER (ORDER BY row_num) AS open_month FROM {PURCHASES}) GROUP BY ALL)
+SELECT {MONTH_LABEL} AS part_month, customer_id, count(*)::INTEGER AS unseen_months, max(row_num) AS earned_at
+FROM {BUYERS} JOIN arrivals USING (customer_id)
+WHERE loyal AND ready AND date_diff('month', link, month) BETWEEN 0 AND 2 AND open_month > month GROUP BY ALL"""
+
 OFFER_AUDIENCE = f"""
 WITH feed AS {PURCHASES},
 audience AS (SELECT customer_id, most_freq_product_group_name FROM ({LOYALTY_OFFER_MART}) WHERE offer = 1),

@@ -43,10 +43,7 @@ def with_converted_prices(feed: DataFrame, targets: Mapping[str, str], *, strict
     price = F.when(is_readable_rates("_rates"), readable_double("price"))
     if strict:
         price = F.coalesce(price, F.expr("raise_error(concat('unreadable price or rates in row ', row_num))"))
-    products = {
-        name: F.col("_price") * F.coalesce(quoted_rate("_rates", currency), F.lit(1.0))
-        for name, currency in targets.items()
-    }
+    products = {name: F.col("_price") * quoted_rate("_rates", currency, 1.0) for name, currency in targets.items()}
     return (
         feed.withColumn("_rates", standard_rates())
         .withColumn("_price", price)

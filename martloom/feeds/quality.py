@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martloom.feeds.purchases import with_padded_articles
+from martloom.functions.attributes import padded_article_id
 from martloom.functions.dates import readable_day
 from martloom.functions.numerals import readable_double
 from martloom.functions.rates import is_readable_rates, standard_rates
@@ -67,3 +68,54 @@ def orphan_keys(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """List the ids in the feeds that the master data does not know, with their rows and first and last day."""
     tables = ("transactions_plain", "transactions_currency", "articles", "customers")
     return unknown_ids(*[read_table(spark, inputs, name) for name in tables])
+
+
+def key_health(articles: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per master table: its rows and distinct keys, the rows without a key, and the keys that repeat."""
+    keys = articles.selectExpr("'articles' AS master_table", "article_id AS key").unionByName(
+        customers.selectExpr("'customers' AS master_table", "customer_id AS key")
+    )
+    return (
+        keys.groupBy("master_table", "key")
+        .count()
+        .groupBy("master_table")
+        .agg(
+            F.expr("sum(count) AS row_count"),
+            F.expr("count(key) AS distinct_keys"),
+            F.expr("sum(IF(key IS NULL, count, 0)) AS keyless_rows"),
+            F.expr("count_if(key IS NOT NULL AND count > 1) AS repeated_keys"),
+        )
+    )
+
+
+def master_key_audit(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Check the keys of the catalogue and the register. A repeated key multiplies rows and spend in every mart."""
+    return key_health(read_table(spark, inputs, "articles"), read_table(spark, inputs, "customers"))
+
+
+def repair_outcomes(plain: DataFrame, currency: DataFrame, articles: DataFrame) -> DataFrame:
+    """Per feed, the ids and rows that match the catalogue as they are, only once padded, or not at all."""
+    used = (
+        plain.selectExpr("'plain' AS feed", "article_id")
+        .unionByName(currency.selectExpr("'currency' AS feed", "article_id"))
+        .groupBy("feed", "article_id")
+        .count()
+        .withColumn("padded_id", padded_article_id())
+    )
+    outcome = (
+        F.when(F.isnull("article_id"), "no_id")
+        .when(F.isnull("is_known"), "unknown")
+        .when(F.expr("padded_id = article_id"), "intact")
+        .otherwise("needs_padding")
+    )
+    return (
+        used.join(articles.selectExpr("article_id AS padded_id", "true AS is_known"), "padded_id", "left")
+        .groupBy("feed", outcome.alias("outcome"))
+        .agg(F.count("article_id").alias("article_ids"), F.sum("count").alias("row_count"))
+    )
+
+
+def article_id_repair_audit(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Show how many rows of each feed find their product group only once the leading zeros are put back."""
+    tables = ("transactions_plain", "transactions_currency", "articles")
+    return repair_outcomes(*[read_table(spark, inputs, name) for name in tables])

@@ -89,6 +89,21 @@ FROM (SELECT feed, 'customer' AS kind, customer_id AS orphan_id, day FROM feeds
       UNION ALL SELECT feed, 'article', article_id, day FROM feeds ANTI JOIN articles USING (article_id))
 WHERE orphan_id IS NOT NULL GROUP BY ALL"""
 
+MASTER_KEY_AUDIT = """
+SELECT master_table, count(*) AS row_count, count(DISTINCT key) AS distinct_keys, count(*) - count(key) AS keyless_rows,
+       count(DISTINCT key) FILTER (copies > 1) AS repeated_keys
+FROM (SELECT 'articles' AS master_table, article_id AS key, count(*) OVER (PARTITION BY article_id) AS copies FROM articles
+      UNION ALL SELECT 'customers', customer_id, count(*) OVER (PARTITION BY customer_id) FROM customers)
+GROUP BY ALL"""
+
+ARTICLE_ID_REPAIR_AUDIT = f"""
+SELECT feed, CASE WHEN raw_id IS NULL THEN 'no_id' WHEN article_id IS NULL THEN 'unknown'
+                  WHEN raw_id = padded_id THEN 'intact' ELSE 'needs_padding' END AS outcome,
+       count(DISTINCT raw_id) AS article_ids, count(*) AS row_count
+FROM (SELECT 'plain' AS feed, article_id AS raw_id, {PADDED_ARTICLE_ID} AS padded_id FROM transactions_plain
+      UNION ALL SELECT 'currency', article_id, {PADDED_ARTICLE_ID} FROM transactions_currency)
+LEFT JOIN articles ON article_id = padded_id GROUP BY ALL"""
+
 _IS_LATE = "max(month) OVER (ORDER BY row_num) > month"
 
 MONTH_COVERAGE = f"""

@@ -56,9 +56,9 @@ def double_to_money(value: ColumnOrName) -> Column:
     coarsest multiple of ten that is still the same double is picked by hand.
     """
     value = as_column(value)
-    whole = value.try_cast("bigint").cast("decimal(20,0)")
-    money = F.when(value.isNull() | (F.abs(value) < _WHOLE_DOUBLES), value.try_cast(MONEY))
-    for zeros in (3, 2, 1):
-        shorter = F.bround(whole, -zeros)
-        money = money.when(shorter.cast("double") == value, shorter.try_cast(MONEY))
-    return money.otherwise(whole.try_cast(MONEY))
+    whole = value.cast("bigint")
+    multiples = [F.bround(whole, -zeros) for zeros in (3, 2, 1)]
+    shortest = F.coalesce(*[F.when(multiple == value, multiple) for multiple in multiples], whole)
+    return F.when(F.abs(value).between(_WHOLE_DOUBLES, _TOO_LARGE), shortest.try_cast(MONEY)).otherwise(
+        value.try_cast(MONEY)
+    )

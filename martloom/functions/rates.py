@@ -9,7 +9,6 @@ All repetitions are possessive, so that a long text costs neither backtracking n
 from __future__ import annotations
 
 import math
-import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -55,12 +54,16 @@ def is_readable_rates(rates: ColumnOrName) -> Column:
     return rates.isNotNull() & (rates.rlike(_USUAL_MAP) | (rates.rlike(_ANY_MAP) & ~infinite))
 
 
-def quoted_rate(rates: ColumnOrName, currency: str) -> Column:
-    """The rate that a readable map quotes for ``currency``: the last if there are several, null if none."""
-    last_quote = rf'(?s)\A.*"(?<!\\"){re.escape(currency)}"{_GAP}:{_GAP}([-+.\dE]++)'
-    quote = F.regexp_extract(rates, last_quote, 1)
-    # Casting the empty text of a missing quote would throw and catch an exception per row.
-    return F.nullif(quote, F.lit("")).try_cast("double")
+def quoted_rate(rates: ColumnOrName, currency: str, default: float | None = None) -> Column:
+    """The rate that a readable map quotes for ``currency``: the last if there are several, else ``default``.
+
+    In a readable map the quoted name can only be that key, or the end of a key with an escaped quote. So
+    plain string search finds it, at a third of the cost of a pattern.
+    """
+    key = f'"{currency}"'
+    searched = F.concat(F.lit(f"{key}:NaN,"), F.replace(rates, F.lit(f"\\{key}")))
+    quote = F.substring_index(F.substring_index(searched, key, -1), ",", 1)
+    return F.nanvl(F.btrim(quote, F.lit(":} \t\n\r")).try_cast("double"), F.lit(default))
 
 
 def all_quotes(rates: ColumnOrName) -> Column:

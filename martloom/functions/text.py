@@ -41,19 +41,15 @@ def words(text: ColumnOrName = "text") -> Column:
     return F.array_remove(tokens(text), "")
 
 
-def adjacent(items: ColumnOrName, size: int) -> Column:
-    """Every run of ``size`` neighbours in an array, as structs with the fields ``w0``, ``w1`` and so on."""
+def with_followers(items: ColumnOrName, followers: int) -> Column:
+    """Each element of an array with those after it, as structs of ``w0``, ``w1``, ...; null past the end."""
     items = as_column(items)
-    runs = F.greatest(F.size(items) - (size - 1), F.lit(0))
-    return F.arrays_zip(*[F.slice(items, offset + 1, runs).alias(f"w{offset}") for offset in range(size)])
-
-
-def ngrams(items: ColumnOrName, size: int) -> Column:
-    """Every run of ``size`` neighbours in an array of tokens, each joined by single spaces."""
-    if size < 1:
-        raise ValueError(f"an n-gram has at least one token, not {size}")
-    if size == 1:
-        return as_column(items)
-    return F.transform(
-        adjacent(items, size), lambda run: F.concat_ws(" ", *[run[f"w{offset}"] for offset in range(size)])
-    )
+    shifted = [F.slice(items, offset + 1, F.size(items)).alias(f"w{offset}") for offset in range(1, followers + 1)]
+    return F.arrays_zip(items.alias("w0"), *shifted)
+
+
+def bigrams(items: ColumnOrName) -> Column:
+    """Every two neighbours in an array of tokens, joined by a space."""
+    items = as_column(items)
+    pairs = F.greatest(F.size(items) - 1, F.lit(0))
+    return F.zip_with(F.slice(items, 1, pairs), F.slice(items, 2, pairs), lambda one, two: F.concat_ws(" ", one, two))

@@ -17,7 +17,7 @@ from martloom.marts.schemas import CURRENCY_MART
 from martloom.marts.tables import MartTables
 from martloom.periods import parse_day
 from martloom.plans.launch import BACKFILL_MONTHS, MartKey, earlier_month_ends
-from martloom.plans.queue import listed_marts
+from martloom.plans.requests import listed_marts
 from martloom.sources.inputs import Inputs, read_table
 from martloom.sources.mart_store import MartStore
 from martloom.sources.sinks import replace_partitions
@@ -26,6 +26,11 @@ from martloom.sources.workspace import output_folder
 log = logging.getLogger(__name__)
 
 
+def as_currency_mart(features: DataFrame, customers: DataFrame) -> DataFrame:
+    """Customer months as mart rows: with age band and month label, in the stored column order."""
+    return with_customer(features, customers).withColumn("part_date", month_label()).selectExpr(*CURRENCY_MART.names)
+
+
 def currency_marts(
     tables: MartTables,
     currencies: Collection[str],
@@ -35,8 +40,7 @@ def currency_marts(
 ) -> DataFrame:
     """The currency marts of the given months, or of all, in each of ``currencies``."""
     features = currency_features(tables.feed, tables.articles, currencies, months, row_num_as_text=row_num_as_text)
-    marts = with_customer(features, tables.customers).withColumn("part_date", month_label())
-    return marts.select(*CURRENCY_MART.names)
+    return as_currency_mart(features, tables.customers)
 
 
 def store_currency_marts(tables: MartTables, store: MartStore, keys: Sequence[MartKey]) -> DataFrame:

@@ -1,14 +1,14 @@
 """What a customer bought in a month: the core of every mart.
 
-All features, for any number of months and currencies, come from one scan and two stacked aggregations.
-The first is by month, customer and product group, and combines rows inside each task before it shuffles,
-so a till account with a third of the feed sends a handful of rows per task. Its result is partitioned by
-customer alone, which the second aggregation, the loyalty window and the join with the register all reuse.
+All features, for any number of months and currencies, come from one scan and one aggregation, which runs on
+a stream as well as on a table. A customer month's buffer has a fixed size but for one entry per product
+group, and is filled inside each task before the shuffle. So a till account with a third of the feed sends
+one row per task and month.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,11 +23,23 @@ from martloom.feeds.purchases import (
 
 
 def favourite_group() -> Column:
-    """Aggregate rows of ``product_group_name`` and ``pieces`` to the group with most pieces.
+    """Aggregate purchases to the ``product_group_name`` with most pieces.
 
-    The null group competes. Ties go to the smallest name, and to null last.
+    The null group competes. Ties go to the smallest name, and to null last: ``mode`` would skip nulls, so
+    it is given a stand-in that sorts after every name.
     """
-    return F.expr("min(struct(-pieces, product_group_name IS NULL, product_group_name)).product_group_name")
+    tagged = "coalesce(concat('0', product_group_name), '1')"
+    return F.expr(f"substring(nullif(mode({tagged}, true), '1'), 2)")
+
+
+def dearest_article(price: str = "price", tie_break: str = "row_num") -> Column:
+    """Aggregate purchases to the ``article_id`` with the highest price, unpriced ones last."""
+    return F.expr(f"min(struct({price} IS NULL, -{price}, {tie_break}, article_id)).article_id")
+
+
+def group_count() -> Column:
+    """Aggregate purchases to the number of their distinct, known product groups."""
+    return F.expr("bigint(size(collect_set(product_group_name)))")
 
 
 def plain_features(feed: DataFrame, articles: DataFrame, months: Collection[int] | None = None) -> DataFrame:
@@ -36,11 +48,7 @@ def plain_features(feed: DataFrame, articles: DataFrame, months: Collection[int]
     It has no row order, so of equally dear articles the one bought first wins, then the smallest id.
     """
     purchases = with_product_group(plain_purchases(feed, months), articles)
-
-    def dearest_first(price: str) -> str:
-        return f"struct({price} IS NULL, -{price}, t_dat, article_id IS NULL, article_id)"
-
-    return _features(purchases, {"price": None}, dearest_first).drop("dm_currency")
+    return _features(purchases, {"price": None}, "t_dat, article_id IS NULL").drop("dm_currency")
 
 
 def currency_features(
@@ -58,43 +66,28 @@ def currency_features(
     """
     prices = {f"price_{currency}": currency for currency in currencies}
     purchases = with_product_group(with_converted_prices(with_padded_articles(dated(feed, months)), prices), articles)
-    arrival = "CAST(row_num AS string)" if row_num_as_text else "row_num"
-
-    def dearest_first(price: str) -> str:
-        return f"struct({price} IS NULL, -{price}, {arrival}, article_id)"
-
-    return _features(purchases, prices, dearest_first)
+    return _features(purchases, prices, "string(row_num)" if row_num_as_text else "row_num")
 
 
-def _features(purchases: DataFrame, prices: Mapping[str, str | None], dearest_first: Callable[[str], str]) -> DataFrame:
+def _features(purchases: DataFrame, prices: Mapping[str, str | None], tie_break: str) -> DataFrame:
     """Aggregate all ``prices`` (column name to currency) side by side, then give each a row of its own."""
-    by_group = purchases.groupBy("month", "customer_id", "product_group_name").agg(
-        F.count("*").alias("pieces"),
-        *[F.expr(f"sum({price}) AS {price}_sum") for price in prices],
-        *[F.expr(f"count({price}) AS {price}_count") for price in prices],
-        *[F.expr(f"min({dearest_first(price)}) AS {price}_dearest") for price in prices],
-    )
     spend = [
         F.struct(
             F.lit(currency).alias("dm_currency"),
-            F.expr(f"sum({price}_sum) AS transaction_amount"),
-            F.expr(f"sum({price}_count) AS number_of_articles"),
-            if_identified(F.expr(f"min({price}_dearest).article_id")).alias("most_exp_article_id"),
+            F.sum(price).alias("transaction_amount"),
+            F.count(price).alias("number_of_articles"),
+            _if_identified(dearest_article(price, tie_break)).alias("most_exp_article_id"),
         )
         for price, currency in prices.items()
     ]
-    by_customer = (
-        by_group.repartition("customer_id")
-        .groupBy("customer_id", "month")
-        .agg(
-            if_identified(F.count("product_group_name")).alias("number_of_product_groups"),
-            if_identified(favourite_group()).alias("most_freq_product_group_name"),
-            F.array(*spend).alias("spend"),
-        )
+    customer_months = purchases.groupBy("customer_id", "month").agg(
+        _if_identified(group_count()).alias("number_of_product_groups"),
+        _if_identified(favourite_group()).alias("most_freq_product_group_name"),
+        F.array(*spend).alias("spend"),
     )
-    return by_customer.select("*", F.inline_outer("spend")).drop("spend")
+    return customer_months.selectExpr("* EXCEPT (spend)", "inline_outer(spend)")
 
 
-def if_identified(feature: Column) -> Column:
+def _if_identified(feature: Column) -> Column:
     """Purchases without a customer are totalled, so that no money goes missing, but describe nobody."""
     return F.when(F.expr("customer_id IS NOT NULL"), feature)

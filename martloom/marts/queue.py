@@ -18,7 +18,7 @@ from martloom.marts.schemas import LOYALTY_MART
 from martloom.marts.tables import MartTables
 from martloom.operators.months import with_streak
 from martloom.plans.launch import MartKey
-from martloom.plans.queue import accept_requests, mart_folder, months_in_reach
+from martloom.plans.requests import accept_requests, mart_folder, months_in_reach
 from martloom.sources.inputs import Inputs, read_table
 from martloom.sources.mart_store import MartStore
 from martloom.sources.workspace import output_folder

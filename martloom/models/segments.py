@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from martloom.analytics.customers import customer_profiles
 from martloom.feeds.purchases import read_purchases
 from martloom.functions.rates import DEFAULT_CURRENCY
+from martloom.marts.features import group_count
 from martloom.sources.inputs import Inputs
 from martloom.sources.sinks import report
 from martloom.sources.workspace import output_folder
@@ -51,7 +52,7 @@ def customer_segments(
 ) -> DataFrame:
     """Sort the buyers into segments of similar behaviour, and store the scaling and the segment centres."""
     output = output_folder(spark, output, "customer_segments")
-    breadth = F.expr("bigint(size(collect_set(product_group_name))) AS product_groups")
+    breadth = group_count().alias("product_groups")
     profiles = customer_profiles(read_purchases(spark, inputs, dm_currency, with_groups=True), breadth)
     scaling = report(scaling_of(profiles), "segment scaling", f"{output}/scaling")
     if scaling[0]["mean"] is None:
@@ -68,7 +69,8 @@ def _log(measure: str) -> Column:
 
 
 def _tightest_fit(points: DataFrame, segments: int) -> KMeansModel:
-    learners = [KMeans(k=segments, seed=seed, maxIter=20, tol=0.02, predictionCol="segment") for seed in _SEEDS]
+    # The default block solver fails when there are fewer distinct points than centres.
+    learners = [KMeans(k=segments, seed=seed, tol=0.02, solver="row", predictionCol="segment") for seed in _SEEDS]
     with ThreadPoolExecutor(len(learners)) as pool:
         models = pool.map(lambda learner: learner.fit(points), learners)
         return min(models, key=lambda model: model.summary.trainingCost)

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martloom.operators.groups import with_group_total
-from martloom.sources.workspace import materialize
+from martloom.operators.groups import with_group_figures
+from martloom.sources.workspace import materialize, materialize_lookup
 
+# Scores are broadcast while their ids and values take less than this; beyond it they are joined by shuffle.
+BROADCAST_BYTES = 32 * 2**20
+
+_BYTES_PER_SCORE = 32
 _ITERATIONS_PER_CHECKPOINT = 5
 
 
@@ -16,36 +20,49 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
 
     Nodes without successors hand their score to all nodes alike. Summing it up separately would cost a
     job per iteration, so one more node, the *pool* (with a null id), always holds a copy of that sum: it
-    receives whatever those nodes receive, and has an edge to every node. An iteration is then one join and
-    one aggregation.
+    receives whatever those nodes receive, and has a link to every node. An iteration is then one join and
+    one aggregation, and needs no shuffle at all while the scores are small enough to broadcast.
     """
     edges = materialize(edges)
-    ends = edges.selectExpr("stack(2, source, false, target, true) AS (node, is_dead_end)")
-    nodes = materialize(ends.groupBy("node").agg(F.bool_and("is_dead_end").alias("is_dead_end")))
-    size, dead_ends = nodes.agg(F.count("*"), F.count_if("is_dead_end")).first()
+    ends = edges.selectExpr("stack(2, source, weight, target, NULL) AS (node, weight)")
+    nodes = materialize_lookup(ends.groupBy("node").agg(F.sum("weight").alias("outgoing")))
+    size, dead_ends, score_bytes = nodes.selectExpr(
+        "count(*)", "count_if(outgoing IS NULL)", f"coalesce(sum(octet_length(node) + {_BYTES_PER_SCORE}), 0)"
+    ).first()
     even = F.lit(1 / max(size, 1))
-
-    outgoing = with_group_total(edges, "source", "weight", "outgoing", salt_by="target")
-    links = outgoing.selectExpr("source", "target AS node", "weight / outgoing AS share").join(nodes, "node")
-    links = links.unionByName(nodes.withColumn("share", even), allowMissingColumns=True)
-    links = links.withColumn("node", F.expr("explode(IF(is_dead_end, array(node, NULL), array(node)))"))
+    links = materialize(_links_with_pool(edges, nodes, even))
     pool = edges.sparkSession.range(1).select((even * dead_ends).alias("score"))
-    # The pool's edge to itself keeps it in the scores when no node is a dead end.
-    links = links.drop("is_dead_end").unionByName(pool.selectExpr("0D AS share"), allowMissingColumns=True)
-    links = materialize(links)
+    scores = nodes.select("node", even.alias("score")).unionByName(pool, allowMissingColumns=True)
 
-    # The share that every node gets regardless of edges travels along the pool's edges too.
-    sent = F.col("score") * damping + F.when(F.isnull("node"), 1 - damping).otherwise(0.0)
-    sending = [F.col("node").alias("sender"), sent.alias("sent")]
+    broadcast = score_bytes <= BROADCAST_BYTES
+    if broadcast:
+        links = links.repartition(edges.sparkSession.sparkContext.defaultParallelism, "node").persist()
+    # The share that every node gets regardless of links travels along the pool's links too.
+    sending = ["node AS sender", f"score * {damping}D + IF(node IS NULL, 1 - {damping}D, 0) AS sent"]
     from_sender, received = F.expr("source <=> sender"), F.expr("sum(sent * share) AS score")
-    scores = nodes.select("node", even.alias("score")).unionByName(pool, allowMissingColumns=True)
-    for iteration in range(iterations):
-        if iteration and iteration % _ITERATIONS_PER_CHECKPOINT == 0:
-            scores = materialize(scores)
-        scores = links.join(scores.select(*sending), from_sender).groupBy("node").agg(received)
+    try:
+        for remaining in reversed(range(iterations)):
+            sent = scores.selectExpr(*sending)
+            scores = links.join(F.broadcast(sent) if broadcast else sent, from_sender).groupBy("node").agg(received)
+            if remaining % _ITERATIONS_PER_CHECKPOINT == 0:
+                scores = materialize(scores)
+    finally:
+        links.unpersist()
     return scores.where("node IS NOT NULL")
 
 
+def _links_with_pool(edges: DataFrame, nodes: DataFrame, even: Column) -> DataFrame:
+    """The ``share`` of its score that each ``source`` passes to each ``node``, the pool included."""
+    shares = edges.join(nodes.withColumnRenamed("node", "source"), "source")
+    shares = shares.selectExpr("source", "target AS node", "weight / outgoing AS share").join(nodes, "node")
+    from_pool = nodes.withColumn("share", even)
+    links = shares.unionByName(from_pool, allowMissingColumns=True).selectExpr(
+        "source", "share", "explode(IF(outgoing IS NULL, array(node, NULL), array(node))) AS node"
+    )
+    # An empty link from the pool to itself keeps it among the scores when no node is a dead end.
+    return links.unionByName(edges.sparkSession.range(1).selectExpr("0D AS share"), allowMissingColumns=True)
+
+
 def partner_components(partners: DataFrame) -> DataFrame:
     """Add ``component``, its smallest node, and ``size`` to a table that gives each ``node`` one ``partner``.
 
@@ -70,5 +87,5 @@ def partner_components(partners: DataFrame) -> DataFrame:
         if on_the_way == before:
             raise ValueError("the partners form a cycle of more than two nodes")
 
-    components = climbing.groupBy("ancestor").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return climbing.join(materialize(components), "ancestor").select("node", "partner", "component", "size")
+    named = with_group_figures(climbing, "ancestor", F.min("node").alias("component"), F.count("*").alias("size"))
+    return named.select("node", "partner", "component", "size")

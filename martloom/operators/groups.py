@@ -1,20 +1,17 @@
-"""Group totals on every row, without bringing a group together."""
+"""Group figures on every row, without bringing a group together."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame
 
-_SALTS = 1024
+from martloom.sources.workspace import materialize_lookup
 
 
-def with_group_total(rows: DataFrame, key: str, value: str, name: str, *, salt_by: str) -> DataFrame:
-    """Add, as ``name``, the sum of ``value`` over all rows with the same non-null ``key``.
+def with_group_figures(rows: DataFrame, key: str, *figures: Column) -> DataFrame:
+    """Add aggregates over all rows with the same non-null ``key``. ``rows`` is read twice.
 
-    A key's rows are salted by the hash of ``salt_by``. Only the sums of its salts meet in one task, and
-    the join that hands the total back is spread over the same salts. ``rows`` is read twice.
+    A window would put a hot key in one task. So would a join straight onto the aggregation, because Spark
+    splits a skewed join only if both sides come directly from a shuffle. Storing the aggregates first lets
+    it broadcast them if they are few, and split the hot key if they are not.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(salt_by), F.lit(_SALTS)))
-    sums = salted.groupBy(key, "_salt").agg(F.sum(value).alias(name))
-    totals = sums.withColumn(name, F.sum(name).over(Window.partitionBy(key)))
-    return salted.join(totals, [key, "_salt"]).drop("_salt")
+    return rows.join(materialize_lookup(rows.groupBy(key).agg(*figures)), key)

@@ -1,23 +1,30 @@
 """Running totals and successors over groups of any size.
 
 A window sends its whole group to one task. These operators cut the sort order into *slices* instead, run
-the window inside each slice and carry the little that is needed across the borders. The cuts are rows
-picked by hash, so slices are about even however the keys are skewed. They only balance the work: every row
-is processed, and the result is the same wherever they fall.
+the window inside each slice and carry the little that is needed across the borders. As in a range
+partitioning, the cuts are quantiles of a sample, so slices are even however the keys are skewed. They only
+balance the work: every row is processed, and the result is the same wherever they fall.
 
-A row's slice is a function of its own values, so a retried task puts it in the same slice again.
+Unlike a partition id, a row's slice is a function of its own values. So it takes no shuffle to assign, and
+a retried task assigns it the same again.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+# A table of up to this many rows is a single slice. Larger ones get a slice per as many rows, up to a number
+# that keeps every core and shuffle partition busy.
+ROWS_PER_SLICE = 25_000
+
 _SLICE = "_slice"
 _SLICES_PER_CORE = 8
-_MOST_CUTS = 2**15
+_MOST_SLICES = 2**13
+_SAMPLES_PER_SLICE = 20
 
 
 def with_running_totals(
@@ -26,25 +33,20 @@ def with_running_totals(
     """Add each weight's sum up to and including the row as ``<name>``, and its group's as ``<name>_total``.
 
     A weight of 1 numbers the rows. The order is ascending and must have no ties; group keys must not be
-    null. ``rows`` is read three times, so materialize it if it is costly.
+    null. ``rows`` is read several times, so materialize it if it is costly.
     """
-    sliced, _ = _slice(rows, [*partition_by, *order_by])
-    piece = [*partition_by, _SLICE]
+    slices, size = _count_slices(rows)
+    if slices <= 1:
+        return rows.withColumns(_totals(weights, Window.partitionBy(*partition_by).orderBy(*order_by)))
 
-    # This window sees one row per slice of a group.
-    slices = Window.partitionBy(*partition_by).orderBy(_SLICE)
-    earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
-    every = slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    columns, piece = [*partition_by, *order_by], [*partition_by, _SLICE]
+    sliced = _with_slice(rows, columns, _cuts(rows, columns, slices, size), slices)
     sums = sliced.groupBy(*piece).agg(*[F.sum(weight).alias(name) for name, weight in weights.items()])
-    carried = sums.select(
-        *piece,
-        *[F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(name) for name in weights],
-        *[F.sum(name).over(every).alias(f"{name}_total") for name in weights],
-    )
+    over_slices = _totals({name: F.col(name) for name in weights}, Window.partitionBy(*partition_by).orderBy(_SLICE))
+    carried = sums.withColumns(over_slices | {name: over_slices[name] - F.col(name) for name in weights})
 
-    inside = Window.partitionBy(*piece).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    totals = {name: F.col(name) + F.sum(weight).over(inside) for name, weight in weights.items()}
-    return sliced.join(carried, piece).withColumns(totals).drop(_SLICE)
+    inside = _totals(weights, Window.partitionBy(*piece).orderBy(*order_by))
+    return sliced.join(carried, piece).withColumns({name: F.col(name) + inside[name] for name in weights}).drop(_SLICE)
 
 
 def with_next(rows: DataFrame, key: str, order_by: Sequence[str], value: str, name: str) -> DataFrame:
@@ -53,27 +55,47 @@ def with_next(rows: DataFrame, key: str, order_by: Sequence[str], value: str, na
     The order is ascending and must have no ties; keys and values must not be null. It takes one shuffle:
     a slice starts with its cut, so the row that follows a slice is known beforehand.
     """
-    sliced, cuts = _slice(rows, [key, *order_by, value])
+    slices, size = _count_slices(rows)
+    if slices <= 1:
+        return rows.withColumn(name, F.lead(value).over(Window.partitionBy(key).orderBy(*order_by)))
+
+    columns = [key, *order_by, value]
+    cuts = _cuts(rows, columns, slices, size)
     inside = F.lead(value).over(Window.partitionBy(key, _SLICE).orderBy(*order_by))
     following = F.get(cuts, F.col(_SLICE))
     across = F.when(following[key] == F.col(key), following[value])
-    return sliced.withColumn(name, F.coalesce(inside, across)).drop(_SLICE)
+    return _with_slice(rows, columns, cuts, slices).withColumn(name, F.coalesce(inside, across)).drop(_SLICE)
+
+
+def _totals(weights: Mapping[str, Column], order: WindowSpec) -> dict[str, Column]:
+    frames = {"": Window.currentRow, "_total": Window.unboundedFollowing}
+    return {
+        name + suffix: F.sum(weight).over(order.rowsBetween(Window.unboundedPreceding, end))
+        for name, weight in weights.items()
+        for suffix, end in frames.items()
+    }
+
 
+def _count_slices(rows: DataFrame) -> tuple[int, int]:
+    """The number of slices to cut ``rows`` into, and the number of rows."""
+    spark, size = rows.sparkSession, rows.count()
+    busy = max(int(spark.conf.get("spark.sql.shuffle.partitions")), _SLICES_PER_CORE * spark.sparkContext.defaultParallelism)
+    return min(math.ceil(size / ROWS_PER_SLICE), busy, _MOST_SLICES), size
 
-def _slice(rows: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, Column]:
-    """Number each row by how many cuts sort at or before it, and return the sorted cuts as a constant."""
-    spark = rows.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    count = min(max(partitions, _SLICES_PER_CORE * spark.sparkContext.defaultParallelism), _MOST_CUTS)
 
-    sort_key = F.struct(*columns)
-    picked = rows.select(sort_key.alias("cut")).orderBy(F.xxhash64("cut")).limit(count)
-    listed = picked.agg(F.sort_array(F.collect_list("cut")).alias("cuts"))
-    cuts = F.from_json(F.lit(listed.select(F.to_json("cuts")).first()[0]), listed.schema["cuts"].dataType)
+def _cuts(rows: DataFrame, columns: Sequence[str], slices: int, size: int) -> Column:
+    """The first rows of all slices but the first, in order, as a constant array."""
+    sample = rows.select(*columns).sample(min(_SAMPLES_PER_SLICE * slices / size, 1.0), seed=0)
+    ordered = sample.agg(F.sort_array(F.collect_list(F.struct(*columns))).alias("sample"))
+    cuts = ordered.selectExpr(f"transform(sequence(1L, {slices - 1}), n -> sample[n * size(sample) div {slices}]) AS cuts")
+    return F.from_json(F.lit(cuts.select(F.to_json("cuts")).first()[0]), cuts.schema["cuts"].dataType)
 
-    def advance(passed: Column, stride: Column) -> Column:
-        further = passed + stride
-        return F.when(F.try_element_at(cuts, further) <= sort_key, further).otherwise(passed)
 
-    halving_strides = F.lit([2**power for power in reversed(range(count.bit_length()))])
-    return rows.withColumn(_SLICE, F.aggregate(halving_strides, F.lit(0), advance)), cuts
+def _with_slice(rows: DataFrame, columns: Sequence[str], cuts: Column, slices: int) -> DataFrame:
+    """Number each row by the cuts at or before it. The binary search is unrolled, so that Spark compiles it."""
+    key, passed = F.col("_key"), F.col(_SLICE)
+    rows = rows.withColumns({"_key": F.struct(*columns), _SLICE: F.lit(0)})
+    for power in reversed(range((slices - 1).bit_length())):
+        further = passed + 2**power
+        rows = rows.withColumn(_SLICE, F.when(F.try_element_at(cuts, further) <= key, further).otherwise(passed))
+    return rows.drop("_key")

@@ -1,4 +1,4 @@
-"""The marts behind a single request. ``martloom.plans.queue`` applies the same rules to a table of requests."""
+"""The marts behind a single request. ``martloom.plans.requests`` applies the same rules to a table of requests."""
 
 from __future__ import annotations
 

@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from martloom.feeds.purchases import currency_purchases, plain_purchases, with_product_group
-from martloom.feeds.register import with_customer
-from martloom.functions.dates import month_label, week_start
+from martloom.feeds.purchases import plain_purchases, with_product_group
+from martloom.functions.dates import week_start
 from martloom.functions.rates import DEFAULT_CURRENCY, mart_currency
-from martloom.marts.features import if_identified
+from martloom.marts.currency import as_currency_mart
+from martloom.marts.features import currency_features
 from martloom.marts.schemas import CURRENCY_MART
 from martloom.sources.inputs import Inputs, read_table
 from martloom.sources.upsert_table import UpsertTable
@@ -40,28 +40,13 @@ def start_currency_mart(
     dm_currency: str = DEFAULT_CURRENCY,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Upsert the mart row of every customer and month that a batch of the currency feed touches.
-
-    The state of a customer's month has a fixed size but for its set of product group names.
-    """
-    currency = mart_currency(dm_currency)
-    features = (
-        with_product_group(currency_purchases(feed, currency), articles)
-        .groupBy("month", "customer_id")
-        .agg(
-            F.sum("price").alias("transaction_amount"),
-            F.count("price").alias("number_of_articles"),
-            if_identified(F.expr("max_by(article_id, struct(price, ~row_num))")).alias("most_exp_article_id"),
-            if_identified(F.expr("bigint(size(collect_set(product_group_name)))")).alias("number_of_product_groups"),
-        )
-    )
-    stamped = features.withColumns({"part_date": month_label(), "dm_currency": F.lit(currency)})
+    """Upsert the mart row of every customer and month that a batch of the currency feed touches."""
     table = currency_mart_table(feed.sparkSession, output)
 
     def store_batch(changed: DataFrame, batch_id: int) -> None:
-        table.upsert(with_customer(changed, customers).selectExpr(*CURRENCY_MART.names), batch_id)
+        table.upsert(as_currency_mart(changed, customers), batch_id)
 
-    return start_batches(stamped, output, store_batch, interval)
+    return start_batches(currency_features(feed, articles, [mart_currency(dm_currency)]), output, store_batch, interval)
 
 
 def stream_currency_mart(

@@ -9,12 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martloom.functions.text import ngrams, normalised, tokens
+from martloom.functions.text import normalised, tokens
 from martloom.sources.archives import archive_members, archive_passages
 from martloom.sources.inputs import Inputs, read_table
 from martloom.sources.sinks import report, write_table
 from martloom.sources.workspace import materialize, output_folder
-from martloom.text.counting import BIGRAMS, WORDS, Unit, most_frequent_first, store_counts
+from martloom.text.counting import BIGRAMS, WORDS, Unit, explode_ngrams, most_frequent_first, store_counts
 
 REPORTED_UNITS = 20
 
@@ -25,19 +25,14 @@ def count_passages(passages: DataFrame, unit: Unit) -> tuple[DataFrame, DataFram
     The unreadable archives pass through the same aggregation as the counts, so that every archive is
     opened once and the unpacked text is never stored.
     """
-    units = ngrams("tokens", unit.size)
-    if unit.size == 1:
-        units = F.expr("IF(passage_no > 0, slice(tokens, 2, size(tokens)), tokens)")
-    tally = materialize(
-        passages.withColumn("tokens", tokens())
-        .select(
-            F.expr("IF(reason IS NULL, NULL, archive_id) AS archive_id"),
-            "reason",
-            F.explode_outer(units).alias(unit.column),
-        )
-        .groupBy(unit.column, "archive_id", "reason")
-        .count()
+    tokenised = passages.withColumn("tokens", tokens()).selectExpr(
+        "IF(reason IS NULL, NULL, archive_id) AS archive_id",
+        "reason",
+        # The token that a passage shares with the one before starts a new bigram, but is no new word.
+        "IF(passage_no > 0, slice(tokens, 2, size(tokens)), tokens) AS tokens" if unit == WORDS else "tokens",
     )
+    found = explode_ngrams(tokenised, [unit.size], unit.column)
+    tally = materialize(found.groupBy(unit.column, "archive_id", "reason").count())
     counts = tally.where(F.isnotnull(unit.column)).select(unit.column, "count")
     return counts, tally.where("reason IS NOT NULL").select("archive_id", "reason")
 

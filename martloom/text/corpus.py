@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martloom.functions.text import ngrams, tokens
+from martloom.functions.text import tokens
 from martloom.operators.ordered import with_running_totals
 from martloom.sources.inputs import Inputs, read_table
 from martloom.sources.workspace import materialize, output_folder
-from martloom.text.counting import BIGRAMS, WORDS, Unit, store_counts
+from martloom.text.counting import BIGRAMS, WORDS, Unit, explode_ngrams, store_counts
 
 
 def seams(corpus: DataFrame) -> DataFrame:
@@ -50,12 +50,10 @@ def seams(corpus: DataFrame) -> DataFrame:
 
 def continuous_counts(corpus: DataFrame, unit: Unit) -> DataFrame:
     """The ``count`` of every word or bigram of the corpus, across file borders too."""
-    inner = (
-        corpus.select(tokens().alias("tokens"))
-        .selectExpr("slice(tokens, 2, greatest(size(tokens) - 2, 0)) AS tokens")
-        .select(F.explode_outer(ngrams("tokens", unit.size)).alias(unit.column))
-    )
-    at_seams = seams(corpus).select("word") if unit.size == 1 else _seam_bigrams(materialize(seams(corpus)))
+    tokenised = corpus.select(tokens().alias("tokens"))
+    without_ends = tokenised.selectExpr("slice(tokens, 2, greatest(size(tokens) - 2, 0)) AS tokens")
+    inner = explode_ngrams(without_ends, [unit.size], unit.column)
+    at_seams = seams(corpus).select("word") if unit == WORDS else _seam_bigrams(materialize(seams(corpus)))
     return inner.unionByName(at_seams).where(F.isnotnull(unit.column)).groupBy(unit.column).count()
 
 

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martloom.functions.text import adjacent, ngrams, tokens, words
+from martloom.functions.text import bigrams, tokens, with_followers, words
 from martloom.sources.sinks import report, write_csv
 
 
@@ -25,12 +26,24 @@ WORDS = Unit(1, "word", "total_words", "total_words")
 BIGRAMS = Unit(2, "bigram", "total", "total_bigrams")
 
 
+def explode_ngrams(tokenised: DataFrame, sizes: Collection[int], name: str) -> DataFrame:
+    """Replace the array ``tokens`` by a row for each of its n-grams of the given sizes, in the column ``name``.
+
+    N-grams that would run past the end come as null, so every input row yields at least one. They are joined
+    after the array is exploded: that is compiled, and five times faster than a lambda over the array.
+    """
+    if not sizes or min(sizes) < 1:
+        raise ValueError(f"n-gram sizes must be at least 1, not {list(sizes)}")
+    others = [column for column in tokenised.columns if column != "tokens"]
+    runs = tokenised.select(*others, F.inline_outer(with_followers("tokens", max(sizes) - 1)))
+    joined = [" || ' ' || ".join(f"w{offset}" for offset in range(size)) for size in sorted(set(sizes))]
+    return runs.selectExpr(*others, f"stack({len(joined)}, {', '.join(joined)}) AS {name}")
+
+
 def occurrences(texts: DataFrame, unit: Unit, *keep: str, drop_empty: bool = False) -> DataFrame:
     """One row per occurrence in a ``text``, with the columns to ``keep``. Nothing crosses from text to text."""
-    split = texts.select(*keep, (words() if drop_empty else tokens()).alias("tokens"))
-    # A plain explode of a named array makes Spark test its size first, and cut the text again to do so.
-    found = split.select(*keep, F.explode_outer(ngrams("tokens", unit.size)).alias(unit.column))
-    return found.where(F.isnotnull(unit.column))
+    tokenised = texts.select(*keep, (words() if drop_empty else tokens()).alias("tokens"))
+    return explode_ngrams(tokenised, [unit.size], unit.column).where(F.isnotnull(unit.column))
 
 
 def count_units(texts: DataFrame, unit: Unit, *by: str, drop_empty: bool = False) -> DataFrame:
@@ -44,8 +57,8 @@ def count_units_and_texts(texts: DataFrame, unit: Unit) -> DataFrame:
     A text's distinct units are found within its own row, so no text id ever goes through a shuffle.
     """
     return (
-        texts.select(tokens().alias("tokens"))
-        .select(ngrams("tokens", unit.size).alias("units"))
+        texts.select(tokens().alias("units"))
+        .select(bigrams("units").alias("units") if unit == BIGRAMS else "units")
         .selectExpr("size(units) AS size", f"posexplode(concat(units, array_distinct(units))) AS (pos, {unit.column})")
         .groupBy(unit.column)
         .agg(F.expr("count_if(pos < size) AS count"), F.expr("count_if(pos >= size) AS texts"))
@@ -54,8 +67,8 @@ def count_units_and_texts(texts: DataFrame, unit: Unit) -> DataFrame:
 
 def word_pairs(texts: DataFrame, *keep: str) -> DataFrame:
     """One row per ``first_word`` and the ``second_word`` after it. Empty tokens are passed over."""
-    pairs = texts.select(*keep, words().alias("words")).select(*keep, F.inline(adjacent("words", 2)))
-    return pairs.toDF(*keep, "first_word", "second_word")
+    pairs = texts.select(*keep, words().alias("words")).select(*keep, F.inline(with_followers("words", 1)))
+    return pairs.toDF(*keep, "first_word", "second_word").where("second_word IS NOT NULL")
 
 
 def most_frequent_first(counts: DataFrame, unit: Unit) -> DataFrame:

@@ -5,11 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from martloom.functions.text import ngrams, tokens
+from martloom.functions.text import tokens
 from martloom.sources.inputs import Inputs, read_table
-from martloom.text.counting import WORDS, count_units_and_texts
+from martloom.text.counting import WORDS, count_units_and_texts, explode_ngrams
 
 
 def document_word_count(spark: SparkSession, inputs: Inputs) -> DataFrame:
@@ -20,8 +19,7 @@ def document_word_count(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 def count_ngrams(texts: DataFrame, sizes: Sequence[int]) -> DataFrame:
     """The ``count`` of every ``ngram`` of each size ``n``, from one pass over the texts."""
-    every_size = F.concat(*[ngrams("tokens", size) for size in sorted(set(sizes))])
-    found = texts.select(tokens().alias("tokens")).select(F.explode(every_size).alias("ngram"))
+    found = explode_ngrams(texts.select(tokens().alias("tokens")), sizes, "ngram").where("ngram IS NOT NULL")
     # Tokens hold no space, so an n-gram tells its own size and the size need not be shuffled with it.
     size = "octet_length(ngram) - octet_length(replace(ngram, ' ')) + 1 AS n"
     return found.groupBy("ngram").count().selectExpr(size, "ngram", "count")

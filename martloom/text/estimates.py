@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martloom.functions.text import ngrams, words
+from martloom.functions.text import bigrams, with_followers, words
 from martloom.operators.sketches import SKETCH_BITS, frequent_values
 from martloom.sources.inputs import Inputs
 from martloom.text.reports import read_corpus
@@ -15,10 +15,9 @@ _COUNTERS_PER_FREQUENT_BIGRAM = 10
 
 def vocabulary_sizes(corpus: DataFrame) -> DataFrame:
     """The exact word count and estimated distinct words and pairs, per folder and under null for all."""
-    with_successor = "inline_outer(arrays_zip(words, slice(words, 2, size(words)))) AS (word, next_word)"
     per_folder = (
         corpus.select("folder", words().alias("words"))
-        .selectExpr("folder", with_successor)
+        .select("folder", F.inline_outer(with_followers("words", 1)).alias("word", "next_word"))
         .groupBy("folder")
         .agg(
             F.count("word").alias("word_count"),
@@ -47,7 +46,7 @@ def approx_vocabulary_size(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 def frequent_bigrams(texts: DataFrame, one_in: int) -> DataFrame:
     """The pairs of words that make up one in ``one_in`` of all, counted to within a tenth of that."""
-    pairs = texts.select(words().alias("words")).select(ngrams("words", 2).alias("pairs"))
+    pairs = texts.select(words().alias("words")).select(bigrams("words").alias("pairs"))
     counters = one_in * _COUNTERS_PER_FREQUENT_BIGRAM
     return frequent_values(pairs, one_in, counters).withColumnRenamed("value", "bigram")
 

@@ -64,3 +64,12 @@ SELECT word, count, row_number() OVER ranked AS word_rank, (sum(count) OVER rank
        running_count / sum(count) OVER () AS coverage
 FROM (SELECT unit AS word, count(*) AS count FROM {runs(FILE_WORDS, 1)} GROUP BY ALL)
 WINDOW ranked AS (ORDER BY count DESC, word)"""
+
+EXACT_WORD_PAIR_COUNTS = f"SELECT unit AS bigram, count(*) AS count FROM {runs(FILE_WORDS, 2)} GROUP BY ALL"
+
+EXACT_VOCABULARY_SIZE = f"""
+SELECT folder, count(word) AS word_count, count(DISTINCT word) AS distinct_words, count(DISTINCT pair) AS distinct_pairs
+FROM (SELECT folder, unit AS word, NULL AS pair FROM {runs(FILE_WORDS, 1)}
+      UNION ALL SELECT folder, NULL, unit FROM {runs(FILE_WORDS, 2)}
+      UNION ALL SELECT folder, NULL, NULL FROM corpus_files)
+GROUP BY ROLLUP (folder)"""
