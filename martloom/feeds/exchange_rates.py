@@ -39,8 +39,8 @@ def rates_by_day(feed: DataFrame) -> DataFrame:
 
 def daily_exchange_rates(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
     """Derive a table of daily exchange rates from the transactions and store it."""
-    rates = rates_by_day(read_table(spark, inputs, "transactions_currency"))
-    return write_table(rates, output_folder(spark, output, "daily_exchange_rates"))
+    output = output_folder(spark, output, "daily_exchange_rates")
+    return write_table(rates_by_day(read_table(spark, inputs, "transactions_currency")), f"{output}/rates")
 
 
 def unconverted_prices(feed: DataFrame) -> DataFrame:
@@ -93,8 +93,8 @@ def repaired_rates(feed: DataFrame, currency: str, tolerance: float) -> DataFram
 
     quote, usual_rate = F.col("quote"), F.col("usual_rate")
     wild = (quote > usual_rate * tolerance) | (quote < usual_rate / tolerance)
-    judged = _with_quote(foreign, currency).join(materialize_lookup(usual), day, "left")
-    return judged.where(quote.isNull() | wild).select(
+    checked = _with_quote(foreign, currency).join(materialize_lookup(usual), day, "left")
+    return checked.where(quote.isNull() | wild).select(
         "row_num",
         F.when(quote.isNull(), "missing").otherwise("wild").alias("fault"),
         "rate_day",

@@ -58,6 +58,7 @@ def quantities(plain_feed: DataFrame) -> DataFrame:
 
 def purchase_quantities(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
     """Store the plain feed by month, with repeated rows folded into a quantity. No row is left out."""
+    output = output_folder(spark, output, "purchase_quantities")
     lines = quantities(read_table(spark, inputs, "transactions_plain", spread=True))
     by_month = lines.withColumn("part_month", month_partition("t_dat")).hint("rebalance", "part_month")
-    return write_table(by_month, output_folder(spark, output, "purchase_quantities"), ["part_month"]).drop("part_month")
+    return write_table(by_month, f"{output}/quantities", ["part_month"]).drop("part_month")

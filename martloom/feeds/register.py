@@ -26,7 +26,8 @@ def with_customer(rows: DataFrame, customers: DataFrame) -> DataFrame:
 
 def customer_age_bands(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
     """Store the register with typed ages, age bands and whether a customer may get offers at all."""
+    output = output_folder(spark, output, "customer_age_bands")
     register = typed_register(read_table(spark, inputs, "customers")).select(
         "customer_id", "age", age_band().alias("customer_group_by_age"), is_offer_ready().alias("offer_ready")
     )
-    return write_table(register, output_folder(spark, output, "customer_age_bands"))
+    return write_table(register, f"{output}/register")

@@ -1,6 +1,6 @@
 """Plans for a whole table of queued requests, held against a listing of the mart store.
 
-Requests hold their arguments as they were typed. Each is judged on its own against the same listing.
+Requests hold their arguments as they were typed. Each is checked on its own against the same listing.
 """
 
 from __future__ import annotations
@@ -41,10 +41,10 @@ def read_requests(requests: DataFrame, *, needs_level: bool) -> DataFrame:
 
 def accept_requests(requests: DataFrame, output: str, *, needs_level: bool) -> DataFrame:
     """Return the requests that can be served, and report the others in ``refused_requests``."""
-    judged = read_requests(requests, needs_level=needs_level)
-    refused = judged.where("refusal IS NOT NULL").select(*requests.columns, "refusal")
+    checked = read_requests(requests, needs_level=needs_level)
+    refused = checked.where("refusal IS NOT NULL").select(*requests.columns, "refusal")
     report(refused, "refused requests", f"{output}/refused_requests")
-    return judged.where("refusal IS NULL")
+    return checked.where("refusal IS NULL")
 
 
 def months_in_reach(wanted: Column, first_month: int | None) -> Column:

@@ -47,6 +47,12 @@ def data_files(spark: SparkSession, pattern: str) -> Iterator[DataFile]:
     return walk(system.globStatus(location) or [], top=True)
 
 
+def holds_folders(spark: SparkSession, path: str) -> bool:
+    """Whether anything lies in a visible subfolder of ``path``."""
+    system, nested = _resolve(spark, f"{path}/[!_.]*/*")
+    return bool(system.globStatus(nested))
+
+
 def finished_children(spark: SparkSession, parent: str) -> list[str]:
     """The names of the folders in ``parent`` whose write ran to its end."""
     system, markers = _resolve(spark, f"{parent}/*/{SUCCESS_MARKER}")

@@ -43,7 +43,12 @@ def write_csv_partitions(rows: DataFrame, path: str, partition_by: str) -> None:
 
 
 def write_csv(rows: DataFrame, path: str) -> DataFrame:
-    """Overwrite a folder with headered, comma-separated files, one per task."""
+    """Overwrite a folder with headered, comma-separated files, one per task.
+
+    An earlier result is a flat folder. One with subfolders is something else, such as a whole mart store.
+    """
+    if files.holds_folders(rows.sparkSession, path):
+        raise FileExistsError(f"{path} holds other folders and will not be overwritten")
     rows.write.mode("overwrite").options(**_CSV_DIALECT).csv(path)
     return read_csv(rows.sparkSession, path, rows.schema)
 

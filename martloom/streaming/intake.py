@@ -18,7 +18,7 @@ from martloom.sources.workspace import output_folder
 from martloom.streaming.runs import replay, start_batches
 
 
-def with_verdict(feed: DataFrame, currency: str) -> DataFrame:
+def with_reject_reason(feed: DataFrame, currency: str) -> DataFrame:
     """Add the ``converted`` price, and the first ``reason`` to quarantine the row if there is one.
 
     A row needs a day, an article and a converted price. It does not need a customer.
@@ -49,18 +49,18 @@ def start_intake(
     """
     raw_columns = feed.columns
 
-    def store_batch(judged: DataFrame, batch_id: int) -> None:
-        judged = judged.persist()
+    def store_batch(checked: DataFrame, batch_id: int) -> None:
+        checked = checked.persist()
         try:
-            typed = judged.where("reason IS NULL").withColumns({"t_dat": F.to_date("t_dat"), "price": F.col("converted")})
+            typed = checked.where("reason IS NULL").withColumns({"t_dat": F.to_date("t_dat"), "price": F.col("converted")})
             enriched = with_product_group(with_padded_articles(typed), articles)
             clean = enriched.select(*ENRICHED_COLUMNS, month_partition("t_dat").alias("part_month"))
             _append(clean, f"{output}/transactions", batch_id, "part_month")
-            _append(judged.where("reason IS NOT NULL").select(*raw_columns, "reason"), f"{output}/quarantine", batch_id)
+            _append(checked.where("reason IS NOT NULL").select(*raw_columns, "reason"), f"{output}/quarantine", batch_id)
         finally:
-            judged.unpersist()
+            checked.unpersist()
 
-    return start_batches(with_verdict(feed, mart_currency(dm_currency)), output, store_batch, interval)
+    return start_batches(with_reject_reason(feed, mart_currency(dm_currency)), output, store_batch, interval)
 
 
 def read_clean_transactions(spark: SparkSession, output: str) -> DataFrame:

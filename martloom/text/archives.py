@@ -17,6 +17,7 @@ from martloom.sources.workspace import materialize, output_folder
 from martloom.text.counting import BIGRAMS, WORDS, Unit, explode_ngrams, most_frequent_first, store_counts
 
 REPORTED_UNITS = 20
+LARGE_ARCHIVE_BYTES = 2**20
 
 
 def count_passages(passages: DataFrame, unit: Unit) -> tuple[DataFrame, DataFrame]:
@@ -38,12 +39,15 @@ def count_passages(passages: DataFrame, unit: Unit) -> tuple[DataFrame, DataFram
 
 
 def count_archives(archives: DataFrame, unit: Unit) -> tuple[DataFrame, DataFrame]:
-    """``count_passages`` for archives. The text of a few large ones is dealt out over all cores first."""
-    passages = archive_passages(archives)
+    """``count_passages`` for archives.
+
+    Counting takes far longer than unpacking. So the passages of large archives are dealt out over all cores,
+    while small archives are counted where they lie.
+    """
+    is_large = F.expr(f"zip_bytes IS NOT NULL AND length(zip_bytes) > {LARGE_ARCHIVE_BYTES}")
     cores = archives.sparkSession.sparkContext.defaultParallelism
-    if archives.rdd.getNumPartitions() < cores:
-        passages = passages.repartition(cores, "archive_id", "passage_no")
-    return count_passages(passages, unit)
+    dealt_out = archive_passages(archives.where(is_large)).repartition(cores, "archive_id", "passage_no")
+    return count_passages(archive_passages(archives.where(~is_large)).unionByName(dealt_out), unit)
 
 
 def archive_word_count(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
@@ -59,7 +63,7 @@ def archive_bigram_count(spark: SparkSession, inputs: Inputs, output: str | None
 def archive_text_extract(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
     """Unpack the archives into a table of normalised texts, with the unreadable ones in a partition apart."""
     output = output_folder(spark, output, "archive_text_extract")
-    members = archive_members(read_table(spark, inputs, "text_archives")).select(
+    members = archive_members(read_table(spark, inputs, "text_archives", spread=True)).select(
         "archive_id",
         F.expr("coalesce(member_no, 0) AS member_no"),
         F.expr("IF(reason IS NULL, 'ok', 'unreadable') AS status"),
@@ -74,7 +78,7 @@ def archive_text_extract(spark: SparkSession, inputs: Inputs, output: str | None
 
 
 def _count_and_store(spark: SparkSession, inputs: Inputs, output: str, unit: Unit) -> DataFrame:
-    counts, skipped = count_archives(read_table(spark, inputs, "text_archives"), unit)
+    counts, skipped = count_archives(read_table(spark, inputs, "text_archives", spread=True), unit)
     report(skipped, "skipped archives", f"{output}/skipped_archives")
     report(most_frequent_first(counts, unit).limit(REPORTED_UNITS), f"most frequent {unit.column}s")
     return store_counts(counts, unit, output)
