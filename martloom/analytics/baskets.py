@@ -47,7 +47,10 @@ def group_sets(purchases: DataFrame, least: int, one_in: int) -> DataFrame:
     share = min((needed - 0.5) / max(total, 1), 1.0)
     frequent = FPGrowth(minSupport=share).fit(baskets).freqItemsets.where(F.col("freq") >= needed)
     return frequent.selectExpr(
-        "sort_array(items) AS product_groups", "size(items) AS set_size", "freq AS baskets", f"freq / {total} AS support"
+        "sort_array(items) AS product_groups",
+        "size(items) AS set_size",
+        "freq AS baskets",
+        f"freq / {total} AS support",
     )
 
 

@@ -111,8 +111,8 @@ def ranked_groups(purchases: DataFrame) -> DataFrame:
     """The product groups of each customer's month, ranked as the marts pick the favourite."""
     customer_month = Window.partitionBy("customer_id", "month")
     most_first = customer_month.orderBy(F.desc("pieces"), F.asc_nulls_last("product_group_name"))
-    pieces = identified(purchases).groupBy("customer_id", "month", "product_group_name").agg(F.count("*").alias("pieces"))
-    return pieces.select(
+    groups = identified(purchases).groupBy("customer_id", "month", "product_group_name")
+    return groups.agg(F.count("*").alias("pieces")).select(
         month_label().alias("part_month"),
         "customer_id",
         "product_group_name",

@@ -31,12 +31,16 @@ def sales_cube(purchases: DataFrame, customers: DataFrame) -> DataFrame:
     finest = purchases.groupBy("customer_id", "month", "product_group_name").agg(
         F.count("*").alias("pieces"), F.sum("price").alias("amount")
     )
+    banded = with_customer(finest.repartition("customer_id"), customers)
     # Unlike a cube, stacking keeps the partitioning by customer, so the subsets need no shuffle of their own.
-    subsets = "stack(4, 0, month, product_group_name, 1, month, NULL, 4, NULL, product_group_name, 5, NULL, NULL)"
+    subsets = """stack(4,
+        0, month, product_group_name,
+        1, month, NULL,
+        4, NULL, product_group_name,
+        5, NULL, NULL) AS (total_level, month, product_group_name)"""
     cell = ["total_level", "month", "product_group_name"]
     per_band = (
-        with_customer(finest.repartition("customer_id"), customers)
-        .selectExpr("customer_id", "customer_group_by_age AS band", "pieces", "amount", f"{subsets} AS ({', '.join(cell)})")
+        banded.selectExpr("customer_id", "customer_group_by_age AS band", "pieces", "amount", subsets)
         .groupBy("customer_id", "band", *cell)
         .agg(*sums)
         .groupBy("band", *cell)
@@ -66,9 +70,10 @@ def biggest_spenders(purchases: DataFrame, customers: DataFrame, places: int) ->
     """The customers with the highest spend in each month and age band, with their dearest article."""
     dearest = dearest_article().alias("most_exp_article_id")
     spends = buying_months(purchases, F.sum("price").alias("amount"), dearest).where("amount IS NOT NULL")
-    band = ["month", "customer_group_by_age"]
-    best = top_per_group(with_customer(spends, customers), band, [F.desc("amount"), "customer_id"], places)
-    return best.select(month_label().alias("part_month"), band[1], "place", "customer_id", "amount", "most_exp_article_id")
+    banded = with_customer(spends, customers).withColumn("part_month", month_label())
+    cell = ["part_month", "customer_group_by_age"]
+    best = top_per_group(banded, cell, [F.desc("amount"), "customer_id"], places)
+    return best.select(*cell, "place", "customer_id", "amount", "most_exp_article_id")
 
 
 def top_spenders_by_band(

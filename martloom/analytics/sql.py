@@ -10,7 +10,8 @@ _BOUGHT = f"(SELECT * FROM {priced_purchases('USD')} WHERE customer_id IS NOT NU
 _PLAIN_BOUGHT = f"(SELECT * FROM {PLAIN_PURCHASES} WHERE customer_id IS NOT NULL)"
 _MONTHLY_SPEND = f"(SELECT customer_id, month, coalesce(sum(price), 0) AS amount FROM {_BOUGHT} GROUP BY ALL)"
 _STEPS = f"""(
-    SELECT customer_id, article_id, lead(article_id) OVER (PARTITION BY customer_id ORDER BY day, row_num) AS next_article_id
+    SELECT customer_id, article_id,
+           lead(article_id) OVER (PARTITION BY customer_id ORDER BY day, row_num) AS next_article_id
     FROM {_BOUGHT} WHERE article_id IS NOT NULL QUALIFY article_id <> next_article_id)"""
 
 BUYERS = f"""(
@@ -25,22 +26,26 @@ FROM {PURCHASES} JOIN {STREAKS} USING (customer_id, month) GROUP BY customer_id,
 
 COHORT_RETENTION = f"""
 WITH months AS (
-    SELECT *, min(month) OVER (PARTITION BY customer_id) AS cohort, count(*) OVER (PARTITION BY customer_id ORDER BY month) AS nth
+    SELECT *, min(month) OVER (PARTITION BY customer_id) AS cohort,
+           count(*) OVER (PARTITION BY customer_id ORDER BY month) AS nth
     FROM (SELECT DISTINCT customer_id, month FROM {_PLAIN_BOUGHT})),
 grid AS (
     SELECT *, unnest(generate_series(cohort, (SELECT max(month) FROM months), INTERVAL 1 MONTH))::DATE AS month
     FROM (SELECT cohort, count(DISTINCT customer_id) AS cohort_size FROM months GROUP BY ALL))
-SELECT left(cohort::VARCHAR, 7) AS cohort_month, date_diff('month', cohort, month)::INTEGER AS months_since, cohort_size,
+SELECT left(cohort::VARCHAR, 7) AS cohort_month, date_diff('month', cohort, month)::INTEGER AS months_since,
+       cohort_size,
        count(customer_id) AS buyers, count(*) FILTER (nth = date_diff('month', cohort, month) + 1) AS unbroken,
        buyers / cohort_size AS retention
 FROM grid LEFT JOIN months USING (cohort, month) GROUP BY cohort, month, cohort_size"""
 
 MONTHLY_BUYER_FLOWS = f"""
-WITH histories AS (SELECT customer_id, list(DISTINCT month) AS months, min(month) AS first FROM {_PLAIN_BOUGHT} GROUP BY ALL),
+WITH histories AS (
+    SELECT customer_id, list(DISTINCT month) AS months, min(month) AS first FROM {_PLAIN_BOUGHT} GROUP BY ALL),
 calendar AS (
     SELECT unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH))::DATE AS month FROM {_PLAIN_BOUGHT})
 SELECT {MONTH_LABEL} AS part_month, count(*) FILTER (first = month) AS new_buyers,
-       count(*) FILTER (buys AND bought) AS retained, count(*) FILTER (buys AND NOT bought AND first < month) AS won_back,
+       count(*) FILTER (buys AND bought) AS retained,
+              count(*) FILTER (buys AND NOT bought AND first < month) AS won_back,
        count(*) FILTER (bought AND NOT buys) AS lapsed
 FROM (SELECT *, list_contains(months, month) AS buys, list_contains(months, (month - INTERVAL 1 MONTH)::DATE) AS bought
       FROM calendar, histories)
@@ -62,7 +67,8 @@ OFFER_NEXT_MONTH_RETURN = f"""
 SELECT {MONTH_LABEL} AS part_month, (loyal AND ready)::INTEGER AS offer, count(*) AS buyers, count(amount) AS returned,
        count(amount) / count(*) AS return_rate, coalesce(sum(amount), 0) AS next_amount
 FROM {BUYERS}
-LEFT JOIN (SELECT * REPLACE ((month - INTERVAL 1 MONTH)::DATE AS month) FROM {_MONTHLY_SPEND}) USING (customer_id, month)
+LEFT JOIN (SELECT * REPLACE ((month - INTERVAL 1 MONTH)::DATE AS month) FROM {_MONTHLY_SPEND})
+    USING (customer_id, month)
 WHERE month < (SELECT max(month) FROM {_BOUGHT}) GROUP BY 1, 2"""
 
 MISSED_OFFERS = f"""
@@ -132,7 +138,8 @@ FROM favourites a JOIN favourites b ON a.customer_id = b.customer_id AND b.month
 GROUP BY a.product_group_name, b.product_group_name"""
 
 BAND_GROUP_SALES_SUMMARY = f"""
-SELECT grouping(part_month, band, product_group_name)::INTEGER AS total_level, part_month, band AS customer_group_by_age,
+SELECT grouping(part_month, band, product_group_name)::INTEGER AS total_level,
+       part_month, band AS customer_group_by_age,
        product_group_name, count(*) AS pieces, count(DISTINCT customer_id) AS buyers, sum(price) AS amount
 FROM (SELECT *, {MONTH_LABEL} AS part_month, {_BAND} AS band FROM {priced_purchases("USD")} {_WITH_BAND})
 GROUP BY CUBE (part_month, band, product_group_name) HAVING count(*) > 0"""
@@ -144,7 +151,8 @@ FROM {_BOUGHT} {_WITH_BAND} WHERE price IS NOT NULL GROUP BY 1, 2, 3"""
 
 TOP_SPENDERS_BY_BAND = f"""
 SELECT part_month, customer_group_by_age,
-       row_number() OVER (PARTITION BY part_month, customer_group_by_age ORDER BY amount DESC, customer_id)::INTEGER AS place,
+       row_number() OVER (PARTITION BY part_month, customer_group_by_age
+                          ORDER BY amount DESC, customer_id)::INTEGER AS place,
        customer_id, amount, most_exp_article_id
 FROM ({CUSTOMER_SPENDS}) QUALIFY place <= 10"""
 
@@ -207,7 +215,8 @@ ARTICLE_FAMILIES = f"""
 WITH RECURSIVE steps AS {_STEPS},
 partners AS (
     SELECT a AS article_id, b AS partner_id
-    FROM (SELECT article_id AS a, next_article_id AS b FROM steps UNION ALL SELECT next_article_id, article_id FROM steps)
+    FROM (SELECT article_id AS a, next_article_id AS b FROM steps
+          UNION ALL SELECT next_article_id, article_id FROM steps)
     GROUP BY a, b QUALIFY row_number() OVER (PARTITION BY a ORDER BY count(*) DESC, b) = 1),
 links AS (SELECT article_id AS a, partner_id AS b FROM partners UNION SELECT partner_id, article_id FROM partners),
 reached AS (

@@ -75,12 +75,13 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable[..., DataFr
             settings = {"required": True}
         else:
             settings = {"default": parameter.default, "help": "default: %(default)s"}
-        if parameter.annotation is bool:
+        value_type = next(iter(typing.get_args(parameter.annotation)), parameter.annotation)
+        if value_type is bool:
             command.add_argument(*flags, action="store_true")
-        elif element_types := typing.get_args(parameter.annotation):
-            command.add_argument(*flags, type=element_types[0], nargs="+", **settings)
+        elif typing.get_origin(parameter.annotation) is Sequence:
+            command.add_argument(*flags, type=value_type, nargs="+", **settings)
         else:
-            command.add_argument(*flags, type=parameter.annotation, **settings)
+            command.add_argument(*flags, type=value_type, **settings)
 
 
 def _paths(options: argparse.Namespace) -> tuple[Inputs, str]:

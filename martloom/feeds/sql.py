@@ -92,7 +92,8 @@ WHERE orphan_id IS NOT NULL GROUP BY ALL"""
 MASTER_KEY_AUDIT = """
 SELECT master_table, count(*) AS row_count, count(DISTINCT key) AS distinct_keys, count(*) - count(key) AS keyless_rows,
        count(DISTINCT key) FILTER (copies > 1) AS repeated_keys
-FROM (SELECT 'articles' AS master_table, article_id AS key, count(*) OVER (PARTITION BY article_id) AS copies FROM articles
+FROM (SELECT 'articles' AS master_table, article_id AS key, count(*) OVER (PARTITION BY article_id) AS copies
+      FROM articles
       UNION ALL SELECT 'customers', customer_id, count(*) OVER (PARTITION BY customer_id) FROM customers)
 GROUP BY ALL"""
 
@@ -115,7 +116,8 @@ SELECT {MONTH_LABEL} AS part_month, count(row_num) AS row_count, count(DISTINCT
 FROM calendar LEFT JOIN feed USING (month) GROUP BY month"""
 
 STALE_MART_DIFF = f"""
-SELECT {MONTH_LABEL} AS part_month, customer_id, CASE WHEN bool_and(late) THEN 'added' ELSE 'changed' END AS change_kind,
+SELECT {MONTH_LABEL} AS part_month, customer_id,
+       CASE WHEN bool_and(late) THEN 'added' ELSE 'changed' END AS change_kind,
        count(*) FILTER (late) AS late_rows, sum(price) FILTER (NOT late) AS closed_amount, sum(price) AS final_amount
 FROM (SELECT *, {_IS_LATE} AS late FROM {priced_purchases("USD")})
 GROUP BY month, customer_id HAVING bool_or(late)"""
@@ -145,7 +147,8 @@ WITH payments AS (
     SELECT *, CASE WHEN {quoted_rate("'USD'")} > 0 THEN {quoted_rate("'USD'")} END AS rate
     FROM {PURCHASES} WHERE from_currency <> 'USD'),
 usual AS (
-    SELECT from_currency, day AS rate_day, {_LOWER_MEDIAN} AS usual_rate FROM payments WHERE rate IS NOT NULL GROUP BY ALL)
+    SELECT from_currency, day AS rate_day, {_LOWER_MEDIAN} AS usual_rate
+    FROM payments WHERE rate IS NOT NULL GROUP BY ALL)
 SELECT row_num, CASE WHEN rate IS NULL THEN 'missing' ELSE 'wild' END AS fault, rate_day, usual_rate,
        paid * usual_rate AS repaired_price
 FROM payments ASOF LEFT JOIN usual ON payments.from_currency = usual.from_currency AND day >= rate_day

@@ -88,7 +88,8 @@ FROM ({loyalty_marts("USD", 3)}) WHERE part_date = '2024-02-29'"""
 LOYALTY_MART_HISTORY = loyalty_marts("EUR", 3)
 
 QUEUED_LOYALTY_MARTS = f"""
-WITH requests AS (SELECT *, least(level, earlier_months + 1)::INTEGER AS effective_level FROM {REQUESTS} WHERE level >= 1),
+WITH requests AS (
+    SELECT *, least(level, earlier_months + 1)::INTEGER AS effective_level FROM {REQUESTS} WHERE level >= 1),
 buyers AS (
     SELECT request_id, count(streak) AS mart_rows, count(*) FILTER (streak >= effective_level) AS loyal_customers,
            count(*) FILTER (streak >= effective_level AND offer_ready) AS offers

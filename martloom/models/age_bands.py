@@ -45,16 +45,17 @@ def learn_bands(training: DataFrame) -> DataFrame:
     weights = training.groupBy("product_group_name").agg(
         *[F.expr(f"1 + sum(IF(known_band = '{band}', weight, 0)) AS {band}") for band in AGE_BANDS]
     )
-    return weights.selectExpr("product_group_name", *[f"ln({band} / sum({band}) OVER ()) AS {band}" for band in AGE_BANDS])
+    log_shares = [f"ln({band} / sum({band}) OVER ()) AS {band}" for band in AGE_BANDS]
+    return weights.selectExpr("product_group_name", *log_shares)
 
 
 def likeliest_bands(customer_tastes: DataFrame, model: DataFrame) -> DataFrame:
     """Each customer's ``predicted_band``. Without evidence it is A, as in the marts."""
-    candidates = ", ".join(f"struct(-coalesce(sum(weight * {band}), 0) AS cost, '{band}' AS band)" for band in AGE_BANDS)
+    costs = [f"struct(-coalesce(sum(weight * {band}), 0) AS cost, '{band}' AS band)" for band in AGE_BANDS]
     return (
         customer_tastes.join(model, "product_group_name", "left")
         .groupBy("customer_id", "known_band")
-        .agg(F.expr(f"least({candidates}).band AS predicted_band"))
+        .agg(F.least(*map(F.expr, costs))["band"].alias("predicted_band"))
     )
 
 

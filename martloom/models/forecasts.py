@@ -64,10 +64,10 @@ def snapshots(purchases: DataFrame, customers: DataFrame, month: int, *, priced:
         )
         .where("last_day IS NOT NULL")
     )
-    traits = [is_active_member(), is_offer_ready(), *[F.col("customer_group_by_age") == band for band in "SR"]]
-    standing = F.array(F.log1p(F.datediff(month_end("as_of"), "last_day")), *[trait.cast("double") for trait in traits])
-    described = with_customer(history, customers).withColumn("features", array_to_vector(F.concat("features", standing)))
-    return described.select(*history.columns)
+    recency = F.log1p(F.datediff(month_end("as_of"), "last_day"))
+    traits = [is_active_member(), is_offer_ready(), *[F.col("customer_group_by_age") == band for band in ("S", "R")]]
+    features = F.concat("features", F.array(recency, *[trait.cast("double") for trait in traits]))
+    return with_customer(history, customers).withColumn("features", array_to_vector(features)).select(*history.columns)
 
 
 def ranking_quality(scored: DataFrame) -> DataFrame:
@@ -107,7 +107,7 @@ def predict_spend(
 ) -> DataFrame:
     """Predict what every customer seen by the end of the month of ``part_date`` will spend in the next.
 
-    Spend is learned and judged as ln(1 + amount), so that a few huge accounts do not decide the fit.
+    Spend is learned and measured as ln(1 + amount), so that a few huge accounts do not decide the fit.
     """
     month, output = month_number(part_date), output_folder(spark, output, "next_month_spend_model")
     purchases = read_purchases(spark, inputs, dm_currency)

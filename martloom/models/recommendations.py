@@ -1,9 +1,9 @@
 """Articles to offer each customer next.
 
-An article's score for a customer is its number of buyers, times how much more than others the customer buys
-from its product group. Within a group that is the order of popularity, and a group that the customer has
-never bought from gets the lowest factor. So the best articles are always among the first unbought ones of
-the customer's own groups and of the overall ranking, and only those are scored.
+An article's score is its number of buyers. In a customer's favourite product group that is raised by how
+much more than others they buy from it. Both inside and outside that group the order is that of popularity,
+so a customer's best articles are always among the first unbought ones of two rankings: their group's and
+the whole catalogue's. Only those are scored, and the lists equal those from scoring everything.
 """
 
 from __future__ import annotations
@@ -18,40 +18,48 @@ from martloom.sources.inputs import Inputs, read_table
 from martloom.sources.sinks import report, write_table
 from martloom.sources.workspace import materialize, materialize_lookup, output_folder
 
-# A customer's own taste and the general one weigh the same once they have bought this many articles.
-PRIOR_ARTICLES = 10
+# The general taste counts for as much as this many articles of a customer's own.
+PRIOR_ARTICLES = 20
 
-# Every article stands on two shelves: that of its product group, and the one for the whole catalogue.
+# Every article stands on two shelves: that of its product group, and this one for the whole catalogue.
 _WHOLE_CATALOGUE = "all"
-_GROUP_SHELF = "concat_ws(':', 'group', product_group_name)"
-_BOTH_SHELVES = f"explode(array(group_shelf, '{_WHOLE_CATALOGUE}')) AS shelf"
+
+
+def tastes(history: DataFrame) -> DataFrame:
+    """Two rows per customer: the ``factor`` on their favourite group's ``shelf``, and that on the catalogue's."""
+    general = history.groupBy("shelf").agg(F.expr("count(*) / sum(count(*)) OVER () AS share"))
+    own = history.groupBy("customer_id", "shelf").count()
+    favourites = top_per_group(own, ["customer_id"], [F.desc("count"), "shelf"], 1).join(general, "shelf")
+    factors = f"stack(2, shelf, count / share + {PRIOR_ARTICLES}, '{_WHOLE_CATALOGUE}', {PRIOR_ARTICLES}D)"
+    return favourites.selectExpr("customer_id", f"{factors} AS (shelf, factor)")
 
 
 def unbought_leaders(history: DataFrame, places: int) -> DataFrame:
-    """The most popular articles that a customer lacks, by ``place``, on each ``shelf`` they have bought from."""
-    popularity = history.groupBy("article_id", "group_shelf").agg(F.count("*").alias("buyers"))
-    shelves = with_position(popularity.selectExpr("*", _BOTH_SHELVES), ["shelf"], "buyers", "article_id")
-    shelves = materialize_lookup(shelves.drop("position_total"))
-    taken = history.select("customer_id", "article_id").join(shelves, "article_id")
-    owners = history.selectExpr("customer_id", _BOTH_SHELVES)
-    return first_free_positions(owners, taken, places).join(shelves, ["shelf", "position"])
+    """The most popular articles that a customer lacks on each of their shelves, with ``place`` and ``score``."""
+    popularity = history.groupBy("article_id", "shelf").agg(F.count("*").alias("buyers"))
+    shelved = popularity.withColumn("shelf", F.explode(F.array("shelf", F.lit(_WHOLE_CATALOGUE))))
+    shelves = materialize_lookup(with_position(shelved, ["shelf"], "buyers", "article_id"))
+    owners = materialize(tastes(history))
+    taken = history.drop("shelf").join(shelves, "article_id").join(owners, ["customer_id", "shelf"])
+    leaders = first_free_positions(owners, taken, places).join(shelves, ["shelf", "position"])
+    return leaders.selectExpr("customer_id", "shelf", "place", "article_id", "buyers * factor AS score")
 
 
-def personal_lists(history: DataFrame, leaders: DataFrame, places: int) -> DataFrame:
+def personal_lists(leaders: DataFrame, places: int) -> DataFrame:
     """Each customer's best-scoring articles among their ``unbought_leaders``."""
-    own = history.groupBy("customer_id", "group_shelf").agg(F.count("*").alias("own"))
-    general = history.groupBy("group_shelf").agg(F.expr("count(*) / sum(count(*)) OVER () AS share"))
-    scored = (
-        leaders.select("customer_id", "article_id", "group_shelf", "buyers")
-        .join(general, "group_shelf")
-        .distinct()
-        .join(own, ["customer_id", "group_shelf"], "left")
-        .withColumn("score", F.expr(f"buyers * (coalesce(own, 0) / share + {PRIOR_ARTICLES})"))
-    )
+    scored = leaders.repartition("customer_id").groupBy("customer_id", "article_id").agg(F.max("score").alias("score"))
     best = top_per_group(scored, ["customer_id"], [F.desc("score"), "article_id"], places)
     return best.select("customer_id", "place", "article_id")
 
 
+def count_hits(lists: DataFrame, best_sellers: DataFrame, bought_later: DataFrame) -> DataFrame:
+    """How many articles of the personal lists, and of the best-seller lists, their customers went on to buy."""
+    key = ["customer_id", "article_id"]
+    offered = lists.selectExpr(*key, "true AS personal").unionByName(best_sellers.selectExpr(*key, "false AS personal"))
+    hits = offered.join(bought_later, key, "left_semi")
+    return hits.selectExpr("count_if(personal) AS hits", "count_if(NOT personal) AS best_seller_hits")
+
+
 def recommend_articles(
     spark: SparkSession, inputs: Inputs, output: str | None = None, *, part_date: str, places: int = 10
 ) -> DataFrame:
@@ -60,20 +68,15 @@ def recommend_articles(
     Purchases after that day are only used to report the lists' hits beside those of plain best sellers.
     """
     day, output = parse_day(part_date), output_folder(spark, output, "article_recommendations")
+    group_shelf = "concat_ws(':', 'group', product_group_name) AS shelf"
     first_bought = materialize(
         identified(read_purchases(spark, inputs))
         .groupBy("customer_id", "article_id")
         .agg((F.min("t_dat") <= day).alias("is_history"))
-        .join(read_table(spark, inputs, "articles").selectExpr("article_id", f"{_GROUP_SHELF} AS group_shelf"), "article_id")
-    )
-    history = first_bought.where("is_history")
-    leaders = materialize(unbought_leaders(history, places))
-    lists = write_table(personal_lists(history, leaders, places), f"{output}/lists")
-
-    offered = lists.selectExpr("customer_id", "article_id", "true AS is_personal").unionByName(
-        leaders.where(F.col("shelf") == _WHOLE_CATALOGUE).selectExpr("customer_id", "article_id", "false AS is_personal")
+        .join(read_table(spark, inputs, "articles").selectExpr("article_id", group_shelf), "article_id")
     )
-    hits = offered.join(first_bought.where("NOT is_history"), ["customer_id", "article_id"], "left_semi")
-    counts = hits.selectExpr("count_if(is_personal) AS hits", "count_if(NOT is_personal) AS best_seller_hits")
-    report(counts, f"recommended articles bought after {day}", f"{output}/quality")
+    leaders = materialize(unbought_leaders(first_bought.where("is_history"), places))
+    lists = write_table(personal_lists(leaders, places), f"{output}/lists")
+    hits = count_hits(lists, leaders.where(F.col("shelf") == _WHOLE_CATALOGUE), first_bought.where("NOT is_history"))
+    report(hits, f"recommended articles bought after {day}", f"{output}/quality")
     return lists

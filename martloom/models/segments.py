@@ -27,11 +27,9 @@ _NO_SPREAD = 1e-12
 
 def scaling_of(profiles: DataFrame) -> DataFrame:
     """The ``mean`` and ``deviation`` of the logarithm of each ``measure``."""
-    figures = [
-        F.struct(F.lit(name).alias("measure"), F.avg(_log(name)).alias("mean"), F.stddev_pop(_log(name)).alias("deviation"))
-        for name in MEASURES
-    ]
-    return profiles.agg(F.array(*figures).alias("figures")).select(F.inline_outer("figures"))
+    figures = [F.struct(F.lit(name), F.avg(_log(name)), F.stddev_pop(_log(name))) for name in MEASURES]
+    scaling = profiles.agg(F.array(*figures).alias("figures")).select(F.inline_outer("figures"))
+    return scaling.toDF("measure", "mean", "deviation")
 
 
 def standard_point(scaling: list[Row]) -> Column:

@@ -10,5 +10,6 @@ learned AS (
 usual AS (SELECT second_word FROM pairs WHERE NOT held_out GROUP BY ALL ORDER BY count(*) DESC, second_word LIMIT 1)
 SELECT first_word AS word, predicted_word, count(*) FILTER (NOT held_out) AS train_pairs,
        count(*) FILTER (held_out) AS test_pairs, count(*) FILTER (held_out AND second_word = predicted_word) AS hits
-FROM (SELECT *, coalesce(successor, (SELECT * FROM usual)) AS predicted_word FROM pairs LEFT JOIN learned USING (first_word))
+FROM (SELECT *, coalesce(successor, (SELECT * FROM usual)) AS predicted_word
+      FROM pairs LEFT JOIN learned USING (first_word))
 GROUP BY ALL"""

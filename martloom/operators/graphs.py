@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martloom.operators.groups import with_group_figures
-from martloom.sources.workspace import materialize, materialize_lookup
+from martloom.sources.workspace import cached, materialize, materialize_lookup
 
 # Scores are broadcast while their ids and values take less than this; beyond it they are joined by shuffle.
 BROADCAST_BYTES = 32 * 2**20
@@ -34,20 +34,21 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     pool = edges.sparkSession.range(1).select((even * dead_ends).alias("score"))
     scores = nodes.select("node", even.alias("score")).unionByName(pool, allowMissingColumns=True)
 
-    broadcast = score_bytes <= BROADCAST_BYTES
-    if broadcast:
-        links = links.repartition(edges.sparkSession.sparkContext.defaultParallelism, "node").persist()
+    if score_bytes > BROADCAST_BYTES:
+        return _iterate(links, scores, iterations, damping, broadcast=False)
+    with cached(links.repartition(edges.sparkSession.sparkContext.defaultParallelism, "node")) as by_receiver:
+        return _iterate(by_receiver, scores, iterations, damping, broadcast=True)
+
+
+def _iterate(links: DataFrame, scores: DataFrame, iterations: int, damping: float, *, broadcast: bool) -> DataFrame:
     # The share that every node gets regardless of links travels along the pool's links too.
     sending = ["node AS sender", f"score * {damping}D + IF(node IS NULL, 1 - {damping}D, 0) AS sent"]
     from_sender, received = F.expr("source <=> sender"), F.expr("sum(sent * share) AS score")
-    try:
-        for remaining in reversed(range(iterations)):
-            sent = scores.selectExpr(*sending)
-            scores = links.join(F.broadcast(sent) if broadcast else sent, from_sender).groupBy("node").agg(received)
-            if remaining % _ITERATIONS_PER_CHECKPOINT == 0:
-                scores = materialize(scores)
-    finally:
-        links.unpersist()
+    for remaining in reversed(range(iterations)):
+        sent = scores.selectExpr(*sending)
+        scores = links.join(F.broadcast(sent) if broadcast else sent, from_sender).groupBy("node").agg(received)
+        if remaining % _ITERATIONS_PER_CHECKPOINT == 0:
+            scores = materialize(scores)
     return scores.where("node IS NOT NULL")
 
 

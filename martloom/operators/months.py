@@ -22,15 +22,15 @@ def months_away(column: str, offset: int, *partition_by: str) -> Column:
     return F.when(F.lead("month", offset).over(order) == F.col("month") + offset, F.lead(column, offset).over(order))
 
 
+def bought_the_month_before(order: WindowSpec) -> Column:
+    """Whether a customer month continues a run. Rows without a customer belong to nobody, so they never do."""
+    return F.isnotnull("customer_id") & (F.lag("month").over(order) == F.expr("month - 1"))
+
+
 def with_streak(customer_months: DataFrame, *also_by: str) -> DataFrame:
-    """Add ``streak``, the length of the customer's unbroken run of months that ends in this one.
-
-    Rows without a customer belong to nobody, so their streak is always 1.
-    """
-    order = month_order("customer_id", *also_by)
-    month = F.col("month")
-    continues = F.col("customer_id").isNotNull() & (F.lag(month).over(order) == month - 1)
-    starts = customer_months.withColumn("_start", F.when(continues, None).otherwise(month))
+    """Add ``streak``, the length of the customer's unbroken run of months that ends in this one."""
+    order, month = month_order("customer_id", *also_by), F.col("month")
+    starts = customer_months.withColumn("_start", F.when(bought_the_month_before(order), None).otherwise(month))
     return starts.withColumn("streak", month - F.max("_start").over(order) + 1).drop("_start")
 
 

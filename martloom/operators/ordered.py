@@ -79,15 +79,21 @@ def _totals(weights: Mapping[str, Column], order: WindowSpec) -> dict[str, Colum
 def _count_slices(rows: DataFrame) -> tuple[int, int]:
     """The number of slices to cut ``rows`` into, and the number of rows."""
     spark, size = rows.sparkSession, rows.count()
-    busy = max(int(spark.conf.get("spark.sql.shuffle.partitions")), _SLICES_PER_CORE * spark.sparkContext.defaultParallelism)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    busy = max(partitions, _SLICES_PER_CORE * spark.sparkContext.defaultParallelism)
     return min(math.ceil(size / ROWS_PER_SLICE), busy, _MOST_SLICES), size
 
 
 def _cuts(rows: DataFrame, columns: Sequence[str], slices: int, size: int) -> Column:
-    """The first rows of all slices but the first, in order, as a constant array."""
+    """The first rows of all slices but the first, in order, as a constant array.
+
+    The sample has a few rows per slice however large the table is. JSON carries the cuts into the plan
+    because a literal cannot hold structs.
+    """
     sample = rows.select(*columns).sample(min(_SAMPLES_PER_SLICE * slices / size, 1.0), seed=0)
     ordered = sample.agg(F.sort_array(F.collect_list(F.struct(*columns))).alias("sample"))
-    cuts = ordered.selectExpr(f"transform(sequence(1L, {slices - 1}), n -> sample[n * size(sample) div {slices}]) AS cuts")
+    quantiles = f"transform(sequence(1L, {slices - 1}), n -> sample[n * size(sample) div {slices}])"
+    cuts = ordered.selectExpr(f"{quantiles} AS cuts")
     return F.from_json(F.lit(cuts.select(F.to_json("cuts")).first()[0]), cuts.schema["cuts"].dataType)
 
 

@@ -12,10 +12,10 @@ the whole catalogue therefore proposes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from martloom.sources.workspace import materialize
+from martloom.sources.workspace import materialize, materialize_lookup
 
 SMALL_BASKET = 32
 
@@ -25,15 +25,14 @@ def frequent_pairs(contents: DataFrame, least: int, small_basket: int = SMALL_BA
 
     ``contents`` has one row per ``basket`` and ``item``. It is read several times, so materialize it.
     """
-    support = materialize(_count(contents, "item", "support").where(F.col("support") >= least))
-    frequent = contents.join(support, "item", "left_semi")
-    sizes = materialize(_count(frequent, "basket", "size").where(F.col("size") > small_basket))
-    large = materialize(frequent.join(sizes, "basket"))
+    support = materialize_lookup(_count(contents, "item", "support").where(F.col("support") >= least))
+    packed = materialize(_pack(contents.join(support, "item", "left_semi"), small_basket))
+    small = packed.where("item IS NULL").selectExpr("items AS lower", "items AS upper")
+    large = packed.where("item IS NOT NULL")
     in_large = _count(large, "item", "in_large")
 
-    small = frequent.join(sizes, "basket", "left_anti")
     recurring = large.join(in_large.where(F.col("in_large") >= least), "item", "left_semi")
-    proposed = _count_pairs(_whole_baskets(small).unionByName(_basket_tiles(recurring, small_basket)))
+    proposed = _count_pairs(small.unionByName(_basket_tiles(recurring, small_basket)))
 
     in_both = F.expr("least(coalesce(in_large_a, 0), coalesce(in_large_b, 0))")
     bounded = _with_both(proposed, in_large).withColumn("unseen", F.when(in_both < least, in_both).otherwise(0))
@@ -55,8 +54,14 @@ def _with_both(pairs: DataFrame, per_item: DataFrame) -> DataFrame:
     return pairs
 
 
-def _whole_baskets(small: DataFrame) -> DataFrame:
-    return small.groupBy("basket").agg(F.collect_list("item").alias("lower")).selectExpr("lower", "lower AS upper")
+def _pack(frequent: DataFrame, small_basket: int) -> DataFrame:
+    """A small basket as one row of ``items``, a large one as a row per ``item``; both with their ``size``.
+
+    The window sees only frequent items, and each of those takes ``least`` rows of the contents to qualify.
+    """
+    sized = frequent.withColumn("size", F.count("*").over(Window.partitionBy("basket"))).where("size > 1")
+    if_large = F.when(F.col("size") > small_basket, F.col("item"))
+    return sized.groupBy("basket", "size", if_large.alias("item")).agg(F.collect_list("item").alias("items"))
 
 
 def _basket_tiles(large: DataFrame, side: int) -> DataFrame:

@@ -68,6 +68,7 @@ def first_free_positions(owners: DataFrame, taken: DataFrame, places: int) -> Da
         .where(f"found < {places}")
         .selectExpr("*", "explode(sequence(0, 63)) AS bit")
         .where("bit_get(free, bit) = 1")
-        .selectExpr(*key, "page * 64 + bit + 1 AS position", "int(found) + bit_count(shiftleft(free, 63 - bit)) AS place")
+        .withColumn("place", F.expr("int(found) + bit_count(shiftleft(free, 63 - bit))"))
         .where(f"place <= {places}")
+        .selectExpr(*key, "page * 64 + bit + 1 AS position", "place")
     )

@@ -12,7 +12,8 @@ REQUESTS = f"""(
           FROM mart_requests)
     WHERE day IS NOT NULL)"""
 
-LISTED_MARTS = "(SELECT folder FROM mart_files WHERE file_name NOT LIKE '.%' GROUP BY folder HAVING sum(size_bytes) >= 1049)"
+LISTED_MARTS = """(
+    SELECT folder FROM mart_files WHERE file_name NOT LIKE '.%' GROUP BY folder HAVING sum(size_bytes) >= 1049)"""
 
 _MART_DATE = "CASE WHEN back = 0 THEN day ELSE last_day(month - to_months(back::INTEGER)) END"
 

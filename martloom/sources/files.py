@@ -47,6 +47,12 @@ def data_files(spark: SparkSession, pattern: str) -> Iterator[DataFile]:
     return walk(system.globStatus(location) or [], top=True)
 
 
+def total_size(spark: SparkSession, pattern: str) -> int:
+    """The bytes at or below a path or glob."""
+    system, location = _resolve(spark, pattern)
+    return sum(system.getContentSummary(entry.getPath()).getLength() for entry in system.globStatus(location) or [])
+
+
 def holds_folders(spark: SparkSession, path: str) -> bool:
     """Whether anything lies in a visible subfolder of ``path``."""
     system, nested = _resolve(spark, f"{path}/[!_.]*/*")

@@ -20,6 +20,7 @@ import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from martloom.sources import files
 from martloom.sources.schemas import INPUT_COLUMNS, schema_of
@@ -30,13 +31,14 @@ _CATALOG_PREFIX = "table:"
 _SUFFIX = re.compile(r"\.(parquet|zip|csv)(\.(gz|bz2|zst|lz4|snappy|deflate))?/?\Z", re.IGNORECASE)
 # The usual size of a Parquet row group, which is the least that one task can read.
 _SPLIT_BYTES = 128 * 2**20
+_SPLITS_PER_BATCH = 4
 
 
 def read_table(spark: SparkSession, inputs: Inputs, name: str, *, spread: bool = False) -> DataFrame:
     """Read the input table ``name`` with its declared schema.
 
-    Jobs with much work per row pass ``spread``. A table whose files give fewer splits than the cluster has
-    cores is then shuffled over all cores by its first column. Larger tables are never shuffled for this.
+    Jobs with much work per row pass ``spread``. A table whose files would leave most cores idle is then
+    shuffled over all of them by its first column. Larger tables are never shuffled for this.
     """
     columns = INPUT_COLUMNS[name]
     source = _locate(spark, inputs, name)
@@ -56,17 +58,31 @@ def read_table(spark: SparkSession, inputs: Inputs, name: str, *, spread: bool =
         table = spark.read.schema(schema_of(columns)).parquet(source).selectExpr(*columns)
 
     cores = spark.sparkContext.defaultParallelism
-    if spread and not _has_splits(spark, source, cores):
+    if spread and not _has_splits(spark, source, math.ceil(cores / 2)):
         return table.repartition(cores, next(iter(columns)))
     return table
 
 
-def read_stream(spark: SparkSession, inbox: str, name: str, max_files: int | None = None) -> DataFrame:
+def read_stream(spark: SparkSession, inbox: str, name: str) -> DataFrame:
     """Read the Parquet files that arrive anywhere below ``inbox`` as a stream of the input table ``name``."""
-    reader = spark.readStream.schema(schema_of(INPUT_COLUMNS[name])).option("recursiveFileLookup", True)
-    if max_files is not None:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(inbox)
+    return _stream_reader(spark, name, math.inf).option("recursiveFileLookup", True).parquet(inbox)
+
+
+def stream_in_place(spark: SparkSession, inputs: Inputs, name: str, batches: int) -> DataFrame | None:
+    """An input table as a stream of at least ``batches`` batches, if it has the Parquet files to fill them."""
+    source = _locate(spark, inputs, name)
+    if isinstance(source, DataFrame) or source.startswith(_CATALOG_PREFIX) or _file_format(spark, source) != "parquet":
+        return None
+    needed = batches * spark.sparkContext.defaultParallelism
+    if len(list(itertools.islice(files.data_files(spark, source), needed))) < needed:
+        return None
+    return _stream_reader(spark, name, files.total_size(spark, source) / batches).parquet(source)
+
+
+def _stream_reader(spark: SparkSession, name: str, batch_bytes: float) -> DataStreamReader:
+    """A backlog is taken in batches of a few splits per core, so that a failure repeats little."""
+    most = min(batch_bytes, _SPLITS_PER_BATCH * _SPLIT_BYTES * spark.sparkContext.defaultParallelism)
+    return spark.readStream.schema(schema_of(INPUT_COLUMNS[name])).option("maxBytesPerTrigger", math.ceil(most))
 
 
 def _locate(spark: SparkSession, inputs: Inputs, name: str) -> str | DataFrame:

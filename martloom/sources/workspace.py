@@ -9,6 +9,8 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -56,3 +58,12 @@ def materialize_lookup(rows: DataFrame) -> DataFrame:
     path = output_folder(spark, None, "lookup")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors for the length of a block. Their lineage stays, to rebuild what is lost."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

@@ -2,5 +2,6 @@
 
 The ``start_*`` functions take a streaming DataFrame and an output folder, and return the running query.
 Starting again with the same folder resumes where the last run stopped. No row is too late for any of them,
-so there are no watermarks. The ``stream_*`` functions build the same outputs by replaying a stored table.
+so there are no watermarks. The ``stream_*`` jobs run them until they have caught up with an ``inbox`` of
+Parquet files or, without one, with a replay of the stored input table.
 """

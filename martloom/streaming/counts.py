@@ -7,6 +7,8 @@ twice gives the same result.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,7 +16,7 @@ from martloom.sources.inputs import Inputs
 from martloom.sources.sinks import write_table
 from martloom.sources.upsert_table import UpsertTable
 from martloom.sources.workspace import materialize, output_folder
-from martloom.streaming.runs import replay, start_batches
+from martloom.streaming.runs import catch_up, start_batches
 from martloom.text.archives import count_archives
 from martloom.text.counting import BIGRAMS, WORDS, Unit, count_units_and_texts, total_of
 
@@ -47,10 +49,12 @@ def start_archive_word_count(archives: DataFrame, output: str, *, interval: str
     return start_batches(archives, output, store_batch, interval)
 
 
-def stream_archive_word_count(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
-    """Replay the archives through the word count stream and return the stored counts."""
+def stream_archive_word_count(
+    spark: SparkSession, inputs: Inputs, output: str | None = None, *, inbox: str | None = None
+) -> DataFrame:
+    """Stream the archives into the word counts and return the stored counts."""
     output = output_folder(spark, output, "stream_archive_word_count")
-    replay(spark, inputs, "text_archives", output, lambda archives: start_archive_word_count(archives, output))
+    catch_up(spark, inputs, "text_archives", output, partial(start_archive_word_count, output=output), inbox)
     return word_table(spark, output).read()
 
 
@@ -66,8 +70,10 @@ def start_file_bigram_count(corpus: DataFrame, output: str, *, interval: str | N
     return start_batches(corpus, output, store_batch, interval)
 
 
-def stream_file_bigram_count(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
-    """Replay the corpus files through the bigram stream and return the stored counts."""
+def stream_file_bigram_count(
+    spark: SparkSession, inputs: Inputs, output: str | None = None, *, inbox: str | None = None
+) -> DataFrame:
+    """Stream the corpus files into the bigram counts and return the stored counts."""
     output = output_folder(spark, output, "stream_file_bigram_count")
-    replay(spark, inputs, "corpus_files", output, lambda corpus: start_file_bigram_count(corpus, output))
+    catch_up(spark, inputs, "corpus_files", output, partial(start_file_bigram_count, output=output), inbox)
     return bigram_table(spark, output).read()

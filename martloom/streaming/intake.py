@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,8 +16,8 @@ from martloom.functions.rates import DEFAULT_CURRENCY, mart_currency
 from martloom.sources import files
 from martloom.sources.inputs import Inputs, read_table
 from martloom.sources.schemas import schema_of
-from martloom.sources.workspace import output_folder
-from martloom.streaming.runs import replay, start_batches
+from martloom.sources.workspace import cached, output_folder
+from martloom.streaming.runs import catch_up, start_batches
 
 
 def with_reject_reason(feed: DataFrame, currency: str) -> DataFrame:
@@ -47,18 +49,12 @@ def start_intake(
 
     Both tables are also partitioned by batch, so a batch that runs again replaces its own rows.
     """
-    raw_columns = feed.columns
 
     def store_batch(checked: DataFrame, batch_id: int) -> None:
-        checked = checked.persist()
-        try:
-            typed = checked.where("reason IS NULL").withColumns({"t_dat": F.to_date("t_dat"), "price": F.col("converted")})
-            enriched = with_product_group(with_padded_articles(typed), articles)
-            clean = enriched.select(*ENRICHED_COLUMNS, month_partition("t_dat").alias("part_month"))
-            _append(clean, f"{output}/transactions", batch_id, "part_month")
-            _append(checked.where("reason IS NOT NULL").select(*raw_columns, "reason"), f"{output}/quarantine", batch_id)
-        finally:
-            checked.unpersist()
+        with cached(checked):
+            rejected = checked.where("reason IS NOT NULL").drop("converted")
+            _append(_clean_rows(checked, articles), f"{output}/transactions", batch_id, "part_month")
+            _append(rejected, f"{output}/quarantine", batch_id)
 
     return start_batches(with_reject_reason(feed, mart_currency(dm_currency)), output, store_batch, interval)
 
@@ -70,17 +66,25 @@ def read_clean_transactions(spark: SparkSession, output: str) -> DataFrame:
 
 
 def stream_transaction_intake(
-    spark: SparkSession, inputs: Inputs, output: str | None = None, *, dm_currency: str = DEFAULT_CURRENCY
+    spark: SparkSession,
+    inputs: Inputs,
+    output: str | None = None,
+    *,
+    inbox: str | None = None,
+    dm_currency: str = DEFAULT_CURRENCY,
 ) -> DataFrame:
-    """Replay the currency feed through the intake and return the clean table."""
+    """Stream the currency feed through the intake and return the clean table."""
     output = output_folder(spark, output, "stream_transaction_intake")
     articles = read_table(spark, inputs, "articles")
+    start = partial(start_intake, articles=articles, output=output, dm_currency=dm_currency)
+    catch_up(spark, inputs, "transactions_currency", output, start, inbox)
+    return read_clean_transactions(spark, output)
 
-    def start(feed: DataFrame) -> StreamingQuery:
-        return start_intake(feed, articles, output, dm_currency=dm_currency)
 
-    replay(spark, inputs, "transactions_currency", output, start)
-    return read_clean_transactions(spark, output)
+def _clean_rows(checked: DataFrame, articles: DataFrame) -> DataFrame:
+    typed = checked.where("reason IS NULL").withColumns({"t_dat": F.to_date("t_dat"), "price": F.col("converted")})
+    enriched = with_product_group(with_padded_articles(typed), articles)
+    return enriched.select(*ENRICHED_COLUMNS, month_partition("t_dat").alias("part_month"))
 
 
 def _append(rows: DataFrame, path: str, batch_id: int, *partition_by: str) -> None:

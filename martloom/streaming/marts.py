@@ -6,6 +6,8 @@ so storing it is a plain upsert.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,7 +21,7 @@ from martloom.marts.schemas import CURRENCY_MART
 from martloom.sources.inputs import Inputs, read_table
 from martloom.sources.upsert_table import UpsertTable
 from martloom.sources.workspace import output_folder
-from martloom.streaming.runs import replay, start_batches
+from martloom.streaming.runs import catch_up, start_batches
 
 _WEEKLY_SCHEMA = (
     "week_start date, product_group_name string, pieces bigint, amount decimal(38,20), top_price decimal(38,20)"
@@ -50,16 +52,18 @@ def start_currency_mart(
 
 
 def stream_currency_mart(
-    spark: SparkSession, inputs: Inputs, output: str | None = None, *, dm_currency: str = "EUR"
+    spark: SparkSession,
+    inputs: Inputs,
+    output: str | None = None,
+    *,
+    inbox: str | None = None,
+    dm_currency: str = "EUR",
 ) -> DataFrame:
-    """Replay the currency feed through the streaming mart and return the stored mart."""
+    """Stream the currency feed into the mart of every month and return the stored mart."""
     output = output_folder(spark, output, "stream_currency_mart")
     articles, customers = read_table(spark, inputs, "articles"), read_table(spark, inputs, "customers")
-
-    def start(feed: DataFrame) -> StreamingQuery:
-        return start_currency_mart(feed, articles, customers, output, dm_currency=dm_currency)
-
-    replay(spark, inputs, "transactions_currency", output, start)
+    start = partial(start_currency_mart, articles=articles, customers=customers, output=output, dm_currency=dm_currency)
+    catch_up(spark, inputs, "transactions_currency", output, start, inbox)
     return currency_mart_table(spark, output).read()
 
 
@@ -85,9 +89,11 @@ def start_weekly_sales(
     return start_batches(weekly_sales(feed, articles), output, table.upsert, interval)
 
 
-def stream_weekly_group_sales(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
-    """Replay the plain feed through the weekly sales stream and return the stored totals."""
+def stream_weekly_group_sales(
+    spark: SparkSession, inputs: Inputs, output: str | None = None, *, inbox: str | None = None
+) -> DataFrame:
+    """Stream the plain feed into the weekly sales and return the stored totals."""
     output = output_folder(spark, output, "stream_weekly_group_sales")
-    articles = read_table(spark, inputs, "articles")
-    replay(spark, inputs, "transactions_plain", output, lambda feed: start_weekly_sales(feed, articles, output))
+    start = partial(start_weekly_sales, articles=read_table(spark, inputs, "articles"), output=output)
+    catch_up(spark, inputs, "transactions_plain", output, start, inbox)
     return weekly_sales_table(spark, output).read()

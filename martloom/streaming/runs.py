@@ -1,4 +1,4 @@
-"""Starting a streaming job, and replaying a stored table through one."""
+"""Starting a streaming job, and running one until it has caught up with an inbox or a stored table."""
 
 from __future__ import annotations
 
@@ -10,13 +10,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martloom.sources import files
-from martloom.sources.inputs import Inputs, read_stream, read_table
+from martloom.sources.inputs import Inputs, read_stream, read_table, stream_in_place
 
-CHECKPOINT = "checkpoint"
-REPLAY_DELIVERIES = 3
+# The number of state partitions of a new stream; the number of cores if unset. The session's shuffle
+# partitions are no guide: they are set high for Spark to coalesce, which it cannot do with state.
+PARTITIONS_SETTING = "spark.martloom.streaming.partitions"
+REPLAY_BATCHES = 3
 
+_CHECKPOINT = "checkpoint"
 # State that is never dropped outgrows the heap, so it is kept on disk and only its changes are uploaded.
-_STATE_SETTINGS = {
+_STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -24,6 +27,8 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+Start = Callable[[DataFrame], StreamingQuery]
+
 
 def start_batches(
     stream: DataFrame, output: str, store_batch: Callable[[DataFrame, int], None], interval: str | None = None
@@ -33,48 +38,56 @@ def start_batches(
     The query stops when it has caught up, unless an ``interval`` such as ``"5 minutes"`` keeps it running.
     """
     spark = stream.sparkSession
+    settings = {key: spark.conf.get(key, default) for key, default in _STATE_DEFAULTS.items()}
+    cores = str(spark.sparkContext.defaultParallelism)
+    settings["spark.sql.shuffle.partitions"] = spark.conf.get(PARTITIONS_SETTING, cores)
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(store_batch).trigger(**trigger)
-    # Spark does not adapt the partitions of a stateful stream, and each costs a commit per batch.
-    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    with _unless_configured(spark, {**_STATE_SETTINGS, **partitions}):
-        return writer.option("checkpointLocation", f"{output}/{CHECKPOINT}").start()
-
-
-def replay(
-    spark: SparkSession,
-    inputs: Inputs,
-    name: str,
-    output: str,
-    start: Callable[[DataFrame], StreamingQuery],
-    deliveries: int = REPLAY_DELIVERIES,
-) -> None:
-    """Feed the input table ``name`` to a streaming job in several deliveries, restarting the job for each.
-
-    Rows are dealt out by hash, so they arrive in no order of time. They pass through ``<output>/inbox``,
-    from which the same job can go on reading live deliveries afterwards.
+    with _session_settings(spark, settings):
+        return writer.option("checkpointLocation", f"{output}/{_CHECKPOINT}").start()
+
+
+def catch_up(spark: SparkSession, inputs: Inputs, name: str, output: str, start: Start, inbox: str | None) -> None:
+    """Run a streaming job over the new files in ``inbox``, or without one over the input table ``name``.
+
+    A table of many Parquet files is streamed where it lies. Any other is first dealt out into deliveries.
     """
-    if files.exists(spark, f"{output}/{CHECKPOINT}"):
-        raise FileExistsError(f"{output} already holds a stream; replaying into it would count rows twice")
-    table = read_table(spark, inputs, name, spread=True)
-    dealt = table.withColumn("delivery", F.pmod(F.xxhash64(*table.columns), F.lit(deliveries)))
+    stream = read_stream(spark, inbox, name) if inbox else stream_in_place(spark, inputs, name, REPLAY_BATCHES)
+    if stream is None:
+        _deliver_in_parts(read_table(spark, inputs, name, spread=True), name, output, start)
+    else:
+        start(stream).awaitTermination()
+
+
+def _deliver_in_parts(table: DataFrame, name: str, output: str, start: Start) -> None:
+    """Move a table into ``<output>/inbox`` part by part, in no order of time, and restart the job for each."""
+    spark, inbox = table.sparkSession, f"{output}/inbox"
+    if files.exists(spark, f"{output}/{_CHECKPOINT}") and not files.exists(spark, inbox):
+        raise FileExistsError(f"{output} holds a stream from another source; a replay would count rows twice")
+    dealt = table.withColumn("delivery", F.pmod(F.xxhash64(*table.columns), F.lit(REPLAY_BATCHES)))
     with files.staging_folder(spark, output) as staging:
         dealt.write.partitionBy("delivery").parquet(f"{staging}/rows")
-        for delivery in range(deliveries):
-            folder = f"{staging}/rows/delivery={delivery}"
-            if files.exists(spark, folder):
-                files.move(spark, folder, f"{output}/inbox/replay-{delivery}")
-                start(read_stream(spark, f"{output}/inbox", name)).awaitTermination()
+        for delivery in range(REPLAY_BATCHES):
+            staged, delivered = f"{staging}/rows/delivery={delivery}", f"{inbox}/replay-{delivery}"
+            # A replay that was stopped has made some of its deliveries already.
+            if files.exists(spark, staged) and not files.exists(spark, delivered):
+                files.move(spark, staged, delivered)
+            if files.exists(spark, delivered):
+                start(read_stream(spark, inbox, name)).awaitTermination()
 
 
 @contextmanager
-def _unless_configured(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open, for as long as it takes a query to copy them."""
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
+def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for as long as it takes a starting query to copy them."""
+    earlier = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -7,6 +7,8 @@ it can affect, in whatever order rows come.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,8 +21,8 @@ from martloom.marts.loyalty import effective_level, with_loyalty
 from martloom.plans.launch import checked_level
 from martloom.sources.inputs import Inputs, read_table
 from martloom.sources.upsert_table import UpsertTable
-from martloom.sources.workspace import output_folder
-from martloom.streaming.runs import replay, start_batches
+from martloom.sources.workspace import cached, output_folder
+from martloom.streaming.runs import catch_up, start_batches
 
 HIGHEST_LEVEL = 62
 
@@ -38,6 +40,7 @@ def capped_streaks(feed: DataFrame, level: int) -> DataFrame:
         reached.groupBy("customer_id", F.expr("month + later AS month"))
         .agg(F.expr("bit_or(shiftleft(1L, later)) AS bought"))
         .where("bought & 1 = 1")
+        # Adding one clears exactly the unbroken run of set bits at the low end.
         .selectExpr(*_KEY, "bit_count(bought & ~(bought + 1)) AS streak")
     )
 
@@ -53,29 +56,20 @@ def start_loyalty_offers(
     """Upsert the loyalty and offer of every customer month that a batch of the currency feed affects.
 
     Chains are shorter in the first months of the history. If a row turns up that is older than all before
-    it, the months that used to be the first are judged again for every customer.
+    it, the months that used to be the first are worked out again for every customer.
     """
-    spark = feed.sparkSession
-    table = _offers_table(spark, output)
-    history_starts = UpsertTable(spark, f"{output}/history_starts", "month int", key=["month"])
+    table = _offers_table(feed.sparkSession, output)
 
     def store_batch(changed: DataFrame, batch_id: int) -> None:
-        changed = changed.persist()
-        try:
-            known = history_starts.read(before=batch_id).selectExpr("month", "month AS old")
-            starts = known.unionByName(changed.select("month"), allowMissingColumns=True)
-            old_start, start = starts.agg(F.min("old"), F.min("month")).first()
+        with cached(changed):
+            old_start, start = _advance_history_start(changed, output, batch_id)
             streaks = identified(changed)
-            if start != old_start:
-                history_starts.upsert(spark.range(1).select(F.lit(start).alias("month")), batch_id)
-            if start != old_start and old_start is not None:
-                cut_short = table.read(before=batch_id).where(F.col("month") < old_start + loyalty_level - 1)
-                unchanged = cut_short.join(streaks, _KEY, "left_anti")
+            if old_start not in (None, start):
+                first_months = table.read(before=batch_id).where(F.col("month") < old_start + loyalty_level - 1)
+                unchanged = first_months.join(streaks, _KEY, "left_anti")
                 streaks = streaks.unionByName(unchanged.selectExpr(*_KEY, "loyal_months_nr AS streak"))
             rows = with_loyalty(streaks, effective_level(loyalty_level, start)).join(customers, "customer_id", "left")
             table.upsert(rows.withColumn("offer", offer_flag()).selectExpr(*_COLUMNS), batch_id)
-        finally:
-            changed.unpersist()
 
     return start_batches(capped_streaks(feed, loyalty_level), output, store_batch, interval)
 
@@ -86,17 +80,31 @@ def read_loyalty_offers(spark: SparkSession, output: str) -> DataFrame:
 
 
 def stream_loyalty_offers(
-    spark: SparkSession, inputs: Inputs, output: str | None = None, *, loyalty_level: int = USUAL_LOYALTY_LEVEL
+    spark: SparkSession,
+    inputs: Inputs,
+    output: str | None = None,
+    *,
+    inbox: str | None = None,
+    loyalty_level: int = USUAL_LOYALTY_LEVEL,
 ) -> DataFrame:
-    """Replay the currency feed through the loyalty stream and return the stored customer months."""
+    """Stream the currency feed into the loyalty table and return the stored customer months."""
     output = output_folder(spark, output, "stream_loyalty_offers")
     customers = read_table(spark, inputs, "customers")
+    start = partial(start_loyalty_offers, customers=customers, output=output, loyalty_level=loyalty_level)
+    catch_up(spark, inputs, "transactions_currency", output, start, inbox)
+    return read_loyalty_offers(spark, output)
 
-    def start(feed: DataFrame) -> StreamingQuery:
-        return start_loyalty_offers(feed, customers, output, loyalty_level=loyalty_level)
 
-    replay(spark, inputs, "transactions_currency", output, start)
-    return read_loyalty_offers(spark, output)
+def _advance_history_start(changed: DataFrame, output: str, batch_id: int) -> tuple[int | None, int | None]:
+    """The first month of the history before and after a batch. It is stored whenever it moves."""
+    spark = changed.sparkSession
+    starts = UpsertTable(spark, f"{output}/history_starts", "month int", key=["month"])
+    known = starts.read(before=batch_id).selectExpr("month", "month AS known_month")
+    months = known.unionByName(changed.select("month"), allowMissingColumns=True)
+    before, after = months.agg(F.min("known_month"), F.min("month")).first()
+    if after != before:
+        starts.upsert(spark.range(1, numPartitions=1).select(F.lit(after).alias("month")), batch_id)
+    return before, after
 
 
 def _offers_table(spark: SparkSession, output: str) -> UpsertTable:

@@ -9,7 +9,7 @@ from martloom.functions.text import tokens
 from martloom.operators.ordered import with_running_totals
 from martloom.operators.ranking import top_per_group
 from martloom.sources.inputs import Inputs, read_table
-from martloom.sources.workspace import materialize
+from martloom.sources.workspace import materialize, materialize_lookup
 from martloom.text.counting import BIGRAMS, WORDS, Unit, count_units, most_frequent_first, total_of, word_pairs
 
 
@@ -87,7 +87,8 @@ def pair_statistics(texts: DataFrame, least: int) -> DataFrame:
     """
     counts = materialize(word_pairs(texts).groupBy("first_word", "second_word").count())
     ends = counts.selectExpr("stack(2, first_word, count, 0L, second_word, 0L, count) AS (word, starts, ends)")
-    margins = materialize(ends.groupBy("word").agg(F.sum("starts").alias("starts"), F.sum("ends").alias("ends")))
+    margins = ends.groupBy("word").agg(F.sum("starts").alias("starts"), F.sum("ends").alias("ends"))
+    margins = materialize_lookup(margins)
     total = margins.agg(F.sum("starts")).scalar()
     return (
         counts.where(F.col("count") >= least)

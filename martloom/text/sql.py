@@ -8,7 +8,8 @@ FILE_TOKENS = f"(SELECT file_id AS id, folder, {_TOKENS} AS tokens FROM corpus_f
 FILE_WORDS = f"(SELECT id, folder, list_filter(tokens, lambda token: token <> '') AS tokens FROM {FILE_TOKENS})"
 _DOCUMENT_TOKENS = f"(SELECT doc_id AS id, {_TOKENS} AS tokens FROM documents)"
 _CORPUS_TOKENS = f"""(
-    SELECT string_split(coalesce(string_agg({CLEAN_TEXT}, '' ORDER BY file_id), ''), ' ') AS tokens FROM corpus_files)"""
+    SELECT string_split(coalesce(string_agg({CLEAN_TEXT}, '' ORDER BY file_id), ''), ' ') AS tokens
+    FROM corpus_files)"""
 
 
 def runs(tokens: str, size: int) -> str:
@@ -18,7 +19,8 @@ def runs(tokens: str, size: int) -> str:
 
 
 WORD_PAIRS = f"""(
-    SELECT id, split_part(unit, ' ', 1) AS first_word, split_part(unit, ' ', 2) AS second_word FROM {runs(FILE_WORDS, 2)})"""
+    SELECT id, split_part(unit, ' ', 1) AS first_word, split_part(unit, ' ', 2) AS second_word
+    FROM {runs(FILE_WORDS, 2)})"""
 
 
 def _leaders(size: int, name: str) -> str:
@@ -33,7 +35,8 @@ CORPUS_WORD_COUNT = f"SELECT unit AS word, count(*) AS count FROM {runs(_CORPUS_
 CORPUS_BIGRAM_COUNT = f"SELECT unit AS bigram, count(*) AS count FROM {runs(_CORPUS_TOKENS, 2)} GROUP BY ALL"
 
 DOCUMENT_WORD_COUNT = f"""
-SELECT unit AS word, count(*) AS count, count(DISTINCT id) AS document_count FROM {runs(_DOCUMENT_TOKENS, 1)} GROUP BY ALL"""
+SELECT unit AS word, count(*) AS count, count(DISTINCT id) AS document_count
+FROM {runs(_DOCUMENT_TOKENS, 1)} GROUP BY ALL"""
 
 DOCUMENT_NGRAM_COUNT = f"""
 SELECT 2 AS n, unit AS ngram, count(*) AS count FROM {runs(_DOCUMENT_TOKENS, 2)} GROUP BY unit

@@ -7,6 +7,7 @@ import random
 import warnings
 import zipfile
 from collections.abc import Iterable, Sequence
+from itertools import cycle
 from pathlib import Path
 
 import pyarrow as pa
@@ -67,7 +68,8 @@ def zip_bytes(members: Iterable[tuple[str, str | bytes]], compression: int = zip
 
 def awkward_text(rng: random.Random) -> str:
     """A text of any length from nothing up, which may or may not start and end with white space."""
-    pieces = [piece for _ in range(rng.choice([0, 1, 1, 2, 3, 40])) for piece in (rng.choice(_SPACES), rng.choice(_WORDS))]
+    length = rng.choice([0, 1, 1, 2, 3, 40])
+    pieces = [piece for _ in range(length) for piece in (rng.choice(_SPACES), rng.choice(_WORDS))]
     return "".join(pieces[rng.randrange(2) :]) + rng.choice(["", "", " "])
 
 
@@ -108,7 +110,7 @@ def _mostly(rng: random.Random, usual: Sequence, odd: Sequence):
 
 
 def _purchases(rng: random.Random, count: int) -> list[tuple]:
-    months = ["2023-03", "2023-04", "2023-06", "2023-11", "2023-12", "2024-01", "2024-02", "2024-03", "2024-04", "2024-05"]
+    months = ["2023-03", "2023-04", "2023-06", "2023-11", "2023-12"] + [f"2024-0{month}" for month in range(1, 6)]
     articles = [str(number) for number in range(16)] + [f"{number:010d}" for number in range(16)] + ["123456789012"]
     rows = []
     for place in range(count):
@@ -146,8 +148,9 @@ def _export_lines(rng: random.Random) -> list[tuple]:
         return '"' + text.replace('"', '""') + '"' if set(text) & set(',"') or rng.random() < 0.2 else text
 
     lines = [",".join(map(field, (str(rng.randrange(80)), *row))) for row in _purchases(rng, 150)]
-    lines += [None, "", "1,,,,,", "1,,,,,,,", "1,,,,,,", ",,,,,,", "x,,,,,,", "-1,,,,,,", " 1,,,,,,", "1" * 19 + ",,,,,,"]
-    lines += ['2,,a"b,,,,', '2,,"a"b,,,,', '2,, "a",,,,', '2,,,,,,"cut', '3,,"""",,,,', "9" * 18 + ",,,,,,"]
+    lines += [None, "", "1,,,,,", "1,,,,,,,", "1,,,,,,", ",,,,,,", "x,,,,,,", "-1,,,,,,", " 1,,,,,,"]
+    lines += ["9" * digits + ",,,,,," for digits in (18, 19)]
+    lines += ['2,,a"b,,,,', '2,,"a"b,,,,', '2,, "a",,,,', '2,,,,,,"cut', '3,,"""",,,,']
     rng.shuffle(lines)
     return [(place, f"export_{place // 20}.csv", place % 20 + 1, line) for place, line in enumerate(lines)]
 
@@ -164,4 +167,4 @@ def _requests() -> list[tuple]:
     days = ["2024-02-15", "2024-02-15", "2023-03-31", "2023-02-01", "2022-01-01", "2023-07-31", "2030-01-31", None, "x"]
     currencies = ["eur", "eur", "PLN", " EUR", None]
     levels = [3, 3, None, 0, 2**31 - 1, -1, 2]
-    return [(n, days[n % len(days)], currencies[n % len(currencies)], levels[n % len(levels)], n % 4 < 3) for n in range(27)]
+    return list(zip(range(27), cycle(days), cycle(currencies), cycle(levels), cycle([True, True, True, False])))

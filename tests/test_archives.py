@@ -61,6 +61,11 @@ def test_cutting_archives_into_passages_changes_no_count(spark, awkward, unit):
     assert rows_of(counts) == sorted(python_counts(awkward, unit)[0].items())
 
 
+def test_large_and_small_archives_are_each_counted_once(spark, awkward, monkeypatch):
+    monkeypatch.setattr("martloom.text.archives.LARGE_ARCHIVE_BYTES", 300)
+    assert rows_of(archive_word_count(spark, awkward)) == sorted(python_counts(awkward, WORDS)[0].items())
+
+
 def test_the_stream_ends_with_the_same_counts(spark, awkward, tmp_path):
     counts, skipped = python_counts(awkward, WORDS)
     assert rows_of(stream_archive_word_count(spark, awkward, str(tmp_path))) == sorted(counts.items())

@@ -18,9 +18,10 @@ def test_every_job_explains_itself(capsys, job):
 
 
 def test_a_launcher_takes_its_paths_from_a_configuration_file(spark, small, tmp_path):
-    tables = "".join(f"{name} = {small}/{name}.parquet\n" for name in ("transactions_currency", "articles", "customers"))
-    (tmp_path / "paths.ini").write_text(f"[PATHS]\n{tables}output = {tmp_path}/store\n")
-    cli.main(["launch_loyalty_mart", "--config", str(tmp_path / "paths.ini"), "-pd", "2024-02-15", "-dc", "pln", "-ll", "2"])
+    tables = [f"{name} = {small}/{name}.parquet" for name in ("transactions_currency", "articles", "customers")]
+    config = tmp_path / "paths.ini"
+    config.write_text("\n".join(["[PATHS]", *tables, f"output = {tmp_path}/store"]))
+    cli.main(["launch_loyalty_mart", "--config", str(config), "-pd", "2024-02-15", "-dc", "pln", "-ll", "2"])
     header, lines = stored_csv(tmp_path / "store" / "2024-02-15_PLN_loyal_nr_2")
     assert header == LOYALTY_MART.names and lines
 
@@ -31,7 +32,8 @@ def test_a_report_is_written_as_parquet(spark, awkward, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "options", [["--output", "out"], ["--inputs", "in"], ["--table", "nothing=x", "--output", "out"], ["--config", "absent"]]
+    "options",
+    [["--output", "out"], ["--inputs", "in"], ["--table", "nothing=x", "--output", "out"], ["--config", "absent"]],
 )
 def test_incomplete_paths_are_refused(options):
     with pytest.raises(SystemExit) as stopped:

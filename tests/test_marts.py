@@ -40,7 +40,7 @@ LOYALTY = [(None, 1, 0, 0), ("always", 3, 1, 1), ("gap", 1, 0, 0), ("joined", 2,
 def shop(folder, late=(), **tables):
     """Tables in which customers buy one piece in each of their months, followed by any late visits."""
     visits = [(customer, month) for customer, months in VISITS.items() for month in months] + list(late)
-    feed = [(n, f"{month}-10", customer, "1", "10", "USD", "{'eur': 0.5}") for n, (customer, month) in enumerate(visits)]
+    feed = [(n, f"{month}-10", buyer, "1", "10", "USD", "{'eur': 0.5}") for n, (buyer, month) in enumerate(visits)]
     register = [(customer, "30", "ACTIVE", "Regularly") for customer in VISITS if customer]
     return write_tables(folder, transactions_currency=feed, articles=ARTICLES, customers=register, **tables)
 
@@ -68,7 +68,8 @@ def test_plain_mart_by_hand(spark, tmp_path):
         ("2023-02-03", "young", "0000000001", "100"),
         ("2024-02-30", "young", "0000000001", "100"),
     ]
-    inputs = write_tables(tmp_path / "in", transactions_plain=feed, articles=ARTICLES, customers=[("young", "22.9", "", "")])
+    register = [("young", "22.9", "", "")]
+    inputs = write_tables(tmp_path / "in", transactions_plain=feed, articles=ARTICLES, customers=register)
     build_plain_mart(spark, inputs, str(tmp_path / "out"), part_date="2023-02-01")
     mart = build_plain_mart(spark, inputs, str(tmp_path / "out"), part_date="2024-02-15")
     assert rows_of(mart) == [
@@ -91,7 +92,8 @@ def test_favourite_group_ties_and_the_null_group(spark, tmp_path):
 
 @pytest.mark.parametrize(("as_text", "winner"), [(False, "0000000009"), (True, "0000000010")])
 def test_equal_prices_go_to_the_first_row(spark, tmp_path, as_text, winner):
-    inputs = write_tables(tmp_path, transactions_currency=[(n, "2024-02-01", "c", str(n), "5", None, "{}") for n in (10, 9)])
+    feed = [(row_num, "2024-02-01", "c", str(row_num), "5", None, "{}") for row_num in (10, 9)]
+    inputs = write_tables(tmp_path, transactions_currency=feed)
     mart = build_currency_mart(spark, inputs, part_date="2024-02-01", row_num_as_text=as_text)
     assert mart.first().most_exp_article_id == winner
 
@@ -187,8 +189,9 @@ def test_histories_of_different_levels_share_a_table(spark, tmp_path):
 
 
 def test_a_queue_stores_each_distinct_mart_once(spark, tmp_path):
-    queue = [(1, "2024-02-15", "usd", 3, False), (2, "2024-02-15", "GBP", 9, True), (3, "2025-01-01", "EUR", None, False)]
-    inputs, store = shop(tmp_path / "in", mart_requests=[*queue, (4, "x", "", 1, False)]), tmp_path / "store"
+    queue = [(1, "2024-02-15", "usd", 3, False), (2, "2024-02-15", "GBP", 9, True)]
+    queue += [(3, "2025-01-01", "EUR", None, False), (4, "x", "", 1, False)]
+    inputs, store = shop(tmp_path / "in", mart_requests=queue), tmp_path / "store"
     answers = rows_of(queued_loyalty_marts(spark, inputs, str(store)))
     assert answers == [(1, "USD", 3, 4, 1, 1, 40), (2, "USD", 3, 4, 1, 1, 40), (3, "EUR", 1, 0, 0, 0, None)]
     assert folders(store) == [CHAIN[2], "2025-01-01_EUR_loyal_nr_1", "refused_requests"]

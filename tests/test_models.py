@@ -93,7 +93,9 @@ def test_recommendations_equal_scoring_every_article(spark, request, tmp_path, t
     expected, best_seller_hits = [], 0
     for customer, articles in sorted(owned.items()):
         own, unbought = Counter(groups[article] for article in articles), sorted(buyers.keys() - articles)
-        factor = {group: own[group] / (general[group] / general.total()) + PRIOR_ARTICLES for group in general}
+        favourite = min(own, key=lambda group: (-own[group], group is not None, group))
+        factor = dict.fromkeys(general, PRIOR_ARTICLES)
+        factor[favourite] += own[favourite] / (general[favourite] / general.total())
         best = sorted(unbought, key=lambda article: -buyers[article] * factor[groups[article]])[:10]
         expected += [(customer, place, article) for place, article in enumerate(best, start=1)]
         best_sellers = sorted(unbought, key=lambda article: -buyers[article])[:10]
@@ -143,7 +145,8 @@ def test_words_used_alike_are_nearest(spark, tmp_path):
     # A language made up for the test: a word's first letter is its class, and the classes take turns.
     rng = random.Random(8)
     texts = [" ".join(kind + rng.choice("aeiouy") for kind in "bdkmp" * 20) for _ in range(20)]
-    found = rows_of(similar_words(spark, write_tables(tmp_path, corpus_files=[(n, "f", t) for n, t in enumerate(texts)])))
+    inputs = write_tables(tmp_path, corpus_files=[(number, "f", text) for number, text in enumerate(texts)])
+    found = rows_of(similar_words(spark, inputs))
     assert [row[1] for row in found] == [1, 2, 3, 4, 5] * 30
     assert all(word != other and word[0] == other[0] and similarity > 0.8 for word, _, other, similarity in found)
 
@@ -164,7 +167,8 @@ def test_nothing_to_learn_from(spark, empty, job):
 
 
 @pytest.mark.parametrize(
-    "job", [customer_segments, standard_runs.repeat_purchase_model, standard_runs.next_month_spend_model, age_band_model]
+    "job",
+    [customer_segments, standard_runs.repeat_purchase_model, standard_runs.next_month_spend_model, age_band_model],
 )
 def test_a_single_purchase_still_gets_an_answer(spark, tmp_path, job):
     feed = [(1, "2024-03-01", "c", "1", "5", None, "{}")]

@@ -51,7 +51,8 @@ def test_a_hot_key_is_shared_out_among_tasks(skewed, thin_slices, configure):
 
 
 def test_the_median_is_the_lower_middle(spark):
-    histogram = frame(spark, "key value n", [("even", 1, 2), ("even", 5, 2), ("odd", 1, 1), ("odd", 2, 1), ("odd", 9, 3)])
+    counts = [("even", 1, 2), ("even", 5, 2), ("odd", 1, 1), ("odd", 2, 1), ("odd", 9, 3)]
+    histogram = frame(spark, "key value n", counts)
     assert rows_of(summarise_histogram(histogram, ["key"], "value", "n")) == [("even", 4, 1, 1, 5), ("odd", 5, 1, 9, 9)]
 
 

@@ -25,7 +25,8 @@ def values(spark, columns, rows):
 def test_csv_columns_are_found_by_their_header(spark, tmp_path):
     (tmp_path / "articles.csv").write_text('product_group_name,colour,article_id\n"Kids ""mini"", new",red,007\n')
     (tmp_path / "transactions_currency").mkdir()
-    export = ",t_dat,customer_id,article_id,price,channel,currency,current_exchange_rate\n10,d,c,a,1,2,EUR,\"{'a': 1, 'b': 2}\"\n"
+    export = ",t_dat,customer_id,article_id,price,channel,currency,current_exchange_rate\n"
+    export += "10,d,c,a,1,2,EUR,\"{'a': 1, 'b': 2}\"\n"
     (tmp_path / "transactions_currency" / "day.csv.gz").write_bytes(gzip.compress(export.encode()))
 
     assert rows_of(read_table(spark, tmp_path, "articles")) == [("007", 'Kids "mini", new')]
@@ -53,11 +54,11 @@ def test_missing_tables_and_columns_are_named(spark, tmp_path):
 
 def test_only_tables_with_few_splits_are_spread(spark, tmp_path):
     (tmp_path / "documents").mkdir()
-    shuffled = []
-    for number in range(spark.sparkContext.defaultParallelism):
+    cores, shuffled = spark.sparkContext.defaultParallelism, []
+    for number in range(cores):
         pq.write_table(arrow_table("documents", [(number, "text")]), tmp_path / "documents" / f"{number}.parquet")
         shuffled.append("Exchange" in plan_of(read_table(spark, tmp_path, "documents", spread=True)))
-    assert all(shuffled[:-1]) and not shuffled[-1]
+    assert shuffled == [splits < cores / 2 for splits in range(1, cores + 1)]
 
 
 def test_csv_loses_nothing(spark, tmp_path):
@@ -70,6 +71,13 @@ def test_csv_loses_nothing(spark, tmp_path):
     assert {line[0] for line in lines} == {text or "" for text in texts}
 
 
+def test_a_folder_of_folders_is_not_overwritten(spark, tmp_path):
+    sinks.write_csv(spark.range(1), str(tmp_path / "mart"))
+    with pytest.raises(FileExistsError):
+        sinks.write_csv(spark.range(1), str(tmp_path))
+    assert stored_csv(tmp_path / "mart") == (["id"], [["0"]])
+
+
 def test_replacing_months_empties_those_without_rows_and_keeps_the_rest(spark, tmp_path):
     months = ["2024-01", "2024-02", "2024-03"]
     first = values(spark, "n, part_month", "(1, '2024-01'), (2, '2024-02'), (3, '2024-03')")

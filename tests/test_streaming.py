@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
-from martloom.sources.inputs import read_stream
+from martloom.sources.inputs import read_stream, read_table
+from martloom.sources.upsert_table import UpsertTable
 from martloom.streaming import counts, intake, marts, streaks
+from martloom.streaming.sql import WEEKLY_GROUP_SALES
 from martloom.text.counting import BIGRAMS
-from tests.compare import rows_of
+from tests.compare import assert_same, rows_of, run_sql
 from tests.tables import arrow_table
 
 
@@ -25,7 +30,7 @@ class Deliveries:
         self.run()
 
     def run(self):
-        query = self.start(read_stream(self.spark, str(self.inbox), self.table), str(self.output))
+        query = self.start(read_stream(self.spark, str(self.inbox), self.table), output=str(self.output))
         query.awaitTermination()
         return query
 
@@ -52,12 +57,14 @@ def customers(spark):
 
 
 def test_intake_neither_loses_nor_repeats_rows(spark, tmp_path, articles):
-    job = Deliveries(spark, tmp_path, "transactions_currency", lambda feed, out: intake.start_intake(feed, articles, out))
-    job.deliver(purchase(1, "2024-02-01", customer=None), purchase(2, "n/a"), purchase(3, "2024-02-01", article=None))
-    job.deliver(purchase(4, "2024-02-02"), purchase(5, "2024-02-02", rates="?"), purchase(6, "2024-02-02", price="9e17"))
+    job = Deliveries(spark, tmp_path, "transactions_currency", partial(intake.start_intake, articles=articles))
+    day = "2024-02-01"
+    job.deliver(purchase(1, day, customer=None), purchase(2, "n/a"), purchase(3, day, article=None))
+    job.deliver(purchase(4, day), purchase(5, day, rates="?"), purchase(6, day, price="9e17"))
     job.repeat_last_batch()
 
-    assert rows_of(intake.read_clean_transactions(spark, str(job.output)).select("row_num", "price")) == [(1, 20), (4, 20)]
+    clean = intake.read_clean_transactions(spark, str(job.output))
+    assert rows_of(clean.select("row_num", "price")) == [(1, 20), (4, 20)]
     quarantine = spark.read.parquet(str(job.output / "quarantine")).select("row_num", "price", "reason")
     assert rows_of(quarantine) == [
         (2, "10", "bad_date"),
@@ -68,9 +75,7 @@ def test_intake_neither_loses_nor_repeats_rows(spark, tmp_path, articles):
 
 
 def test_the_mart_upserts_only_changed_rows_and_ignores_the_order_of_arrival(spark, tmp_path, articles, customers):
-    def start(feed, output):
-        return marts.start_currency_mart(feed, articles, customers, output)
-
+    start = partial(marts.start_currency_mart, articles=articles, customers=customers)
     job = Deliveries(spark, tmp_path, "transactions_currency", start)
     job.deliver(purchase(9, "2024-02-01"), purchase(1, "2024-01-01", customer=None))
     job.deliver(purchase(5, "2024-02-20", article="2"))
@@ -84,8 +89,7 @@ def test_the_mart_upserts_only_changed_rows_and_ignores_the_order_of_arrival(spa
 
 
 def test_late_rows_revise_later_months_and_the_start_of_the_history(spark, tmp_path, customers):
-    def start(feed, output):
-        return streaks.start_loyalty_offers(feed, customers, output)
+    start = partial(streaks.start_loyalty_offers, customers=customers)
 
     def stored():
         return [row[1:] for row in rows_of(streaks.read_loyalty_offers(spark, str(job.output)))]
@@ -111,10 +115,42 @@ def test_a_repeated_batch_is_not_counted_twice(spark, tmp_path):
     assert rows_of(counts.total_table(spark, str(job.output), BIGRAMS).read()) == [(4,)]
 
 
-def test_a_replay_takes_several_batches_and_leaves_the_session_as_it_was(spark, awkward, tmp_path):
-    settings = spark.conf.getAll
-    marts.stream_weekly_group_sales(spark, awkward, str(tmp_path))
-    assert len(list((tmp_path / "checkpoint" / "commits").glob("[0-9]*"))) == 3
-    assert spark.conf.getAll == settings
-    with pytest.raises(FileExistsError):
+def batches_in(output):
+    return len(list((output / "checkpoint" / "commits").glob("[0-9]*")))
+
+
+def test_a_stopped_replay_resumes_and_leaves_the_session_as_it_was(spark, awkward, tmp_path, monkeypatch):
+    settings, upsert = spark.conf.getAll, UpsertTable.upsert
+
+    def fail_after_the_second_batch(table, rows, version):
+        upsert(table, rows, version)
+        if version == 1:
+            raise OSError("outage made up for the test")
+
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="outage"):
+        patched.setattr(UpsertTable, "upsert", fail_after_the_second_batch)
         marts.stream_weekly_group_sales(spark, awkward, str(tmp_path))
+    assert batches_in(tmp_path) == 1
+
+    assert_same(marts.stream_weekly_group_sales(spark, awkward, str(tmp_path)), run_sql(awkward, WEEKLY_GROUP_SALES))
+    assert batches_in(tmp_path) == 3
+    assert spark.conf.getAll == settings
+
+
+def test_a_table_of_many_files_is_streamed_where_it_lies(spark, awkward, tmp_path):
+    table, output = str(tmp_path / "feed"), tmp_path / "output"
+    read_table(spark, awkward, "transactions_plain").repartition(30).write.parquet(table)
+    inputs = {"transactions_plain": table, "articles": f"{awkward}/articles.parquet"}
+
+    assert_same(marts.stream_weekly_group_sales(spark, inputs, str(output)), run_sql(awkward, WEEKLY_GROUP_SALES))
+    assert batches_in(output) >= 3 and not (output / "inbox").exists()
+    with pytest.raises(FileExistsError, match="another source"):
+        marts.stream_weekly_group_sales(spark, awkward, str(output))
+
+
+def test_each_run_on_an_inbox_takes_only_the_new_files(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    for number in range(2):
+        pq.write_table(arrow_table("corpus_files", [(number, "f", "a b")]), tmp_path / "inbox" / f"{number}.parquet")
+        stored = counts.stream_file_bigram_count(spark, {}, str(tmp_path / "output"), inbox=str(tmp_path / "inbox"))
+    assert rows_of(stored) == [("a b", 2, 2)]
