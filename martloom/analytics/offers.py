@@ -147,11 +147,11 @@ def audience_with_suggestions(tables: MartTables, month: int, level: int) -> Dat
 
     sales = currency_purchases(tables.feed, months=[month]).groupBy("article_id").count()
     sales = sales.join(tables.articles.where("product_group_name IS NOT NULL"), "article_id")
-    ranked = materialize(with_position(sales, ["product_group_name"], "count", "article_id"))
+    ranked = materialize(with_position(sales, ["product_group_name"], -F.col("count"), "article_id"))
 
     history = currency_purchases(tables.feed.where(F.col("t_dat") <= str(last_day(month))))
-    owned = history.join(audience, "customer_id").select(*audience.columns, "article_id").distinct()
-    taken = owned.join(ranked, ["product_group_name", "article_id"])
+    owned = history.select("customer_id", "article_id").distinct()
+    taken = owned.join(audience, "customer_id").join(ranked, ["product_group_name", "article_id"])
     return (
         first_free_positions(audience, taken, 1)
         .join(ranked, ["product_group_name", "position"], "left")
@@ -173,5 +173,6 @@ def export_offer_audience(
     loyalty_level: int = USUAL_LOYALTY_LEVEL,
 ) -> DataFrame:
     """Export as CSV who gets an offer in the month of ``part_date``, and which article to suggest to them."""
-    audience = audience_with_suggestions(MartTables.read(spark, inputs), month_number(part_date), loyalty_level)
+    tables = MartTables.read(spark, inputs, spread=False)
+    audience = audience_with_suggestions(tables, month_number(part_date), loyalty_level)
     return write_csv(audience, output_folder(spark, output, "offer_audience"))

@@ -9,6 +9,7 @@ from martloom.analytics.buying import buying_months
 from martloom.feeds.purchases import identified, plain_purchases, read_purchases
 from martloom.feeds.register import with_customer
 from martloom.functions.dates import month_label
+from martloom.functions.numerals import negated
 from martloom.functions.rates import DEFAULT_CURRENCY
 from martloom.marts.features import dearest_article
 from martloom.operators.months import month_order
@@ -104,7 +105,7 @@ def spend_by_decile(purchases: DataFrame) -> DataFrame:
     """Each month's customers with a positive spend in tenths, biggest spenders first, and what each tenth spent."""
     spends = buying_months(purchases, F.sum("price").alias("amount")).where("amount > 0").drop("pieces")
     deciles = (
-        with_position(spends, ["month"], "amount", "customer_id")
+        with_position(spends, ["month"], negated("amount"), "customer_id")
         .groupBy("month", F.expr("int(1 + 10 * (position - 1) div position_total) AS decile"))
         .agg(F.count("*").alias("buyers"), F.sum("amount").alias("amount"))
     )

@@ -15,6 +15,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from martloom.jobs import JOBS
+from martloom.periods import parse_day
 from martloom.session import build_session
 from martloom.sources.inputs import Inputs
 from martloom.sources.schemas import INPUT_COLUMNS
@@ -78,12 +79,22 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable[..., DataFr
         value_type = next(iter(typing.get_args(parameter.annotation)), parameter.annotation)
         if value_type is bool:
             command.add_argument(*flags, action="store_true")
+        elif parameter.name == "part_date":
+            command.add_argument(*flags, type=_day, metavar="yyyy-MM-dd", **settings)
         elif typing.get_origin(parameter.annotation) is Sequence:
             command.add_argument(*flags, type=value_type, nargs="+", **settings)
         else:
             command.add_argument(*flags, type=value_type, **settings)
 
 
+def _day(text: str) -> str:
+    """Refuse an unreadable day before a session is started for it."""
+    try:
+        return parse_day(text).isoformat()
+    except ValueError as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
 def _paths(options: argparse.Namespace) -> tuple[Inputs, str]:
     """The inputs and the output folder. What the command line says overrides the configuration file."""
     paths = {}

@@ -15,6 +15,7 @@ from martloom.functions.attributes import padded_article_id
 from martloom.functions.dates import month_of, readable_day
 from martloom.functions.numerals import double_to_money, readable_decimal, readable_double
 from martloom.functions.rates import is_readable_rates, mart_currency, quoted_rate, standard_rates
+from martloom.operators.joins import look_up_in_stream
 from martloom.periods import first_day, last_day, month_name
 from martloom.sources.inputs import Inputs, read_table
 
@@ -25,10 +26,12 @@ def dated(feed: DataFrame, months: Collection[int] | None = None) -> DataFrame:
     Readable days sort as text like they do as dates, so months are selected on the raw column. The range
     then reaches the scan, which skips the row groups of other months.
     """
-    if months is not None:
-        feed = feed.where(F.substring("t_dat", 1, 7).isin([month_name(month) for month in months]))
     if months:
-        feed = feed.where(f"t_dat BETWEEN '{first_day(min(months))}' AND '{last_day(max(months))}'")
+        names = ", ".join(f"'{month_name(month)}'" for month in sorted(months))
+        span = f"t_dat BETWEEN '{first_day(min(months))}' AND '{last_day(max(months))}'"
+        feed = feed.where(f"{span} AND left(t_dat, 7) IN ({names})")
+    elif months is not None:
+        feed = feed.where("false")
     day = F.expr("try_cast(t_dat AS date)")
     return feed.where(readable_day("t_dat").isNotNull()).withColumns({"t_dat": day, "month": month_of(day)})
 
@@ -64,6 +67,8 @@ def with_product_group(purchases: DataFrame, articles: DataFrame) -> DataFrame:
     The catalogue grows with the business, so there is no hint: Spark broadcasts it while its size allows,
     and otherwise shuffles both sides and splits the partitions of best sellers.
     """
+    if purchases.isStreaming:
+        return look_up_in_stream(purchases, articles, "article_id")
     return purchases.join(articles, "article_id", "left")
 
 

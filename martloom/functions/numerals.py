@@ -18,6 +18,7 @@ _NUMERAL = r"\A *+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+ *+\z"
 _TOO_LARGE = 1e18
 _NEGLIGIBLE = 1e-21
 _WHOLE_DOUBLES = float(2**53)
+_EXACTLY_NEGATED = 10**14
 
 
 def or_zero(amount: ColumnOrName) -> Column:
@@ -25,6 +26,13 @@ def or_zero(amount: ColumnOrName) -> Column:
     return F.coalesce(amount, F.lit(0).cast(MONEY))
 
 
+def negated(amount: ColumnOrName) -> Column:
+    """Minus an amount of money. Spark's own minus keeps only 34 digits, so larger amounts go through text."""
+    amount = as_column(amount)
+    through_text = F.regexp_replace(F.concat(F.lit("-"), amount.cast("string")), "--", "").cast(MONEY)
+    return F.when(amount.between(-_EXACTLY_NEGATED, _EXACTLY_NEGATED), -amount).otherwise(through_text)
+
+
 def readable_decimal(text: ColumnOrName) -> Column:
     """A readable numeral as money, to 20 decimals with halves going up; null for anything else."""
     text = as_column(text)
@@ -59,6 +67,5 @@ def double_to_money(value: ColumnOrName) -> Column:
     whole = value.cast("bigint")
     multiples = [F.bround(whole, -zeros) for zeros in (3, 2, 1)]
     shortest = F.coalesce(*[F.when(multiple == value, multiple) for multiple in multiples], whole)
-    return F.when(F.abs(value).between(_WHOLE_DOUBLES, _TOO_LARGE), shortest.try_cast(MONEY)).otherwise(
-        value.try_cast(MONEY)
-    )
+    is_huge = F.abs(value).between(_WHOLE_DOUBLES, _TOO_LARGE)
+    return F.when(is_huge, shortest.try_cast(MONEY)).otherwise(value.try_cast(MONEY))

@@ -8,7 +8,7 @@ one row per task and month.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +20,8 @@ from martloom.feeds.purchases import (
     with_padded_articles,
     with_product_group,
 )
+from martloom.functions.columns import ColumnOrName
+from martloom.functions.numerals import negated
 
 
 def favourite_group() -> Column:
@@ -32,9 +34,9 @@ def favourite_group() -> Column:
     return F.expr(f"substring(nullif(mode({tagged}, true), '1'), 2)")
 
 
-def dearest_article(price: str = "price", tie_break: str = "row_num") -> Column:
+def dearest_article(price: str = "price", tie_breaks: Sequence[ColumnOrName] = ("row_num",)) -> Column:
     """Aggregate purchases to the ``article_id`` with the highest price, unpriced ones last."""
-    return F.expr(f"min(struct({price} IS NULL, -{price}, {tie_break}, article_id)).article_id")
+    return F.min(F.struct(F.isnull(price), negated(price), *tie_breaks, "article_id"))["article_id"]
 
 
 def group_count() -> Column:
@@ -48,7 +50,7 @@ def plain_features(feed: DataFrame, articles: DataFrame, months: Collection[int]
     It has no row order, so of equally dear articles the one bought first wins, then the smallest id.
     """
     purchases = with_product_group(plain_purchases(feed, months), articles)
-    return _features(purchases, {"price": None}, "t_dat, article_id IS NULL").drop("dm_currency")
+    return _features(purchases, {"price": None}, ["t_dat", F.isnull("article_id")]).drop("dm_currency")
 
 
 def currency_features(
@@ -66,17 +68,17 @@ def currency_features(
     """
     prices = {f"price_{currency}": currency for currency in currencies}
     purchases = with_product_group(with_converted_prices(with_padded_articles(dated(feed, months)), prices), articles)
-    return _features(purchases, prices, "string(row_num)" if row_num_as_text else "row_num")
+    return _features(purchases, prices, [F.col("row_num").cast("string") if row_num_as_text else "row_num"])
 
 
-def _features(purchases: DataFrame, prices: Mapping[str, str | None], tie_break: str) -> DataFrame:
+def _features(purchases: DataFrame, prices: Mapping[str, str | None], tie_breaks: Sequence[ColumnOrName]) -> DataFrame:
     """Aggregate all ``prices`` (column name to currency) side by side, then give each a row of its own."""
     spend = [
         F.struct(
             F.lit(currency).alias("dm_currency"),
             F.sum(price).alias("transaction_amount"),
             F.count(price).alias("number_of_articles"),
-            _if_identified(dearest_article(price, tie_break)).alias("most_exp_article_id"),
+            _if_identified(dearest_article(price, tie_breaks)).alias("most_exp_article_id"),
         )
         for price, currency in prices.items()
     ]

@@ -18,10 +18,12 @@ class MartTables:
     customers: DataFrame
 
     @classmethod
-    def read(cls, spark: SparkSession, inputs: Inputs, feed: str = "transactions_currency") -> MartTables:
+    def read(
+        cls, spark: SparkSession, inputs: Inputs, feed: str = "transactions_currency", *, spread: bool = True
+    ) -> MartTables:
         """Read the named feed and the master data."""
         return cls(
-            read_table(spark, inputs, feed, spread=True),
+            read_table(spark, inputs, feed, spread=spread),
             read_table(spark, inputs, "articles"),
             read_table(spark, inputs, "customers"),
         )

@@ -38,7 +38,7 @@ def unbought_leaders(history: DataFrame, places: int) -> DataFrame:
     """The most popular articles that a customer lacks on each of their shelves, with ``place`` and ``score``."""
     popularity = history.groupBy("article_id", "shelf").agg(F.count("*").alias("buyers"))
     shelved = popularity.withColumn("shelf", F.explode(F.array("shelf", F.lit(_WHOLE_CATALOGUE))))
-    shelves = materialize_lookup(with_position(shelved, ["shelf"], "buyers", "article_id"))
+    shelves = materialize_lookup(with_position(shelved, ["shelf"], -F.col("buyers"), "article_id"))
     owners = materialize(tastes(history))
     taken = history.drop("shelf").join(shelves, "article_id").join(owners, ["customer_id", "shelf"])
     leaders = first_free_positions(owners, taken, places).join(shelves, ["shelf", "position"])

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -13,6 +11,7 @@ from martloom.analytics.customers import customer_profiles
 from martloom.feeds.purchases import read_purchases
 from martloom.functions.rates import DEFAULT_CURRENCY
 from martloom.marts.features import group_count
+from martloom.session import side_by_side
 from martloom.sources.inputs import Inputs
 from martloom.sources.sinks import report
 from martloom.sources.workspace import output_folder
@@ -69,6 +68,5 @@ def _log(measure: str) -> Column:
 def _tightest_fit(points: DataFrame, segments: int) -> KMeansModel:
     # The default block solver fails when there are fewer distinct points than centres.
     learners = [KMeans(k=segments, seed=seed, tol=0.02, solver="row", predictionCol="segment") for seed in _SEEDS]
-    with ThreadPoolExecutor(len(learners)) as pool:
-        models = pool.map(lambda learner: learner.fit(points), learners)
-        return min(models, key=lambda model: model.summary.trainingCost)
+    models = side_by_side(points.sparkSession, lambda learner: learner.fit(points), learners)
+    return min(models, key=lambda model: model.summary.trainingCost)

@@ -6,12 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martloom.operators.groups import with_group_figures
+from martloom.operators.joins import fits_broadcast
 from martloom.sources.workspace import cached, materialize, materialize_lookup
 
-# Scores are broadcast while their ids and values take less than this; beyond it they are joined by shuffle.
-BROADCAST_BYTES = 32 * 2**20
-
-_BYTES_PER_SCORE = 32
 _ITERATIONS_PER_CHECKPOINT = 5
 
 
@@ -26,15 +23,13 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     edges = materialize(edges)
     ends = edges.selectExpr("stack(2, source, weight, target, NULL) AS (node, weight)")
     nodes = materialize_lookup(ends.groupBy("node").agg(F.sum("weight").alias("outgoing")))
-    size, dead_ends, score_bytes = nodes.selectExpr(
-        "count(*)", "count_if(outgoing IS NULL)", f"coalesce(sum(octet_length(node) + {_BYTES_PER_SCORE}), 0)"
-    ).first()
+    size, dead_ends = nodes.selectExpr("count(*)", "count_if(outgoing IS NULL)").first()
     even = F.lit(1 / max(size, 1))
     links = materialize(_links_with_pool(edges, nodes, even))
     pool = edges.sparkSession.range(1).select((even * dead_ends).alias("score"))
     scores = nodes.select("node", even.alias("score")).unionByName(pool, allowMissingColumns=True)
 
-    if score_bytes > BROADCAST_BYTES:
+    if not fits_broadcast(nodes):
         return _iterate(links, scores, iterations, damping, broadcast=False)
     with cached(links.repartition(edges.sparkSession.sparkContext.defaultParallelism, "node")) as by_receiver:
         return _iterate(by_receiver, scores, iterations, damping, broadcast=True)

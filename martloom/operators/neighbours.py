@@ -48,7 +48,7 @@ def nearest_neighbours(
     leaves = math.ceil(vectors.count() / leaf_size)
     if leaves > 1:
         signed = vectors.select("id", F.posexplode(signatures("vector")).alias("ordering", "signature"))
-        placed = with_position(signed, ["ordering"], "signature", "id")
+        placed = with_position(signed, ["ordering"], F.col("signature"), "id")
         placed = placed.selectExpr("id", "ordering", f"(position - 1) * {leaves} div position_total AS leaf")
         placed = placed.join(vectors, "id")
     else:

@@ -25,11 +25,10 @@ def top_per_group(
     return rows.withColumn("place", place).where(F.col("place") <= places)
 
 
-def with_position(rows: DataFrame, partition_by: Sequence[str], measure: str, tie_break: str) -> DataFrame:
-    """Number every row of a group from 1, largest ``measure`` first: ``position`` of ``position_total``."""
-    keyed = materialize(rows).withColumn("_descending", -F.col(measure))
-    numbered = with_running_totals(keyed, partition_by, ["_descending", tie_break], {"position": F.lit(1)})
-    return numbered.drop("_descending")
+def with_position(rows: DataFrame, partition_by: Sequence[str], ascending: Column, tie_break: str) -> DataFrame:
+    """Number every row of a group of any size from 1, as ``position`` out of ``position_total``."""
+    keyed = materialize(rows.withColumn("_order", ascending))
+    return with_running_totals(keyed, partition_by, ["_order", tie_break], {"position": F.lit(1)}).drop("_order")
 
 
 def summarise_histogram(histogram: DataFrame, partition_by: Sequence[str], value: str, weight: str) -> DataFrame:

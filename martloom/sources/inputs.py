@@ -38,7 +38,7 @@ def read_table(spark: SparkSession, inputs: Inputs, name: str, *, spread: bool =
     """Read the input table ``name`` with its declared schema.
 
     Jobs with much work per row pass ``spread``. A table whose files would leave most cores idle is then
-    shuffled over all of them by its first column. Larger tables are never shuffled for this.
+    dealt out over all of them. Larger tables are never shuffled for this.
     """
     columns = INPUT_COLUMNS[name]
     source = _locate(spark, inputs, name)
@@ -47,20 +47,19 @@ def read_table(spark: SparkSession, inputs: Inputs, name: str, *, spread: bool =
     if source.startswith(_CATALOG_PREFIX):
         return _conform(spark.table(source.removeprefix(_CATALOG_PREFIX)), name)
 
-    kind = _file_format(spark, source)
+    kind, cores = _file_format(spark, source), spark.sparkContext.defaultParallelism
+    spread = spread and not _has_splits(spark, source, math.ceil(cores / 2))
+    if kind == "parquet":
+        table = spark.read.schema(schema_of(columns)).parquet(source)
+        # A row's place in its file deals rows out as evenly as taking turns does, without the sort that needs.
+        return (table.repartition(cores, "_metadata.row_index") if spread else table).selectExpr(*columns)
     if kind == "csv":
         # Exports hold further columns in an order of their own, so the header decides which is which.
-        table = _conform(spark.read.csv(source, header=True, escape='"'), name)
-    elif kind == "zip":
-        zips = spark.read.format("binaryFile").option("pathGlobFilter", "*.[zZ][iI][pP]").load(source)
-        table = _conform(zips.selectExpr("xxhash64(path) AS archive_id", "content AS zip_bytes"), name)
+        table = spark.read.csv(source, header=True, escape='"')
     else:
-        table = spark.read.schema(schema_of(columns)).parquet(source).selectExpr(*columns)
-
-    cores = spark.sparkContext.defaultParallelism
-    if spread and not _has_splits(spark, source, math.ceil(cores / 2)):
-        return table.repartition(cores, next(iter(columns)))
-    return table
+        zips = spark.read.format("binaryFile").option("pathGlobFilter", "*.[zZ][iI][pP]").load(source)
+        table = zips.selectExpr("xxhash64(path) AS archive_id", "content AS zip_bytes")
+    return _conform(table.repartition(cores) if spread else table, name)
 
 
 def read_stream(spark: SparkSession, inbox: str, name: str) -> DataFrame:

@@ -7,17 +7,15 @@ for a loyalty mart, with a ``_SUCCESS`` marker once it is complete.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from martloom.session import side_by_side
 from martloom.sources import files, sinks
 
-_PUBLISHING_THREADS = 8
-
 
 @dataclass(frozen=True)
 class MartStore:
@@ -59,8 +57,7 @@ class MartStore:
         with files.staging_folder(self.spark, self.root) as staging:
             built = f"{staging}/marts"
             sinks.write_csv_partitions(marts.selectExpr(*self.schema.names, "folder"), built, "folder")
-            with ThreadPoolExecutor(_PUBLISHING_THREADS) as pool:
-                list(pool.map(lambda folder: self._publish(f"{built}/folder={folder}", folder), folders))
+            side_by_side(self.spark, lambda folder: self._publish(f"{built}/folder={folder}", folder), folders)
 
     def _publish(self, built: str, folder: str) -> None:
         """A new mart is moved into place; an earlier one is left for Spark's writer to replace."""

@@ -7,6 +7,7 @@ of computing them again.
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -27,8 +28,8 @@ _CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-# An empty field is null whatever this is set to. Naming a non-character keeps "" from becoming null too.
-_UNUSED_NULL_TEXT = "￿"
+# An empty field is null whatever this is set to. Naming a text that no field holds keeps "" from being null too.
+_UNUSED_NULL_TEXT = uuid.uuid4().hex
 
 
 def read_csv(spark: SparkSession, paths: str | list[str], schema: StructType | str) -> DataFrame:

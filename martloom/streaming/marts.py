@@ -48,7 +48,9 @@ def start_currency_mart(
     def store_batch(changed: DataFrame, batch_id: int) -> None:
         table.upsert(as_currency_mart(changed, customers), batch_id)
 
-    return start_batches(currency_features(feed, articles, [mart_currency(dm_currency)]), output, store_batch, interval)
+    # Dropping the one feature that this mart does not show keeps it out of the state.
+    features = currency_features(feed, articles, [mart_currency(dm_currency)]).drop("most_freq_product_group_name")
+    return start_batches(features, output, store_batch, interval)
 
 
 def stream_currency_mart(

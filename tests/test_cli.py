@@ -39,3 +39,9 @@ def test_incomplete_paths_are_refused(options):
     with pytest.raises(SystemExit) as stopped:
         cli.main(["top_words", *options])
     assert stopped.value.code == 2
+
+
+def test_an_unreadable_day_is_a_usage_error(capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["build_plain_mart", "--inputs", "in", "--output", "out", "-pd", "15.02.2024"])
+    assert "'15.02.2024' is not a calendar day" in capsys.readouterr().err

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from martloom.operators import graphs, ordered
+from martloom.operators import graphs, joins, ordered
 from martloom.operators.months import fill_months, with_streak
 from martloom.operators.neighbours import nearest_neighbours
 from martloom.operators.pairs import frequent_pairs
@@ -94,9 +94,9 @@ def test_frequent_pairs_count_large_baskets_exactly(spark, large_baskets):
     assert expected and rows_of(found) == expected
 
 
-@pytest.mark.parametrize("broadcast_bytes", [0, graphs.BROADCAST_BYTES])
+@pytest.mark.parametrize("broadcast_bytes", [0, joins.BROADCAST_BYTES])
 def test_page_rank_with_dead_ends(spark, monkeypatch, configure, broadcast_bytes):
-    monkeypatch.setattr(graphs, "BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
     configure({"spark.sql.autoBroadcastJoinThreshold": -1})
     weights = np.array([[0, 3, 1, 0, 0], [0, 0, 2, 5, 0], [0, 1, 0, 0, 4], [0] * 5, [0] * 5])
     passed = np.array([row / row.sum() if row.any() else np.full(5, 0.2) for row in weights])

@@ -62,7 +62,7 @@ def test_only_tables_with_few_splits_are_spread(spark, tmp_path):
 
 
 def test_csv_loses_nothing(spark, tmp_path):
-    texts = [None, "", " a ", 'x"y', '""', "a,b", "a\nb", "a\r\nb", "a\\", "#x", "é"]
+    texts = [None, "", " a ", 'x"y', '""', "a,b", "a\nb", "a\r\nb", "a\\", "#x", "é", "\uffff"]
     amounts = [Decimal("123456789012345678.12345678901234567891"), Decimal("1e-20"), Decimal(0), None]
     rows = spark.createDataFrame([(t, a) for t in texts for a in amounts], "text string, amount decimal(38,20)")
     assert rows_of(sinks.write_csv(rows, str(tmp_path))) == rows_of(rows)

@@ -148,6 +148,11 @@ def test_a_table_of_many_files_is_streamed_where_it_lies(spark, awkward, tmp_pat
         marts.stream_weekly_group_sales(spark, awkward, str(output))
 
 
+def test_a_catalogue_too_large_to_broadcast_is_joined_with_salt(spark, awkward, monkeypatch):
+    monkeypatch.setattr("martloom.operators.joins.BROADCAST_BYTES", 0)
+    assert_same(marts.stream_weekly_group_sales(spark, awkward), run_sql(awkward, WEEKLY_GROUP_SALES))
+
+
 def test_each_run_on_an_inbox_takes_only_the_new_files(spark, tmp_path):
     (tmp_path / "inbox").mkdir()
     for number in range(2):
