@@ -42,8 +42,8 @@ def next_article_pairs(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 def families(purchases: DataFrame) -> DataFrame:
     """Each article with its partner, the one it shares most steps with, and the family that partners form."""
-    both_ways = "stack(2, article_id, next_article_id, next_article_id, article_id) AS (node, other)"
-    strengths = steps(purchases).selectExpr(both_ways).groupBy("node", "other").count()
+    pair = [F.least("article_id", "next_article_id").alias("a"), F.greatest("article_id", "next_article_id").alias("b")]
+    strengths = steps(purchases).groupBy(*pair).count().selectExpr("stack(2, a, b, b, a) AS (node, other)", "count")
     partners = strengths.groupBy("node").agg(F.expr("min(struct(-count, other)).other AS partner"))
     return partner_components(partners).toDF("article_id", "partner_id", "family_id", "family_size")
 

@@ -64,8 +64,9 @@ def double_to_money(value: ColumnOrName) -> Column:
     coarsest multiple of ten that is still the same double is picked by hand.
     """
     value = as_column(value)
-    whole = value.cast("bigint")
-    multiples = [F.bround(whole, -zeros) for zeros in (3, 2, 1)]
-    shortest = F.coalesce(*[F.when(multiple == value, multiple) for multiple in multiples], whole)
+    multiples = F.array(*[F.bround(value.cast("bigint"), -zeros) for zeros in (3, 2, 1, 0)])
+    # The lambda keeps this rare case out of the generated code. Inlined for four currencies, it makes a
+    # method too long for the JVM to compile, which halves the speed of every row.
+    shortest = F.filter(multiples, lambda multiple: multiple == value)[0]
     is_huge = F.abs(value).between(_WHOLE_DOUBLES, _TOO_LARGE)
     return F.when(is_huge, shortest.try_cast(MONEY)).otherwise(value.try_cast(MONEY))

@@ -8,7 +8,7 @@ one row per task and month.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,9 +34,9 @@ def favourite_group() -> Column:
     return F.expr(f"substring(nullif(mode({tagged}, true), '1'), 2)")
 
 
-def dearest_article(price: str = "price", tie_breaks: Sequence[ColumnOrName] = ("row_num",)) -> Column:
-    """Aggregate purchases to the ``article_id`` with the highest price, unpriced ones last."""
-    return F.min(F.struct(F.isnull(price), negated(price), *tie_breaks, "article_id"))["article_id"]
+def dearest_article(price: str = "price", arrival: ColumnOrName = "row_num") -> Column:
+    """Aggregate purchases to the ``article_id`` with the highest converted price; ties go to the first to arrive."""
+    return F.min(F.struct(F.isnull(price), F.negate(price), arrival, "article_id"))["article_id"]
 
 
 def group_count() -> Column:
@@ -45,12 +45,9 @@ def group_count() -> Column:
 
 
 def plain_features(feed: DataFrame, articles: DataFrame, months: Collection[int] | None = None) -> DataFrame:
-    """The features of every customer and month of the plain feed.
-
-    It has no row order, so of equally dear articles the one bought first wins, then the smallest id.
-    """
+    """The features of every customer and month of the plain feed."""
     purchases = with_product_group(plain_purchases(feed, months), articles)
-    return _features(purchases, {"price": None}, ["t_dat", F.isnull("article_id")]).drop("dm_currency")
+    return _features(purchases, {"price": None}, _dearest_plain_article).drop("dm_currency")
 
 
 def currency_features(
@@ -68,17 +65,23 @@ def currency_features(
     """
     prices = {f"price_{currency}": currency for currency in currencies}
     purchases = with_product_group(with_converted_prices(with_padded_articles(dated(feed, months)), prices), articles)
-    return _features(purchases, prices, [F.col("row_num").cast("string") if row_num_as_text else "row_num"])
+    arrival = F.col("row_num").cast("string") if row_num_as_text else "row_num"
+    return _features(purchases, prices, lambda price: dearest_article(price, arrival))
+
+
+def _dearest_plain_article(price: str) -> Column:
+    """The plain feed has no order of arrival, so ties go to the earliest day and then to the smallest id."""
+    return F.min(F.struct(F.isnull(price), negated(price), "t_dat", F.isnull("article_id"), "article_id"))["article_id"]
 
 
-def _features(purchases: DataFrame, prices: Mapping[str, str | None], tie_breaks: Sequence[ColumnOrName]) -> DataFrame:
+def _features(purchases: DataFrame, prices: Mapping[str, str | None], dearest: Callable[[str], Column]) -> DataFrame:
     """Aggregate all ``prices`` (column name to currency) side by side, then give each a row of its own."""
     spend = [
         F.struct(
             F.lit(currency).alias("dm_currency"),
             F.sum(price).alias("transaction_amount"),
             F.count(price).alias("number_of_articles"),
-            _if_identified(dearest_article(price, tie_breaks)).alias("most_exp_article_id"),
+            _if_identified(dearest(price)).alias("most_exp_article_id"),
         )
         for price, currency in prices.items()
     ]

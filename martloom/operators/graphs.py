@@ -1,4 +1,4 @@
-"""Iterative graph algorithms on edge tables. Lineage is cut by reliable checkpoints as they go."""
+"""Iterative graph algorithms on edge tables. They cut their lineage in the shared folder as they go."""
 
 from __future__ import annotations
 
@@ -32,6 +32,8 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     if not fits_broadcast(nodes):
         return _iterate(links, scores, iterations, damping, broadcast=False)
     with cached(links.repartition(edges.sparkSession.sparkContext.defaultParallelism, "node")) as by_receiver:
+        # Fill the cache first, or every iteration in the plan starts filling it at once.
+        by_receiver.count()
         return _iterate(by_receiver, scores, iterations, damping, broadcast=True)
 
 
@@ -78,7 +80,8 @@ def partner_components(partners: DataFrame) -> DataFrame:
         above = climbing.selectExpr("node AS ancestor", "ancestor AS further", "at_root")
         moved = climbing.where("NOT at_root").drop("at_root").join(above, "ancestor")
         moved = moved.selectExpr("node", "partner", "further AS ancestor", "at_root")
-        climbing = materialize(climbing.where("at_root").unionByName(moved).hint("rebalance"))
+        # A checkpoint would carry on the size estimate of the self-join, which squares with every pass.
+        climbing = materialize_lookup(climbing.where("at_root").unionByName(moved).hint("rebalance"))
         before, on_the_way = on_the_way, climbing.where("NOT at_root").count()
         if on_the_way == before:
             raise ValueError("the partners form a cycle of more than two nodes")

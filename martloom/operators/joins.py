@@ -1,4 +1,4 @@
-"""Joining a stream to a table. Spark neither re-plans a stateful stream nor splits its hot keys."""
+"""Choosing a join by measured size, for the plans in which Spark cannot choose well by itself."""
 
 from __future__ import annotations
 
@@ -20,7 +20,10 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def look_up_in_stream(stream: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """Left-join a table by broadcast if it fits, and otherwise with every key salted over many tasks."""
+    """Left-join a table by broadcast if it fits, and otherwise with every key salted over many tasks.
+
+    Spark neither re-plans a stateful stream nor splits its hot keys.
+    """
     if fits_broadcast(table):
         return stream.join(F.broadcast(table), key, "left")
     salted = stream.withColumn("_salt", F.pmod(F.hash(*stream.columns), F.lit(_SALTS)))

@@ -1,9 +1,10 @@
 """Approximate nearest neighbours among unit vectors, in work that grows linearly with their number.
 
-The signs of a vector's products with random directions make a signature that close vectors tend to share.
-Sorting by signature and cutting the order into *leaves* of equal size brings neighbours together without
-any bucket growing large, even if a third of the vectors are equal. Each leaf is searched exactly with one
-matrix product, and several independent orders make up for the neighbours that one of them separates.
+A vector's signature names its strongest signed coordinate under each of a few random weightings, which close
+vectors tend to share. Sorting by signature and cutting the order into *leaves* of equal size brings
+neighbours together without any bucket growing large, even if a third of the vectors are equal. Each leaf is
+searched exactly with one matrix product, and several independent orders make up for the neighbours that one
+of them separates.
 """
 
 from __future__ import annotations
@@ -17,7 +18,9 @@ from pyspark.sql import functions as F
 
 from martloom.operators.ranking import top_per_group, with_position
 
-_SIGNATURE_BITS = 48
+_WEIGHTINGS_PER_SIGNATURE = 4
+# How uneven the random weights are. At 0 every weighting would pick the same coordinate.
+_UNEVENNESS = 0.25
 
 
 def nearest_neighbours(
@@ -31,9 +34,12 @@ def nearest_neighbours(
     @F.pandas_udf("array<bigint>")
     def signatures(batch: pd.Series) -> pd.Series:
         matrix = np.stack(batch)
-        directions = np.random.default_rng(seed).standard_normal((matrix.shape[1], orders * _SIGNATURE_BITS))
-        signs = (matrix @ directions > 0).reshape(len(matrix), orders, _SIGNATURE_BITS)
-        return pd.Series(list(signs @ (1 << np.arange(_SIGNATURE_BITS))))
+        signed = np.hstack([matrix, -matrix])
+        width = signed.shape[1]
+        draws = np.random.default_rng(seed).exponential(size=(orders * _WEIGHTINGS_PER_SIGNATURE, width))
+        strongest = np.stack([(signed * weights).argmax(axis=1) for weights in np.float32(draws**-_UNEVENNESS)], axis=1)
+        digits = strongest.reshape(len(matrix), orders, _WEIGHTINGS_PER_SIGNATURE)
+        return pd.Series(list(digits @ width ** np.arange(_WEIGHTINGS_PER_SIGNATURE)))
 
     def search(leaf: pd.DataFrame) -> pd.DataFrame:
         leaf = leaf.sort_values("id")
@@ -47,8 +53,8 @@ def nearest_neighbours(
 
     leaves = math.ceil(vectors.count() / leaf_size)
     if leaves > 1:
-        signed = vectors.select("id", F.posexplode(signatures("vector")).alias("ordering", "signature"))
-        placed = with_position(signed, ["ordering"], F.col("signature"), "id")
+        keyed = vectors.select("id", F.posexplode(signatures("vector")).alias("ordering", "signature"))
+        placed = with_position(keyed, ["ordering"], F.col("signature"), "id")
         placed = placed.selectExpr("id", "ordering", f"(position - 1) * {leaves} div position_total AS leaf")
         placed = placed.join(vectors, "id")
     else:
