@@ -10,7 +10,7 @@ from martloom.analytics import baskets, customers, offers, retention, sales, seq
 from martloom.feeds import arrival, csv_exports, exchange_rates, loads, quality, register
 from martloom.marts import currency, loyalty, plain, queue, upkeep
 from martloom.models import age_bands, forecasts, recommendations, segments, words
-from martloom.plans import requests
+from martloom.plans import rebuilds, requests
 from martloom.streaming import counts, intake, marts, streaks
 from martloom.text import archives, corpus, documents, estimates, reports
 
@@ -31,6 +31,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         upkeep.mart_reconciliation,
         requests.backfill_plan,
         requests.loyalty_chain_plan,
+        rebuilds.stale_stored_marts,
         csv_exports.transaction_csv_ingest,
         csv_exports.merge_csv_delivery,
         loads.price_conversion,

@@ -1 +1 @@
-"""Deciding which marts a request needs, and which of them the store still lacks."""
+"""Deciding which marts a request needs, which of them the store lacks, and which are out of date."""

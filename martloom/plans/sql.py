@@ -1,6 +1,6 @@
 """The plans restated in DuckDB SQL over the input tables. The tests compare the two."""
 
-from martloom.feeds.sql import FIRST_MONTH
+from martloom.feeds.sql import FIRST_MONTH, PURCHASES
 from martloom.functions.sql import day
 
 REQUESTS = f"""(
@@ -30,3 +30,14 @@ FROM (SELECT request_id, row_number() OVER (PARTITION BY request_id ORDER BY bac
              {_MART_DATE} AS mart_date, dm_currency,
              mart_date || '_' || dm_currency || '_loyal_nr_' || chain_level AS folder, back
       FROM (SELECT *, unnest(range(least(level, earlier_months + 1))) AS back FROM {REQUESTS} WHERE level >= 1))"""
+
+STALE_STORED_MARTS = f"""
+WITH marts AS (
+    SELECT folder, date_trunc('month', {day("left(folder, 10)")})::DATE AS mart_month,
+           coalesce(try_cast(regexp_extract(folder, '_loyal_nr_([0-9]+)$', 1) AS INTEGER), 1) AS level
+    FROM {LISTED_MARTS}),
+arrivals AS (SELECT month, max(month) OVER (ORDER BY row_num) AS open_month FROM {PURCHASES})
+SELECT folder, count(*) FILTER (month = mart_month) AS unseen_rows,
+       count(*) FILTER (month < mart_month) AS unseen_chain_rows
+FROM marts JOIN arrivals ON month <= mart_month AND open_month > mart_month
+WHERE date_diff('month', month, mart_month) < level GROUP BY folder"""

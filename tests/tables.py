@@ -101,6 +101,9 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
             ("2023-12-31_EUR", ".part-0.csv.crc", 5000),
             ("2023-12-31_EUR_loyal_nr_1", "part-0.csv", 5000),
             ("2024-02-15_EUR", "part-0.csv", 5000),
+            ("2024-01-31_USD_loyal_nr_3", "part-0.csv", 5000),
+            ("2023-05-31_USD_loyal_nr_2", "part-0.csv", 5000),
+            ("notes", "readme.txt", 5000),
         ],
     }
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from datetime import date
 
+import pytest
+
 from martloom.feeds.csv_exports import merge_csv_delivery, transaction_csv_ingest
 from martloom.feeds.loads import load_enriched_months
 from martloom.feeds.quality import master_key_audit, transaction_rejects
@@ -24,11 +26,12 @@ def test_ingest_divides_by_month_and_keeps_malformed_lines_as_they_came(spark, t
     assert rows_of(spark.read.parquet(str(tmp_path / "out" / "quarantine"))) == [(4, "a.csv", 4, texts[3])]
 
 
-def test_the_latest_line_wins_in_whatever_order_files_are_merged(spark, tmp_path):
+@pytest.mark.parametrize("compact", [False, True])
+def test_the_latest_line_wins_in_whatever_order_files_are_merged(spark, tmp_path, compact):
     old = write_tables(tmp_path / "old", transaction_csv_lines=[(2, "a", 2, "1,,c,,10,,"), (3, "a", 3, "2,,c,,20,,")])
     new = write_tables(tmp_path / "new", transaction_csv_lines=[(5, "b", 2, "1,,,,11,,")])
     for delivery in (old, new, old):
-        merged = merge_csv_delivery(spark, delivery, str(tmp_path / "table"))
+        merged = merge_csv_delivery(spark, delivery, str(tmp_path / "table"), compact=compact)
     assert rows_of(merged.select("row_num", "customer_id", "price", "line_id")) == [(1, None, 11, 5), (2, "c", 20, 3)]
 
 
