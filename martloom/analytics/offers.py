@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,11 +25,11 @@ from martloom.marts.loyalty import effective_level
 from martloom.marts.tables import MartTables
 from martloom.operators.months import month_order, months_away, with_streak
 from martloom.operators.ranking import first_free_positions, with_position
-from martloom.periods import last_day, month_number
-from martloom.plans.launch import checked_level
+from martloom.periods import last_day, month_number, parse_day
+from martloom.plans.launch import checked_level, earlier_month_ends
 from martloom.sources.inputs import Inputs, read_table
 from martloom.sources.sinks import write_csv
-from martloom.sources.workspace import materialize, materialize_lookup, output_folder
+from martloom.sources.workspace import materialize_lookup, output_folder
 
 
 def loyalty_by_level(purchases: DataFrame, customers: DataFrame, highest_level: int) -> DataFrame:
@@ -132,22 +134,26 @@ def missed_offers(spark: SparkSession, inputs: Inputs, *, loyalty_level: int = U
     return offers_lost_to_late_rows(read_purchases(spark, inputs), customers, loyalty_level)
 
 
-def audience_with_suggestions(tables: MartTables, month: int, level: int) -> DataFrame:
-    """The customers with an offer in ``month``, each with their favourite group's best seller that is new to them.
+def offer_recipients(tables: MartTables, day: date, level: int) -> DataFrame:
+    """The customers with an offer in the month of ``day``, and their favourite ``product_group_name`` in it."""
+    earlier = earlier_month_ends(day, checked_level(level) - 1, find_earliest_month(tables.feed))
+    chain = [month_number(link) for link in (*earlier, day)]
+    recent = with_product_group(currency_purchases(tables.feed, months=chain), tables.articles)
+    loyal = with_streak(favourite_groups(recent)).where(F.col("streak") == len(chain))
+    ready = tables.customers.where(is_offer_ready())
+    return loyal.join(ready, "customer_id", "left_semi").select("customer_id", "product_group_name")
+
+
+def with_suggestions(audience: DataFrame, tables: MartTables, month: int) -> DataFrame:
+    """Give each customer the month's best seller of their ``product_group_name`` that is new to them.
 
     Customers are never paired with all the articles of their group. The articles are ranked once, and a
     customer's suggestion is the first rank that is missing among those they have bought.
     """
-    first_month = find_earliest_month(tables.feed) or month
-    chain = range(min(max(month - checked_level(level) + 1, first_month), month), month + 1)
-    recent = with_product_group(currency_purchases(tables.feed, months=chain), tables.articles)
-    loyal = with_streak(favourite_groups(recent)).where((F.col("month") == month) & (F.col("streak") == len(chain)))
-    audience = loyal.join(tables.customers.where(is_offer_ready()), "customer_id", "left_semi")
-    audience = materialize_lookup(audience.select("customer_id", "product_group_name"))
-
+    audience = materialize_lookup(audience)
     sales = currency_purchases(tables.feed, months=[month]).groupBy("article_id").count()
     sales = sales.join(tables.articles.where("product_group_name IS NOT NULL"), "article_id")
-    ranked = materialize(with_position(sales, ["product_group_name"], -F.col("count"), "article_id"))
+    ranked = materialize_lookup(with_position(sales, ["product_group_name"], -F.col("count"), "article_id"))
 
     history = currency_purchases(tables.feed.where(F.col("t_dat") <= str(last_day(month))))
     owned = history.select("customer_id", "article_id").distinct()
@@ -173,6 +179,6 @@ def export_offer_audience(
     loyalty_level: int = USUAL_LOYALTY_LEVEL,
 ) -> DataFrame:
     """Export as CSV who gets an offer in the month of ``part_date``, and which article to suggest to them."""
-    tables = MartTables.read(spark, inputs, spread=False)
-    audience = audience_with_suggestions(tables, month_number(part_date), loyalty_level)
+    day, tables = parse_day(part_date), MartTables.read(spark, inputs, spread=False)
+    audience = with_suggestions(offer_recipients(tables, day, loyalty_level), tables, month_number(day))
     return write_csv(audience, output_folder(spark, output, "offer_audience"))

@@ -7,6 +7,8 @@ of the requested month. Rows after that month serve only to measure the forecast
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml import Predictor
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -28,46 +30,35 @@ from martloom.sources.workspace import materialize, output_folder
 
 TRAINING_SNAPSHOTS = 4
 
-# The spans, in months up to the snapshot, over which activity is measured.
+# What is counted of a customer's activity, and over how many months up to the snapshot.
+_ACTIVITY = ("months", "days", "pieces")
 _SPANS = (1, 2, 3, 6, 12)
 _PENALTY = 1e-3
 _SCORE_BINS = 10_000
 
 
-def snapshots(purchases: DataFrame, customers: DataFrame, month: int, *, priced: bool) -> DataFrame:
+def snapshots(
+    activity: DataFrame, customers: DataFrame, month: int, measures: Sequence[str], outcomes: Sequence[Column]
+) -> DataFrame:
     """The ``features`` of each customer ``as_of`` the end of ``month`` and of the months just before it.
 
-    ``bought`` says whether they bought in the following month. If ``priced``, spend is a feature too, and
-    ``amount`` and ``next_amount`` give that of the snapshot's month and of the following one.
+    ``activity`` has a row per buying month with its ``last_day`` and ``measures``. The ``outcomes`` aggregate
+    those rows too, telling them apart by ``ago``: 0 in the snapshot's month, -1 in the one to predict.
     """
-    activity = [F.expr("bit_count(bit_or(shiftleft(1L, day(t_dat)))) AS days"), F.max("t_dat").alias("last_day")]
-    measures = ["1", "days", "pieces"]
-    outcomes = [F.expr("int(bool_or(ago = -1)) AS bought")]
-    if priced:
-        activity.append(or_zero(F.sum("price")).alias("amount"))
-        measures.append("greatest(double(amount), 0)")
-        outcomes.append(or_zero(F.expr("sum(amount) FILTER (WHERE ago = 0)")).alias("amount"))
-        outcomes.append(or_zero(F.expr("sum(amount) FILTER (WHERE ago = -1)")).alias("next_amount"))
-
-    recent = [f"log1p(sum(IF(ago >= 0 AND ago < {span}, {measure}, 0)))" for measure in measures for span in _SPANS]
-    overall = ["log1p(max(ago))", "count_if(ago >= 0) / (greatest(max(ago), 0) + 1)"]
     history = (
-        buying_months(purchases, *activity)
-        .repartition("customer_id")
+        activity.repartition("customer_id")
         .selectExpr("*", f"explode(sequence({month - TRAINING_SNAPSHOTS}, {month})) AS as_of")
         .withColumn("ago", F.expr("as_of - month"))
         .groupBy("customer_id", "as_of")
         .agg(
-            F.expr(f"array({', '.join(recent + overall)}) AS features"),
+            _past_activity(measures).alias("features"),
             F.expr("max(last_day) FILTER (WHERE ago >= 0) AS last_day"),
             *outcomes,
         )
         .where("last_day IS NOT NULL")
     )
-    recency = F.log1p(F.datediff(month_end("as_of"), "last_day"))
-    traits = [is_active_member(), is_offer_ready(), *[F.col("customer_group_by_age") == band for band in ("S", "R")]]
-    features = F.concat("features", F.array(recency, *[trait.cast("double") for trait in traits]))
-    return with_customer(history, customers).withColumn("features", array_to_vector(features)).select(*history.columns)
+    features = array_to_vector(F.concat("features", _standing()))
+    return with_customer(history, customers).withColumn("features", features).select(*history.columns)
 
 
 def ranking_quality(scored: DataFrame) -> DataFrame:
@@ -84,12 +75,28 @@ def ranking_quality(scored: DataFrame) -> DataFrame:
     )
 
 
+def spend_errors(scored: DataFrame) -> DataFrame:
+    """The root mean square error of ``score`` for ``label``, beside those of two naive forecasts."""
+
+    def error(guess: Column) -> Column:
+        return F.sqrt(F.avg((guess - F.col("label")) ** 2))
+
+    return scored.agg(
+        F.count("*").alias("customers"),
+        error(F.col("score")).alias("model_error"),
+        error(_log_spend("amount")).alias("same_as_last_month_error"),
+        F.stddev_pop("label").alias("best_constant_error"),
+    )
+
+
 def predict_repeat_purchases(
     spark: SparkSession, inputs: Inputs, output: str | None = None, *, part_date: str
 ) -> DataFrame:
     """Give every customer seen by the end of the month of ``part_date`` their chance of buying in the next."""
     month, output = month_number(part_date), output_folder(spark, output, "repeat_purchase_model")
-    rows = snapshots(read_purchases(spark, inputs), read_table(spark, inputs, "customers"), month, priced=False)
+    activity = _monthly_activity(read_purchases(spark, inputs))
+    bought = F.expr("int(bool_or(ago = -1)) AS bought")
+    rows = snapshots(activity, read_table(spark, inputs, "customers"), month, _ACTIVITY, [bought])
     learner = LogisticRegression(family="binomial", regParam=_PENALTY, maxIter=25, tol=1e-4)
     chance = vector_to_array(F.col("probability"))[1]
     scored = _learn_and_score(rows, month, F.col("bought"), learner, chance, output)
@@ -110,23 +117,38 @@ def predict_spend(
     Spend is learned and measured as ln(1 + amount), so that a few huge accounts do not decide the fit.
     """
     month, output = month_number(part_date), output_folder(spark, output, "next_month_spend_model")
-    purchases = read_purchases(spark, inputs, dm_currency)
-    rows = snapshots(purchases, read_table(spark, inputs, "customers"), month, priced=True)
+    activity = _monthly_activity(read_purchases(spark, inputs, dm_currency), F.sum("price").alias("amount"))
+    activity = activity.withColumn("spend", F.expr("greatest(double(amount), 0)"))
+    amounts = [_amount_ago(0).alias("amount"), _amount_ago(-1).alias("next_amount")]
+    rows = snapshots(activity, read_table(spark, inputs, "customers"), month, [*_ACTIVITY, "spend"], amounts)
     learner = LinearRegression(regParam=_PENALTY, solver="normal")
     not_negative = F.expr("greatest(prediction, 0)")
     scored = _learn_and_score(rows, month, _log_spend("next_amount"), learner, not_negative, output)
+    report(spend_errors(scored), f"error in log spend in {month_name(month + 1)}", f"{output}/quality")
+    return scored.select("customer_id", "amount", "next_amount", F.expm1("score").alias("predicted_amount"))
 
-    def error(guess: Column) -> Column:
-        return F.sqrt(F.avg((guess - F.col("label")) ** 2))
 
-    errors = scored.agg(
-        F.count("*").alias("customers"),
-        error(F.col("score")).alias("model_error"),
-        error(_log_spend("amount")).alias("same_as_last_month_error"),
-        F.stddev_pop("label").alias("best_constant_error"),
-    )
-    report(errors, f"error in log spend in {month_name(month + 1)}", f"{output}/quality")
-    return scored.select("customer_id", "amount", "next_amount", F.expm1("score").alias("predicted_amount"))
+def _monthly_activity(purchases: DataFrame, *more: Column) -> DataFrame:
+    days = F.expr("bit_count(bit_or(shiftleft(1L, day(t_dat)))) AS days")
+    return buying_months(purchases, days, F.max("t_dat").alias("last_day"), *more).withColumn("months", F.lit(1))
+
+
+def _past_activity(measures: Sequence[str]) -> Column:
+    """Each measure over each span, the length of the customer's history, and the share of it with purchases."""
+    recent = [f"log1p(sum(IF(ago >= 0 AND ago < {span}, {measure}, 0)))" for measure in measures for span in _SPANS]
+    overall = ["log1p(max(ago))", "count_if(ago >= 0) / (greatest(max(ago), 0) + 1)"]
+    return F.array(*map(F.expr, recent + overall))
+
+
+def _standing() -> Column:
+    """The days since the last purchase, and what the register says."""
+    recency = F.log1p(F.datediff(month_end("as_of"), "last_day"))
+    traits = [is_active_member(), is_offer_ready(), *[F.col("customer_group_by_age") == band for band in ("S", "R")]]
+    return F.array(recency, *[trait.cast("double") for trait in traits])
+
+
+def _amount_ago(months: int) -> Column:
+    return or_zero(F.expr(f"sum(amount) FILTER (WHERE ago = {months})"))
 
 
 def _log_spend(amount: str) -> Column:
