@@ -31,16 +31,9 @@ def as_currency_mart(features: DataFrame, customers: DataFrame) -> DataFrame:
     return with_customer(features, customers).withColumn("part_date", month_label()).selectExpr(*CURRENCY_MART.names)
 
 
-def currency_marts(
-    tables: MartTables,
-    currencies: Collection[str],
-    months: Collection[int] | None = None,
-    *,
-    row_num_as_text: bool = False,
-) -> DataFrame:
+def currency_marts(tables: MartTables, currencies: Collection[str], months: Collection[int] | None = None) -> DataFrame:
     """The currency marts of the given months, or of all, in each of ``currencies``."""
-    features = currency_features(tables.feed, tables.articles, currencies, months, row_num_as_text=row_num_as_text)
-    return as_currency_mart(features, tables.customers)
+    return as_currency_mart(currency_features(tables.feed, tables.articles, currencies, months), tables.customers)
 
 
 def store_currency_marts(tables: MartTables, store: MartStore, keys: Sequence[MartKey]) -> DataFrame:
@@ -64,8 +57,8 @@ def build_currency_mart(
     """Build the currency mart for the month of ``part_date``, replacing only that mart in the store."""
     key = MartKey(parse_day(part_date), mart_currency(dm_currency))
     store = MartStore(spark, output_folder(spark, output, "currency_marts"), CURRENCY_MART)
-    mart = currency_marts(MartTables.read(spark, inputs), [key.currency], [key.month], row_num_as_text=row_num_as_text)
-    return store.write(mart, key.folder)
+    tables = MartTables.read(spark, inputs, row_num_as_text=row_num_as_text)
+    return store.write(currency_marts(tables, [key.currency], [key.month]), key.folder)
 
 
 def launch_currency_mart(
@@ -77,6 +70,7 @@ def launch_currency_mart(
     dm_currency: str = DEFAULT_CURRENCY,
     check_prev_dates: bool = False,
     use_listing: bool = False,
+    row_num_as_text: bool = False,
 ) -> DataFrame:
     """Build a month's currency mart and, with ``check_prev_dates``, any missing one of the two before it.
 
@@ -95,7 +89,8 @@ def launch_currency_mart(
         else:
             missing = [key for key in earlier if store.is_missing(key.folder)]
         log.info("missing marts: %s", ", ".join(key.folder for key in missing) or "none")
-    return store_currency_marts(MartTables.read(spark, inputs), store, [*missing, requested])
+    tables = MartTables.read(spark, inputs, row_num_as_text=row_num_as_text)
+    return store_currency_marts(tables, store, [*missing, requested])
 
 
 def all_currency_marts(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:

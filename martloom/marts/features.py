@@ -20,7 +20,6 @@ from martloom.feeds.purchases import (
     with_padded_articles,
     with_product_group,
 )
-from martloom.functions.columns import ColumnOrName
 from martloom.functions.numerals import negated
 
 
@@ -34,9 +33,9 @@ def favourite_group() -> Column:
     return F.expr(f"substring(nullif(mode({tagged}, true), '1'), 2)")
 
 
-def dearest_article(price: str = "price", arrival: ColumnOrName = "row_num") -> Column:
+def dearest_article(price: str = "price") -> Column:
     """Aggregate purchases to the ``article_id`` with the highest converted price; ties go to the first to arrive."""
-    return F.min(F.struct(F.isnull(price), F.negate(price), arrival, "article_id"))["article_id"]
+    return F.min(F.struct(F.isnull(price), F.negate(price), "row_num", "article_id"))["article_id"]
 
 
 def group_count() -> Column:
@@ -51,22 +50,12 @@ def plain_features(feed: DataFrame, articles: DataFrame, months: Collection[int]
 
 
 def currency_features(
-    feed: DataFrame,
-    articles: DataFrame,
-    currencies: Collection[str],
-    months: Collection[int] | None = None,
-    *,
-    row_num_as_text: bool = False,
+    feed: DataFrame, articles: DataFrame, currencies: Collection[str], months: Collection[int] | None = None
 ) -> DataFrame:
-    """The features of every customer and month of the currency feed, once per ``dm_currency``.
-
-    Of equally dear articles the one with the smallest ``row_num`` wins. ``row_num_as_text`` compares it as
-    text, 10 before 9, to reproduce marts that were built from untyped CSV.
-    """
+    """The features of every customer and month of the currency feed, once per ``dm_currency``."""
     prices = {f"price_{currency}": currency for currency in currencies}
     purchases = with_product_group(with_converted_prices(with_padded_articles(dated(feed, months)), prices), articles)
-    arrival = F.col("row_num").cast("string") if row_num_as_text else "row_num"
-    return _features(purchases, prices, lambda price: dearest_article(price, arrival))
+    return _features(purchases, prices, dearest_article)
 
 
 def _dearest_plain_article(price: str) -> Column:

@@ -19,14 +19,23 @@ class MartTables:
 
     @classmethod
     def read(
-        cls, spark: SparkSession, inputs: Inputs, feed: str = "transactions_currency", *, spread: bool = True
+        cls,
+        spark: SparkSession,
+        inputs: Inputs,
+        feed: str = "transactions_currency",
+        *,
+        spread: bool = True,
+        row_num_as_text: bool = False,
     ) -> MartTables:
-        """Read the named feed and the master data."""
-        return cls(
-            read_table(spark, inputs, feed, spread=spread),
-            read_table(spark, inputs, "articles"),
-            read_table(spark, inputs, "customers"),
-        )
+        """Read the named feed and the master data.
+
+        ``row_num_as_text`` makes ties between equally dear articles go to row 10 before row 9, as they did
+        in marts that were built from untyped CSV.
+        """
+        rows = read_table(spark, inputs, feed, spread=spread)
+        if row_num_as_text:
+            rows = rows.withColumn("row_num", rows["row_num"].cast("string"))
+        return cls(rows, read_table(spark, inputs, "articles"), read_table(spark, inputs, "customers"))
 
     def with_feed(self, feed: DataFrame) -> MartTables:
         """The same master data with other transactions."""

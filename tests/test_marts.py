@@ -91,10 +91,11 @@ def test_favourite_group_ties_and_the_null_group(spark, tmp_path):
 
 
 @pytest.mark.parametrize(("as_text", "winner"), [(False, "0000000009"), (True, "0000000010")])
-def test_equal_prices_go_to_the_first_row(spark, tmp_path, as_text, winner):
+@pytest.mark.parametrize("job", [build_currency_mart, launch_currency_mart, launch_loyalty_mart])
+def test_equal_prices_go_to_the_first_row(spark, tmp_path, job, as_text, winner):
     feed = [(row_num, "2024-02-01", "c", str(row_num), "5", None, "{}") for row_num in (10, 9)]
     inputs = write_tables(tmp_path, transactions_currency=feed)
-    mart = build_currency_mart(spark, inputs, part_date="2024-02-01", row_num_as_text=as_text)
+    mart = job(spark, inputs, part_date="2024-02-01", row_num_as_text=as_text)
     assert mart.first().most_exp_article_id == winner
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date
 from functools import partial
 
 import pyarrow.parquet as pq
@@ -153,6 +154,24 @@ def test_a_catalogue_too_large_to_broadcast_is_joined_with_salt(spark, awkward,
     assert_same(marts.stream_weekly_group_sales(spark, awkward), run_sql(awkward, WEEKLY_GROUP_SALES))
 
 
+def test_a_stream_with_an_interval_keeps_running(spark, tmp_path, articles):
+    inbox, output = tmp_path / "inbox", str(tmp_path / "output")
+    inbox.mkdir()
+    feed = read_stream(spark, str(inbox), "transactions_plain")
+    query = marts.start_weekly_sales(feed, articles, output, interval="100 milliseconds")
+    try:
+        for pieces, day in enumerate(["2024-02-12", "2024-02-18"], start=1):
+            pq.write_table(arrow_table("transactions_plain", [(day, "c", "0000000001", "5")]), tmp_path / "new")
+            (tmp_path / "new").rename(inbox / f"{day}.parquet")
+            # The first call may return for a look at the inbox that was under way before the file came.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            stored = rows_of(marts.weekly_sales_table(spark, output).read())
+            assert stored == [(date(2024, 2, 12), "a", pieces, 5 * pieces, 5)]
+    finally:
+        query.stop()
+
+
 def test_each_run_on_an_inbox_takes_only_the_new_files(spark, tmp_path):
     (tmp_path / "inbox").mkdir()
     for number in range(2):
