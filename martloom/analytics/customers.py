@@ -69,6 +69,7 @@ def with_rfm_scores(profiles: DataFrame) -> DataFrame:
     histogram = materialize(values.groupBy("score", "value").count())
     counted = with_running_totals(histogram, ["score"], ["value"], {"seen": F.col("count")})
     fifths = [f"min(IF({_BEST_SCORE} * seen >= {k} * seen_total, value, NULL))" for k in range(1, _BEST_SCORE)]
+    # One row of limits per score.
     limits = dict(counted.groupBy("score").agg(F.array(*map(F.expr, fifths))).collect())
 
     def scored(score: str) -> Column:

@@ -17,7 +17,10 @@ from martloom.sources.inputs import Inputs
 
 
 def month_closings(purchases: DataFrame) -> DataFrame:
-    """Per ``month`` of the history, the row number at which it closed; null for the latest month."""
+    """Per ``month`` of the history, the row number at which it closed; null for the latest month.
+
+    The calendar bounds this table, so it is safe to broadcast.
+    """
     later_months = month_order().rowsBetween(1, Window.unboundedFollowing)
     openings = fill_months(purchases.groupBy("month").agg(F.min("row_num").alias("opened_at")))
     return openings.select("month", F.min("opened_at").over(later_months).alias("closed_at"))

@@ -85,6 +85,7 @@ def mart_reconciliation(
     store = MartStore(spark, output_folder(spark, output, "currency_marts"), CURRENCY_MART)
     tables = MartTables.read(spark, inputs)
     source = materialize(source_totals(tables.feed, currency))
+    # The totals are one row per calendar month, and so name the marts to write.
     keys = [MartKey(last_day(row["month"]), currency) for row in source.where("month IS NOT NULL").collect()]
     return reconcile(source, store_currency_marts(tables, store, keys))
 

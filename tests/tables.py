@@ -40,7 +40,7 @@ _RATES = [
 _CUSTOMERS = [f"c{number}" for number in range(20)] + ["", " c1", "C1", 'a,"b"', "two\nlines", "é", "back\\slash"]
 _GROUPS = ["Tops", "Tops", "tops", "Bags, belts", 'Kids "mini"', "Bébé", "", None]
 _WORDS = ["the", "the", "The", "cat", "cat", "sat", "on", "mat", "it's", "it’s", "x-y", "-", "12", "café", "İK"]
-_SPACES = [" "] * 8 + ["  ", "\n", "\r\n", "\x1c", "\x85", "\xa0", " ", "　 ", "​"]
+_SPACES = [" "] * 8 + ["  ", "\n", "\r\n", "\x1c", "\x85", "\xa0", " ", "\u3000 ", "\u200b"]
 
 
 def arrow_table(name: str, rows: Iterable[Sequence]) -> pa.Table:
@@ -161,7 +161,8 @@ def _export_lines(rng: random.Random) -> list[tuple]:
 def _archives(rng: random.Random) -> list[bytes | None]:
     names = ["a.txt", "a.txt", "dir/b.txt", "é.txt", "c.TXT", "d.txt.bak", "folder.txt/"]
     sound = [zip_bytes((rng.choice(names), awkward_text(rng)) for _ in range(rng.randrange(8))) for _ in range(30)]
-    stored = zip_bytes([("a.txt", "﻿plain words"), ("inner.zip", zip_bytes([("b.txt", "hidden")]))], zipfile.ZIP_STORED)
+    inner = zip_bytes([("b.txt", "hidden")])
+    stored = zip_bytes([("a.txt", "\ufeffplain words"), ("inner.zip", inner)], zipfile.ZIP_STORED)
     not_utf8 = zip_bytes([("good.txt", "lost too"), ("bad.txt", b"caf\xe9")])
     return [*sound, sound[1], stored, None, b"", b"no zip", stored[:-30], stored.replace(b"plain", b"plane"), not_utf8]
 

@@ -74,13 +74,13 @@ def test_the_stream_ends_with_the_same_counts(spark, awkward, tmp_path):
 
 
 def test_extract_numbers_members_and_names_each_kind_of_damage(spark, tmp_path):
-    members = [("z.txt", "﻿A\n\xa0 İ ΟΣ "), ("skip.TXT", "x"), ("é/a.txt", ""), ("z.txt", "again")]
+    members = [("z.txt", "\ufeffA\n\xa0 İ ΟΣ "), ("skip.TXT", "x"), ("é/a.txt", ""), ("z.txt", "again")]
     holding_a_zip = zip_bytes([("a.txt", "plain"), ("in.zip", zip_bytes([("b.txt", "hidden")]))], zipfile.ZIP_STORED)
     damaged = [None, holding_a_zip[:-30], holding_a_zip.replace(b"plain", b"plane"), zip_bytes([("a.txt", b"\xe9")])]
     inputs = write_tables(tmp_path, text_archives=enumerate([zip_bytes(members), zip_bytes([]), *damaged]))
 
     assert rows_of(archive_text_extract(spark, inputs, str(tmp_path / "out"))) == [
-        (0, 1, "ok", "z.txt", "﻿a i̇ ος "),
+        (0, 1, "ok", "z.txt", "\ufeffa i\u0307 ος "),
         (0, 2, "ok", "é/a.txt", ""),
         (0, 3, "ok", "z.txt", "again"),
         *[(archive_id, 0, "unreadable", None, None) for archive_id in range(2, 6)],
