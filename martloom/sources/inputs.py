@@ -34,18 +34,20 @@ _SPLIT_BYTES = 128 * 2**20
 _SPLITS_PER_BATCH = 4
 
 
-def read_table(spark: SparkSession, inputs: Inputs, name: str, *, spread: bool = False) -> DataFrame:
-    """Read the input table ``name`` with its declared schema.
+def read_table(
+    spark: SparkSession, inputs: Inputs, name: str, *, spread: bool = False, columns: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Read the input table ``name`` with its declared schema, or with the given ``columns`` and their types.
 
     Jobs with much work per row pass ``spread``. A table whose files would leave most cores idle is then
     dealt out over all of them. Larger tables are never shuffled for this.
     """
-    columns = INPUT_COLUMNS[name]
+    columns = columns or INPUT_COLUMNS[name]
     source = _locate(spark, inputs, name)
     if isinstance(source, DataFrame):
-        return _conform(source, name)
+        return _conform(source, name, columns)
     if source.startswith(_CATALOG_PREFIX):
-        return _conform(spark.table(source.removeprefix(_CATALOG_PREFIX)), name)
+        return _conform(spark.table(source.removeprefix(_CATALOG_PREFIX)), name, columns)
 
     kind, cores = _file_format(spark, source), spark.sparkContext.defaultParallelism
     spread = spread and not _has_splits(spark, source, math.ceil(cores / 2))
@@ -59,7 +61,7 @@ def read_table(spark: SparkSession, inputs: Inputs, name: str, *, spread: bool =
     else:
         zips = spark.read.format("binaryFile").option("pathGlobFilter", "*.[zZ][iI][pP]").load(source)
         table = zips.selectExpr("xxhash64(path) AS archive_id", "content AS zip_bytes")
-    return _conform(table.repartition(cores) if spread else table, name)
+    return _conform(table.repartition(cores) if spread else table, name, columns)
 
 
 def read_stream(spark: SparkSession, inbox: str, name: str) -> DataFrame:
@@ -109,8 +111,7 @@ def _has_splits(spark: SparkSession, path: str, wanted: int) -> bool:
     return any(total >= wanted for total in itertools.accumulate(splits))
 
 
-def _conform(table: DataFrame, name: str) -> DataFrame:
-    columns = INPUT_COLUMNS[name]
+def _conform(table: DataFrame, name: str, columns: Mapping[str, str]) -> DataFrame:
     if "row_num" not in table.columns:
         # An export's row index has a blank header, which Spark reads as _c0.
         table = table.withColumnRenamed("_c0", "row_num")
