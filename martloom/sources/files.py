@@ -65,6 +65,13 @@ def finished_children(spark: SparkSession, parent: str) -> list[str]:
     return [marker.getPath().getParent().getName() for marker in system.globStatus(markers) or []]
 
 
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Make a folder, and return the full URI by which any machine finds it."""
+    system, location = _resolve(spark, path)
+    system.mkdirs(location)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def mark_finished(spark: SparkSession, folder: str) -> None:
     """Leave the marker that Spark leaves in a completely written folder."""
     system, marker = _resolve(spark, f"{folder}/{SUCCESS_MARKER}")
