@@ -13,14 +13,12 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from martloom.sources.schemas import INPUT_COLUMNS
-
 
 def run_sql(folder: str, statement: str) -> pa.Table:
     """The result of DuckDB SQL over the input tables in a folder."""
     with duckdb.connect() as connection:
-        for name in INPUT_COLUMNS:
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{folder}/{name}.parquet'")
+        for table in Path(folder).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM '{table}'")
         return connection.sql(statement).to_arrow_table()
 
 
