@@ -66,10 +66,10 @@ def finished_children(spark: SparkSession, parent: str) -> list[str]:
 
 
 def make_folder(spark: SparkSession, path: str) -> str:
-    """Make a folder, and return the full URI by which any machine finds it."""
+    """Make a folder, and return the full path by which any machine finds it."""
     system, location = _resolve(spark, path)
     system.mkdirs(location)
-    return system.makeQualified(location).toUri().toASCIIString()
+    return system.makeQualified(location).toString()
 
 
 def mark_finished(spark: SparkSession, folder: str) -> None:
