@@ -25,7 +25,7 @@ _WEIGHTS = "embeddings array<float>, head array<double>, bias array<double>"
 class TrainingSample:
     """The bound on what a classifier is fitted to: at most ``rows`` documents with about ``size`` bytes of text.
 
-    Every label gets an equal part of the rows, as far as it has them. The choice depends on ``seed`` and the data alone.
+    Every label gets an equal part of the rows, as far as it has them. Only ``seed`` and the data decide which.
     """
 
     rows: int = 6000
@@ -88,7 +88,7 @@ def fit_classifier(
 
     number = (F.array_position(F.lit(list(counts)), F.col("label")) - 1).cast("int")
     # About the row's place in a random order of its label's rows.
-    place = uniform(f"sample {sample.seed}", F.col("id")) * F.lit(population.astype(float).tolist())[number]
+    place = uniform(f"sample {sample.seed}", F.col("id")) * F.get(F.lit(population.astype(float).tolist()), number)
     chosen = labelled.select("id", number.alias("label"), place.alias("place"))
     chosen = chosen.where(F.col("place") < sample.rows / len(counts)).distinct().orderBy("place").limit(sample.rows)
     texts = documents.select(named(id_column).alias("id"), text_of(text_column).alias("text"))
@@ -99,7 +99,9 @@ def fit_classifier(
     return TextClassifier(tuple(counts), tuple(counts.values()), network)
 
 
-def _fit(examples: Iterable[pa.RecordBatch], population: np.ndarray, sample: TrainingSample) -> Iterator[pa.RecordBatch]:
+def _fit(
+    examples: Iterable[pa.RecordBatch], population: np.ndarray, sample: TrainingSample
+) -> Iterator[pa.RecordBatch]:
     batches, room = [], sample.size
     for arrived in examples:
         for start in range(0, arrived.num_rows, _TEXTS_PER_STEP):

@@ -57,5 +57,5 @@ def drop_common_lines(
 
 def _ascii_lower(line: Column) -> Column:
     """``lower`` would also fold accented letters, but where there are none it is far faster than ``translate``."""
-    only_ascii = F.length(line) == F.octet_length(line)
-    return F.when(only_ascii, F.lower(line)).otherwise(F.translate(line, string.ascii_uppercase, string.ascii_lowercase))
+    translated = F.translate(line, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(F.length(line) == F.octet_length(line), F.lower(line)).otherwise(translated)

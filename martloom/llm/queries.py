@@ -5,15 +5,26 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martloom.llm.classifier import TrainingSample
+from martloom.llm.classifier import TextClassifier, TrainingSample, fit_classifier
+from martloom.llm.decontamination import flag_contamination
 from martloom.llm.language import fit_language_model, identify_language
 from martloom.llm.line_dedup import drop_common_lines
+from martloom.llm.mixing import fit_mixture, tempered_weights, with_copies, with_domains
+from martloom.llm.near_duplicates import near_duplicate_groups
+from martloom.llm.quality import apply_quality_rules, calibrate_cutoffs
+from martloom.llm.secret_scan import PATTERNS, RANDOM_KIND, bootstrap_samples, find_secrets, fit_secret_model
 from martloom.llm.sharding import assign_shards, text_size
 from martloom.llm.tables import read_corpus_table
+from martloom.llm.text_signals import with_text_signals
 from martloom.llm.toxicity import fit_toxicity_model, score_toxicity
+from martloom.llm.warc import read_warc, warc_records, write_warc
 from martloom.sources.inputs import Inputs
+from martloom.sources.workspace import materialize_lookup, output_folder
 
 SHARDS = 16
+NEAR_DUPLICATE_SIMILARITY = 0.85
+# A domain's target weight is in proportion to this power of its size.
+MIXING_EXPONENT = 0.5
 # Languages differ in nearly every word, so far fewer texts teach them than teach toxicity.
 LANGUAGE_SAMPLE = TrainingSample(rows=2000)
 
@@ -52,5 +63,76 @@ def balanced_shards(spark: SparkSession, inputs: Inputs) -> DataFrame:
     )
 
 
+def document_secrets(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Count and list each document's secrets as ``kind:start:end``, with a digest of those that patterns found."""
+    documents = read_corpus_table(spark, inputs, "documents", spread=True)
+    scanned = find_secrets(documents, fit_secret_model(bootstrap_samples(documents)))
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(
+            F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ","
+        )
+
+    return scanned.select(
+        "doc_id",
+        *[F.size(of_kind(kind)).cast("bigint").alias(f"n_{kind}") for kind in PATTERNS],
+        F.sha2(listed(of_kind(*PATTERNS)), 256).alias("base_sha256"),
+        listed(of_kind(*PATTERNS, RANDOM_KIND)).alias("spans"),
+    )
+
+
+def document_quality(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Judge every document by the base rules, and by cutoffs that reject at most 5% of each language's good ones."""
+    documents = read_corpus_table(spark, inputs, "documents", spread=True)
+    measured = materialize_lookup(with_text_signals(documents.select("doc_id", "lang", "text")).drop("text"))
+    cutoffs = calibrate_cutoffs(measured.join(read_corpus_table(spark, inputs, "labels"), "doc_id"))
+    counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
+    return apply_quality_rules(measured, cutoffs).select("doc_id", *counts, "base_failed", "kept", "broken_rules")
+
+
+def near_duplicate_components(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Group the documents whose five-word shingles overlap by 85% or more, and keep the first of each group."""
+    documents = read_corpus_table(spark, inputs, "documents", spread=True)
+    return near_duplicate_groups(documents, similarity=NEAR_DUPLICATE_SIMILARITY).drop("n_rows")
+
+
+def benchmark_contamination(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Say for every document whether it quotes items of the benchmark, which, where and how closely."""
+    documents = read_corpus_table(spark, inputs, "documents", spread=True)
+    flagged = flag_contamination(documents, read_corpus_table(spark, inputs, "benchmark"))
+    return flagged.select("doc_id", "contaminated", "leaks")
+
+
+def domain_targets(documents: DataFrame, labels: DataFrame) -> tuple[TextClassifier, dict[str, float]]:
+    """A classifier of the languages that the labelled documents name, and target weights that favour the rare ones."""
+    domains = documents.select("doc_id", "lang").join(labels, "doc_id", "left_semi")
+    classifier = fit_classifier(documents, domains, F.col("lang"), sample=LANGUAGE_SAMPLE)
+    return classifier, tempered_weights(dict(zip(classifier.labels, classifier.counts)), MIXING_EXPONENT)
+
+
+def domain_mixture(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Give every document the rate and copies that bring its domains to their targets, at the same total of tokens."""
+    documents = read_corpus_table(spark, inputs, "documents", spread=True)
+    classifier, weights = domain_targets(documents, read_corpus_table(spark, inputs, "labels"))
+    members = materialize_lookup(
+        with_domains(documents, classifier).select("doc_id", "source", "n_tokens", "posteriors")
+    )
+    drawn = with_copies(members, fit_mixture(members, classifier.labels, weights))
+    domains = F.map_from_arrays(F.lit(list(classifier.labels)).cast("array<string>"), "posteriors")
+    return drawn.select("doc_id", "source", "n_tokens", domains.alias("domains"), "rate", "copies")
+
+
+def warc_round_trip(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
+    """Archive all pages in a new folder, with revisits for repeated payloads, and describe the records read back."""
+    folder = output_folder(spark, output, "warc")
+    write_warc(read_corpus_table(spark, inputs, "pages", spread=True), folder)
+    return warc_records(read_warc(spark, folder)).selectExpr(
+        "bigint(page_id) AS page_id", "payload_bytes", "payload_digest", "record_type", "bigint(refers_to) AS refers_to"
+    )
+
+
 def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds

@@ -77,7 +77,8 @@ def _with_running_totals(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Recor
 
 def _range_offsets(summed: DataFrame) -> tuple[DataFrame, int]:
     """Where each range starts, in bytes and in rows, and the bytes of all."""
-    totals = summed.groupBy("part").agg(F.sum("size").alias("size"), F.count("*").alias("rows")).toArrow().sort_by("part")
+    ranges = summed.groupBy("part").agg(F.sum("size").alias("size"), F.count("*").alias("rows"))
+    totals = ranges.toArrow().sort_by("part")
     sizes, rows = totals["size"].to_numpy(), totals["rows"].to_numpy()
     offsets = {"part": totals["part"], "first_byte": np.cumsum(sizes) - sizes, "first_row": np.cumsum(rows) - rows}
     return summed.sparkSession.createDataFrame(pa.table(offsets)), int(sizes.sum())

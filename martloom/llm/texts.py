@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import itertools
-from collections.abc import Iterator
+import unicodedata
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -13,6 +14,9 @@ import pyarrow.compute as pc
 # Working arrays are many times the size of their text, so a batch is taken in blocks of about this size.
 BLOCK_BYTES = 2**20
 
+# How the Unicode names start in the scripts that put no spaces between words.
+_UNSPACED_SCRIPTS = ("CJK", "HIRAGANA", "KATAKANA", "THAI", "LAO", "KHMER", "MYANMAR")
+
 
 class Words(NamedTuple):
     """The words of some texts in reading order: the ``row`` of each, and its place in the ``vocabulary``."""
@@ -69,6 +73,29 @@ def split_lines(texts: pa.Array) -> Words:
     return _encoded(lines.filter(filled), pc.list_parent_indices(pieces).filter(filled).to_numpy())
 
 
+def plain_words(texts: pa.Array) -> Words:
+    """The runs of letters and digits, whatever their case or Unicode form. The vocabulary is UTF-32, with repeats.
+
+    In scripts that are written without spaces, each character is a word.
+    """
+    spaced = split_words(texts)
+    folded = unicodedata.normalize("NFKC", _joined(spaced.vocabulary, "\n")).casefold()
+    points = np.frombuffer(f"\n{folded}".encode("utf-32-le"), np.uint32)
+    inside = by_character(points, lambda character: unicodedata.category(character)[0] in "LMN")
+    joins = inside & ~by_character(
+        points, lambda character: unicodedata.name(character, "").startswith(_UNSPACED_SCRIPTS)
+    )
+    opens = inside & ~(joins & np.roll(joins, 1))
+    offsets = 4 * np.append(np.flatnonzero(opens[inside]), inside.sum())
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(points[inside])]
+    pieces = np.add.reduceat(opens, np.flatnonzero(points == ord("\n")), dtype=np.int64)
+    counts = pieces[spaced.ids]
+    ids = np.repeat(starts_of(pieces)[spaced.ids], counts) + places_within(counts)
+    return Words(
+        np.repeat(spaced.row, counts), ids, pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+    )
+
+
 def _encoded(words: pa.Array, row: np.ndarray) -> Words:
     encoded = words.dictionary_encode()
     return Words(row, encoded.indices.to_numpy().astype(np.int64), encoded.dictionary)
@@ -76,9 +103,21 @@ def _encoded(words: pa.Array, row: np.ndarray) -> Words:
 
 def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The code points of all texts in one array, and how many each text has."""
+    points = np.frombuffer(_joined(texts, "").encode("utf-32-le"), np.uint32)
+    return points, pc.utf8_length(texts).to_numpy().astype(np.int64)
+
+
+def _joined(texts: pa.Array, separator: str) -> str:
     as_one = pa.LargeListArray.from_arrays([0, len(texts)], texts)
-    joined = pc.binary_join(as_one, pa.scalar("", texts.type))[0].as_py()
-    return np.frombuffer(joined.encode("utf-32-le"), np.uint32), pc.utf8_length(texts).to_numpy().astype(np.int64)
+    return pc.binary_join(as_one, pa.scalar(separator, texts.type))[0].as_py()
+
+
+def by_character(points: np.ndarray, test: Callable[[str], bool]) -> np.ndarray:
+    """A test applied to every code point. Python sees each distinct character once."""
+    seen = np.bincount(points)
+    passed = np.zeros(len(seen), bool)
+    passed[seen > 0] = [test(chr(point)) for point in np.flatnonzero(seen)]
+    return passed.take(points)
 
 
 def word_hashes(vocabulary: pa.Array) -> np.ndarray:
