@@ -12,7 +12,7 @@ from martloom.functions.dates import month_partition, readable_day
 from martloom.functions.numerals import MONEY, readable_decimal
 from martloom.functions.rates import DEFAULT_CURRENCY, MART_CURRENCIES, mart_currency
 from martloom.periods import month_number
-from martloom.sources.inputs import Inputs, read_table
+from martloom.sources.inputs import Inputs, read_feed, read_table
 from martloom.sources.sinks import replace_months, write_table
 from martloom.sources.workspace import output_folder
 
@@ -43,7 +43,7 @@ def load_enriched_months(
 ) -> DataFrame:
     """Store the typed, converted and enriched transactions of some months (``yyyy-MM``), leaving the others."""
     numbers = [month_number(f"{month}-01") for month in months]
-    feed = read_table(spark, inputs, "transactions_currency", spread=True)
+    feed = read_feed(spark, inputs, "transactions_currency", spread=True)
     purchases = currency_purchases(feed, mart_currency(dm_currency), numbers)
     enriched = with_product_group(purchases, read_table(spark, inputs, "articles"))
     rows = enriched.select(*ENRICHED_COLUMNS, month_partition("t_dat").alias("part_month"))

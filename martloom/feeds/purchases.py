@@ -15,25 +15,36 @@ from martloom.functions.attributes import padded_article_id
 from martloom.functions.dates import month_of, readable_day
 from martloom.functions.numerals import double_to_money, readable_decimal, readable_double
 from martloom.functions.rates import is_readable_rates, mart_currency, quoted_rate, standard_rates
-from martloom.operators.joins import look_up_in_stream
-from martloom.periods import first_day, last_day, month_name
+from martloom.operators.joins import look_up
+from martloom.periods import month_name
 from martloom.sources.inputs import Inputs, read_table
+from martloom.sources.schemas import MONTH_PARTITION
+
+# The months of which every day is named to the scan. A selection of more would skip little anyway.
+_MOST_LISTED_MONTHS = 120
 
 
 def dated(feed: DataFrame, months: Collection[int] | None = None) -> DataFrame:
     """The rows with a readable day, from the given ``months`` only if there are any.
 
-    Readable days sort as text like they do as dates, so months are selected on the raw column. The range
-    then reaches the scan, which skips the row groups of other months.
+    Months are selected on the raw column, by a list of their days. A range would skip nothing, since unreadable
+    days stretch every row group's statistics, but a list is held against its dictionary. A feed that is divided by
+    month has its other partitions pruned.
     """
     if months:
         names = ", ".join(f"'{month_name(month)}'" for month in sorted(months))
-        span = f"t_dat BETWEEN '{first_day(min(months))}' AND '{last_day(max(months))}'"
-        feed = feed.where(f"{span} AND left(t_dat, 7) IN ({names})")
+        if MONTH_PARTITION in feed.columns:
+            feed = feed.where(f"{MONTH_PARTITION} IN ({names})")
+        if len(months) > _MOST_LISTED_MONTHS:
+            feed = feed.where(f"left(t_dat, 7) IN ({names})")
+        else:
+            days = ", ".join(f"'{month_name(month)}-{day:02d}'" for month in sorted(months) for day in range(1, 32))
+            feed = feed.where(f"t_dat IN ({days})")
     elif months is not None:
         feed = feed.where("false")
     day = F.expr("try_cast(t_dat AS date)")
-    return feed.where(readable_day("t_dat").isNotNull()).withColumns({"t_dat": day, "month": month_of(day)})
+    readable = feed.drop(MONTH_PARTITION).where(readable_day("t_dat").isNotNull())
+    return readable.withColumns({"t_dat": day, "month": month_of(day)})
 
 
 def with_converted_prices(feed: DataFrame, targets: Mapping[str, str], *, strict: bool = False) -> DataFrame:
@@ -68,7 +79,7 @@ def with_product_group(purchases: DataFrame, articles: DataFrame) -> DataFrame:
     and otherwise shuffles both sides and splits the partitions of best sellers.
     """
     if purchases.isStreaming:
-        return look_up_in_stream(purchases, articles, "article_id")
+        return look_up(purchases, articles, "article_id")
     return purchases.join(articles, "article_id", "left")
 
 
@@ -101,11 +112,6 @@ def identified(purchases: DataFrame) -> DataFrame:
     return purchases.where("customer_id IS NOT NULL")
 
 
-def earliest_month(purchases: DataFrame) -> DataFrame:
-    """The month in which the history starts, as one value for use as a scalar subquery."""
-    return purchases.agg(month_of(F.min("t_dat")).alias("month"))
-
-
 def find_earliest_month(feed: DataFrame) -> int | None:
     """The month of a raw feed's earliest dated row, or None if it has none. Only ``t_dat`` is read."""
-    return earliest_month(dated(feed)).first()["month"]
+    return dated(feed).agg(month_of(F.min("t_dat"))).first()[0]

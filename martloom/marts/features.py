@@ -8,7 +8,9 @@ one row per task and month.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Mapping
+import logging
+from collections.abc import Callable, Collection, Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +23,12 @@ from martloom.feeds.purchases import (
     with_product_group,
 )
 from martloom.functions.numerals import negated
+from martloom.sources.workspace import cached
+
+log = logging.getLogger(__name__)
+
+# A mart row whose prices add up to more than its amount can hold.
+OVERFLOWED = "transaction_amount IS NULL AND number_of_articles > 0"
 
 
 def favourite_group() -> Column:
@@ -58,6 +66,21 @@ def currency_features(
     return _features(purchases, prices, dearest_article)
 
 
+@contextmanager
+def audited(features: DataFrame) -> Iterator[DataFrame]:
+    """Keep features while the block stores them, and then log the money that their amounts leave out."""
+    with cached(features):
+        yield features
+        unpriced, overflows, customer = features.selectExpr(
+            "coalesce(sum(pieces - number_of_articles), 0)",
+            f"count_if({OVERFLOWED})",
+            f"min(customer_id) FILTER (WHERE {OVERFLOWED})",
+        ).first()
+    log.info("rows left unpriced: %d", unpriced)
+    if overflows:
+        log.warning("amounts too large to hold are left null: %d, first of customer %r", overflows, customer)
+
+
 def _dearest_plain_article(price: str) -> Column:
     """The plain feed has no order of arrival, so ties go to the earliest day and then to the smallest id."""
     return F.min(F.struct(F.isnull(price), negated(price), "t_dat", F.isnull("article_id"), "article_id"))["article_id"]
@@ -68,7 +91,7 @@ def _features(purchases: DataFrame, prices: Mapping[str, str | None], dearest: C
     spend = [
         F.struct(
             F.lit(currency).alias("dm_currency"),
-            F.sum(price).alias("transaction_amount"),
+            F.try_sum(price).alias("transaction_amount"),
             F.count(price).alias("number_of_articles"),
             _if_identified(dearest(price)).alias("most_exp_article_id"),
         )
@@ -77,6 +100,7 @@ def _features(purchases: DataFrame, prices: Mapping[str, str | None], dearest: C
     customer_months = purchases.groupBy("customer_id", "month").agg(
         _if_identified(group_count()).alias("number_of_product_groups"),
         _if_identified(favourite_group()).alias("most_freq_product_group_name"),
+        F.count("*").alias("pieces"),
         F.array(*spend).alias("spend"),
     )
     return customer_months.selectExpr("* EXCEPT (spend)", "inline_outer(spend)")

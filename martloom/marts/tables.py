@@ -6,7 +6,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martloom.sources.inputs import Inputs, read_table
+from martloom.sources.inputs import Inputs, read_feed, read_table
 
 
 @dataclass(frozen=True)
@@ -32,7 +32,7 @@ class MartTables:
         ``row_num_as_text`` makes ties between equally dear articles go to row 10 before row 9, as they did
         in marts that were built from untyped CSV.
         """
-        rows = read_table(spark, inputs, feed, spread=spread)
+        rows = read_feed(spark, inputs, feed, spread=spread)
         if row_num_as_text:
             rows = rows.withColumn("row_num", rows["row_num"].cast("string"))
         return cls(rows, read_table(spark, inputs, "articles"), read_table(spark, inputs, "customers"))

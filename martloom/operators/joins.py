@@ -19,13 +19,13 @@ def fits_broadcast(table: DataFrame) -> bool:
     return (size or 0) <= BROADCAST_BYTES
 
 
-def look_up_in_stream(stream: DataFrame, table: DataFrame, key: str) -> DataFrame:
+def look_up(rows: DataFrame, table: DataFrame, *key: str) -> DataFrame:
     """Left-join a table by broadcast if it fits, and otherwise with every key salted over many tasks.
 
-    Spark neither re-plans a stateful stream nor splits its hot keys.
+    This is for keys that are hot by nature. Spark splits those only on some sessions, and never in a stream.
     """
     if fits_broadcast(table):
-        return stream.join(F.broadcast(table), key, "left")
-    salted = stream.withColumn("_salt", F.pmod(F.hash(*stream.columns), F.lit(_SALTS)))
+        return rows.join(F.broadcast(table), list(key), "left")
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(_SALTS)))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-    return salted.join(copies.hint("merge"), [key, "_salt"], "left").drop("_salt")
+    return salted.join(copies.hint("merge"), [*key, "_salt"], "left").drop("_salt")

@@ -53,6 +53,12 @@ def total_size(spark: SparkSession, pattern: str) -> int:
     return sum(system.getContentSummary(entry.getPath()).getLength() for entry in system.globStatus(location) or [])
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file."""
+    system, location = _resolve(spark, path)
+    return system.isFile(location)
+
+
 def holds_folders(spark: SparkSession, path: str) -> bool:
     """Whether anything lies in a visible subfolder of ``path``."""
     system, nested = _resolve(spark, f"{path}/[!_.]*/*")

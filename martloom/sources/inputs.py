@@ -21,13 +21,16 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StringType, StructField, StructType
 
 from martloom.sources import files
-from martloom.sources.schemas import INPUT_COLUMNS, schema_of
+from martloom.sources.schemas import INPUT_COLUMNS, MONTH_PARTITION, TYPED_FIELDS, schema_of
 
 Inputs = str | os.PathLike | Mapping[str, str | os.PathLike | DataFrame]
 
 _CATALOG_PREFIX = "table:"
+# What Spark calls a CSV column with a blank header, as an export's row index has.
+_BLANK_HEADER = "_c{}"
 _SUFFIX = re.compile(r"\.(parquet|zip|csv)(\.(gz|bz2|zst|lz4|snappy|deflate))?/?\Z", re.IGNORECASE)
 # The usual size of a Parquet row group, which is the least that one task can read.
 _SPLIT_BYTES = 128 * 2**20
@@ -43,47 +46,83 @@ def read_table(
     dealt out over all of them. Larger tables are never shuffled for this.
     """
     columns = columns or INPUT_COLUMNS[name]
+    return conform(_read(spark, _locate(spark, inputs, name), columns, spread), name, columns)
+
+
+def read_feed(spark: SparkSession, inputs: Inputs, name: str, *, spread: bool = False) -> DataFrame:
+    """``read_table`` for a purchase feed. One that is divided by ``part_month`` keeps that column, to prune by."""
+    columns = INPUT_COLUMNS[name]
+    table = _read(spark, _locate(spark, inputs, name), columns, spread)
+    return conform(table, name, columns | ({MONTH_PARTITION: "string"} if MONTH_PARTITION in table.columns else {}))
+
+
+def read_stream(spark: SparkSession, inbox: str, name: str) -> DataFrame:
+    """Read the Parquet files that arrive anywhere below ``inbox`` as a stream of the input table ``name``."""
+    reader = stream_reader(spark, INPUT_COLUMNS[name], math.inf)
+    return reader.option("recursiveFileLookup", True).parquet(inbox)
+
+
+def stream_reader(spark: SparkSession, columns: Mapping[str, str], batch_bytes: float) -> DataStreamReader:
+    """A backlog is taken in batches of at most a few splits per core, so that a failure repeats little."""
+    most = min(batch_bytes, _SPLITS_PER_BATCH * _SPLIT_BYTES * spark.sparkContext.defaultParallelism)
+    return spark.readStream.schema(schema_of(columns)).option("maxBytesPerTrigger", max(math.ceil(most), 1))
+
+
+def parquet_path(spark: SparkSession, inputs: Inputs, name: str) -> str | None:
+    """Where an input table lies, if it is given as Parquet files."""
     source = _locate(spark, inputs, name)
+    is_path = isinstance(source, str) and not source.startswith(_CATALOG_PREFIX)
+    return source if is_path and _file_format(spark, source) == "parquet" else None
+
+
+def stored_columns(spark: SparkSession, path: str, columns: Mapping[str, str]) -> dict[str, str]:
+    """The declared columns of a Parquet table, with its own types for the fields that a loader may have typed."""
+    typed = [name for name in TYPED_FIELDS if name in columns]
+    if not typed or next(files.data_files(spark, path), None) is None:
+        return dict(columns)
+    return {**columns, **{name: kind for name, kind in spark.read.parquet(path).dtypes if name in typed}}
+
+
+def conform(table: DataFrame, name: str, columns: Mapping[str, str]) -> DataFrame:
+    """Exactly the given columns of a table, in their types. A value that has no such form becomes null."""
+    if "row_num" not in table.columns:
+        table = table.withColumnRenamed(_BLANK_HEADER.format(0), "row_num")
+    missing = [column for column in columns if column not in table.columns]
+    if missing:
+        raise ValueError(f"the table {name} lacks the columns {', '.join(missing)}")
+    return table.selectExpr(*[f"try_cast({column} AS {kind}) AS {column}" for column, kind in columns.items()])
+
+
+def _read(spark: SparkSession, source: str | DataFrame, columns: Mapping[str, str], spread: bool) -> DataFrame:
     if isinstance(source, DataFrame):
-        return _conform(source, name, columns)
+        return source
     if source.startswith(_CATALOG_PREFIX):
-        return _conform(spark.table(source.removeprefix(_CATALOG_PREFIX)), name, columns)
+        return spark.table(source.removeprefix(_CATALOG_PREFIX))
 
     kind, cores = _file_format(spark, source), spark.sparkContext.defaultParallelism
     spread = spread and not _has_splits(spark, source, math.ceil(cores / 2))
     if kind == "parquet":
-        table = spark.read.schema(schema_of(columns)).parquet(source)
+        table = spark.read.schema(schema_of(stored_columns(spark, source, columns))).parquet(source)
         # A row's place in its file deals rows out as evenly as taking turns does, without the sort that needs.
-        return (table.repartition(cores, "_metadata.row_index") if spread else table).selectExpr(*columns)
+        return table.repartition(cores, "_metadata.row_index") if spread else table
     if kind == "csv":
-        # Exports hold further columns in an order of their own, so the header decides which is which.
-        table = spark.read.csv(source, header=True, escape='"')
+        table = _read_csv(spark, source)
     else:
         zips = spark.read.format("binaryFile").option("pathGlobFilter", "*.[zZ][iI][pP]").load(source)
         table = zips.selectExpr("xxhash64(path) AS archive_id", "content AS zip_bytes")
-    return _conform(table.repartition(cores) if spread else table, name, columns)
+    return table.repartition(cores) if spread else table
 
 
-def read_stream(spark: SparkSession, inbox: str, name: str) -> DataFrame:
-    """Read the Parquet files that arrive anywhere below ``inbox`` as a stream of the input table ``name``."""
-    return _stream_reader(spark, name, math.inf).option("recursiveFileLookup", True).parquet(inbox)
-
-
-def stream_in_place(spark: SparkSession, inputs: Inputs, name: str, batches: int) -> DataFrame | None:
-    """An input table as a stream of at least ``batches`` batches, if it has the Parquet files to fill them."""
-    source = _locate(spark, inputs, name)
-    if isinstance(source, DataFrame) or source.startswith(_CATALOG_PREFIX) or _file_format(spark, source) != "parquet":
-        return None
-    needed = batches * spark.sparkContext.defaultParallelism
-    if len(list(itertools.islice(files.data_files(spark, source), needed))) < needed:
-        return None
-    return _stream_reader(spark, name, files.total_size(spark, source) / batches).parquet(source)
-
+def _read_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Exports hold further columns in an order of their own, so one file's header says which is which.
 
-def _stream_reader(spark: SparkSession, name: str, batch_bytes: float) -> DataStreamReader:
-    """A backlog is taken in batches of a few splits per core, so that a failure repeats little."""
-    most = min(batch_bytes, _SPLITS_PER_BATCH * _SPLIT_BYTES * spark.sparkContext.defaultParallelism)
-    return spark.readStream.schema(schema_of(INPUT_COLUMNS[name])).option("maxBytesPerTrigger", math.ceil(most))
+    Every other file's header is held against it. One that has a needed column elsewhere fails the job.
+    """
+    dialect = {"header": True, "escape": '"'}
+    names = spark.read.options(**dialect).csv(path).columns
+    written = ["" if name == _BLANK_HEADER.format(place) else name for place, name in enumerate(names)]
+    schema = StructType([StructField(name, StringType()) for name in written])
+    return spark.read.schema(schema).options(**dialect, enforceSchema=False).csv(path).toDF(*names)
 
 
 def _locate(spark: SparkSession, inputs: Inputs, name: str) -> str | DataFrame:
@@ -109,13 +148,3 @@ def _file_format(spark: SparkSession, path: str) -> str:
 def _has_splits(spark: SparkSession, path: str, wanted: int) -> bool:
     splits = (math.ceil(file.size / _SPLIT_BYTES) for file in files.data_files(spark, path))
     return any(total >= wanted for total in itertools.accumulate(splits))
-
-
-def _conform(table: DataFrame, name: str, columns: Mapping[str, str]) -> DataFrame:
-    if "row_num" not in table.columns:
-        # An export's row index has a blank header, which Spark reads as _c0.
-        table = table.withColumnRenamed("_c0", "row_num")
-    missing = [column for column in columns if column not in table.columns]
-    if missing:
-        raise ValueError(f"the table {name} lacks the columns {', '.join(missing)}")
-    return table.selectExpr(*[f"try_cast({column} AS {kind}) AS {column}" for column, kind in columns.items()])

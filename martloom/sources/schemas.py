@@ -37,7 +37,11 @@ INPUT_COLUMNS: dict[str, dict[str, str]] = {
         "check_prev_dates": "boolean",
     },
     "mart_files": {"folder": "string", "file_name": "string", "size_bytes": "bigint"},
+    "mart_builds": {"build_id": "bigint", "folder": "string", "last_row_num": "bigint"},
 }
+# A feed that a loader has stored has these fields in their real types, and is divided by month.
+TYPED_FIELDS = ("t_dat", "price")
+MONTH_PARTITION = "part_month"
 
 
 def schema_of(columns: Mapping[str, str]) -> str:

@@ -82,6 +82,11 @@ def replace_months(rows: DataFrame, path: str, months: Sequence[str]) -> DataFra
     return _read_parquet(rows, path).where(F.col("part_month").isin(list(months)))
 
 
+def read_if_stored(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """A Parquet table, which is empty until something has been written to it."""
+    return spark.read.schema(schema).parquet(*[path] * files.exists(spark, path))
+
+
 def report(summary: DataFrame, title: str, path: str | None = None) -> list[Row]:
     """Log the first lines of a summary and return them. With a ``path``, also store all of it as CSV."""
     lines = (write_csv(summary, path) if path else summary).take(REPORT_LINES)

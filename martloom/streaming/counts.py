@@ -1,8 +1,7 @@
 """Keeping word and bigram counts current.
 
-A batch is counted like a small collection, and its counts are added to the stored ones. Only the units that
-occur in the batch are written again. A batch reads the table as it stood before its own id, so running it
-twice gives the same result.
+A batch is counted like a small collection, and its counts are stored as increments under its id, without reading
+the earlier ones. A batch that runs twice replaces its own increments.
 """
 
 from __future__ import annotations
@@ -14,26 +13,26 @@ from pyspark.sql.streaming import StreamingQuery
 
 from martloom.sources.inputs import Inputs
 from martloom.sources.sinks import write_table
-from martloom.sources.upsert_table import UpsertTable
-from martloom.sources.workspace import materialize, output_folder
+from martloom.sources.upsert_table import CounterTable
+from martloom.sources.workspace import output_folder
 from martloom.streaming.runs import catch_up, start_batches
 from martloom.text.archives import count_archives
 from martloom.text.counting import BIGRAMS, WORDS, Unit, count_units_and_texts, total_of
 
 
-def word_table(spark: SparkSession, output: str) -> UpsertTable:
+def word_table(spark: SparkSession, output: str) -> CounterTable:
     """The word counts, as the archive stream keeps them."""
-    return UpsertTable(spark, f"{output}/counts", "word string, count bigint", key=["word"])
+    return CounterTable(spark, f"{output}/counts", "word string, count bigint", key=["word"])
 
 
-def bigram_table(spark: SparkSession, output: str) -> UpsertTable:
+def bigram_table(spark: SparkSession, output: str) -> CounterTable:
     """The bigram counts, as the file stream keeps them."""
-    return UpsertTable(spark, f"{output}/counts", "bigram string, count bigint, files bigint", key=["bigram"])
+    return CounterTable(spark, f"{output}/counts", "bigram string, count bigint, files bigint", key=["bigram"])
 
 
-def total_table(spark: SparkSession, output: str, unit: Unit) -> UpsertTable:
+def total_table(spark: SparkSession, output: str, unit: Unit) -> CounterTable:
     """The sum of a stream's counts: a single row."""
-    return UpsertTable(spark, f"{output}/{unit.total_folder}", f"{unit.total_column} bigint", key=[])
+    return CounterTable(spark, f"{output}/{unit.total_folder}", f"{unit.total_column} bigint", key=[])
 
 
 def start_archive_word_count(archives: DataFrame, output: str, *, interval: str | None = None) -> StreamingQuery:
@@ -43,8 +42,8 @@ def start_archive_word_count(archives: DataFrame, output: str, *, interval: str
     def store_batch(batch: DataFrame, batch_id: int) -> None:
         counts, unreadable = count_archives(batch, WORDS)
         write_table(unreadable, f"{output}/quarantine/batch={batch_id}")
-        word_table(spark, output).add(counts, batch_id)
-        total_table(spark, output, WORDS).add(total_of(counts, WORDS), batch_id)
+        added = word_table(spark, output).upsert(counts, batch_id)
+        total_table(spark, output, WORDS).upsert(total_of(added, WORDS), batch_id)
 
     return start_batches(archives, output, store_batch, interval)
 
@@ -63,9 +62,9 @@ def start_file_bigram_count(corpus: DataFrame, output: str, *, interval: str | N
     spark = corpus.sparkSession
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
-        counts = materialize(count_units_and_texts(batch, BIGRAMS).withColumnRenamed("texts", "files"))
-        bigram_table(spark, output).add(counts, batch_id)
-        total_table(spark, output, BIGRAMS).add(total_of(counts, BIGRAMS), batch_id)
+        counts = count_units_and_texts(batch, BIGRAMS).withColumnRenamed("texts", "files")
+        added = bigram_table(spark, output).upsert(counts, batch_id)
+        total_table(spark, output, BIGRAMS).upsert(total_of(added, BIGRAMS), batch_id)
 
     return start_batches(corpus, output, store_batch, interval)
 

@@ -13,9 +13,9 @@ from martloom.feeds.purchases import with_converted_prices, with_padded_articles
 from martloom.feeds.quality import fault_tests
 from martloom.functions.dates import month_partition
 from martloom.functions.rates import DEFAULT_CURRENCY, mart_currency
-from martloom.sources import files
 from martloom.sources.inputs import Inputs, read_table
 from martloom.sources.schemas import schema_of
+from martloom.sources.sinks import read_if_stored
 from martloom.sources.workspace import cached, output_folder
 from martloom.streaming.runs import catch_up, start_batches
 
@@ -61,8 +61,7 @@ def start_intake(
 
 def read_clean_transactions(spark: SparkSession, output: str) -> DataFrame:
     """The rows that the intake has accepted so far."""
-    paths = [path for path in [f"{output}/transactions"] if files.exists(spark, path)]
-    return spark.read.schema(schema_of(ENRICHED_COLUMNS)).parquet(*paths).select(*ENRICHED_COLUMNS)
+    return read_if_stored(spark, f"{output}/transactions", schema_of(ENRICHED_COLUMNS)).select(*ENRICHED_COLUMNS)
 
 
 def stream_transaction_intake(

@@ -1,11 +1,12 @@
 """Keeping the currency mart and the weekly sales current.
 
 Spark holds the running aggregates as state and emits those that a batch changed. Each is a complete row,
-so storing it is a plain upsert.
+so storing it is a plain upsert. An amount too large for its type is left null and logged, so that the stream goes on.
 """
 
 from __future__ import annotations
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,13 +17,16 @@ from martloom.feeds.purchases import plain_purchases, with_product_group
 from martloom.functions.dates import week_start
 from martloom.functions.rates import DEFAULT_CURRENCY, mart_currency
 from martloom.marts.currency import as_currency_mart
-from martloom.marts.features import currency_features
+from martloom.marts.features import OVERFLOWED, currency_features
 from martloom.marts.schemas import CURRENCY_MART
 from martloom.sources.inputs import Inputs, read_table
+from martloom.sources.sinks import REPORT_LINES
 from martloom.sources.upsert_table import UpsertTable
 from martloom.sources.workspace import output_folder
 from martloom.streaming.runs import catch_up, start_batches
 
+log = logging.getLogger(__name__)
+
 _WEEKLY_SCHEMA = (
     "week_start date, product_group_name string, pieces bigint, amount decimal(38,20), top_price decimal(38,20)"
 )
@@ -46,11 +50,12 @@ def start_currency_mart(
     table = currency_mart_table(feed.sparkSession, output)
 
     def store_batch(changed: DataFrame, batch_id: int) -> None:
-        table.upsert(as_currency_mart(changed, customers), batch_id)
+        stored = table.upsert(as_currency_mart(changed, customers), batch_id)
+        _warn_of_overflows(stored.where(OVERFLOWED).select(*table.key))
 
-    # Dropping the one feature that this mart does not show keeps it out of the state.
-    features = currency_features(feed, articles, [mart_currency(dm_currency)]).drop("most_freq_product_group_name")
-    return start_batches(features, output, store_batch, interval)
+    # Dropping the features that this mart does not show keeps them out of the state.
+    features = currency_features(feed, articles, [mart_currency(dm_currency)])
+    return start_batches(features.drop("most_freq_product_group_name", "pieces"), output, store_batch, interval)
 
 
 def stream_currency_mart(
@@ -74,7 +79,7 @@ def weekly_sales(feed: DataFrame, articles: DataFrame) -> DataFrame:
     return (
         with_product_group(plain_purchases(feed), articles)
         .groupBy(week_start("t_dat").alias("week_start"), "product_group_name")
-        .agg(F.count("*").alias("pieces"), F.sum("price").alias("amount"), F.max("price").alias("top_price"))
+        .agg(F.count("*").alias("pieces"), F.try_sum("price").alias("amount"), F.max("price").alias("top_price"))
     )
 
 
@@ -88,7 +93,12 @@ def start_weekly_sales(
 ) -> StreamingQuery:
     """Upsert the totals of every week and product group that a batch of the plain feed touches."""
     table = weekly_sales_table(feed.sparkSession, output)
-    return start_batches(weekly_sales(feed, articles), output, table.upsert, interval)
+
+    def store_batch(changed: DataFrame, batch_id: int) -> None:
+        stored = table.upsert(changed, batch_id)
+        _warn_of_overflows(stored.where("amount IS NULL AND top_price IS NOT NULL").select(*table.key))
+
+    return start_batches(weekly_sales(feed, articles), output, store_batch, interval)
 
 
 def stream_weekly_group_sales(
@@ -99,3 +109,8 @@ def stream_weekly_group_sales(
     start = partial(start_weekly_sales, articles=read_table(spark, inputs, "articles"), output=output)
     catch_up(spark, inputs, "transactions_plain", output, start, inbox)
     return weekly_sales_table(spark, output).read()
+
+
+def _warn_of_overflows(keys: DataFrame) -> None:
+    for key in keys.take(REPORT_LINES):
+        log.warning("the amount of %s is too large to hold, and is left null", key.asDict())

@@ -6,17 +6,17 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martloom.sources import files
-from martloom.sources.inputs import Inputs, read_stream, read_table, stream_in_place
+from martloom.sources.inputs import Inputs, read_stream
+from martloom.streaming.replay import LEDGER, replay
 
-# The number of state partitions of a new stream; the number of cores if unset. The session's shuffle
-# partitions are no guide: they are set high for Spark to coalesce, which it cannot do with state.
+# The number of state partitions of a new stream, which it keeps for good. If unset, the shuffle partitions that the
+# session was given apply, and if it was given none, a number that suits a small cluster.
 PARTITIONS_SETTING = "spark.martloom.streaming.partitions"
-REPLAY_BATCHES = 3
 
+_SHUFFLE_SETTING, _DEFAULT_PARTITIONS = "spark.sql.shuffle.partitions", "32"
 _CHECKPOINT = "checkpoint"
 # State that is never dropped outgrows the heap, so it is kept on disk and only its changes are uploaded.
 _STATE_DEFAULTS = {
@@ -39,8 +39,8 @@ def start_batches(
     """
     spark = stream.sparkSession
     settings = {key: spark.conf.get(key, default) for key, default in _STATE_DEFAULTS.items()}
-    cores = str(spark.sparkContext.defaultParallelism)
-    settings["spark.sql.shuffle.partitions"] = spark.conf.get(PARTITIONS_SETTING, cores)
+    shuffle_partitions = spark.conf.get(_SHUFFLE_SETTING, _DEFAULT_PARTITIONS)
+    settings[_SHUFFLE_SETTING] = spark.conf.get(PARTITIONS_SETTING, shuffle_partitions)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(store_batch).trigger(**trigger)
@@ -49,32 +49,11 @@ def start_batches(
 
 
 def catch_up(spark: SparkSession, inputs: Inputs, name: str, output: str, start: Start, inbox: str | None) -> None:
-    """Run a streaming job over the new files in ``inbox``, or without one over the input table ``name``.
-
-    A table of many Parquet files is streamed where it lies. Any other is first dealt out into deliveries.
-    """
-    stream = read_stream(spark, inbox, name) if inbox else stream_in_place(spark, inputs, name, REPLAY_BATCHES)
-    if stream is None:
-        _deliver_in_parts(read_table(spark, inputs, name, spread=True), name, output, start)
-    else:
-        start(stream).awaitTermination()
-
-
-def _deliver_in_parts(table: DataFrame, name: str, output: str, start: Start) -> None:
-    """Move a table into ``<output>/inbox`` part by part, in no order of time, and restart the job for each."""
-    spark, inbox = table.sparkSession, f"{output}/inbox"
-    if files.exists(spark, f"{output}/{_CHECKPOINT}") and not files.exists(spark, inbox):
-        raise FileExistsError(f"{output} holds a stream from another source; a replay would count rows twice")
-    dealt = table.withColumn("delivery", F.pmod(F.xxhash64(*table.columns), F.lit(REPLAY_BATCHES)))
-    with files.staging_folder(spark, output) as staging:
-        dealt.write.partitionBy("delivery").parquet(f"{staging}/rows")
-        for delivery in range(REPLAY_BATCHES):
-            staged, delivered = f"{staging}/rows/delivery={delivery}", f"{inbox}/replay-{delivery}"
-            # A replay that was stopped has made some of its deliveries already.
-            if files.exists(spark, staged) and not files.exists(spark, delivered):
-                files.move(spark, staged, delivered)
-            if files.exists(spark, delivered):
-                start(read_stream(spark, inbox, name)).awaitTermination()
+    """Run a streaming job over the new files in ``inbox``, or without one over what is new in the table ``name``."""
+    was_replayed = files.exists(spark, f"{output}/{LEDGER}")
+    if files.exists(spark, f"{output}/{_CHECKPOINT}") and was_replayed == bool(inbox):
+        raise FileExistsError(f"{output} holds a stream from another source; going on would count rows twice")
+    start(read_stream(spark, inbox, name) if inbox else replay(spark, inputs, name, output)).awaitTermination()
 
 
 @contextmanager

@@ -12,7 +12,8 @@ import pytest
 
 from martloom.sources import files, sinks
 from martloom.sources.inputs import read_table
-from martloom.sources.upsert_table import UpsertTable
+from martloom.sources.schemas import INPUT_COLUMNS
+from martloom.sources.upsert_table import CounterTable
 from martloom.sources.workspace import output_folder, shared_folder
 from tests.compare import plan_of, rows_of, stored_csv, stored_files
 from tests.tables import arrow_table
@@ -34,6 +35,15 @@ def test_csv_columns_are_found_by_their_header(spark, tmp_path):
     assert rows_of(feed) == [(10, "d", "c", "a", "1", "EUR", "{'a': 1, 'b': 2}")]
 
 
+@pytest.mark.parametrize("name", ["transactions_plain", "transactions_currency", "articles", "customers"])
+def test_csv_files_with_their_columns_in_different_orders_are_refused(spark, tmp_path, name):
+    *others, before_last, last = ["" if column == "row_num" else column for column in INPUT_COLUMNS[name]]
+    for file, header in {"a.csv": [*others, before_last, last], "b.csv": [*others, last, before_last]}.items():
+        (tmp_path / file).write_text(f"{','.join(header)}\n{','.join('1' * len(header))}\n")
+    with pytest.raises(Exception, match="CSV header does not conform"):
+        read_table(spark, {name: tmp_path}, name).collect()
+
+
 def test_catalog_tables_and_data_frames_take_the_declared_schema(spark):
     typed = values(spark, "extra, price, article_id, customer_id, t_dat", "(0, 1.50, 7, 'c', DATE '2024-02-01')")
     typed.createOrReplaceTempView("typed_feed")
@@ -90,9 +100,9 @@ def test_replacing_months_empties_those_without_rows_and_keeps_the_rest(spark, t
 
 
 def test_upserts_survive_retries_torn_writes_and_snapshots(spark, tmp_path):
-    table = UpsertTable(spark, str(tmp_path), "key string, n bigint", key=["key"], changes_per_snapshot=2)
+    table = CounterTable(spark, str(tmp_path), "key string, n bigint", key=["key"], changes_per_snapshot=2)
     for version in (0, 1, 1, 2, 3, 3, 4):
-        table.add(values(spark, "key, n", f"('all', 1L), ('only {version}', 10L)"), version)
+        table.upsert(values(spark, "key, n", f"('all', 1L), ('only {version}', 10L)"), version)
     expected = [("all", 5)] + [(f"only {version}", 10) for version in range(5)]
     assert rows_of(table.read()) == expected
     assert rows_of(table.read(before=1)) == [("all", 1), ("only 0", 10)]

@@ -114,6 +114,7 @@ def test_a_repeated_batch_is_not_counted_twice(spark, tmp_path):
     job.repeat_last_batch()
     assert rows_of(counts.bigram_table(spark, str(job.output)).read()) == [("a b", 3, 2), ("b a", 1, 1)]
     assert rows_of(counts.total_table(spark, str(job.output), BIGRAMS).read()) == [(4,)]
+    assert rows_of(spark.read.parquet(str(job.output / "counts" / "changes" / "0000000001"))) == [("a b", 1, 1, 1)]
 
 
 def batches_in(output):
@@ -124,9 +125,10 @@ def test_a_stopped_replay_resumes_and_leaves_the_session_as_it_was(spark, awkwar
     settings, upsert = spark.conf.getAll, UpsertTable.upsert
 
     def fail_after_the_second_batch(table, rows, version):
-        upsert(table, rows, version)
+        stored = upsert(table, rows, version)
         if version == 1:
             raise OSError("outage made up for the test")
+        return stored
 
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="outage"):
         patched.setattr(UpsertTable, "upsert", fail_after_the_second_batch)
@@ -144,11 +146,61 @@ def test_a_table_of_many_files_is_streamed_where_it_lies(spark, awkward, tmp_pat
     inputs = {"transactions_plain": table, "articles": f"{awkward}/articles.parquet"}
 
     assert_same(marts.stream_weekly_group_sales(spark, inputs, str(output)), run_sql(awkward, WEEKLY_GROUP_SALES))
-    assert batches_in(output) >= 3 and not (output / "inbox").exists()
+    assert batches_in(output) >= 3
+    assert spark.read.parquet(str(output / "opening")).count() < 0.05 * spark.read.parquet(table).count()
     with pytest.raises(FileExistsError, match="another source"):
         marts.stream_weekly_group_sales(spark, awkward, str(output))
 
 
+def test_a_table_that_grows_between_runs_is_counted_once(spark, tmp_path, monkeypatch, configure):
+    table, output = tmp_path / "corpus", tmp_path / "output"
+    table.mkdir()
+    for files, cores in [(1, 3), (2, 3), (4, 1), (12, 2), (12, 5)]:
+        for number in range(len(list(table.iterdir())), files):
+            rows = [(10 * number + row, "f", "a b") for row in range(10)]
+            pq.write_table(arrow_table("corpus_files", rows), table / f"{-number}.parquet")
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        configure({"spark.sql.shuffle.partitions": cores})
+        stored = counts.stream_file_bigram_count(spark, {"corpus_files": table}, str(output))
+        assert rows_of(stored) == [("a b", 10 * files, 10 * files)]
+        assert batches_in(output) >= 3
+
+    pq.write_table(arrow_table("corpus_files", [(0, "f", "rewritten")]), table / "-3.parquet")
+    with pytest.raises(FileExistsError, match="-3.parquet"):
+        counts.stream_file_bigram_count(spark, {"corpus_files": table}, str(output))
+    with pytest.raises(FileExistsError, match="another source"):
+        counts.stream_file_bigram_count(spark, {}, str(output), inbox=str(table))
+
+
+def test_a_table_without_files_is_replayed_once_and_must_not_change(spark, tmp_path):
+    def replayed(size):
+        corpus = spark.createDataFrame(arrow_table("corpus_files", [(row, "f", "a b") for row in range(size)]))
+        return rows_of(counts.stream_file_bigram_count(spark, {"corpus_files": corpus}, str(tmp_path)))
+
+    assert replayed(4) == replayed(4) == [("a b", 4, 4)]
+    with pytest.raises(FileExistsError, match="another source"):
+        replayed(5)
+
+
+def test_an_amount_that_overflows_is_reported_and_the_stream_goes_on(spark, tmp_path, articles, customers, caplog):
+    start = partial(marts.start_currency_mart, articles=articles, customers=customers)
+    job = Deliveries(spark, tmp_path, "transactions_currency", start)
+    job.deliver(*[purchase(row, "2024-02-01", customer="whale", price="9e17", rates="{}") for row in (1, 2)])
+    job.deliver(purchase(3, "2024-02-01"), purchase(4, "2024-02-01", customer="whale"))
+    stored = marts.currency_mart_table(spark, str(job.output)).read()
+    assert rows_of(
+        stored.select("customer_id", "transaction_amount", "number_of_articles")
+    ) == [("c", 20, 1), ("whale", None, 3)]
+    assert "'whale'" in caplog.text
+
+
+def test_state_has_the_shuffle_partitions_of_the_session(spark, tmp_path, articles, configure):
+    configure({"spark.sql.shuffle.partitions": 5})
+    job = Deliveries(spark, tmp_path, "transactions_plain", partial(marts.start_weekly_sales, articles=articles))
+    job.deliver(("2024-02-12", "c", "1", "5"))
+    assert len(list((job.output / "checkpoint" / "state" / "0").glob("[0-9]*"))) == 5
+
+
 def test_a_catalogue_too_large_to_broadcast_is_joined_with_salt(spark, awkward, monkeypatch):
     monkeypatch.setattr("martloom.operators.joins.BROADCAST_BYTES", 0)
     assert_same(marts.stream_weekly_group_sales(spark, awkward), run_sql(awkward, WEEKLY_GROUP_SALES))
