@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+import codecs
 import io
+import itertools
 import lzma
 import re
 import struct
 import zipfile
 import zlib
+from collections import deque
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 
 TEXT_SUFFIX = ".txt"
 
-Members = list[tuple[str, str]]
+Members = list[tuple[str, Iterable[str]]]
 
 _DAMAGE = (
     zipfile.BadZipFile,
@@ -27,7 +30,8 @@ _DAMAGE = (
     RuntimeError,
     ValueError,
 )
-_BATCH_CHARACTERS = 2**24
+_PIECE_BYTES = 2**20
+_BATCH_CHARACTERS = 2**22
 # Cleaning deletes this character, but until then it keeps two members' white space from merging.
 _MEMBER_BORDER = "\0"
 _TOKEN_BETWEEN_SPACES = re.compile(r"\s(\S+)\s+")
@@ -38,31 +42,43 @@ class UnreadableArchive(Exception):
 
 
 def text_members(data: bytes | None) -> Members:
-    """The names and contents of an archive's text members, in archive order."""
+    """The name of each text member in archive order, and its content in pieces.
+
+    The whole archive is checked before the first piece leaves. A small one is kept from that check. A large one is
+    inflated a second time instead, so memory does not grow with its text.
+    """
     if data is None:
         raise UnreadableArchive("no_content")
     try:
         archive = zipfile.ZipFile(io.BytesIO(data))
     except _DAMAGE as error:
         raise UnreadableArchive("incomplete_zip") from error
-    with archive:
-        entries = archive.infolist()
-        # In an archive that was cut off, the directory of a zip stored inside it can pass for its own.
-        if data.startswith(b"PK\x03\x04") and all(entry.header_offset for entry in entries):
-            raise UnreadableArchive("incomplete_zip")
-        texts = [entry for entry in entries if entry.filename.endswith(TEXT_SUFFIX)]
-        try:
-            return [(entry.filename, archive.read(entry).decode("utf-8")) for entry in texts]
-        except UnicodeDecodeError as error:
-            raise UnreadableArchive("not_utf8") from error
-        except _DAMAGE as error:
-            raise UnreadableArchive("damaged_member") from error
+    entries = archive.infolist()
+    # In an archive that was cut off, the directory of a zip stored inside it can pass for its own.
+    if data.startswith(b"PK\x03\x04") and all(entry.header_offset for entry in entries):
+        raise UnreadableArchive("incomplete_zip")
+    texts = [entry for entry in entries if entry.filename.endswith(TEXT_SUFFIX)]
+    try:
+        if sum(entry.file_size for entry in texts) <= _PIECE_BYTES:
+            return [(entry.filename, list(_pieces(archive, entry))) for entry in texts]
+        for entry in texts:
+            deque(_pieces(archive, entry), maxlen=0)
+    except UnicodeDecodeError as error:
+        raise UnreadableArchive("not_utf8") from error
+    except _DAMAGE as error:
+        raise UnreadableArchive("damaged_member") from error
+    return [(entry.filename, _pieces(archive, entry)) for entry in texts]
+
+
+def _pieces(archive: zipfile.ZipFile, entry: zipfile.ZipInfo) -> Iterator[str]:
+    with archive.open(entry) as member:
+        yield from codecs.iterdecode(iter(lambda: member.read(_PIECE_BYTES), b""), "utf-8")
 
 
 def member_rows(members: Members) -> Iterator[dict]:
     """One row per member."""
-    for number, (name, text) in enumerate(members, start=1):
-        yield {"member_no": number, "member_name": name, "text": text}
+    for number, (name, pieces) in enumerate(members, start=1):
+        yield {"member_no": number, "member_name": name, "text": "".join(pieces)}
 
 
 def passage_rows(members: Members, length: int) -> Iterator[dict]:
@@ -70,12 +86,14 @@ def passage_rows(members: Members, length: int) -> Iterator[dict]:
 
     They are numbered from 0. Every passage but the first starts with the last token of the one before.
     """
-    text = _MEMBER_BORDER.join(content for _, content in members)
-    number, start = 0, 0
-    while shared := _TOKEN_BETWEEN_SPACES.search(text, start + length):
-        yield {"passage_no": number, "text": text[start : shared.end(1)]}
-        number, start = number + 1, shared.start(1)
-    yield {"passage_no": number, "text": text[start:]}
+    number, text = 0, ""
+    for _, pieces in members:
+        for piece in itertools.chain(pieces, [_MEMBER_BORDER]):
+            text += piece
+            while shared := _TOKEN_BETWEEN_SPACES.search(text, length):
+                yield {"passage_no": number, "text": text[: shared.end(1)]}
+                number, text = number + 1, text[shared.start(1) :]
+    yield {"passage_no": number, "text": text}
 
 
 def unpack(

@@ -6,60 +6,101 @@ reach from one member into the next. Nothing reaches from one archive into anoth
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martloom.functions.text import normalised, tokens
+from martloom.operators.joins import look_up
+from martloom.operators.ranking import top_per_group
 from martloom.sources.archives import archive_members, archive_passages
 from martloom.sources.inputs import Inputs, read_table
-from martloom.sources.sinks import report, write_table
-from martloom.sources.workspace import materialize, output_folder
-from martloom.text.counting import BIGRAMS, WORDS, Unit, explode_ngrams, most_frequent_first, store_counts
+from martloom.sources.sinks import report, write_csv, write_table
+from martloom.sources.workspace import materialize_lookup, output_folder
+from martloom.text.counting import (
+    BIGRAMS,
+    WORDS,
+    Unit,
+    added_up,
+    count_with_asides,
+    explode_ngrams,
+    most_frequent_first,
+    store_counts,
+)
 
 REPORTED_UNITS = 20
-LARGE_ARCHIVE_BYTES = 2**20
 
 
 def count_passages(passages: DataFrame, unit: Unit) -> tuple[DataFrame, DataFrame]:
     """The counts over all readable archives, and the ``archive_id`` and ``reason`` of the others.
 
-    The unreadable archives pass through the same aggregation as the counts, so that every archive is
-    opened once and the unpacked text is never stored.
+    Every archive is opened once. Its first passage, which for most is the only one, is counted where it lies.
+    Counting takes far longer than unpacking, so the further passages of a large archive are set aside in the shuffle,
+    which deals them out over all tasks.
     """
-    tokenised = passages.withColumn("tokens", tokens()).selectExpr(
-        "IF(reason IS NULL, NULL, archive_id) AS archive_id",
-        "reason",
-        # The token that a passage shares with the one before starts a new bigram, but is no new word.
-        "IF(passage_no > 0, slice(tokens, 2, size(tokens)), tokens) AS tokens" if unit == WORDS else "tokens",
+    waits = F.expr("reason IS NOT NULL OR passage_no > 0")
+    # Two archives may be equal in id and text, and must not merge.
+    aside = F.struct(*passages.columns, F.monotonically_increasing_id().alias("row"))
+    counts, asides = count_with_asides(
+        _with_tokens(passages.withColumn("aside", F.when(waits, aside)), unit, ~waits), unit
     )
-    found = explode_ngrams(tokenised, [unit.size], unit.column)
-    tally = materialize(found.groupBy(unit.column, "archive_id", "reason").count())
-    counts = tally.where(F.isnotnull(unit.column)).select(unit.column, "count")
-    return counts, tally.where("reason IS NOT NULL").select("archive_id", "reason")
+    further = asides.where("reason IS NULL")
+    if further.count():
+        found = explode_ngrams(_with_tokens(further, unit).select("tokens"), [unit.size], unit.column).dropna()
+        counts = materialize_lookup(added_up(unit, counts, found.withColumn("count", F.lit(1))))
+    return counts, asides.where("reason IS NOT NULL").select("archive_id", "reason")
 
 
 def count_archives(archives: DataFrame, unit: Unit) -> tuple[DataFrame, DataFrame]:
-    """``count_passages`` for archives.
-
-    Counting takes far longer than unpacking. So the passages of large archives are dealt out over all cores,
-    while small archives are counted where they lie.
-    """
-    is_large = F.expr(f"zip_bytes IS NOT NULL AND length(zip_bytes) > {LARGE_ARCHIVE_BYTES}")
-    cores = archives.sparkSession.sparkContext.defaultParallelism
-    dealt_out = archive_passages(archives.where(is_large)).repartition(cores, "archive_id", "passage_no")
-    return count_passages(archive_passages(archives.where(~is_large)).unionByName(dealt_out), unit)
+    """``count_passages`` for archives."""
+    return count_passages(archive_passages(archives), unit)
 
 
 def archive_word_count(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
-    """Count every token of the archives, store counts and total, and report the leaders and skipped archives."""
+    """Count every token of the archives, and store counts, total, the twenty leaders and the skipped archives."""
     return _count_and_store(spark, inputs, output_folder(spark, output, "archive_word_count"), WORDS)
 
 
 def archive_bigram_count(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
-    """Count every bigram of the archives, store counts and total, and report the leaders and skipped archives."""
+    """Count every bigram of the archives, and store counts, total, the twenty leaders and the skipped archives."""
     return _count_and_store(spark, inputs, output_folder(spark, output, "archive_bigram_count"), BIGRAMS)
 
 
+def archive_keywords(
+    spark: SparkSession,
+    inputs: Inputs,
+    output: str | None = None,
+    *,
+    places: int = REPORTED_UNITS,
+    most_frequent_path: str | None = None,
+) -> DataFrame:
+    """Store the words that best set each archive apart, and under a null ``archive_id`` the most frequent of all.
+
+    A word's ``score`` in an archive is its count there times the log of how rare it is among the readable
+    ``archives``. The overall list is a report of its own, by default in ``<output>/most_frequent``.
+    """
+    output = output_folder(spark, output, "archive_keywords")
+    passages = _with_tokens(archive_passages(read_table(spark, inputs, "text_archives", spread=True)), WORDS)
+    found = passages.select("archive_id", "reason", F.explode_outer("tokens").alias("word"))
+    tally = materialize_lookup(found.groupBy("archive_id", "reason", "word").count())
+    report(
+        tally.where("reason IS NOT NULL").select("archive_id", "reason"),
+        "skipped archives",
+        f"{output}/skipped_archives",
+    )
+
+    uses = tally.where("reason IS NULL").drop("reason")
+    readable = uses.select("archive_id").distinct().count()
+    words = materialize_lookup(uses.groupBy("word").agg(F.sum("count").alias("count"), F.count("*").alias("archives")))
+    scored = look_up(uses.where("word != ''"), words.drop("count"), "word")
+    scored = scored.withColumn("score", F.col("count") * F.log(readable / F.col("archives")))
+    columns = ["place", "word", "count", "archives"]
+    keywords = top_per_group(scored, ["archive_id"], [F.round("score", 6).desc(), "word"], places)
+    keywords = write_csv(keywords.select("archive_id", *columns, "score"), f"{output}/keywords")
+    leaders = top_per_group(words, [], [F.desc("count"), "word"], places).select(*columns)
+    leaders = write_csv(leaders, most_frequent_path or f"{output}/most_frequent")
+    return keywords.unionByName(leaders, allowMissingColumns=True)
+
+
 def archive_text_extract(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
     """Unpack the archives into a table of normalised texts, with the unreadable ones in a partition apart."""
     output = output_folder(spark, output, "archive_text_extract")
@@ -80,5 +121,13 @@ def archive_text_extract(spark: SparkSession, inputs: Inputs, output: str | None
 def _count_and_store(spark: SparkSession, inputs: Inputs, output: str, unit: Unit) -> DataFrame:
     counts, skipped = count_archives(read_table(spark, inputs, "text_archives", spread=True), unit)
     report(skipped, "skipped archives", f"{output}/skipped_archives")
-    report(most_frequent_first(counts, unit).limit(REPORTED_UNITS), f"most frequent {unit.column}s")
+    leaders = most_frequent_first(counts, unit).limit(REPORTED_UNITS)
+    report(leaders, f"most frequent {unit.column}s", f"{output}/most_frequent")
     return store_counts(counts, unit, output)
+
+
+def _with_tokens(passages: DataFrame, unit: Unit, wanted: Column | bool = True) -> DataFrame:
+    """The token that a passage shares with the one before starts a new bigram, but is no new word."""
+    tokenised = passages.withColumn("tokens", F.when(F.lit(wanted), tokens()))
+    own = F.expr("IF(passage_no > 0, slice(tokens, 2, size(tokens)), tokens)")
+    return tokenised.withColumn("tokens", own) if unit == WORDS else tokenised

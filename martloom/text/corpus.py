@@ -14,29 +14,37 @@ from martloom.functions.text import tokens
 from martloom.operators.ordered import with_running_totals
 from martloom.sources.inputs import Inputs, read_table
 from martloom.sources.workspace import materialize, output_folder
-from martloom.text.counting import BIGRAMS, WORDS, Unit, explode_ngrams, store_counts
+from martloom.text.counting import BIGRAMS, WORDS, Unit, added_up, count_with_asides, store_counts
 
 
-def seams(corpus: DataFrame) -> DataFrame:
+def inner_counts_and_ends(corpus: DataFrame, unit: Unit) -> tuple[DataFrame, DataFrame]:
+    """From one pass over the texts, the counts strictly inside the files, and the tokens at each file's two ends."""
+    ends = F.struct(
+        "file_id",
+        F.expr("int(size(tokens) > 1) AS has_space"),
+        F.expr("get(tokens, 0) AS head"),
+        F.expr("get(tokens, size(tokens) - 1) AS tail"),
+        F.expr("IF(size(tokens) > 2, tokens[1], NULL) AS after"),
+        F.expr("IF(size(tokens) > 2, tokens[size(tokens) - 2], NULL) AS before"),
+    )
+    inner = F.expr("slice(tokens, 2, greatest(size(tokens) - 2, 0)) AS tokens")
+    return count_with_asides(
+        corpus.select("file_id", tokens().alias("tokens")).select(ends.alias("aside"), inner), unit
+    )
+
+
+def seams(ends: DataFrame) -> DataFrame:
     """The fused ``word`` of every ``seam``, numbered from 0, with the inner tokens ``before`` and ``after`` it.
 
     These are null at the ends of the corpus and where the neighbour is the next seam itself.
     """
-    ends = corpus.select("file_id", tokens().alias("tokens")).selectExpr(
-        "file_id",
-        "int(size(tokens) > 1) AS has_space",
-        "get(tokens, 0) AS head",
-        "get(tokens, size(tokens) - 1) AS tail",
-        "IF(size(tokens) > 2, tokens[1], NULL) AS after",
-        "IF(size(tokens) > 2, tokens[size(tokens) - 2], NULL) AS before",
-    )
     # Files that add no character are left out, so a seam never has more pieces than its word has letters.
     ends = materialize(ends).where("has_space = 1 OR head != ''")
     numbered = with_running_totals(ends, [], ["file_id"], {"opened": F.col("has_space")})
     closing = "struct(opened - has_space AS seam, head AS piece, string(NULL) AS before, after)"
     opening = "struct(opened AS seam, tail AS piece, before, string(NULL) AS after)"
     pieces = numbered.selectExpr("file_id", f"inline(slice(array({closing}, {opening}), 1, 1 + has_space))")
-    start = corpus.sparkSession.range(1).selectExpr("0L AS seam", "'' AS piece")
+    start = ends.sparkSession.range(1).selectExpr("0L AS seam", "'' AS piece")
     return (
         pieces.unionByName(start, allowMissingColumns=True)
         .groupBy("seam")
@@ -50,11 +58,9 @@ def seams(corpus: DataFrame) -> DataFrame:
 
 def continuous_counts(corpus: DataFrame, unit: Unit) -> DataFrame:
     """The ``count`` of every word or bigram of the corpus, across file borders too."""
-    tokenised = corpus.select(tokens().alias("tokens"))
-    without_ends = tokenised.selectExpr("slice(tokens, 2, greatest(size(tokens) - 2, 0)) AS tokens")
-    inner = explode_ngrams(without_ends, [unit.size], unit.column)
-    at_seams = seams(corpus).select("word") if unit == WORDS else _seam_bigrams(materialize(seams(corpus)))
-    return inner.unionByName(at_seams).where(F.isnotnull(unit.column)).groupBy(unit.column).count()
+    inner, ends = inner_counts_and_ends(corpus, unit)
+    at_seams = seams(ends).select("word") if unit == WORDS else _seam_bigrams(materialize(seams(ends)))
+    return added_up(unit, inner, at_seams.dropna().withColumn("count", F.lit(1)))
 
 
 def corpus_word_count(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:

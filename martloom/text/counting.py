@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from martloom.functions.text import bigrams, tokens, with_followers, words
 from martloom.sources.sinks import report, write_csv
+from martloom.sources.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -40,6 +41,24 @@ def explode_ngrams(tokenised: DataFrame, sizes: Collection[int], name: str) -> D
     return runs.selectExpr(*others, f"stack({len(joined)}, {', '.join(joined)}) AS {name}")
 
 
+def count_with_asides(tokenised: DataFrame, unit: Unit) -> tuple[DataFrame, DataFrame]:
+    """The ``count`` of every unit in ``tokens``, and the rows' distinct non-null ``aside`` structs, from one pass.
+
+    Two results of one scan would otherwise mean reading it twice or storing it. Instead the asides go through the same
+    aggregation as JSON, which no cleaned token can be taken for.
+    """
+    marked = tokenised.selectExpr("to_json(aside) AS aside", "array_append(tokens, NULL) AS tokens")
+    found = explode_ngrams(marked, [unit.size], unit.column).select(F.coalesce(unit.column, "aside").alias(unit.column))
+    tally, is_aside = materialize(found.groupBy(unit.column).count()), F.col(unit.column).startswith("{")
+    asides = tally.where(is_aside).select(F.from_json(unit.column, tokenised.schema["aside"].dataType).alias("aside"))
+    return tally.where(~is_aside), asides.select("aside.*")
+
+
+def added_up(unit: Unit, counts: DataFrame, more: DataFrame) -> DataFrame:
+    """The sum of two tables of counts."""
+    return counts.unionByName(more).groupBy(unit.column).agg(F.sum("count").alias("count"))
+
+
 def occurrences(texts: DataFrame, unit: Unit, *keep: str, drop_empty: bool = False) -> DataFrame:
     """One row per occurrence in a ``text``, with the columns to ``keep``. Nothing crosses from text to text."""
     tokenised = texts.select(*keep, (words() if drop_empty else tokens()).alias("tokens"))

@@ -5,24 +5,33 @@ from __future__ import annotations
 import io
 import itertools
 import logging
+import math
+import tracemalloc
 import zipfile
 from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
 
-from martloom.sources.archives import archive_passages
+from martloom.sources.archives import PASSAGE_CHARACTERS, archive_passages
 from martloom.sources.inputs import read_table
+from martloom.sources.unzip import UnreadableArchive, passage_rows, text_members
 from martloom.streaming.counts import stream_archive_word_count, total_table
-from martloom.text.archives import archive_bigram_count, archive_text_extract, archive_word_count, count_passages
+from martloom.text.archives import (
+    archive_bigram_count,
+    archive_keywords,
+    archive_text_extract,
+    archive_word_count,
+    count_passages,
+)
 from martloom.text.counting import BIGRAMS, WORDS
 from tests.compare import python_cleaned, rows_of, stored_csv
 from tests.tables import write_tables, zip_bytes
 
 
-def python_counts(folder, unit):
-    """The counts over all readable archives, and the ids of the others."""
-    counts, skipped = Counter(), []
+def python_tokens(folder):
+    """The tokens of each archive by its id; None if it is unreadable."""
+    tokens = {}
     for row in pq.read_table(f"{folder}/text_archives.parquet").to_pylist():
         data = row["zip_bytes"] or b""
         try:
@@ -30,12 +39,18 @@ def python_counts(folder, unit):
             if not data[-22 - len(archive.comment) :].startswith(b"PK\x05\x06"):
                 raise zipfile.BadZipFile("does not end in its own directory")
             members = [archive.read(entry).decode() for entry in archive.infolist() if entry.filename[-4:] == ".txt"]
+            tokens[row["archive_id"]] = "".join(map(python_cleaned, members)).split(" ")
         except (zipfile.BadZipFile, UnicodeDecodeError):
-            skipped.append(row["archive_id"])
-            continue
-        tokens = "".join(map(python_cleaned, members)).split(" ")
+            tokens[row["archive_id"]] = None
+    return tokens
+
+
+def python_counts(folder, unit):
+    """The counts over all readable archives, and the ids of the others."""
+    counts, archives = Counter(), python_tokens(folder)
+    for tokens in filter(None, archives.values()):
         counts.update(tokens if unit == WORDS else map(" ".join, itertools.pairwise(tokens)))
-    return counts, sorted(skipped)
+    return counts, sorted(number for number, tokens in archives.items() if tokens is None)
 
 
 @pytest.mark.parametrize("tables", ["medium", "awkward", "empty"])
@@ -50,6 +65,7 @@ def test_counts_are_stored_in_order_with_their_total(spark, request, tmp_path, c
     assert stored_csv(tmp_path / "counts") == ([unit.column, "count"], highest_first)
     assert stored_csv(tmp_path / unit.total_folder) == ([unit.total_column], [[str(counts.total())]])
     assert sorted(int(line[0]) for line in stored_csv(tmp_path / "skipped_archives")[1]) == skipped
+    assert stored_csv(tmp_path / "most_frequent")[1] == highest_first[:20]
     assert caplog.text.count("'count':") == min(len(counts), 20)
 
 
@@ -61,9 +77,51 @@ def test_cutting_archives_into_passages_changes_no_count(spark, awkward, unit):
     assert rows_of(counts) == sorted(python_counts(awkward, unit)[0].items())
 
 
-def test_large_and_small_archives_are_each_counted_once(spark, awkward, monkeypatch):
-    monkeypatch.setattr("martloom.text.archives.LARGE_ARCHIVE_BYTES", 300)
-    assert rows_of(archive_word_count(spark, awkward)) == sorted(python_counts(awkward, WORDS)[0].items())
+def test_large_and_small_archives_are_each_counted_once(spark, tmp_path):
+    large = zip_bytes([("a.txt", "one two " * 400_000)])
+    inputs = write_tables(tmp_path, text_archives=[(1, large), (1, large), (2, zip_bytes([("b.txt", "two")]))])
+    assert rows_of(archive_word_count(spark, inputs)) == [("", 2), ("one", 800_000), ("two", 800_001)]
+
+
+def test_memory_does_not_grow_with_the_text_of_an_archive():
+    def peak(megabytes):
+        archive = zip_bytes([("a.txt", ("😀 " + "word " * 200_000) * megabytes)])
+        tracemalloc.start()
+        words = sum(row["text"].count("😀") for row in passage_rows(text_members(archive), PASSAGE_CHARACTERS))
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert words == megabytes
+        return most
+
+    assert peak(60) < 1.1 * peak(6)
+
+
+def test_damage_at_the_very_end_of_a_large_archive_rejects_all_of_it():
+    with pytest.raises(UnreadableArchive, match="not_utf8"):
+        text_members(zip_bytes([("a.txt", "é " * 2**20), ("b.txt", b"fine " * 2**20 + b"\xc3")]))
+
+
+@pytest.mark.parametrize("tables", ["small", "awkward", "empty"])
+def test_keywords_equal_those_of_plain_python(spark, request, tmp_path, tables):
+    folder = request.getfixturevalue(tables)
+    uses = {number: Counter(tokens) for number, tokens in python_tokens(folder).items() if tokens is not None}
+    holders = Counter(word for own in uses.values() for word in own)
+
+    def listed(number, counts, scores):
+        best = sorted(scores or counts, key=lambda word: (-round((scores or counts)[word], 6), word))[:20]
+        return [
+            (number, n, word, counts[word], holders[word], scores.get(word)) for n, word in enumerate(best, start=1)
+        ]
+
+    leaders = listed(None, sum(uses.values(), Counter()), {})
+    expected = list(leaders)
+    for number, own in sorted(uses.items()):
+        scores = {word: count * math.log(len(uses) / holders[word]) for word, count in own.items() if word}
+        expected += listed(number, own, scores) if scores else []
+    found = rows_of(archive_keywords(spark, folder, most_frequent_path=str(tmp_path / "leaders")))
+    assert [row[:5] for row in found] == [row[:5] for row in expected]
+    assert [row[5] for row in found] == pytest.approx([row[5] for row in expected])
+    assert stored_csv(tmp_path / "leaders")[1] == [list(map(str, row[1:5])) for row in leaders]
 
 
 def test_the_stream_ends_with_the_same_counts(spark, awkward, tmp_path):
