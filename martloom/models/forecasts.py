@@ -1,7 +1,7 @@
 """Forecasts for each customer's next month: whether they will buy, and for how much.
 
 A *snapshot* describes a customer at the end of a month, by their purchases up to then and their register
-entry. The models learn from a few earlier snapshots, whose next month is already known, and score the one
+entry. The models learn from all earlier snapshots, whose next month is already known, and score the one
 of the requested month. Rows after that month serve only to measure the forecast.
 """
 
@@ -28,8 +28,6 @@ from martloom.sources.inputs import Inputs, read_table
 from martloom.sources.sinks import report, write_table
 from martloom.sources.workspace import materialize, output_folder
 
-TRAINING_SNAPSHOTS = 4
-
 # What is counted of a customer's activity, and over how many months up to the snapshot.
 _ACTIVITY = ("months", "days", "pieces")
 _SPANS = (1, 2, 3, 6, 12)
@@ -40,14 +38,15 @@ _SCORE_BINS = 10_000
 def snapshots(
     activity: DataFrame, customers: DataFrame, month: int, measures: Sequence[str], outcomes: Sequence[Column]
 ) -> DataFrame:
-    """The ``features`` of each customer ``as_of`` the end of ``month`` and of the months just before it.
+    """The ``features`` of each customer ``as_of`` the end of ``month`` and of every month since their first.
 
     ``activity`` has a row per buying month with its ``last_day`` and ``measures``. The ``outcomes`` aggregate
     those rows too, telling them apart by ``ago``: 0 in the snapshot's month, -1 in the one to predict.
     """
     history = (
-        activity.repartition("customer_id")
-        .selectExpr("*", f"explode(sequence({month - TRAINING_SNAPSHOTS}, {month})) AS as_of")
+        activity.where(F.col("month") <= month + 1)
+        .repartition("customer_id")
+        .selectExpr("*", f"explode(sequence(month - 1, {month})) AS as_of")
         .withColumn("ago", F.expr("as_of - month"))
         .groupBy("customer_id", "as_of")
         .agg(

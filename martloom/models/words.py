@@ -53,8 +53,8 @@ def next_word_model(
     return model
 
 
-def word_vectors(texts: DataFrame, dimensions: int, least: int) -> DataFrame:
-    """A unit ``vector`` for every ``word`` that starts or ends at least ``least`` pairs.
+def word_vectors(texts: DataFrame, dimensions: int) -> DataFrame:
+    """A unit ``vector`` for every ``word`` that ever stands next to another.
 
     A word is described by the words to its left and to its right, each weighted by how far the pair beats
     chance (a smoothed pointwise mutual information) and by how well it is attested. Hashing each context to a
@@ -70,13 +70,12 @@ def word_vectors(texts: DataFrame, dimensions: int, least: int) -> DataFrame:
         return pd.Series(list((matrix / np.where(lengths > 0, lengths, 1)).astype(np.float32)))
 
     sides = (
-        "stack(2, first_word, first_uses, xxhash64('before', second_word),"
-        " second_word, second_uses, xxhash64('after', first_word)) AS (word, uses, context)"
+        "stack(2, first_word, xxhash64('before', second_word), second_word, xxhash64('after', first_word))"
+        " AS (word, context)"
     )
     profiles = (
         pair_statistics(texts, 1)
         .selectExpr("log1p(lift) * log1p(count) AS weight", sides)
-        .where(F.col("uses") >= least)
         .groupBy("word", F.pmod("context", F.lit(dimensions)).alias("slot"))
         .agg(F.expr("sum(IF(context < 0, -weight, weight)) AS weight"))
         .groupBy("word")
@@ -92,10 +91,14 @@ def similar_words(
     *,
     places: int = 5,
     dimensions: int = 256,
-    least: int = 5,
+    recall: float = 0.95,
 ) -> DataFrame:
-    """Learn and store word vectors, and list each word's nearest words with their cosine similarity."""
+    """Learn and store word vectors, and list each word's nearest words with their cosine similarity.
+
+    The search goes on until it finds the share ``recall`` of the truly nearest words. The measured share is reported.
+    """
     output = output_folder(spark, output, "similar_words")
-    vectors = write_table(word_vectors(read_corpus(spark, inputs), dimensions, least), f"{output}/vectors")
-    nearest = nearest_neighbours(vectors.withColumnRenamed("word", "id"), places)
+    vectors = write_table(word_vectors(read_corpus(spark, inputs), dimensions), f"{output}/vectors")
+    nearest, reached = nearest_neighbours(vectors.withColumnRenamed("word", "id"), places, recall=recall)
+    report(spark.range(1).select(F.lit(reached).alias("recall")), "nearest words found", f"{output}/quality")
     return nearest.toDF("word", "place", "similar_word", "similarity")

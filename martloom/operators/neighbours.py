@@ -3,13 +3,15 @@
 A vector's signature names its strongest signed coordinate under each of a few random weightings, which close
 vectors tend to share. Sorting by signature and cutting the order into *leaves* of equal size brings
 neighbours together without any bucket growing large, even if a third of the vectors are equal. Each leaf is
-searched exactly with one matrix product, and several independent orders make up for the neighbours that one
-of them separates.
+searched exactly with one matrix product, and further independent orders make up for the neighbours that one
+of them separates. Orders are added until the recall, measured against a full search for some probes, is enough.
 """
 
 from __future__ import annotations
 
+import logging
 import math
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -17,49 +19,97 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martloom.operators.ranking import top_per_group, with_position
+from martloom.sources.workspace import materialize_lookup
 
+log = logging.getLogger(__name__)
+
+PROBES = 500
+MOST_ROUNDS = 12
+
+_ORDERS_PER_ROUND = 6
 _WEIGHTINGS_PER_SIGNATURE = 4
 # How uneven the random weights are. At 0 every weighting would pick the same coordinate.
 _UNEVENNESS = 0.25
+_DECIMALS = 5
+_FOUND = "id string, neighbour string, similarity double"
 
 
 def nearest_neighbours(
-    vectors: DataFrame, places: int, *, leaf_size: int = 2048, orders: int = 8, seed: int = 0
-) -> DataFrame:
-    """For rows of a string ``id`` and a unit ``vector``: ``id, place, neighbour, similarity`` by cosine.
+    vectors: DataFrame, places: int, *, recall: float = 0.95, leaf_size: int = 1024, seed: int = 0
+) -> tuple[DataFrame, float]:
+    """For rows of a string ``id`` and a unit ``vector``: ``id, place, neighbour, similarity``, and their recall.
 
-    The result is exact while all vectors fit in one leaf. ``vectors`` is read several times.
+    A neighbour counts as right if fewer than ``places`` vectors are closer. ``vectors`` is read several times.
     """
+    leaves = math.ceil(vectors.count() / leaf_size)
+    probes = vectors.orderBy(F.xxhash64("id", F.lit(seed))).limit(PROBES).toArrow().to_pandas()
+    truth = _best(_search_for(probes, vectors, places), places).groupBy("id")
+    truth = materialize_lookup(truth.agg(F.min("similarity").alias("least"), F.count("*").alias("wanted")))
+    right = F.count_if(F.col("similarity") >= F.col("least") - 2 * 10**-_DECIMALS)
+
+    best = vectors.sparkSession.createDataFrame([], _FOUND).limit(0)
+    for number in range(MOST_ROUNDS):
+        found = _search_leaves(_into_leaves(vectors, leaves, [seed, number]), places)
+        best = materialize_lookup(_best(found.unionByName(best.drop("place")), places))
+        hits = best.join(F.broadcast(truth), "id").groupBy("id", "wanted").agg(right.alias("right"))
+        reached = hits.selectExpr("coalesce(sum(right) / sum(wanted), 1D)").first()[0]
+        if reached >= recall:
+            break
+    else:
+        log.warning("the search stops at a recall of %.3f", reached)
+    return best.select("id", "place", "neighbour", "similarity"), reached
+
+
+def _into_leaves(vectors: DataFrame, leaves: int, seed: list[int]) -> DataFrame:
+    """The vectors once per ``ordering``, each with its ``leaf`` in that."""
 
     @F.pandas_udf("array<bigint>")
     def signatures(batch: pd.Series) -> pd.Series:
         matrix = np.stack(batch)
         signed = np.hstack([matrix, -matrix])
         width = signed.shape[1]
-        draws = np.random.default_rng(seed).exponential(size=(orders * _WEIGHTINGS_PER_SIGNATURE, width))
+        draws = np.random.default_rng(seed).exponential(size=(_ORDERS_PER_ROUND * _WEIGHTINGS_PER_SIGNATURE, width))
         strongest = np.stack([(signed * weights).argmax(axis=1) for weights in np.float32(draws**-_UNEVENNESS)], axis=1)
-        digits = strongest.reshape(len(matrix), orders, _WEIGHTINGS_PER_SIGNATURE)
+        digits = strongest.reshape(len(matrix), _ORDERS_PER_ROUND, _WEIGHTINGS_PER_SIGNATURE)
         return pd.Series(list(digits @ width ** np.arange(_WEIGHTINGS_PER_SIGNATURE)))
 
-    def search(leaf: pd.DataFrame) -> pd.DataFrame:
-        leaf = leaf.sort_values("id")
-        ids, matrix = leaf["id"].to_numpy(), np.stack(leaf["vector"])
-        cosines = matrix @ matrix.T
-        np.fill_diagonal(cosines, -np.inf)
-        found = min(places, len(ids) - 1)
-        best = np.argpartition(-cosines, found, axis=1)[:, :found]
-        similarity = np.take_along_axis(cosines, best, axis=1).ravel().astype(float).round(5).clip(-1, 1)
-        return pd.DataFrame({"id": ids.repeat(found), "neighbour": ids[best.ravel()], "similarity": similarity})
+    keyed = vectors.select("id", F.posexplode(signatures("vector")).alias("ordering", "signature"))
+    # Vectors with one signature can fill many leaves, and must not be cut at the same places every time.
+    keyed = keyed.withColumn("draw", F.xxhash64("id", "ordering", F.lit(seed)))
+    placed = with_position(keyed, ["ordering"], F.struct("signature", "draw"), "id")
+    placed = placed.selectExpr("id", "ordering", f"(position - 1) * {leaves} div position_total AS leaf")
+    return placed.join(vectors, "id")
 
-    leaves = math.ceil(vectors.count() / leaf_size)
-    if leaves > 1:
-        keyed = vectors.select("id", F.posexplode(signatures("vector")).alias("ordering", "signature"))
-        placed = with_position(keyed, ["ordering"], F.col("signature"), "id")
-        placed = placed.selectExpr("id", "ordering", f"(position - 1) * {leaves} div position_total AS leaf")
-        placed = placed.join(vectors, "id")
-    else:
-        placed = vectors.selectExpr("*", "0 AS ordering", "0 AS leaf")
-    found = placed.groupBy("ordering", "leaf").applyInPandas(search, "id string, neighbour string, similarity double")
+
+def _searcher(places: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
+    """A full search of some vectors for others. It is a closure, so that tasks get its code along with their work."""
+
+    def search(queries: pd.DataFrame, among: pd.DataFrame) -> pd.DataFrame:
+        among = among.sort_values("id")
+        cosines = np.stack(queries["vector"]) @ np.stack(among["vector"]).T
+        kept = min(places + 1, len(among))
+        best = np.argpartition(-cosines, kept - 1, axis=1)[:, :kept]
+        similarity = np.take_along_axis(cosines, best, axis=1).ravel().astype(float).round(_DECIMALS).clip(-1, 1)
+        ids, neighbours = queries["id"].to_numpy().repeat(kept), among["id"].to_numpy()[best.ravel()]
+        return pd.DataFrame({"id": ids, "neighbour": neighbours, "similarity": similarity})[ids != neighbours]
+
+    return search
+
+
+def _search_leaves(placed: DataFrame, places: int) -> DataFrame:
+    search = _searcher(places)
+    return placed.groupBy("ordering", "leaf").applyInPandas(lambda leaf: search(leaf, leaf), _FOUND)
+
+
+def _search_for(probes: pd.DataFrame, vectors: DataFrame, places: int) -> DataFrame:
+    search = _searcher(places)
+
+    def search_batches(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return (search(probes, batch) for batch in batches)
+
+    return vectors.mapInPandas(search_batches, _FOUND)
+
+
+def _best(found: DataFrame, places: int) -> DataFrame:
     distinct = found.groupBy("id", "neighbour").agg(F.max("similarity").alias("similarity"))
-    best = top_per_group(distinct, ["id"], [F.desc("similarity"), "neighbour"], places)
-    return best.select("id", "place", "neighbour", "similarity")
+    return top_per_group(distinct, ["id"], [F.desc("similarity"), "neighbour"], places)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martloom.functions.text import tokens
+from martloom.operators.joins import look_up
 from martloom.operators.ordered import with_running_totals
 from martloom.operators.ranking import top_per_group
 from martloom.sources.inputs import Inputs, read_table
@@ -82,18 +83,18 @@ def folder_text_totals(spark: SparkSession, inputs: Inputs) -> DataFrame:
 def pair_statistics(texts: DataFrame, least: int) -> DataFrame:
     """The word pairs that occur at least ``least`` times, with ``count``, ``next_probability`` and ``lift``.
 
-    ``first_uses`` and ``second_uses`` give the pairs that each word starts or ends, whichever are more. Rarer
-    pairs count in all these totals, but are dropped before anything is joined.
+    Rarer pairs count in all totals, but are dropped before anything is joined.
     """
     counts = materialize(word_pairs(texts).groupBy("first_word", "second_word").count())
     ends = counts.selectExpr("stack(2, first_word, count, 0L, second_word, 0L, count) AS (word, starts, ends)")
     margins = ends.groupBy("word").agg(F.sum("starts").alias("starts"), F.sum("ends").alias("ends"))
     margins = materialize_lookup(margins)
     total = margins.agg(F.sum("starts")).scalar()
+    pairs = look_up(
+        counts.where(F.col("count") >= least), margins.selectExpr("word AS first_word", "starts"), "first_word"
+    )
     return (
-        counts.where(F.col("count") >= least)
-        .join(margins.selectExpr("word AS first_word", "starts", "greatest(starts, ends) AS first_uses"), "first_word")
-        .join(margins.selectExpr("word AS second_word", "ends", "greatest(starts, ends) AS second_uses"), "second_word")
+        look_up(pairs, margins.selectExpr("word AS second_word", "ends"), "second_word")
         .withColumn("next_probability", F.expr("count / starts"))
         .withColumn("lift", F.expr("double(count)") * total / F.expr("double(starts) * ends"))
         .drop("starts", "ends")

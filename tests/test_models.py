@@ -15,10 +15,11 @@ from martloom import standard_runs
 from martloom.analytics.sql import CUSTOMER_PROFILES
 from martloom.feeds.sql import priced_purchases
 from martloom.models.age_bands import age_band_model
-from martloom.models.forecasts import predict_repeat_purchases
+from martloom.models.forecasts import predict_repeat_purchases, snapshots
 from martloom.models.recommendations import PRIOR_ARTICLES, recommend_articles
 from martloom.models.segments import MEASURES, customer_segments
 from martloom.models.words import similar_words
+from martloom.periods import month_number
 from martloom.sources.inputs import read_table
 from tests.compare import assert_same, rows_of, run_sql, stored_csv
 from tests.tables import write_tables
@@ -63,6 +64,15 @@ def test_spend_beats_last_month_and_any_constant(spark, medium):
     assert np.sqrt(np.mean((predicted - may) ** 2)) < 0.9 * min(np.sqrt(np.mean((april - may) ** 2)), may.std())
 
 
+def test_every_month_since_a_first_purchase_is_a_training_row(spark, small):
+    first, last = month_number("2023-02-01"), month_number("2024-04-01")
+    visits = f"('c', {first}, DATE '2023-02-05', 1), ('c', {first + 1}, DATE '2023-03-05', 1)"
+    activity = spark.sql(f"SELECT * FROM VALUES {visits} AS t(customer_id, month, last_day, pieces)")
+    bought = F.expr("bool_or(ago = -1) AS bought")
+    rows = snapshots(activity, read_table(spark, small, "customers"), last, ["pieces"], [bought])
+    assert rows_of(rows.select("as_of", "bought")) == [(month, month == first) for month in range(first, last + 1)]
+
+
 @pytest.mark.parametrize(
     ("job", "columns"),
     [
@@ -151,6 +161,12 @@ def test_words_used_alike_are_nearest(spark, tmp_path):
     assert all(word != other and word[0] == other[0] and similarity > 0.8 for word, _, other, similarity in found)
 
 
+def test_words_that_occur_once_get_their_nearest_too(spark, tmp_path):
+    inputs = write_tables(tmp_path, corpus_files=[(1, "f", "the cat sat"), (2, "f", "the dog sat"), (3, "f", "alone")])
+    nearest = {word: other for word, _, other, _ in rows_of(similar_words(spark, inputs, places=1))}
+    assert set(nearest) == {"the", "cat", "dog", "sat"} and (nearest["cat"], nearest["dog"]) == ("dog", "cat")
+
+
 @pytest.mark.parametrize(
     "job",
     [

@@ -131,14 +131,16 @@ def test_frequent_values_stay_within_their_bound(spark, configure):
     assert all(0 < exact[value] - estimate <= total / 100 and seen == total for value, estimate, seen in found)
 
 
-@pytest.mark.parametrize(("leaf_size", "least_recall"), [(1000, 1.0), (100, 0.9)])
-def test_nearest_neighbours_against_all_pairs(spark, leaf_size, least_recall):
+@pytest.mark.parametrize(("size", "leaf_size", "recall"), [(600, 1000, 1.0), (600, 100, 0.9), (5000, 1024, 0.95)])
+def test_nearest_neighbours_against_all_pairs(spark, size, leaf_size, recall):
     rng = np.random.default_rng(7)
-    matrix = rng.standard_normal((60, 16)).repeat(10, axis=0) + 0.4 * rng.standard_normal((600, 16))
+    matrix = rng.standard_normal((size // 10, 16)).repeat(10, axis=0) + 0.4 * rng.standard_normal((size, 16))
     matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
     exact = {(str(a), str(b)) for a, order in enumerate(np.argsort(-matrix @ matrix.T)) for b in order[1:4]}
 
     vectors = frame(spark, "id vector", [(str(number), list(row)) for number, row in enumerate(matrix)])
-    found = {(row[0], row[2]) for row in rows_of(nearest_neighbours(vectors, 3, leaf_size=leaf_size))}
+    nearest, measured = nearest_neighbours(vectors, 3, recall=0.97, leaf_size=leaf_size)
+    found = {(row[0], row[2]) for row in rows_of(nearest)}
     assert len(found) == len(exact)
-    assert len(found & exact) >= least_recall * len(exact)
+    assert len(found & exact) >= recall * len(exact)
+    assert measured == pytest.approx(len(found & exact) / len(exact), abs=0.02)
