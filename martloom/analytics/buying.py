@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martloom.feeds.purchases import earliest_month, identified
+from martloom.feeds.purchases import identified
 from martloom.marts.loyalty import effective_level, with_loyalty, with_offer
 from martloom.operators.months import with_streak
 from martloom.plans.launch import checked_level
+from martloom.sources.workspace import materialize
 
 # The number of months in a row that make a customer loyal in the reports, unless they are told otherwise.
 USUAL_LOYALTY_LEVEL = 3
@@ -19,8 +20,21 @@ def buying_months(purchases: DataFrame, *measures: Column) -> DataFrame:
     return identified(purchases).groupBy("customer_id", "month").agg(F.count("*").alias("pieces"), *measures)
 
 
-def loyal_months(purchases: DataFrame, customers: DataFrame, level: int, *measures: Column) -> DataFrame:
-    """The buying months with the loyalty and offer columns that each month's loyalty mart would give them."""
-    chain = effective_level(checked_level(level), earliest_month(purchases).scalar())
-    streaks = with_streak(buying_months(purchases, *measures)).withColumn("level", chain)
+def stored_months(purchases: DataFrame, *measures: Column) -> DataFrame:
+    """The buying months, and those of the null customer, computed once.
+
+    They also say when the history starts and when each month closed, which spares further scans of the feed.
+    """
+    return materialize(purchases.groupBy("customer_id", "month").agg(F.count("*").alias("pieces"), *measures))
+
+
+def history_start(months: DataFrame) -> Column:
+    """The first of the ``stored_months``, as a scalar subquery."""
+    return months.agg(F.min("month")).scalar()
+
+
+def loyal_months(months: DataFrame, customers: DataFrame, level: int) -> DataFrame:
+    """The identified ``stored_months`` with the loyalty and offer that each month's loyalty mart would give them."""
+    chain = effective_level(checked_level(level), history_start(months))
+    streaks = with_streak(identified(months)).withColumn("level", chain)
     return with_offer(with_loyalty(streaks, F.col("level")), customers)

@@ -7,13 +7,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martloom.analytics.buying import USUAL_LOYALTY_LEVEL, buying_months, loyal_months
+from martloom.analytics.buying import USUAL_LOYALTY_LEVEL, history_start, loyal_months, stored_months
 from martloom.analytics.customers import favourite_groups
 from martloom.feeds.arrival import month_closings
 from martloom.feeds.purchases import (
     currency_purchases,
-    earliest_month,
     find_earliest_month,
+    identified,
     read_purchases,
     with_product_group,
 )
@@ -34,13 +34,14 @@ from martloom.sources.workspace import materialize_lookup, output_folder
 
 def loyalty_by_level(purchases: DataFrame, customers: DataFrame, highest_level: int) -> DataFrame:
     """Buyers, loyal customers and offers per month and level. Levels multiply a histogram, not the customers."""
+    months = stored_months(purchases)
     histogram = (
-        with_streak(buying_months(purchases))
+        with_streak(identified(months))
         .join(customers, "customer_id", "left")
         .groupBy("month", "streak")
         .agg(F.count("*").alias("buyers"), F.count_if(is_offer_ready()).alias("ready"))
     )
-    chain = effective_level(F.col("loyalty_level"), earliest_month(purchases).scalar())
+    chain = effective_level(F.col("loyalty_level"), history_start(months))
     return (
         histogram.withColumn("loyalty_level", F.explode(F.sequence(F.lit(1), F.lit(checked_level(highest_level)))))
         .withColumn("effective_level", chain)
@@ -61,7 +62,7 @@ def loyalty_level_sweep(spark: SparkSession, inputs: Inputs, *, highest_level: i
 def funnel(purchases: DataFrame, customers: DataFrame, level: int) -> DataFrame:
     """Per month and age band, the buyers who are left after each further condition of the offer rule."""
     return (
-        loyal_months(purchases, customers, level)
+        loyal_months(stored_months(purchases), customers, level)
         .groupBy(month_label().alias("part_month"), "customer_group_by_age")
         .agg(
             F.count("*").alias("buyers"),
@@ -79,7 +80,7 @@ def offer_funnel(spark: SparkSession, inputs: Inputs, *, loyalty_level: int = US
 
 def returns_after_offers(purchases: DataFrame, customers: DataFrame, level: int) -> DataFrame:
     """Per month and offer flag, the buyers who came back the month after, and what they spent then."""
-    months = loyal_months(purchases, customers, level, or_zero(F.sum("price")).alias("amount"))
+    months = loyal_months(stored_months(purchases, or_zero(F.sum("price")).alias("amount")), customers, level)
     totals = (
         months.withColumn("next_amount", months_away("amount", 1, "customer_id"))
         .groupBy("month", "offer")
@@ -114,10 +115,11 @@ def offers_lost_to_late_rows(purchases: DataFrame, customers: DataFrame, level:
     ``unseen_months`` counts those, and ``earned_at`` is the row number that completed the chain.
     """
     chain = month_order("customer_id").rangeBetween(1 - level, Window.currentRow)
+    months = stored_months(purchases, F.min("row_num").alias("row_num"))
     return (
-        loyal_months(purchases, customers, level, F.min("row_num").alias("first_seen"))
-        .withColumn("arrivals", F.collect_list("first_seen").over(chain))
-        .join(F.broadcast(month_closings(purchases)), "month")
+        loyal_months(months, customers, level)
+        .withColumn("arrivals", F.collect_list("row_num").over(chain))
+        .join(F.broadcast(month_closings(months)), "month")
         .where("offer = 1 AND array_max(arrivals) > closed_at")
         .select(
             month_label().alias("part_month"),
