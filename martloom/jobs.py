@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from martloom.analytics import baskets, customers, offers, retention, sales, sequences
 from martloom.feeds import arrival, csv_exports, exchange_rates, loads, quality, register
-from martloom.marts import currency, loyalty, plain, queue, upkeep
+from martloom.marts import currency, erasure, loyalty, plain, queue, revisions, upkeep
 from martloom.models import age_bands, forecasts, recommendations, segments, words
 from martloom.plans import rebuilds, requests
 from martloom.streaming import counts, intake, marts, streaks
@@ -23,12 +23,16 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         currency.launch_currency_mart,
         currency.all_currency_marts,
         loyalty.launch_loyalty_mart,
+        loyalty.finish_loyalty_chain,
         loyalty.step_loyalty_mart,
         loyalty.build_loyalty_history,
         queue.queued_loyalty_marts,
         upkeep.refresh_marts,
         upkeep.late_rows_mart_refresh,
         upkeep.mart_reconciliation,
+        revisions.stale_chain_rebuild,
+        revisions.deliver_into_marts,
+        erasure.erase_closed_accounts,
         requests.backfill_plan,
         requests.loyalty_chain_plan,
         rebuilds.stale_stored_marts,
@@ -73,6 +77,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         sequences.article_rank,
         archives.archive_word_count,
         archives.archive_bigram_count,
+        archives.archive_keywords,
         archives.archive_text_extract,
         corpus.corpus_word_count,
         corpus.corpus_bigram_count,

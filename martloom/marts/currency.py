@@ -12,8 +12,9 @@ from martloom.feeds.purchases import find_earliest_month
 from martloom.feeds.register import with_customer
 from martloom.functions.dates import month_label
 from martloom.functions.rates import DEFAULT_CURRENCY, MART_CURRENCIES, mart_currency
-from martloom.marts.features import currency_features
+from martloom.marts.features import audited, currency_features
 from martloom.marts.schemas import CURRENCY_MART
+from martloom.marts.strict import until_broken
 from martloom.marts.tables import MartTables
 from martloom.periods import parse_day
 from martloom.plans.launch import BACKFILL_MONTHS, MartKey, earlier_month_ends
@@ -36,13 +37,20 @@ def currency_marts(tables: MartTables, currencies: Collection[str], months: Coll
     return as_currency_mart(currency_features(tables.feed, tables.articles, currencies, months), tables.customers)
 
 
-def store_currency_marts(tables: MartTables, store: MartStore, keys: Sequence[MartKey]) -> DataFrame:
-    """Build marts of different months in one pass, store each in its folder, and return the stored rows."""
-    folders = [key.folder for key in keys]
-    if keys:
-        marts = currency_marts(tables, {key.currency for key in keys}, {key.month for key in keys})
-        store.write_all(marts.withColumn("folder", _folder_among(keys)), folders)
-    return store.read(folders).drop("folder")
+def store_currency_marts(
+    tables: MartTables, store: MartStore, keys: Sequence[MartKey], *, strict: bool = False
+) -> DataFrame:
+    """Build marts of different months in one pass, store each in its folder, and return the stored rows.
+
+    A ``strict`` run stores only the months before the first broken row, and then fails.
+    """
+    with until_broken(tables.feed, keys, strict=strict) as build:
+        if build:
+            currencies, months = {key.currency for key in build}, {key.month for key in build}
+            with audited(currency_features(tables.feed, tables.articles, currencies, months)) as features:
+                marts = as_currency_mart(features, tables.customers).withColumn("folder", _folder_among(build))
+                store.write_all(marts, [key.folder for key in build])
+    return store.read([key.folder for key in keys]).drop("folder")
 
 
 def build_currency_mart(
@@ -53,12 +61,13 @@ def build_currency_mart(
     part_date: str,
     dm_currency: str = DEFAULT_CURRENCY,
     row_num_as_text: bool = False,
+    strict: bool = False,
 ) -> DataFrame:
     """Build the currency mart for the month of ``part_date``, replacing only that mart in the store."""
     key = MartKey(parse_day(part_date), mart_currency(dm_currency))
     store = MartStore(spark, output_folder(spark, output, "currency_marts"), CURRENCY_MART)
     tables = MartTables.read(spark, inputs, row_num_as_text=row_num_as_text)
-    return store.write(currency_marts(tables, [key.currency], [key.month]), key.folder)
+    return store_currency_marts(tables, store, [key], strict=strict)
 
 
 def launch_currency_mart(
@@ -71,6 +80,7 @@ def launch_currency_mart(
     check_prev_dates: bool = False,
     use_listing: bool = False,
     row_num_as_text: bool = False,
+    strict: bool = False,
 ) -> DataFrame:
     """Build a month's currency mart and, with ``check_prev_dates``, any missing one of the two before it.
 
@@ -90,7 +100,7 @@ def launch_currency_mart(
             missing = [key for key in earlier if store.is_missing(key.folder)]
         log.info("missing marts: %s", ", ".join(key.folder for key in missing) or "none")
     tables = MartTables.read(spark, inputs, row_num_as_text=row_num_as_text)
-    return store_currency_marts(tables, store, [*missing, requested])
+    return store_currency_marts(tables, store, [*missing, requested], strict=strict)
 
 
 def all_currency_marts(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:

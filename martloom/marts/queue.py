@@ -20,9 +20,11 @@ from martloom.operators.months import with_streak
 from martloom.plans.launch import MartKey
 from martloom.plans.requests import accept_requests, mart_folder, months_in_reach
 from martloom.sources.inputs import Inputs, read_table
-from martloom.sources.mart_store import MartStore
+from martloom.sources.mart_store import REPORTS, MartStore
 from martloom.sources.workspace import output_folder
 
+MARTS_PER_PASS = 500
+
 
 def requested_marts(requests: DataFrame, first_month: int | None) -> DataFrame:
     """The mart that answers each accepted request."""
@@ -39,25 +41,34 @@ def mart_totals(marts: DataFrame) -> DataFrame:
         F.count("*").alias("mart_rows"),
         F.sum("customer_loyalty").alias("loyal_customers"),
         F.sum("offer").alias("offers"),
-        F.sum("transaction_amount").alias("total_amount"),
+        F.try_sum("transaction_amount").alias("total_amount"),
     )
 
 
+def store_wanted_marts(tables: MartTables, store: MartStore, wanted: DataFrame) -> DataFrame:
+    """Overwrite the marts that ``requested_marts`` describes, and return their stored rows with their ``folder``.
+
+    One pass over the feed builds up to ``MARTS_PER_PASS`` of them, and only their names are ever collected. They are
+    taken in order of time, so that the passes of a long queue read different months.
+    """
+    wanted = wanted.select("folder", "day", "month", "dm_currency", "effective_level").distinct()
+    stored, done = store.read([]), ""
+    while (share := wanted.where(F.col("folder") > done).orderBy("folder").limit(MARTS_PER_PASS).toArrow()).num_rows:
+        keys = [MartKey(mart["day"], mart["dm_currency"], mart["effective_level"]) for mart in share.to_pylist()]
+        folders = share["folder"].to_pylist()
+        store.write_all(_build(tables, store.spark.createDataFrame(share), keys), folders)
+        stored, done = stored.union(store.read(folders)), folders[-1]
+    return stored
+
+
 def queued_loyalty_marts(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
     """Store each distinct mart that the queue asks for once, and answer every request with its totals."""
     output = output_folder(spark, output, "loyalty_marts")
     store = MartStore(spark, output, LOYALTY_MART)
-    accepted = accept_requests(read_table(spark, inputs, "mart_requests"), output, needs_level=True)
+    accepted = accept_requests(read_table(spark, inputs, "mart_requests"), f"{output}/{REPORTS}", needs_level=True)
     requests = requested_marts(accepted, find_earliest_month(read_table(spark, inputs, "transactions_currency")))
 
-    # One row per folder to write: however long the queue, days, currencies and levels bound their number.
-    wanted = requests.drop("request_id").distinct()
-    keys = [MartKey(row["day"], row["dm_currency"], row["effective_level"]) for row in wanted.collect()]
-    folders = [key.folder for key in keys]
-    if keys:
-        store.write_all(_build(MartTables.read(spark, inputs), wanted, keys), folders)
-
-    totals = mart_totals(store.read(folders))
+    totals = mart_totals(store_wanted_marts(MartTables.read(spark, inputs), store, requests))
     answers = requests.join(totals, "folder", "left").fillna(0, ["mart_rows", "loyal_customers", "offers"])
     return answers.select("request_id", "dm_currency", "effective_level", *totals.columns[1:])
 
@@ -65,6 +76,6 @@ def queued_loyalty_marts(spark: SparkSession, inputs: Inputs, output: str | None
 def _build(tables: MartTables, wanted: DataFrame, keys: Sequence[MartKey]) -> DataFrame:
     months = {month for key in keys for month in range(key.month - key.level + 1, key.month + 1)}
     features = currency_features(tables.feed, tables.articles, sorted({key.currency for key in keys}), months)
-    rows = with_streak(features, "dm_currency").join(wanted, ["month", "dm_currency"])
+    rows = with_streak(features, "dm_currency").join(F.broadcast(wanted), ["month", "dm_currency"])
     marts = with_offer(with_loyalty(rows, F.col("effective_level")), tables.customers)
     return marts.withColumn("part_date", F.col("day").cast("string"))

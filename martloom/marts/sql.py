@@ -5,10 +5,11 @@ from martloom.feeds.sql import (
     FIRST_MONTH,
     PLAIN_PURCHASES,
     PURCHASES,
+    TRANSACTION_CSV_MERGE,
     TYPED_CURRENCY_FEED,
     priced_purchases,
 )
-from martloom.functions.sql import MONTH_LABEL, converted
+from martloom.functions.sql import MONTH_LABEL, converted, day
 from martloom.plans.sql import LISTED_MARTS, REQUESTS
 
 _CURRENCIES = ("USD", "EUR", "PLN", "BYN")
@@ -117,3 +118,53 @@ SELECT source.*, count(part_date) AS mart_rows, coalesce(sum(number_of_articles)
        mart_amount = source_amount AND mart_articles + unpriced_rows = source_rows AS balanced
 FROM source LEFT JOIN ({currency_marts("USD")}) ON part_date = part_month
 GROUP BY part_month, source_rows, unpriced_rows, source_amount"""
+
+_BROKEN = "(article_id IS NULL OR paid IS NULL OR quotes IS NULL)"
+_IN_STRICT_CHAIN = "month BETWEEN '2023-01-01' AND '2023-04-01'"
+_SOUND_PURCHASES = f"(SELECT * FROM {priced_purchases('PLN')} WHERE {_IN_STRICT_CHAIN} AND NOT {_BROKEN})"
+
+STRICT_LOYALTY_CHAIN = f"""
+SELECT last_day(month)::VARCHAR AS part_date, customer_id, customer_group_by_age, transaction_amount,
+       'PLN' AS dm_currency, most_exp_article_id, number_of_articles, number_of_product_groups,
+       most_freq_product_group_name, streak AS loyal_months_nr, (streak = level)::INTEGER AS customer_loyalty,
+       (streak = level AND offer_ready)::INTEGER AS offer, level AS loyalty_level,
+       (SELECT first(row_num ORDER BY month, row_num) FROM {PURCHASES} WHERE {_IN_STRICT_CHAIN} AND {_BROKEN})
+           AS stopped_at
+FROM (SELECT *, least(month(month), date_diff('month', {FIRST_MONTH}, month) + 1)::INTEGER AS level,
+             if(customer_id IS NULL, 1, row_number() OVER (PARTITION BY customer_id, run ORDER BY month))::INTEGER
+                 AS streak
+      FROM (SELECT *, month(month) - row_number() OVER (PARTITION BY customer_id ORDER BY month) AS run
+            FROM {features(_SOUND_PURCHASES, "row_num::VARCHAR")}))"""
+
+CSV_DELIVERY_MARTS = f"""
+WITH transactions_currency AS (
+    SELECT * REPLACE (t_dat::VARCHAR AS t_dat, price::VARCHAR AS price) FROM ({TRANSACTION_CSV_MERGE}))
+{LOYALTY_MART_HISTORY}"""
+
+_FEATURES_IN_ALL_CURRENCIES = " UNION ALL ".join(
+    f"SELECT *, '{currency}' AS dm_currency FROM {features(priced_purchases(currency))}" for currency in _CURRENCIES
+)
+
+STALE_CHAIN_REBUILD = f"""
+WITH RECURSIVE stored AS (
+    SELECT folder, {day("left(folder, 10)")} AS mart_day, date_trunc('month', mart_day)::DATE AS month,
+           folder[12:14] AS dm_currency, try_cast(folder[25:] AS INTEGER) AS level,
+           (SELECT max(last_row_num) FROM mart_builds WHERE mart_builds.folder = listed.folder) AS seen
+    FROM {LISTED_MARTS} listed
+    WHERE regexp_full_match(folder, '.{{10}}_(USD|EUR|PLN|BYN)_loyal_nr_[1-9][0-9]*')),
+late AS (
+    SELECT stored.* FROM stored SEMI JOIN {PURCHASES} p
+      ON date_diff('month', p.month, stored.month) BETWEEN 0 AND level - 1 AND coalesce(row_num > seen, true)),
+stale AS (
+    SELECT * FROM late
+    UNION SELECT stored.* FROM stored JOIN stale
+       ON stale.mart_day = stored.month - 1 AND stale.dm_currency = stored.dm_currency
+      AND stale.level = stored.level - 1)
+SELECT folder, if(folder IN (SELECT folder FROM late), 'late_rows', 'carried') AS reason,
+       mart_day::VARCHAR AS part_date, f.customer_id, customer_group_by_age, transaction_amount, dm_currency,
+       most_exp_article_id, number_of_articles, number_of_product_groups, most_freq_product_group_name,
+       least(streak, level)::INTEGER AS loyal_months_nr, (streak >= least(history, level))::INTEGER AS customer_loyalty,
+       (customer_loyalty = 1 AND offer_ready)::INTEGER AS offer
+FROM stale JOIN ({_FEATURES_IN_ALL_CURRENCIES}) f USING (month, dm_currency)
+JOIN (SELECT * RENAME (month AS streak_month) FROM {STREAKS}) s
+  ON month = streak_month AND f.customer_id IS NOT DISTINCT FROM s.customer_id"""

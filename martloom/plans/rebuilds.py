@@ -1,18 +1,20 @@
 """Which stored marts need building again.
 
 The launchers trust any mart they find, so a mart that late rows have overtaken stays wrong, and so do the
-links that carried its loyalty on. A listing does not say when a mart was built; it is taken to have been
-built when its month closed.
+links that carried its loyalty on. A log of builds says which rows each mart has seen. Without one, a mart is
+taken to have been built when its month closed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martloom.feeds.arrival import month_closings
 from martloom.feeds.purchases import read_purchases
 from martloom.functions.dates import month_of, readable_day
+from martloom.functions.rates import MART_CURRENCIES
+from martloom.operators.months import month_order
 from martloom.plans.launch import LEVEL_INFIX
 from martloom.plans.requests import listed_marts
 from martloom.sources.inputs import Inputs, read_table
@@ -23,11 +25,14 @@ def covered_months(stored: DataFrame, closings: DataFrame) -> DataFrame:
     """Per stored mart of a closed month, each ``month`` that it depends on, and the mart's ``closed_at``."""
     level = F.expr(f"coalesce(try_cast(substring_index(folder, '{LEVEL_INFIX}', -1) AS int), 1)")
     marts = stored.withColumns({"month": month_of(readable_day(F.substring("folder", 1, 10))), "level": level})
-    return marts.join(closings.where("closed_at IS NOT NULL"), "month").selectExpr(
+    closed = closings.withColumn(
+        "first_month", F.min("month").over(Window.partitionBy())
+    ).where("closed_at IS NOT NULL")
+    return marts.join(closed, "month").selectExpr(
         "folder",
         "closed_at",
         "month AS mart_month",
-        "explode(sequence(greatest(month - greatest(level, 1) + 1, 0), month)) AS month",
+        "explode(sequence(greatest(month - greatest(level, 1) + 1, first_month), month)) AS month",
     )
 
 
@@ -37,7 +42,7 @@ def overtaken_marts(purchases: DataFrame, stored: DataFrame) -> DataFrame:
     The feed is counted once per month and closing, however many currencies and levels are stored.
     """
     covered = materialize_lookup(covered_months(stored, month_closings(purchases)))
-    # At most one row per pair of calendar months.
+    # At most one row per pair of months of the history.
     deadlines = F.broadcast(covered.select("month", "closed_at").distinct())
     unseen = purchases.join(deadlines, "month").where("row_num > closed_at").groupBy("month", "closed_at").count()
     return (
@@ -50,6 +55,37 @@ def overtaken_marts(purchases: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
+def stored_loyalty_marts(listing: DataFrame, builds: DataFrame) -> DataFrame:
+    """The loyalty marts of a store listing, and the row number up to which each has ``seen`` the feed, if known."""
+    name = rf"\A(.{{10}})_({'|'.join(MART_CURRENCIES)}){LEVEL_INFIX}([1-9][0-9]*)\z"
+    day, currency, level = (F.regexp_extract("folder", name, part) for part in (1, 2, 3))
+    parts = {"day": readable_day(day), "dm_currency": currency, "level": level.try_cast("int")}
+    marts = listed_marts(listing).withColumns(parts).dropna().withColumn("month", month_of("day"))
+    return marts.join(builds.groupBy("folder").agg(F.max("last_row_num").alias("seen")), "folder", "left")
+
+
+def stale_links(marts: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The ``stored_loyalty_marts`` that are out of date, given the ``last_row_num`` of each ``month`` of the feed.
+
+    The ``reason`` is ``late_rows`` if a month of the chain has an unseen row, and ``carried`` if only the link before
+    is stale. Links are followed by a window over each chain's months, so chains of any length take one step.
+    """
+    latest = arrivals.agg(F.collect_list(F.struct("month", "last_row_num"))).scalar()
+    unseen = "it.month BETWEEN start AND month AND (seen IS NULL OR it.last_row_num > seen)"
+    marts = marts.withColumns({"latest": latest, "start": F.expr("month - level + 1")})
+    marts = marts.withColumn("late", F.expr(f"exists(latest, it -> {unseen})")).drop("latest")
+
+    chain = ["dm_currency", "start"]
+    month_ends = marts.where("day = last_day(day)")
+    runs = month_ends.withColumn("run", F.col("month") - F.row_number().over(month_order(*chain)))
+    passes_on = F.bool_or("late").over(month_order(*chain, "run")).alias("carried")
+    handed_on = runs.select(*chain, passes_on, F.expr("level + 1L AS level"))
+    stale = marts.join(handed_on, [*chain, "level"], "left").where("late OR carried")
+    return stale.selectExpr(
+        "folder", "IF(late, 'late_rows', 'carried') AS reason", "day", "month", "dm_currency", "level"
+    )
+
+
 def stale_stored_marts(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """List the marts of a store listing that late rows have overtaken, with the number of rows each has missed."""
     return overtaken_marts(read_purchases(spark, inputs), listed_marts(read_table(spark, inputs, "mart_files")))

@@ -16,6 +16,9 @@ from pyspark.sql.types import StructType
 from martloom.session import side_by_side
 from martloom.sources import files, sinks
 
+# The one folder of a store that is no mart. Reports lie in subfolders of it, so it never has a marker.
+REPORTS = "reports"
+
 
 @dataclass(frozen=True)
 class MartStore:
@@ -53,7 +56,11 @@ class MartStore:
         """
         if len(folders) == 1:
             self.write(marts, folders[0])
-            return
+        else:
+            self.rewrite(marts, folders)
+
+    def rewrite(self, marts: DataFrame, folders: Sequence[str]) -> None:
+        """``write_all`` by way of a staging folder, so that the rows may come from the marts they replace."""
         with files.staging_folder(self.spark, self.root) as staging:
             built = f"{staging}/marts"
             sinks.write_csv_partitions(marts.selectExpr(*self.schema.names, "folder"), built, "folder")

@@ -104,6 +104,16 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
             ("2024-01-31_USD_loyal_nr_3", "part-0.csv", 5000),
             ("2023-05-31_USD_loyal_nr_2", "part-0.csv", 5000),
             ("notes", "readme.txt", 5000),
+            ("2024-01-31_EUR_loyal_nr_2", "part-0.csv", 5000),
+            ("2024-02-15_EUR_loyal_nr_3", "part-0.csv", 5000),
+            ("2023-03-31_PLN_loyal_nr_2147483647", "part-0.csv", 5000),
+        ],
+        "mart_builds": [
+            (1, "2023-12-31_EUR_loyal_nr_1", 100),
+            (2, "2024-01-31_EUR_loyal_nr_2", 10**13),
+            (3, "2024-01-31_EUR_loyal_nr_2", None),
+            (4, "2024-02-15_EUR_loyal_nr_3", 10**13),
+            (5, "2024-01-31_USD_loyal_nr_3", 10**13),
         ],
     }
 
@@ -142,7 +152,7 @@ def _register(rng: random.Random) -> list[tuple]:
             _mostly(rng, ["Regularly"], ["regularly", None]),
         )
         for place, customer in enumerate([*_CUSTOMERS, "till", "never buys"])
-    ]
+    ] + [(f"once{place}", "30", "CLOSED", "Never") for place in range(0, 1500, 2)]
 
 
 def _export_lines(rng: random.Random) -> list[tuple]:

@@ -20,6 +20,7 @@ from martloom.marts.sql import LOYALTY_OFFER_MART
 from martloom.marts.upkeep import mart_reconciliation, reconcile, refresh_marts, source_totals
 from martloom.plans.launch import loyalty_chain
 from martloom.plans.requests import loyalty_chain_plan
+from martloom.sources.files import finished_children
 from martloom.sources.inputs import read_table
 from martloom.sources.mart_store import MartStore
 from tests.compare import assert_same, rows_of, run_sql, stored_csv, stored_files
@@ -195,8 +196,9 @@ def test_a_queue_stores_each_distinct_mart_once(spark, tmp_path):
     inputs, store = shop(tmp_path / "in", mart_requests=queue), tmp_path / "store"
     answers = rows_of(queued_loyalty_marts(spark, inputs, str(store)))
     assert answers == [(1, "USD", 3, 4, 1, 1, 40), (2, "USD", 3, 4, 1, 1, 40), (3, "EUR", 1, 0, 0, 0, None)]
-    assert folders(store) == [CHAIN[2], "2025-01-01_EUR_loyal_nr_1", "refused_requests"]
-    assert [line[0] for line in stored_csv(store / "refused_requests")[1]] == ["4"]
+    assert folders(store) == [CHAIN[2], "2025-01-01_EUR_loyal_nr_1", "reports"]
+    assert [line[0] for line in stored_csv(store / "reports" / "refused_requests")[1]] == ["4"]
+    assert sorted(finished_children(spark, str(store))) == folders(store)[:-1]
 
     launch(spark, inputs, tmp_path / "alone")
     assert sorted(stored_csv(store / CHAIN[2])[1]) == sorted(stored_csv(tmp_path / "alone" / CHAIN[2])[1])
