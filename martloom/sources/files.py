@@ -95,6 +95,15 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def scratch_folder(spark: SparkSession, parent: str) -> str:
+    """A new folder in ``parent``, made here and removed when the application ends."""
+    path = f"{parent}/scratch-{uuid.uuid4().hex}"
+    system, own_folder = _resolve(spark, path)
+    system.mkdirs(own_folder)
+    system.deleteOnExit(own_folder)
+    return path
+
+
 @contextmanager
 def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """A new hidden folder in ``parent``, made here and removed when the block ends."""

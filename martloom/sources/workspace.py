@@ -14,6 +14,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martloom.sources import files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -52,10 +54,10 @@ def materialize_lookup(rows: DataFrame) -> DataFrame:
 
     A checkpoint keeps the size estimate of the plan behind it, but a table has its true size. Spark can
     then broadcast it if it is below ``spark.sql.autoBroadcastJoinThreshold``, before shuffling the other
-    side, and falls back to a shuffled join if it is not.
+    side, and falls back to a shuffled join if it is not. The table lasts as long as the application.
     """
     spark = rows.sparkSession
-    path = output_folder(spark, None, "lookup")
+    path = files.scratch_folder(spark, f"{shared_folder(spark)}/martloom") + "/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
