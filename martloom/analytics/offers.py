@@ -23,6 +23,7 @@ from martloom.functions.numerals import or_zero
 from martloom.functions.rates import DEFAULT_CURRENCY
 from martloom.marts.loyalty import effective_level
 from martloom.marts.tables import MartTables
+from martloom.operators.joins import look_up
 from martloom.operators.months import month_order, months_away, with_streak
 from martloom.operators.ranking import first_free_positions, with_position
 from martloom.periods import last_day, month_number, parse_day
@@ -160,15 +161,14 @@ def with_suggestions(audience: DataFrame, tables: MartTables, month: int) -> Dat
     history = currency_purchases(tables.feed.where(F.col("t_dat") <= str(last_day(month))))
     owned = history.select("customer_id", "article_id").distinct()
     taken = owned.join(audience, "customer_id").join(ranked, ["product_group_name", "article_id"])
-    return (
-        first_free_positions(audience, taken, 1)
-        .join(ranked, ["product_group_name", "position"], "left")
-        .selectExpr(
-            "customer_id",
-            "product_group_name AS most_freq_product_group_name",
-            "article_id AS suggested_article_id",
-            "count AS article_pieces",
-        )
+    free = first_free_positions(audience, taken, 1)
+    # The null group has no shelf to choose from.
+    shelved = look_up(free.dropna(), ranked, ["product_group_name", "position"], "customer_id")
+    return shelved.unionByName(audience.where("product_group_name IS NULL"), allowMissingColumns=True).selectExpr(
+        "customer_id",
+        "product_group_name AS most_freq_product_group_name",
+        "article_id AS suggested_article_id",
+        "count AS article_pieces",
     )
 
 

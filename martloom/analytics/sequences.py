@@ -11,15 +11,16 @@ from pyspark.sql import functions as F
 
 from martloom.feeds.purchases import identified, read_purchases
 from martloom.operators.graphs import page_rank, partner_components
-from martloom.operators.groups import with_group_figures
+from martloom.operators.groups import with_figures
 from martloom.operators.ordered import with_next
 from martloom.sources.inputs import Inputs
-from martloom.sources.workspace import materialize
+from martloom.sources.workspace import materialize, materialize_lookup
 
 
 def steps(purchases: DataFrame) -> DataFrame:
     """Every step as ``customer_id, article_id, next_article_id``. A long history is split over many tasks."""
     bought = identified(purchases).where("article_id IS NOT NULL")
+    bought = materialize_lookup(bought.select("customer_id", "t_dat", "row_num", "article_id"))
     linked = with_next(bought, "customer_id", ["t_dat", "row_num"], "article_id", "next_article_id")
     return linked.where("article_id != next_article_id").select("customer_id", "article_id", "next_article_id")
 
@@ -31,7 +32,7 @@ def step_counts(purchases: DataFrame) -> DataFrame:
         .groupBy("article_id", "next_article_id")
         .agg(F.count("*").alias("step_count"), F.count_distinct("customer_id").alias("buyers"))
     )
-    leaving = with_group_figures(counts, "article_id", F.sum("step_count").alias("leaving"))
+    leaving = with_figures(counts, ["article_id"], "next_article_id", F.sum("step_count").alias("leaving"))
     return leaving.selectExpr(*counts.columns, "step_count / leaving AS share")
 
 

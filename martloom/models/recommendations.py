@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martloom.feeds.purchases import identified, read_purchases
+from martloom.operators.joins import look_up
 from martloom.operators.ranking import first_free_positions, top_per_group, with_position
 from martloom.periods import parse_day
 from martloom.sources.inputs import Inputs, read_table
@@ -41,7 +42,8 @@ def unbought_leaders(history: DataFrame, places: int) -> DataFrame:
     shelves = materialize_lookup(with_position(shelved, ["shelf"], -F.col("buyers"), "article_id"))
     owners = materialize(tastes(history))
     taken = history.drop("shelf").join(shelves, "article_id").join(owners, ["customer_id", "shelf"])
-    leaders = first_free_positions(owners, taken, places).join(shelves, ["shelf", "position"])
+    free = first_free_positions(owners, taken, places)
+    leaders = look_up(free, shelves, ["shelf", "position"], "customer_id").where("article_id IS NOT NULL")
     return leaders.selectExpr("customer_id", "shelf", "place", "article_id", "buyers * factor AS score")
 
 

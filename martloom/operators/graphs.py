@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martloom.operators.groups import with_group_figures
-from martloom.operators.joins import fits_broadcast
+from martloom.operators.groups import with_figures
+from martloom.operators.joins import fits_broadcast, look_up
 from martloom.sources.workspace import cached, materialize, materialize_lookup
 
 _ITERATIONS_PER_CHECKPOINT = 5
+_HANDS_PER_TASK = 4
+
+Deliver = Callable[[DataFrame], DataFrame]
 
 
 def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
@@ -18,41 +24,67 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     Nodes without successors hand their score to all nodes alike. Summing it up separately would cost a
     job per iteration, so one more node, the *pool* (with a null id), always holds a copy of that sum: it
     receives whatever those nodes receive, and has a link to every node. An iteration is then one join and
-    one aggregation, and needs no shuffle at all while the scores are small enough to broadcast.
+    one aggregation, and needs no shuffle at all while the scores are small enough to broadcast. Beyond that,
+    the links are divided and sorted once, those of the pool or another hub over several *hands*.
     """
     edges = materialize(edges)
     ends = edges.selectExpr("stack(2, source, weight, target, NULL) AS (node, weight)")
     nodes = materialize_lookup(ends.groupBy("node").agg(F.sum("weight").alias("outgoing")))
     size, dead_ends = nodes.selectExpr("count(*)", "count_if(outgoing IS NULL)").first()
     even = F.lit(1 / max(size, 1))
-    links = materialize(_links_with_pool(edges, nodes, even))
+    links = _links_with_pool(edges, nodes, even).selectExpr(f"{_sender('source')} AS sender", "node", "share")
+    links = materialize(links)
     pool = edges.sparkSession.range(1).select((even * dead_ends).alias("score"))
     scores = nodes.select("node", even.alias("score")).unionByName(pool, allowMissingColumns=True)
 
-    if not fits_broadcast(nodes):
-        return _iterate(links, scores, iterations, damping, broadcast=False)
-    with cached(links.repartition(edges.sparkSession.sparkContext.defaultParallelism, "node")) as by_receiver:
+    if fits_broadcast(nodes):
+        placed = links.repartition(edges.sparkSession.sparkContext.defaultParallelism, "node")
+        deliver = F.broadcast
+    else:
+        placed, deliver = _in_hands(links)
+    with cached(placed):
         # Fill the cache first, or every iteration in the plan starts filling it at once.
-        by_receiver.count()
-        return _iterate(by_receiver, scores, iterations, damping, broadcast=True)
+        placed.count()
+        return _iterate(placed, scores, iterations, damping, deliver)
+
+
+def _in_hands(links: DataFrame) -> tuple[DataFrame, Deliver]:
+    """The links by ``sender`` and ``hand``, and a function that copies what is sent to each hand of its sender."""
+    tasks = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hands = F.ceil(F.count("*") * tasks * _HANDS_PER_TASK / links.count()).alias("hands")
+    # There cannot be more hubs than hands.
+    hubs = F.broadcast(materialize_lookup(links.groupBy("sender").agg(hands).where("hands > 1")))
+
+    def with_hand(rows: DataFrame, hand: str) -> DataFrame:
+        return rows.join(hubs, "sender", "left").fillna({"hands": 1}).withColumn("hand", F.expr(hand)).drop("hands")
 
+    dealt = with_hand(links, "pmod(xxhash64(node), hands)").repartition(tasks, "sender", "hand")
+    return dealt.sortWithinPartitions("sender", "hand"), partial(with_hand, hand="explode(sequence(0, hands - 1))")
 
-def _iterate(links: DataFrame, scores: DataFrame, iterations: int, damping: float, *, broadcast: bool) -> DataFrame:
+
+def _iterate(links: DataFrame, scores: DataFrame, iterations: int, damping: float, deliver: Deliver) -> DataFrame:
     # The share that every node gets regardless of links travels along the pool's links too.
-    sending = ["node AS sender", f"score * {damping}D + IF(node IS NULL, 1 - {damping}D, 0) AS sent"]
-    from_sender, received = F.expr("source <=> sender"), F.expr("sum(sent * share) AS score")
+    sending = [f"{_sender('node')} AS sender", f"score * {damping}D + IF(node IS NULL, 1 - {damping}D, 0) AS sent"]
+    key = [name for name in ("sender", "hand") if name in links.columns]
     for remaining in reversed(range(iterations)):
-        sent = scores.selectExpr(*sending)
-        scores = links.join(F.broadcast(sent) if broadcast else sent, from_sender).groupBy("node").agg(received)
+        sent = deliver(scores.selectExpr(*sending))
+        scores = links.join(sent, key).groupBy("node").agg(F.expr("sum(sent * share) AS score"))
         if remaining % _ITERATIONS_PER_CHECKPOINT == 0:
             scores = materialize(scores)
     return scores.where("node IS NOT NULL")
 
 
+def _sender(node: str) -> str:
+    """A node as a join key that the pool has too."""
+    return f"coalesce(concat('+', string({node})), '')"
+
+
 def _links_with_pool(edges: DataFrame, nodes: DataFrame, even: Column) -> DataFrame:
     """The ``share`` of its score that each ``source`` passes to each ``node``, the pool included."""
-    shares = edges.join(nodes.withColumnRenamed("node", "source"), "source")
-    shares = shares.selectExpr("source", "target AS node", "weight / outgoing AS share").join(nodes, "node")
+    shares = look_up(edges, nodes.withColumnRenamed("node", "source"), ["source"], "target")
+    shares = look_up(
+        shares.selectExpr("source", "target AS node", "weight / outgoing AS share"), nodes, ["node"], "source"
+    )
     from_pool = nodes.withColumn("share", even)
     links = shares.unionByName(from_pool, allowMissingColumns=True).selectExpr(
         "source", "share", "explode(IF(outgoing IS NULL, array(node, NULL), array(node))) AS node"
@@ -86,5 +118,5 @@ def partner_components(partners: DataFrame) -> DataFrame:
         if on_the_way == before:
             raise ValueError("the partners form a cycle of more than two nodes")
 
-    named = with_group_figures(climbing, "ancestor", F.min("node").alias("component"), F.count("*").alias("size"))
+    named = with_figures(climbing, ["ancestor"], "node", F.min("node").alias("component"), F.count("*").alias("size"))
     return named.select("node", "partner", "component", "size")

@@ -1,17 +1,37 @@
-"""Group figures on every row, without bringing a group together."""
+"""Group figures on every row, without bringing a group together.
+
+A window would put a hot key in one task, and Spark splits a skewed join only on some sessions and in some plans. Here
+every row gets a *salt* from a column that varies within its group, and meets the group's figures under that salt. The
+aggregation notes which salts a group has, so its figures are copied only to those, and small groups pay nothing.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+_SALTS = 64
+
+
+def with_figures(rows: DataFrame, key: Sequence[str], spread: str, *figures: Column, having: str = "true") -> DataFrame:
+    """The rows of the groups whose ``figures`` meet ``having``, with those figures. ``rows`` is read twice."""
+    return join_figures(rows, group_figures(rows, key, spread, *figures).where(having), key, spread)
+
+
+def group_figures(rows: DataFrame, key: Sequence[str], spread: str, *figures: Column) -> DataFrame:
+    """Aggregate ``rows`` by a non-null ``key``, ready to be filtered, joined and given to ``join_figures``."""
+    salts_in_use = F.expr("bit_or(shiftleft(1L, _salt)) AS _salts")
+    return _salted(rows, spread).groupBy(*key).agg(salts_in_use, *figures)
 
-from martloom.sources.workspace import materialize_lookup
 
+def join_figures(rows: DataFrame, figures: DataFrame, key: Sequence[str], spread: str) -> DataFrame:
+    """Join rows to what is left of their ``group_figures``."""
+    salts = F.expr(f"explode(filter(sequence(0, {_SALTS - 1}), salt -> bit_get(_salts, salt) = 1))")
+    copies = figures.withColumn("_salt", salts).drop("_salts").hint("merge")
+    return _salted(rows, spread).join(copies, [*key, "_salt"]).drop("_salt")
 
-def with_group_figures(rows: DataFrame, key: str, *figures: Column) -> DataFrame:
-    """Add aggregates over all rows with the same non-null ``key``. ``rows`` is read twice.
 
-    A window would put a hot key in one task. So would a join straight onto the aggregation, because Spark
-    splits a skewed join only if both sides come directly from a shuffle. Storing the aggregates first lets
-    it broadcast them if they are few, and split the hot key if they are not.
-    """
-    return rows.join(materialize_lookup(rows.groupBy(key).agg(*figures)), key)
+def _salted(rows: DataFrame, spread: str) -> DataFrame:
+    return rows.withColumn("_salt", F.pmod(F.xxhash64(F.lit("salt"), spread), F.lit(_SALTS)).cast("int"))

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martloom.operators.groups import group_figures, join_figures
+
 # The most that is sent to every executor, measured as the text of all fields plus a fixed cost per row.
 BROADCAST_BYTES = 64 * 2**20
 
@@ -19,13 +23,23 @@ def fits_broadcast(table: DataFrame) -> bool:
     return (size or 0) <= BROADCAST_BYTES
 
 
-def look_up(rows: DataFrame, table: DataFrame, *key: str) -> DataFrame:
-    """Left-join a table by broadcast if it fits, and otherwise with every key salted over many tasks.
+def look_up(rows: DataFrame, table: DataFrame, key: Sequence[str], spread: str) -> DataFrame:
+    """Left-join a stored table on a non-null ``key`` that is hot by nature: by broadcast if it fits, or else salted.
 
-    This is for keys that are hot by nature. Spark splits those only on some sessions, and never in a stream.
+    ``spread`` is a column that varies among the rows of one key. Without a broadcast, ``rows`` is read twice.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(key), "left")
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(_SALTS)))
+    return join_figures(rows, group_figures(rows, key, spread).join(table, list(key), "left"), key, spread)
+
+
+def look_up_in_stream(stream: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Left-join a table by broadcast if it fits, and otherwise with every key salted over many tasks.
+
+    Spark neither re-plans a stateful stream nor splits its hot keys.
+    """
+    if fits_broadcast(table):
+        return stream.join(F.broadcast(table), key, "left")
+    salted = stream.withColumn("_salt", F.pmod(F.hash(*stream.columns), F.lit(_SALTS)))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-    return salted.join(copies.hint("merge"), [*key, "_salt"], "left").drop("_salt")
+    return salted.join(copies.hint("merge"), [key, "_salt"], "left").drop("_salt")

@@ -53,7 +53,7 @@ def with_next(rows: DataFrame, key: str, order_by: Sequence[str], value: str, na
     """Add, as ``name``, the ``value`` of the next row with the same ``key``; null on a key's last row.
 
     The order is ascending and must have no ties; keys and values must not be null. It takes one shuffle:
-    a slice starts with its cut, so the row that follows a slice is known beforehand.
+    a slice starts with its cut, so the row that follows a slice is known beforehand. ``rows`` is read several times.
     """
     slices, size = _count_slices(rows)
     if slices <= 1:

@@ -12,9 +12,10 @@ the whole catalogue therefore proposes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martloom.operators.groups import with_figures
 from martloom.sources.workspace import materialize, materialize_lookup
 
 SMALL_BASKET = 32
@@ -55,11 +56,8 @@ def _with_both(pairs: DataFrame, per_item: DataFrame) -> DataFrame:
 
 
 def _pack(frequent: DataFrame, small_basket: int) -> DataFrame:
-    """A small basket as one row of ``items``, a large one as a row per ``item``; both with their ``size``.
-
-    The window sees only frequent items, and each of those takes ``least`` rows of the contents to qualify.
-    """
-    sized = frequent.withColumn("size", F.count("*").over(Window.partitionBy("basket"))).where("size > 1")
+    """A small basket as one row of ``items``, a large one as a row per ``item``; both with their ``size``."""
+    sized = with_figures(frequent, ["basket"], "item", F.count("*").alias("size"), having="size > 1")
     if_large = F.when(F.col("size") > small_basket, F.col("item"))
     return sized.groupBy("basket", "size", if_large.alias("item")).agg(F.collect_list("item").alias("items"))
 

@@ -91,7 +91,7 @@ def archive_keywords(
     uses = tally.where("reason IS NULL").drop("reason")
     readable = uses.select("archive_id").distinct().count()
     words = materialize_lookup(uses.groupBy("word").agg(F.sum("count").alias("count"), F.count("*").alias("archives")))
-    scored = look_up(uses.where("word != ''"), words.drop("count"), "word")
+    scored = look_up(uses.where("word != ''"), words.drop("count"), ["word"], "archive_id")
     scored = scored.withColumn("score", F.col("count") * F.log(readable / F.col("archives")))
     columns = ["place", "word", "count", "archives"]
     keywords = top_per_group(scored, ["archive_id"], [F.round("score", 6).desc(), "word"], places)

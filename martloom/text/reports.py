@@ -86,15 +86,14 @@ def pair_statistics(texts: DataFrame, least: int) -> DataFrame:
     Rarer pairs count in all totals, but are dropped before anything is joined.
     """
     counts = materialize(word_pairs(texts).groupBy("first_word", "second_word").count())
-    ends = counts.selectExpr("stack(2, first_word, count, 0L, second_word, 0L, count) AS (word, starts, ends)")
-    margins = ends.groupBy("word").agg(F.sum("starts").alias("starts"), F.sum("ends").alias("ends"))
+    sides = counts.selectExpr("stack(2, first_word, count, 0L, second_word, 0L, count) AS (word, starts, ends)")
+    margins = sides.groupBy("word").agg(F.sum("starts").alias("starts"), F.sum("ends").alias("ends"))
     margins = materialize_lookup(margins)
     total = margins.agg(F.sum("starts")).scalar()
-    pairs = look_up(
-        counts.where(F.col("count") >= least), margins.selectExpr("word AS first_word", "starts"), "first_word"
-    )
+    starts, ends = margins.selectExpr("word AS first_word", "starts"), margins.selectExpr("word AS second_word", "ends")
+    pairs = look_up(counts.where(F.col("count") >= least), starts, ["first_word"], "second_word")
     return (
-        look_up(pairs, margins.selectExpr("word AS second_word", "ends"), "second_word")
+        look_up(pairs, ends, ["second_word"], "first_word")
         .withColumn("next_probability", F.expr("count / starts"))
         .withColumn("lift", F.expr("double(count)") * total / F.expr("double(starts) * ends"))
         .drop("starts", "ends")

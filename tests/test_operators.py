@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -13,12 +14,14 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from martloom.operators import graphs, joins, ordered
+from martloom.operators.groups import with_figures
 from martloom.operators.months import fill_months, with_streak
 from martloom.operators.neighbours import nearest_neighbours
 from martloom.operators.pairs import frequent_pairs
 from martloom.operators.ranking import first_free_positions, summarise_histogram
 from martloom.operators.sketches import frequent_values
-from tests.compare import rows_of
+from martloom.sources.workspace import cached
+from tests.compare import plan_of, rows_of
 
 
 def frame(spark, columns, rows):
@@ -32,6 +35,41 @@ def skewed(spark):
     return frame(spark, "key at value", zip(keys, rng.sample(range(10**9), len(keys)), itertools.cycle(range(-3, 8))))
 
 
+def largest_task_share(rows):
+    sizes = Counter(rows.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pylist())
+    return max(sizes.values()) / sizes.total()
+
+
+@pytest.fixture
+def unaided(configure, monkeypatch):
+    """No broadcasts, and no splitting of skewed joins by Spark."""
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": -1,
+            "spark.sql.adaptive.enabled": False,
+            "spark.sql.shuffle.partitions": 20,
+        }
+    )
+
+
+def test_a_hot_key_is_spread_when_it_meets_its_figures_or_a_table(spark, skewed, unaided):
+    sized = with_figures(skewed, ["key"], "at", F.count("*").alias("size"))
+    assert rows_of(sized) == rows_of(skewed.withColumn("size", F.count("*").over(Window.partitionBy("key"))))
+    names = frame(spark, "key name", [("hot", "a"), ("k1", "b"), ("unused", "c")])
+    named = joins.look_up(skewed, names, ["key"], "at")
+    assert rows_of(named) == rows_of(skewed.join(names, "key", "left"))
+    assert largest_task_share(sized) < 0.12 and largest_task_share(named) < 0.12
+
+
+def test_the_links_of_a_hub_are_spread_and_sorted_only_once(skewed, unaided):
+    links, deliver = graphs._in_hands(skewed.selectExpr("key AS sender", "at AS node"))
+    with cached(links):
+        joined = links.join(deliver(skewed.selectExpr("key AS sender").distinct()), ["sender", "hand"])
+        assert joined.count() == 3000 and largest_task_share(joined) < 0.12
+        assert re.search(r"SortMergeJoin.*\n[ :+*-]*(Filter.*\n[ :+*-]*)?InMemoryTableScan", plan_of(joined))
+
+
 def test_running_totals_equal_a_window(skewed, thin_slices):
     whole = Window.partitionBy("key")
     expected = skewed.select("*", F.sum("value").over(whole.orderBy("at")), F.sum("value").over(whole))
