@@ -35,10 +35,15 @@ class Walks:
 
     @classmethod
     def draw(cls, width: int, random: np.random.Generator) -> Walks:
-        """A walk takes two steps per word on average. Later places are nearly all padding, and are not sampled."""
+        """A walk takes two steps per word on average. Later places are nearly all padding, and are not sampled.
+
+        A key's places are kept two steps apart, so that it is seldom just a common word or two.
+        """
         shape = (PLACES_PER_KEY, MOST_WALKS, KEYS_PER_WALK)
         coins = random.integers(2**32, size=(2 * width, MOST_WALKS), dtype=np.uint32) | np.uint32(1)
-        return cls(coins, random.integers(2 * width, size=shape), random.integers(2**64, size=shape, dtype=np.uint64))
+        gaps = np.arange(PLACES_PER_KEY)[:, None, None] * min(width // PLACES_PER_KEY, 2)
+        places = np.sort(random.integers(2 * width - gaps.max(), size=shape), axis=0) + gaps
+        return cls(coins, places, random.integers(2**64, size=shape, dtype=np.uint64))
 
     def only(self, walks: slice) -> Walks:
         """Some of the walks."""
@@ -69,6 +74,7 @@ class WindowIndex:
     """The sorted keys of the items of about one length, with the number of the item that has each."""
 
     width: int
+    edits: int
     recall: float
     walks: Walks
     keys: np.ndarray
@@ -96,9 +102,10 @@ class WindowIndex:
         walks = walks.only(slice(count))
         keys = np.concatenate([walks.keys(part) for part in _parts(originals, walks)], axis=1).ravel()
         order = np.argsort(keys)
-        occupied = np.zeros(2 ** (len(keys).bit_length() + 4), bool)
+        occupied = np.zeros(2 ** (len(keys).bit_length() + 3), bool)
         occupied[_slots(keys, occupied)] = True
-        return cls(width, reached, walks, keys[order], np.array(list(items), np.int32)[order % len(pool)], occupied)
+        holders = np.array(list(items), np.int32)[order % len(pool)]
+        return cls(width, max(edits for _, edits in pool), reached, walks, keys[order], holders, occupied)
 
     def candidates(self, words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The distinct items and starts for which the window shares a key. Each window's text stops at its end."""

@@ -1,4 +1,4 @@
-"""Finding and removing the documents that quote a benchmark item, word for word or lightly edited."""
+"""Finding and removing the documents that quote a benchmark item, wholly or in part, exactly or lightly edited."""
 
 from __future__ import annotations
 
@@ -19,10 +19,11 @@ from martloom.sources.workspace import materialize_lookup
 
 log = logging.getLogger(__name__)
 
-# The text of the items that are indexed and sent to the tasks at once. Their index is about 30 times as large.
-INDEX_BYTES = 2**22
+# The text of the items that are indexed and sent to the tasks at once. Their index is up to 100 times as large.
+INDEX_BYTES = 2**20
 
-_BYTES_PER_ITEM = 200
+_BYTES_PER_ITEM = 50
+_PASSAGE = "excerpt boolean, edits bigint, first_word bigint, end_word bigint"
 
 
 def flag_contamination(
@@ -36,9 +37,9 @@ def flag_contamination(
 ) -> DataFrame:
     """Add the ``leaks`` of each whole text, and whether it is ``contaminated`` by any.
 
-    ``benchmark`` has ``item_id`` and ``text``. A leak is an ``item_id``, the ``edits`` that its closest passage needs,
-    and that passage's ``first_word`` and exclusive ``end_word``. Words are compared without case and punctuation.
-    Hashing only proposes passages: every leak is verified by its exact edit distance.
+    ``benchmark`` has ``item_id`` and ``text``. A leak is an ``item_id``, whether only an ``excerpt`` of it is quoted,
+    and the ``edits``, ``first_word`` and exclusive ``end_word`` of the closest passage. Words are compared without case
+    and punctuation. Hashing only proposes passages: every leak is verified by its exact edit distance.
 
     Null and empty texts are clean, and null or too short items find nothing. Of equally close passages the first is
     given. Repeated documents stay repeated, repeated items count once, and null ids are ids like any other. Input
@@ -83,7 +84,9 @@ def _with_leaks(
     parts = math.ceil(size / index_bytes)
     part = F.pmod(F.xxhash64("item_id", "text"), F.lit(parts))
     leaks = reduce(DataFrame.union, (_search(texts, items.where(part == number), tolerance) for number in range(parts)))
-    listed = F.array_sort(F.collect_set(F.struct("item_id", "edits", "first_word", "end_word"))).alias("leaks")
+    listed = F.array_sort(
+        F.collect_set(F.struct("item_id", "excerpt", "edits", "first_word", "end_word"))
+    ).alias("leaks")
     return with_results(documents, leaks.groupBy(*row_key).agg(listed), name, **row_key)
 
 
@@ -94,7 +97,7 @@ def _search(texts: DataFrame, items: DataFrame, tolerance: Tolerance) -> DataFra
     if index.recall < tolerance.recall:
         log.warning("passages with all allowed edits are found with a recall of only %.3f", index.recall)
     id_type, item_type = texts.schema["id"].dataType.simpleString(), items.schema["item_id"].dataType.simpleString()
-    schema = f"id {id_type}, version bigint, item_id {item_type}, edits bigint, first_word bigint, end_word bigint"
+    schema = f"id {id_type}, version bigint, item_id {item_type}, {_PASSAGE}"
     search = partial(_search_batches, index=index, item_ids=collected["item_id"].combine_chunks())
     return materialize_lookup(texts.mapInArrow(search, schema))
 
@@ -107,7 +110,7 @@ def _search_batches(
         for block in blocks(batch["text"]):
             found += [(first + row, *match) for row, *match in index.search(block)]
             first += len(block)
-        rows, items, edits, first_word, end_word = np.array(found, np.int64).reshape(-1, 5).T
+        rows, items, excerpt, edits, first_word, end_word = np.array(found, np.int64).reshape(-1, 6).T
         holders = {field: batch[field].take(rows) for field in ("id", "version")}
-        passages = {"edits": edits, "first_word": first_word, "end_word": end_word}
+        passages = {"excerpt": excerpt > 0, "edits": edits, "first_word": first_word, "end_word": end_word}
         yield pa.record_batch({**holders, "item_id": item_ids.take(items), **passages})

@@ -7,6 +7,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,32 +27,53 @@ class Tolerance:
 
     An item allows ``edit_share`` of its words, up to ``max_edits``. A copy without edits is always found, and one with
     all of them at random places with the probability ``recall``. An item of under ``min_words`` is no sign of a leak.
+
+    A longer item is also looked for in overlapping excerpts of ``excerpt_words``, unless that is None. With the
+    defaults, any 13 of its words in a row are within the tolerance of one of them.
     """
 
     edit_share: float = 0.2
     max_edits: int = 20
     recall: float = 0.99
     min_words: int = 5
+    excerpt_words: int | None = 16
     seed: int = 0
 
     def __post_init__(self) -> None:
-        if not (0 <= self.edit_share < 0.5 and 0 < self.recall < 1 and self.min_words >= 1 and self.max_edits >= 0):
+        sizes_fit = 1 <= self.min_words <= (self.excerpt_words or self.min_words) and self.max_edits >= 0
+        if not (sizes_fit and 0 <= self.edit_share < 0.5 and 0 < self.recall < 1):
             raise ValueError(f"{self} is out of range")
 
     def edits(self, words: int) -> int:
-        """The edits that an item of so many words allows."""
+        """The edits that so many words allow."""
         return min(int(words * self.edit_share), self.max_edits)
 
+    def excerpts(self, words: int) -> list[slice]:
+        """The parts of an item of so many words to look for, besides the whole."""
+        if not self.excerpt_words or words <= self.excerpt_words:
+            return []
+        last = words - self.excerpt_words
+        starts = [*range(0, last, self.edits(self.excerpt_words) + 1), last]
+        return [slice(start, start + self.excerpt_words) for start in starts]
+
+
+class Pattern(NamedTuple):
+    """An item or an excerpt of it, as word numbers, with the edits that it allows."""
+
+    item: int
+    is_excerpt: bool
+    words: np.ndarray
+    edits: int
+
 
 @dataclass(frozen=True)
 class ItemIndex:
-    """Benchmark items as word numbers, and a window index for each class of lengths."""
+    """The patterns of a benchmark, and a window index for each class of their lengths, the longest first."""
 
     vocabulary: pa.Array
-    items: list[list[int]]
-    tolerance: Tolerance
+    patterns: list[Pattern]
     word_pairs: np.ndarray
-    indexes: list[tuple[WindowIndex, int]]
+    indexes: list[WindowIndex]
 
     @classmethod
     def build(cls, texts: pa.Array, tolerance: Tolerance) -> ItemIndex:
@@ -59,68 +81,72 @@ class ItemIndex:
         words = plain_words(texts)
         spellings = words.vocabulary.dictionary_encode()
         numbers = spellings.indices.to_numpy().astype(np.int64)[words.ids] + 1
-        items = np.split(numbers, np.cumsum(words.per_text(len(texts))))[:-1]
         word_pairs = np.zeros(2**_PAIR_BITS, bool)
         word_pairs[_pair_slots(numbers)] = True
 
-        classes = defaultdict(dict)
-        for number, item in enumerate(items):
+        patterns, classes = [], defaultdict(dict)
+        for number, item in enumerate(np.split(numbers, np.cumsum(words.per_text(len(texts))))):
             if len(item) >= tolerance.min_words:
-                classes[int(math.log(len(item), _LENGTH_FACTOR))][number] = item, tolerance.edits(len(item))
+                parts = [item, *(item[excerpt] for excerpt in tolerance.excerpts(len(item)))]
+                patterns += [Pattern(number, part is not item, part, tolerance.edits(len(part))) for part in parts]
+        for number, pattern in enumerate(patterns):
+            classes[int(math.log(len(pattern.words), _LENGTH_FACTOR))][number] = pattern.words, pattern.edits
         random = np.random.default_rng(tolerance.seed)
-        indexes = [
-            (WindowIndex.build(members, tolerance.recall, random), max(edits for _, edits in members.values()))
-            for _, members in sorted(classes.items())
-        ]
-        return cls(spellings.dictionary, [item.tolist() for item in items], tolerance, word_pairs, indexes)
+        indexes = [WindowIndex.build(classes[size], tolerance.recall, random) for size in sorted(classes, reverse=True)]
+        return cls(spellings.dictionary, patterns, word_pairs, indexes)
 
     @property
     def recall(self) -> float:
         """The lowest recall that was measured for any class of lengths."""
-        return min((index.recall for index, _ in self.indexes), default=1.0)
+        return min((index.recall for index in self.indexes), default=1.0)
 
-    def search(self, texts: pa.Array) -> list[tuple[int, int, int, int, int]]:
-        """The row, item, edits, first word and end word of the closest passage for each item that a text holds."""
+    def search(self, texts: pa.Array) -> list[tuple[int, ...]]:
+        """For each row and item that it quotes: whether only an excerpt, and the edits, first word and end word.
+
+        These are of the closest passage, and of one for the whole item if there is any.
+        """
         words = plain_words(texts)
         known = pc.index_in(words.vocabulary, self.vocabulary).fill_null(FOREIGN - 1)
         numbers = (known.to_numpy().astype(np.int64) + 1)[words.ids]
         borders = np.append(0, np.cumsum(words.per_text(len(texts))))
         closest = {}
-        for row, item, start, end in self._regions(numbers, words.row, borders):
-            edits, first, last = closest_passage(self.items[item], numbers[start:end].tolist(), self._allowed(item))
-            if edits <= self._allowed(item):
-                match = edits, start + first - int(borders[row]), start + last - int(borders[row])
-                closest[row, item] = min(match, closest.get((row, item), match))
+        for row, pattern, start, end in self._regions(numbers, words.row, borders):
+            earlier = closest.get((row, pattern.item), (True, math.inf))
+            if earlier[:2] < (pattern.is_excerpt, 0):
+                continue
+            if passage := closest_passage(pattern.words.tolist(), numbers[start:end].tolist(), pattern.edits):
+                (edits, first, last), offset = passage, start - int(borders[row])
+                closest[row, pattern.item] = min(earlier, (pattern.is_excerpt, edits, offset + first, offset + last))
         return [(*place, *match) for place, match in sorted(closest.items())]
 
-    def _allowed(self, item: int) -> int:
-        return self.tolerance.edits(len(self.items[item]))
-
     def _regions(
         self, numbers: np.ndarray, rows: np.ndarray, borders: np.ndarray
-    ) -> Iterator[tuple[int, int, int, int]]:
-        """The row, item, start and end of the stretches around colliding windows, merged where they overlap.
+    ) -> Iterator[tuple[int, Pattern, int, int]]:
+        """The row, pattern, start and end of the stretches around colliding windows, merged where they overlap.
 
         A window starts at every word. An edit spoils at most two of its word pairs, so one with more pairs than that
         which no item has is certain to fail, and is not walked.
         """
         strange = np.append(0, np.cumsum(~self.word_pairs.take(_pair_slots(numbers)))).astype(np.int32)
-        for index, edits in self.indexes:
+        for index in self.indexes:
             ahead = np.append(strange, strange[-1] + np.arange(1, index.width, dtype=np.int32))[index.width - 1 :]
-            starts = np.flatnonzero((ahead - strange)[: len(numbers)] <= 2 * edits)
-            items, starts = index.candidates(numbers, starts, borders[rows[starts] + 1])
-            hits = zip(rows[starts].tolist(), items.tolist(), starts.tolist())
-            for (row, item), group in itertools.groupby(hits, key=lambda hit: hit[:2]):
-                slack, length = 2 * self._allowed(item), len(self.items[item])
-                for start, end in _merged((at - slack, at + length + slack) for *_, at in group):
-                    yield row, item, max(start, int(borders[row])), min(end, int(borders[row + 1]))
-
-
-def closest_passage(item: Sequence[int], text: Sequence[int], allowed: int) -> tuple[int, int, int]:
-    """The least edit distance from an item to any passage of a text, and where that is if it is ``allowed``."""
+            starts = np.flatnonzero((ahead - strange)[: len(numbers)] <= 2 * index.edits)
+            found, starts = index.candidates(numbers, starts, borders[rows[starts] + 1])
+            hits = zip(rows[starts].tolist(), found.tolist(), starts.tolist())
+            for (row, number), group in itertools.groupby(hits, key=lambda hit: hit[:2]):
+                pattern = self.patterns[number]
+                before, after = 2 * pattern.edits, 2 * pattern.edits + len(pattern.words)
+                for start, end in _merged((at - before, at + after) for *_, at in group):
+                    yield row, pattern, max(start, int(borders[row])), min(end, int(borders[row + 1]))
+
+
+def closest_passage(item: Sequence[int], text: Sequence[int], allowed: int) -> tuple[int, int, int] | None:
+    """The edits, start and end of a text's closest passage to an item, if its edits are ``allowed``."""
+    if sum(map(set(text).__contains__, item)) < len(item) - allowed:
+        return None
     edits, end = _least_distance(item, text)
     if edits > allowed:
-        return edits, end, end
+        return None
     return edits, end - _least_distance(item[::-1], text[max(end - len(item) - edits, 0) : end][::-1])[1], end
 
 

@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from martloom.llm.cgk import Walks
-from martloom.llm.decontamination import drop_contaminated, flag_contamination
+from martloom.llm.decontamination import INDEX_BYTES, drop_contaminated, flag_contamination
 from martloom.llm.leak_search import ItemIndex, Tolerance, closest_passage
 from martloom.llm.texts import plain_words
 from tests.compare import rows_of
@@ -61,7 +61,7 @@ def test_walks_turn_a_shift_into_a_small_hamming_distance():
 
 
 def test_recall_with_all_allowed_edits_reaches_the_target():
-    chance, tolerance = random.Random(1), Tolerance()
+    chance, tolerance = random.Random(1), Tolerance(excerpt_words=None)
     items = [words(chance, length) for length in (5, 9, 15, 16, 25, 40, 60, 200)]
     planted = [chance.randrange(len(items)) for _ in range(800)]
     copies = [edited(chance, items[number], tolerance.edits(len(items[number]))) for number in planted]
@@ -72,9 +72,9 @@ def test_recall_with_all_allowed_edits_reaches_the_target():
     assert found <= set(enumerate(planted)) and len(found) >= tolerance.recall * len(planted)
 
 
-@pytest.mark.parametrize("index_bytes", [2**22, 1000])
+@pytest.mark.parametrize("index_bytes", [INDEX_BYTES, 500])
 def test_leaks_equal_those_of_a_full_comparison(spark, index_bytes):
-    chance, tolerance = random.Random(2), Tolerance()
+    chance, tolerance = random.Random(2), Tolerance(excerpt_words=None)
     items = [words(chance, length) for length in (10, 20, 21, 30, 45, 46)]
     texts = [
         words(chance, 20) + edited(chance, item, edits) + words(chance, 5) for item in items for edits in (0, 1, 2, 9)
@@ -85,11 +85,20 @@ def test_leaks_equal_those_of_a_full_comparison(spark, index_bytes):
     }
     documents = table(spark, list(enumerate(map(" ".join, texts))))
     benchmark = table(spark, list(enumerate(map(" ".join, items))), ITEMS)
-    flagged = by_id(flag_contamination(documents, benchmark, index_bytes=index_bytes))
+    flagged = by_id(flag_contamination(documents, benchmark, tolerance=tolerance, index_bytes=index_bytes))
     found = {(number, leak["item_id"]): leak["edits"] for number, row in flagged.items() for leak in row["leaks"]}
     assert found == {pair: edits for pair, edits in distances.items() if edits <= tolerance.edits(len(items[pair[1]]))}
 
 
+def test_thirteen_words_of_a_long_item_are_a_leak_and_twelve_are_not():
+    chance = random.Random(4)
+    item = [f"word{number}" for number in range(60)]
+    quotes = [item[start : start + length] for length in (13, 12) for start in range(48)] + [item[:30] + item]
+    texts = [words(chance, 7) + quote + words(chance, 7) for quote in quotes]
+    found = ItemIndex.build(pa.array([" ".join(item)]), Tolerance()).search(pa.array(map(" ".join, texts)))
+    assert found == [*[(row, 0, True, 3, 7, 20) for row in range(48)], (96, 0, False, 0, 37, 97)]
+
+
 def test_odd_documents_and_items(spark):
     long = f"{prose(random.Random(3), 1000)} " * 300 + QUESTION.upper().replace(" ", "!! ")
     rows = [(1, None), (2, ""), (3, long), (4, QUESTION * 2), (4, QUESTION * 2), (None, QUESTION), (None, "yes")]
@@ -98,11 +107,11 @@ def test_odd_documents_and_items(spark):
     flagged = flag_contamination(documents, benchmark)
     assert rows_of(flagged.selectExpr("doc_id", "contaminated", "string(leaks)")) == [
         (None, False, "[]"),
-        (None, True, "[{null, 0, 0, 10}, {1, 0, 0, 10}]"),
+        (None, True, "[{null, false, 0, 0, 10}, {1, false, 0, 0, 10}]"),
         (1, False, "[]"),
         (2, False, "[]"),
-        (3, True, "[{null, 0, 300000, 300010}, {1, 0, 300000, 300010}]"),
-        *[(4, True, "[{null, 0, 0, 10}, {1, 0, 0, 10}]")] * 2,
+        (3, True, "[{null, false, 0, 300000, 300010}, {1, false, 0, 300000, 300010}]"),
+        *[(4, True, "[{null, false, 0, 0, 10}, {1, false, 0, 0, 10}]")] * 2,
     ]
     clean = drop_contaminated(documents, benchmark)
     assert clean.columns == documents.columns
