@@ -38,11 +38,8 @@ def count_passages(passages: DataFrame, unit: Unit) -> tuple[DataFrame, DataFram
     which deals them out over all tasks.
     """
     waits = F.expr("reason IS NOT NULL OR passage_no > 0")
-    # Two archives may be equal in id and text, and must not merge.
-    aside = F.struct(*passages.columns, F.monotonically_increasing_id().alias("row"))
-    counts, asides = count_with_asides(
-        _with_tokens(passages.withColumn("aside", F.when(waits, aside)), unit, ~waits), unit
-    )
+    marked = passages.withColumn("aside", F.when(waits, F.struct(*passages.columns)))
+    counts, asides = count_with_asides(_with_tokens(marked, unit, ~waits), unit)
     further = asides.where("reason IS NULL")
     if further.count():
         found = explode_ngrams(_with_tokens(further, unit).select("tokens"), [unit.size], unit.column).dropna()

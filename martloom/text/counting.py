@@ -42,16 +42,22 @@ def explode_ngrams(tokenised: DataFrame, sizes: Collection[int], name: str) -> D
 
 
 def count_with_asides(tokenised: DataFrame, unit: Unit) -> tuple[DataFrame, DataFrame]:
-    """The ``count`` of every unit in ``tokens``, and the rows' distinct non-null ``aside`` structs, from one pass.
+    """The ``count`` of every unit in ``tokens``, and the fields of each row's non-null ``aside``, from one pass.
 
-    Two results of one scan would otherwise mean reading it twice or storing it. Instead the asides go through the same
-    aggregation as JSON, which no cleaned token can be taken for.
+    Two results of one scan would otherwise mean reading it twice or storing it. Instead an aside goes through the same
+    aggregation as JSON, which no cleaned token can be taken for, in place of the n-grams that run past its row's end.
     """
-    marked = tokenised.selectExpr("to_json(aside) AS aside", "array_append(tokens, NULL) AS tokens")
-    found = explode_ngrams(marked, [unit.size], unit.column).select(F.coalesce(unit.column, "aside").alias(unit.column))
-    tally, is_aside = materialize(found.groupBy(unit.column).count()), F.col(unit.column).startswith("{")
-    asides = tally.where(is_aside).select(F.from_json(unit.column, tokenised.schema["aside"].dataType).alias("aside"))
-    return tally.where(~is_aside), asides.select("aside.*")
+    overruns = f"least(coalesce(array_size(tokens), 0) + 1, {unit.size}) AS overruns"
+    packed = tokenised.selectExpr(f"IF(aside IS NULL, NULL, struct(aside, {overruns})) AS packed", "tokens")
+    marked = packed.selectExpr("to_json(packed) AS packed", "array_append(tokens, NULL) AS tokens")
+    key = F.coalesce(unit.column, "packed").alias(unit.column)
+    tally = materialize(explode_ngrams(marked, [unit.size], unit.column).groupBy(key).count())
+
+    is_aside = F.col(unit.column).startswith("{")
+    unpacked = tally.where(is_aside).withColumn("packed", F.from_json(unit.column, packed.schema["packed"].dataType))
+    return tally.where(~is_aside), unpacked.selectExpr(
+        "inline(array_repeat(packed.aside, int(count / packed.overruns)))"
+    )
 
 
 def added_up(unit: Unit, counts: DataFrame, more: DataFrame) -> DataFrame:
