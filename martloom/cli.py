@@ -10,7 +10,7 @@ import configparser
 import inspect
 import logging
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -21,16 +21,18 @@ from martloom.sources.inputs import Inputs
 from martloom.sources.schemas import INPUT_COLUMNS
 from martloom.sources.sinks import write_table
 
+Jobs = Mapping[str, Callable[..., DataFrame]]
+
 CONFIG_SECTION = "PATHS"
 
 _SHORT_OPTIONS = {"part_date": "-pd", "dm_currency": "-dc", "loyalty_level": "-ll", "check_prev_dates": "-cpd"}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs = JOBS) -> argparse.ArgumentParser:
     """A parser with a subcommand for every job."""
-    parser = argparse.ArgumentParser(prog="martloom", description="Customer marts and text counts on Spark.")
+    parser = argparse.ArgumentParser(prog="martloom", description="Run one job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("--inputs", help="folder that holds the input tables under their own names")
@@ -42,18 +44,18 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Jobs = JOBS, tables: Collection[str] = INPUT_COLUMNS) -> None:
     """Run one job. A job that stores nothing by itself has its result written to ``<output>/<job>`` as Parquet."""
-    parser = build_parser()
+    parser = build_parser(jobs)
     options = parser.parse_args(arguments)
     try:
-        inputs, output = _paths(options)
+        inputs, output = _paths(options, tables)
     except (OSError, ValueError, configparser.Error) as error:
         parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("martloom").setLevel(logging.INFO)
 
-    job = JOBS[options.job]
+    job = jobs[options.job]
     settings = {parameter.name: getattr(options, parameter.name) for parameter in _job_parameters(job)}
     spark = build_session(options.job)
     if "output" in inspect.signature(job).parameters:
@@ -95,7 +97,7 @@ def _day(text: str) -> str:
         raise argparse.ArgumentTypeError(str(error)) from error
 
 
-def _paths(options: argparse.Namespace) -> tuple[Inputs, str]:
+def _paths(options: argparse.Namespace, tables: Collection[str]) -> tuple[Inputs, str]:
     """The inputs and the output folder. What the command line says overrides the configuration file."""
     paths = {}
     if options.config:
@@ -109,8 +111,8 @@ def _paths(options: argparse.Namespace) -> tuple[Inputs, str]:
     configured_folder, configured_output = paths.pop("inputs", None), paths.pop("output", None)
     folder, output = options.inputs or configured_folder, options.output or configured_output
 
-    if unusable := sorted(name for name, path in paths.items() if name not in INPUT_COLUMNS or not path):
-        raise ValueError(f"expected NAME=PATH with a name among {', '.join(INPUT_COLUMNS)}; got {', '.join(unusable)}")
+    if unusable := sorted(name for name, path in paths.items() if name not in tables or not path):
+        raise ValueError(f"expected NAME=PATH with a name among {', '.join(tables)}; got {', '.join(unusable)}")
     if bool(folder) == bool(paths):
         raise ValueError("give either a folder of inputs or the path of each table")
     if not output:
