@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import runpy
 import zlib
 from collections import Counter
 
@@ -96,3 +97,11 @@ def test_expected_domain_tokens_meet_the_tempered_targets(spark, medium, documen
     for language, size in sizes.items():
         expected = sum(row["rate"] * row["n_tokens"] * dict(row["domains"])[language] for row in result)
         assert expected == pytest.approx(total * size**0.5, rel=1e-3)
+
+
+def test_a_query_runs_from_the_command_line(spark, small, tmp_path, monkeypatch):
+    monkeypatch.setattr(
+        "sys.argv", ["martloom.llm", "common_line_removal", "--inputs", small, "--output", str(tmp_path)]
+    )
+    runpy.run_module("martloom.llm", run_name="__main__")
+    assert_same(spark.read.parquet(str(tmp_path / "common_line_removal")), run_sql(small, sql.COMMON_LINE_REMOVAL))
