@@ -11,11 +11,11 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martloom.llm.frames import batch_function, named, sum_over, text_of, uniform, with_derived
-from martloom.llm.texts import blocks, code_points
+from martloom.llm.frames import batch_function, named, sum_over, text_of, uniform
+from martloom.llm.texts import code_points, passages
 
 # The known shapes of a secret, which is each pattern's last group. Spans that start together are listed in this order.
 PATTERNS = {
@@ -56,11 +56,11 @@ class SecretModel:
 
     def score(self, tokens: pa.Array) -> np.ndarray:
         """The log-likelihood ratio of each token. Above 0, random is the likelier origin."""
-        scores = []
-        for block in blocks(tokens):
-            rows, transitions = _transitions(block)
-            scores.append(np.bincount(rows, self.log_ratios.take(transitions), len(block)))
-        return np.concatenate(scores)
+        scores = np.zeros(len(tokens))
+        for owners, pieces in passages(tokens):
+            rows, transitions = _transitions(pieces)
+            scores[owners] += np.bincount(rows, self.log_ratios.take(transitions), len(pieces))
+        return scores
 
 
 def fit_secret_model(samples: DataFrame, *, token_column: str = "token", label_column: str = "secret") -> SecretModel:
@@ -114,19 +114,22 @@ def find_secrets(
 
 def redact_secrets(scanned: DataFrame, *, mask: str = "[SECRET]", text_column: str = "text") -> DataFrame:
     """Replace what ``find_secrets`` found with ``mask``, once for secrets that overlap. A null text stays null."""
-    text = text_of(text_column)
-
-    def masked(done: Column, span: Column) -> Column:
-        between = text.substr(done["end"] + 1, span["start"] - done["end"])
-        added = F.when(span["start"] >= done["end"], F.concat(between, F.lit(mask))).otherwise("")
-        return F.struct(F.concat(done["text"], added).alias("text"), F.greatest(done["end"], span["end"]).alias("end"))
-
-    def with_rest(done: Column) -> dict[str, Column]:
-        whole = F.concat(done["text"], F.substr(text, done["end"] + 1))
-        return {text_column: F.when(named(text_column).isNotNull(), whole)}
-
-    nothing = F.expr("named_struct('text', '', 'end', 0L)")
-    return with_derived(scanned, F.aggregate("secrets", nothing, masked), with_rest)
+    redacted = batch_function(partial(_redact, mask), "string")(text_of(text_column), "secrets")
+    return scanned.withColumn(text_column, F.when(named(text_column).isNotNull(), redacted))
+
+
+def _redact(mask: str, texts: pa.Array, secrets: pa.Array) -> pa.Array:
+    def masked(text: str, spans: list[dict]) -> str:
+        between, done = [], 0
+        for span in spans:
+            if span["start"] >= done:
+                between.append(text[done : span["start"]])
+            done = max(done, span["end"])
+        return mask.join([*between, text[done:]])
+
+    affected = pc.greater(pc.list_value_length(secrets).fill_null(0), 0)
+    changed = map(masked, texts.filter(affected).to_pylist(), secrets.filter(affected).to_pylist())
+    return pc.replace_with_mask(texts, affected, pa.array(changed, texts.type))
 
 
 def _scan(model: SecretModel, min_log_ratio: float, texts: pa.Array) -> pa.Array:
