@@ -48,6 +48,7 @@ CHUNKS = pa.schema(
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP_HEADER = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 _URI_PUNCTUATION = "%:/?#[]@!$&'()*+,;="
+_BUFFER_BYTES = 2**20
 _BATCH_BYTES, _BATCH_ROWS = 2**23, 2000
 
 
@@ -160,7 +161,7 @@ def _write_archive(batches: Iterable[pa.RecordBatch], folder: str, date: str, le
         return
     system, place = _file_system(folder)
     name, unfinished = f"part-{TaskContext.get().partitionId():05d}.warc.gz", f"{place}/.{uuid.uuid4().hex}"
-    with system.open_output_stream(unfinished, compression=None, buffer_size=CHUNK_BYTES) as file:
+    with system.open_output_stream(unfinished, compression=None, buffer_size=_BUFFER_BYTES) as file:
         for records, (page, payload) in enumerate(itertools.chain([first], pages), start=1):
             body = memoryview(payload.as_buffer())
             stored = body[:0] if page["response_id"] else body
@@ -194,7 +195,7 @@ def _read_archives(listing: Iterable[pa.RecordBatch], chunk_bytes: int) -> Itera
     for archive in (path for batch in listing for path in batch["path"].to_pylist()):
         system, place = _file_system(archive)
         with system.open_input_stream(place, compression=None) as file:
-            for chunk in read_chunks(io.BufferedReader(file, CHUNK_BYTES), chunk_bytes):
+            for chunk in read_chunks(io.BufferedReader(file, _BUFFER_BYTES), chunk_bytes):
                 pending.append(chunk | {"archive": archive})
                 size += len(chunk.get("data", b""))
                 if size >= _BATCH_BYTES or len(pending) >= _BATCH_ROWS:

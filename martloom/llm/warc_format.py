@@ -11,7 +11,7 @@ import zlib
 from collections.abc import Iterator, Mapping
 from typing import BinaryIO
 
-CHUNK_BYTES = 2**20
+CHUNK_BYTES = 2**16
 
 _VERSION, _END_OF_LINE = "WARC/1.1", "\r\n"
 _END_OF_RECORD = b"\r\n\r\n"
