@@ -12,10 +12,12 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import cache
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
 
 from martloom.llm.binomial import binomial_cdf
 from martloom.llm.texts import distinct, places_within, scramble, split_words, starts_of, window_ids, word_hashes
@@ -28,6 +30,8 @@ _LONGEST_BAND = 32
 _WORKING_CELLS = 2**18
 _PAIRS_AT_ONCE = 2**16
 
+Counts = TypeVar("Counts", np.ndarray, Column)
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -61,8 +65,8 @@ class Similarity:
         needed = tuple(least_agreements(batch * HASHES_PER_BATCH) for batch in range(1, BATCHES + 1))
         return cls(Fraction(threshold).limit_denominator(10**6), shingle_words, bands, band_length, needed)
 
-    def is_reached(self, shared, union):
-        """Whether ``shared`` of ``union`` shingles are enough, in whole numbers. Takes arrays or columns."""
+    def is_reached(self, shared: Counts, union: Counts) -> Counts:
+        """Whether ``shared`` of ``union`` shingles are enough, in whole numbers."""
         return shared * self.threshold.denominator >= union * self.threshold.numerator
 
 
