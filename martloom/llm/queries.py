@@ -72,9 +72,8 @@ def document_secrets(spark: SparkSession, inputs: Inputs) -> DataFrame:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(
-            F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ","
-        )
+        written = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(written, ",")
 
     return scanned.select(
         "doc_id",
@@ -117,9 +116,7 @@ def domain_mixture(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Give every document the rate and copies that bring its domains to their targets, at the same total of tokens."""
     documents = read_corpus_table(spark, inputs, "documents", spread=True)
     classifier, weights = domain_targets(documents, read_corpus_table(spark, inputs, "labels"))
-    members = materialize_lookup(
-        with_domains(documents, classifier).select("doc_id", "source", "n_tokens", "posteriors")
-    )
+    members = materialize_lookup(with_domains(documents.select("doc_id", "source", "text"), classifier).drop("text"))
     drawn = with_copies(members, fit_mixture(members, classifier.labels, weights))
     domains = F.map_from_arrays(F.lit(list(classifier.labels)).cast("array<string>"), "posteriors")
     return drawn.select("doc_id", "source", "n_tokens", domains.alias("domains"), "rate", "copies")

@@ -25,11 +25,14 @@ PATTERNS = {
 }
 SHORTEST_SECRET = 6
 RANDOM_KIND = "random"
+# Per character. Random keys score about 1.8, and names below 0.5 even in a language that the samples lack.
+MIN_LOG_RATIO = 0.6
 
 _ALPHABET = string.ascii_letters + string.digits + "+/_=-."
 _CANDIDATE = r"([A-Za-z0-9+/_-]{16,}={0,2})"
 _EDGE, _FOREIGN, _SYMBOLS = 0, 1, len(_ALPHABET) + 2
 _SYMBOL_OF = np.array([_ALPHABET.find(chr(point)) + 2 for point in range(128)])
+_LEAST_DOUBT = 0.25
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "log_ratio": pa.float64()})
 
 # The samples that are made of each word: from its spelling, and from its hash in hexadecimal, base 64 and base 62.
@@ -43,7 +46,9 @@ _ORDINARY_FORMS = (
     "word || '-' || word || '-' || number % 3000",
     "'/' || word || '/' || title",
     "word || number % 100",
-    "string(number * 997)",
+    "lpad(string(number * 997), 16, '0')",
+    "date_format(timestamp_seconds(number), 'yyyy-MM-dd_HHmmss')",
+    "repeat(substr('-_+/0xX' || word, number % 9 + 1, 1), 8)",
 )
 _RANDOM_FORMS = ("hex", "upper(hex)", "mixed", "translate(mixed, '+/=', '-_')", "plain", "upper(plain)", "lower(plain)")
 
@@ -82,8 +87,8 @@ def bootstrap_samples(
 ) -> DataFrame:
     """Labelled samples ``token, secret`` for a corpus that has none, from at most ``max_documents`` drawn at random.
 
-    Ordinary are the corpus's own words, the names that programmers and web sites build from them, and numbers.
-    Random are hash values in the alphabets that keys are written in.
+    Ordinary are the corpus's own words, the names that programmers and web sites build from them, numbers, dates
+    and rules. Random are hash values in the alphabets that keys are written in.
     """
     draw = uniform("secret samples", named(id_column))
     drawn = documents.where(draw * documents.count() < max_documents).orderBy(draw).limit(max_documents)
@@ -96,13 +101,13 @@ def bootstrap_samples(
 
 
 def find_secrets(
-    documents: DataFrame, model: SecretModel, *, min_log_ratio: float = 10.0, text_column: str = "text"
+    documents: DataFrame, model: SecretModel, *, min_log_ratio: float = MIN_LOG_RATIO, text_column: str = "text"
 ) -> DataFrame:
     """Add ``secrets``: the ``kind``, ``start``, ``end`` and ``log_ratio`` of each, in order of their starts.
 
     Places count code points from 0, and ``end`` is exclusive. Each of ``PATTERNS`` gives its leftmost matches that do
     not overlap and have six characters or more, whatever the model thinks of them. The model adds, as ``random``, every
-    run of 16 or more base-64 characters that scores ``min_log_ratio`` and is not wholly inside a match.
+    run of 16 or more base-64 characters that scores ``min_log_ratio`` per character, unless a match covers it.
 
     A null or empty text has no secrets. Every row is scanned whole and by itself, so repeated rows stay repeated. An
     input column called ``secrets`` is replaced.
@@ -135,7 +140,11 @@ def _redact(mask: str, texts: pa.Array, secrets: pa.Array) -> pa.Array:
 def _scan(model: SecretModel, min_log_ratio: float, texts: pa.Array) -> pa.Array:
     found = [[] for _ in range(len(texts))]
     known = [(row, kind, *span) for kind, pattern in PATTERNS.items() for row, *span in _matches(texts, pattern, model)]
-    odd = [(row, RANDOM_KIND, *span) for row, *span in _matches(texts, _CANDIDATE, model) if span[-1] >= min_log_ratio]
+    odd = [
+        (row, RANDOM_KIND, start, end, log_ratio)
+        for row, start, end, log_ratio in _matches(texts, _CANDIDATE, model)
+        if log_ratio >= min_log_ratio * (end - start)
+    ]
     covered = {}
     for row, kind, start, end, log_ratio in sorted(known + odd, key=lambda span: span[2]):
         if kind != RANDOM_KIND or end > covered.get(row, 0):
@@ -173,7 +182,12 @@ def _count_transitions(samples: pa.RecordBatch) -> np.ndarray:
 
 
 def _smoothed(counts: np.ndarray) -> np.ndarray:
-    """Chances of the last symbol given the others, with Witten-Bell interpolation down to the uniform."""
+    """Chances of the last symbol given the others, with Witten-Bell interpolation down to the uniform.
+
+    The shorter context always keeps some weight. Otherwise one unusual pair of letters would make any name random.
+    """
     shorter = _smoothed(counts.sum(axis=0)) if counts.ndim > 1 else 1 / _SYMBOLS
     variety = np.maximum(np.count_nonzero(counts, axis=-1, keepdims=True), 1)
-    return (counts + variety * shorter) / (counts.sum(axis=-1, keepdims=True) + variety)
+    seen = counts.sum(axis=-1, keepdims=True)
+    unseen = np.maximum(variety, _LEAST_DOUBT * seen)
+    return (counts + unseen * shorter) / (seen + unseen)

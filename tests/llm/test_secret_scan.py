@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from martloom.llm.secret_scan import bootstrap_samples, find_secrets, fit_secret_model, redact_secrets
+from martloom.llm.secret_scan import MIN_LOG_RATIO, bootstrap_samples, find_secrets, fit_secret_model, redact_secrets
 from tests.compare import rows_of
 from tests.llm.corpora import by_id, prose, table, with_clashes, words
 
@@ -76,8 +76,12 @@ def test_the_chains_tell_unseen_keys_from_unseen_names(model):
     keys = ["".join(chance.choices(alphabet, k=24)) for alphabet in alphabets * 200]
     styles = ["_".join, "-".join, "/".join, "".join, lambda parts: "".join(map(str.title, parts))]
     names = [style(words(chance, 4)) for style in styles * 100] + [str(chance.randrange(10**18)) for _ in range(100)]
-    assert np.mean(model.score(pa.array(keys)) >= 10) >= 0.98
-    assert np.mean(model.score(pa.array(names)) >= 10) <= 0.01
+    foreign = ["getUserAccountSettings", "x86_64-unknown-linux-gnu", "2024-01-15T103000Z", "-" * 30, "X" * 24]
+
+    def flagged(tokens: list[str]) -> float:
+        return np.mean(model.score(pa.array(tokens)) / [len(token) for token in tokens] >= MIN_LOG_RATIO)
+
+    assert flagged(keys) >= 0.98 and flagged(names) <= 0.01 and flagged(foreign) == 0
 
 
 def test_the_model_adds_only_what_patterns_leave(spark, model):
