@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import string
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from martloom.llm.frames import batch_function, named, sum_over, text_of, uniform
 from martloom.llm.texts import code_points, passages
+from martloom.sources.workspace import materialize_lookup
 
 # The known shapes of a secret, which is each pattern's last group. Spans that start together are listed in this order.
 PATTERNS = {
@@ -36,6 +37,7 @@ _LEAST_DOUBT = 0.25
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "log_ratio": pa.float64()})
 
 # The samples that are made of each word: from its spelling, and from its hash in hexadecimal, base 64 and base 62.
+# Digits are kept as rare among the ordinary ones as they are in text.
 _ORDINARY_FORMS = (
     "word",
     "title",
@@ -45,12 +47,14 @@ _ORDINARY_FORMS = (
     "upper(word || '_' || word)",
     "word || '-' || word || '-' || number % 3000",
     "'/' || word || '/' || title",
-    "word || number % 100",
-    "lpad(string(number * 997), 16, '0')",
-    "date_format(timestamp_seconds(number), 'yyyy-MM-dd_HHmmss')",
+    "IF(number % 5 = 0, word || number % 97, word)",
+    "IF(number % 5 = 1, lpad(string(number * 997), 16, '0'), word)",
+    "IF(number % 5 = 2, date_format(timestamp_seconds(number), 'yyyy-MM-dd_HHmmss'), word)",
     "repeat(substr('-_+/0xX' || word, number % 9 + 1, 1), 8)",
 )
 _RANDOM_FORMS = ("hex", "upper(hex)", "mixed", "translate(mixed, '+/=', '-_')", "plain", "upper(plain)", "lower(plain)")
+# It takes this many for every run of three base-64 characters to be seen a few times.
+_LEAST_HASHES = 20_000
 
 
 @dataclass(frozen=True)
@@ -93,11 +97,12 @@ def bootstrap_samples(
     draw = uniform("secret samples", named(id_column))
     drawn = documents.where(draw * documents.count() < max_documents).orderBy(draw).limit(max_documents)
     word = F.explode(F.regexp_extract_all(text_of(text_column), F.lit("[A-Za-z]{2,}"), 0))
-    words = drawn.select(word.alias("word")).select(F.lower("word").alias("word")).distinct()
-    words = words.selectExpr("word", "initcap(word) AS title", "sha2(word, 256) AS hex", "crc32(word) AS number")
-    words = words.selectExpr("*", "base64(unhex(hex)) AS mixed", "translate(base64(unhex(hex)), '+/=', '') AS plain")
-    forms = [f"{form}, false" for form in _ORDINARY_FORMS] + [f"{form}, true" for form in _RANDOM_FORMS]
-    return words.selectExpr(f"stack({len(forms)}, {', '.join(forms)}) AS (token, secret)")
+    words = materialize_lookup(drawn.select(word.alias("word")).select(F.lower("word").alias("word")).distinct())
+    names = words.selectExpr("word", "initcap(word) AS title", "crc32(word) AS number")
+    rounds = F.explode(F.sequence(F.lit(0), F.lit(_LEAST_HASHES // max(words.count(), 1))))
+    hashes = words.withColumn("round", rounds).selectExpr("sha2(word || round, 256) AS hex")
+    keys = hashes.selectExpr("hex", "base64(unhex(hex)) AS mixed", "translate(mixed, '+/=', '') AS plain")
+    return _in_forms(names, _ORDINARY_FORMS, secret=False).union(_in_forms(keys, _RANDOM_FORMS, secret=True))
 
 
 def find_secrets(
@@ -123,6 +128,10 @@ def redact_secrets(scanned: DataFrame, *, mask: str = "[SECRET]", text_column: s
     return scanned.withColumn(text_column, F.when(named(text_column).isNotNull(), redacted))
 
 
+def _in_forms(rows: DataFrame, forms: Sequence[str], *, secret: bool) -> DataFrame:
+    return rows.select(F.explode(F.array(*map(F.expr, forms))).alias("token"), F.lit(secret).alias("secret"))
+
+
 def _redact(mask: str, texts: pa.Array, secrets: pa.Array) -> pa.Array:
     def masked(text: str, spans: list[dict]) -> str:
         between, done = [], 0

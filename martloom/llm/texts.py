@@ -82,18 +82,16 @@ def plain_words(texts: pa.Array) -> Words:
     folded = unicodedata.normalize("NFKC", _joined(spaced.vocabulary, "\n")).casefold()
     points = np.frombuffer(f"\n{folded}".encode("utf-32-le"), np.uint32)
     inside = by_character(points, lambda character: unicodedata.category(character)[0] in "LMN")
-    joins = inside & ~by_character(
-        points, lambda character: unicodedata.name(character, "").startswith(_UNSPACED_SCRIPTS)
-    )
+    alone = by_character(points, lambda character: unicodedata.name(character, "").startswith(_UNSPACED_SCRIPTS))
+    joins = inside & ~alone
     opens = inside & ~(joins & np.roll(joins, 1))
     offsets = 4 * np.append(np.flatnonzero(opens[inside]), inside.sum())
     buffers = [None, pa.py_buffer(offsets), pa.py_buffer(points[inside])]
+    vocabulary = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
     pieces = np.add.reduceat(opens, np.flatnonzero(points == ord("\n")), dtype=np.int64)
     counts = pieces[spaced.ids]
     ids = np.repeat(starts_of(pieces)[spaced.ids], counts) + places_within(counts)
-    return Words(
-        np.repeat(spaced.row, counts), ids, pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
-    )
+    return Words(np.repeat(spaced.row, counts), ids, vocabulary)
 
 
 def _encoded(words: pa.Array, row: np.ndarray) -> Words:

@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 
 from martloom.llm.secret_scan import MIN_LOG_RATIO, bootstrap_samples, find_secrets, fit_secret_model, redact_secrets
+from martloom.llm.tables import read_corpus_table
 from tests.compare import rows_of
 from tests.llm.corpora import by_id, prose, table, with_clashes, words
 
@@ -35,6 +36,10 @@ def spans_by_id(scanned) -> dict:
     return {n: [(s["kind"], s["start"], s["end"]) for s in row["secrets"]] for n, row in by_id(scanned).items()}
 
 
+def flagged(model, tokens: list[str]) -> float:
+    return np.mean(model.score(pa.array(tokens)) / [len(token) for token in tokens] >= MIN_LOG_RATIO)
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     chance = random.Random(1)
@@ -76,12 +81,14 @@ def test_the_chains_tell_unseen_keys_from_unseen_names(model):
     keys = ["".join(chance.choices(alphabet, k=24)) for alphabet in alphabets * 200]
     styles = ["_".join, "-".join, "/".join, "".join, lambda parts: "".join(map(str.title, parts))]
     names = [style(words(chance, 4)) for style in styles * 100] + [str(chance.randrange(10**18)) for _ in range(100)]
-    foreign = ["getUserAccountSettings", "x86_64-unknown-linux-gnu", "2024-01-15T103000Z", "-" * 30, "X" * 24]
+    assert flagged(model, keys) >= 0.98
+    assert flagged(model, names) <= 0.01
 
-    def flagged(tokens: list[str]) -> float:
-        return np.mean(model.score(pa.array(tokens)) / [len(token) for token in tokens] >= MIN_LOG_RATIO)
 
-    assert flagged(keys) >= 0.98 and flagged(names) <= 0.01 and flagged(foreign) == 0
+def test_names_of_another_language_dates_and_placeholders_are_no_secrets(spark, small):
+    taught = fit_secret_model(bootstrap_samples(read_corpus_table(spark, small, "documents")))
+    names = ["getUserAccountSettings", "x86_64-unknown-linux-gnu", "2024-01-15T103000Z", "-" * 30, "X" * 24, "0" * 16]
+    assert flagged(taught, names) == 0
 
 
 def test_the_model_adds_only_what_patterns_leave(spark, model):
