@@ -24,9 +24,9 @@ from martloom.sources.workspace import materialize_lookup
 log = logging.getLogger(__name__)
 
 PROBES = 500
-MOST_ROUNDS = 12
+MOST_PASSES = 12
 
-_ORDERS_PER_ROUND = 6
+_ORDERS_PER_PASS = 6
 _WEIGHTINGS_PER_SIGNATURE = 4
 # How uneven the random weights are. At 0 every weighting would pick the same coordinate.
 _UNEVENNESS = 0.25
@@ -48,7 +48,7 @@ def nearest_neighbours(
     right = F.count_if(F.col("similarity") >= F.col("least") - 2 * 10**-_DECIMALS)
 
     best = vectors.sparkSession.createDataFrame([], _FOUND).limit(0)
-    for number in range(MOST_ROUNDS):
+    for number in range(MOST_PASSES):
         found = _search_leaves(_into_leaves(vectors, leaves, [seed, number]), places)
         best = materialize_lookup(_best(found.unionByName(best.drop("place")), places))
         hits = best.join(F.broadcast(truth), "id").groupBy("id", "wanted").agg(right.alias("right"))
@@ -68,9 +68,9 @@ def _into_leaves(vectors: DataFrame, leaves: int, seed: list[int]) -> DataFrame:
         matrix = np.stack(batch)
         signed = np.hstack([matrix, -matrix])
         width = signed.shape[1]
-        draws = np.random.default_rng(seed).exponential(size=(_ORDERS_PER_ROUND * _WEIGHTINGS_PER_SIGNATURE, width))
+        draws = np.random.default_rng(seed).exponential(size=(_ORDERS_PER_PASS * _WEIGHTINGS_PER_SIGNATURE, width))
         strongest = np.stack([(signed * weights).argmax(axis=1) for weights in np.float32(draws**-_UNEVENNESS)], axis=1)
-        digits = strongest.reshape(len(matrix), _ORDERS_PER_ROUND, _WEIGHTINGS_PER_SIGNATURE)
+        digits = strongest.reshape(len(matrix), _ORDERS_PER_PASS, _WEIGHTINGS_PER_SIGNATURE)
         return pd.Series(list(digits @ width ** np.arange(_WEIGHTINGS_PER_SIGNATURE)))
 
     keyed = vectors.select("id", F.posexplode(signatures("vector")).alias("ordering", "signature"))
