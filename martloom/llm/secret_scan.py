@@ -99,8 +99,8 @@ def bootstrap_samples(
     word = F.explode(F.regexp_extract_all(text_of(text_column), F.lit("[A-Za-z]{2,}"), 0))
     words = materialize_lookup(drawn.select(word.alias("word")).select(F.lower("word").alias("word")).distinct())
     names = words.selectExpr("word", "initcap(word) AS title", "crc32(word) AS number")
-    rounds = F.explode(F.sequence(F.lit(0), F.lit(_LEAST_HASHES // max(words.count(), 1))))
-    hashes = words.withColumn("round", rounds).selectExpr("sha2(word || round, 256) AS hex")
+    salts = F.explode(F.sequence(F.lit(0), F.lit(_LEAST_HASHES // max(words.count(), 1))))
+    hashes = words.withColumn("salt", salts).selectExpr("sha2(word || salt, 256) AS hex")
     keys = hashes.selectExpr("hex", "base64(unhex(hex)) AS mixed", "translate(mixed, '+/=', '') AS plain")
     return _in_forms(names, _ORDINARY_FORMS, secret=False).union(_in_forms(keys, _RANDOM_FORMS, secret=True))
 
