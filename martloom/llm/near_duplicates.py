@@ -4,9 +4,11 @@ Candidate pairs are never rows. Documents meet in *tiles* of bounded size, and a
 
 1. Copies of a text are folded into one, and the others are hashed into a bucket per band.
 2. Documents that share buckets mostly get the same *home*. Each home is one tile, or if it is large, is dealt twice
-   over several. That is linear work, and connects a family of near copies however large it is.
+   over several, which all get its most typical document too. That is linear work, and connects a family of near
+   copies however large it is.
 3. A bucket is settled if its documents are now connected or have all met. From the other buckets, documents leave
-   that have too many shingles of their own to be linked with anything, as those do that merely share a passage.
+   that have too many shingles of their own to be linked with anything there: those that merely share a passage, and
+   the copies in a family that were edited too much.
 4. Whoever is left meets everyone in their buckets that they are not yet connected with, in a grid of tiles.
 """
 
@@ -64,11 +66,12 @@ def near_duplicate_groups(
     families = connected_components(_links(_tiles_at_home(homes), texts, rule))
 
     placed = homes.join(families, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    unsettled = materialize_lookup(_unsettled(members.select("node", "bucket").join(placed, "node")))
-    hopeful = materialize_lookup(_hopeful(placed.join(unsettled, "node", "left_semi"), texts, rule))
-    links = copies.select("node", "root").union(families)
-    if not hopeful.isEmpty():
-        links = links.union(_links(_tiles_across(unsettled, hopeful), texts, rule))
+    contested = _unsettled(members.select("node", "bucket").join(placed, "node"))
+    if not contested.isEmpty():
+        contested = _unsettled(_hopeful(contested, texts, rule))
+    links = copies.union(families)
+    if not contested.isEmpty():
+        links = links.union(_links(_tiles_across(contested), texts, rule))
 
     component = F.coalesce("root", "node")
     return sketches.join(connected_components(links), "node", "left").select(
@@ -116,49 +119,56 @@ def _shared_buckets(originals: DataFrame) -> DataFrame:
     """The documents of every bucket with more than one. Each bucket proposes a ``home``, by a random one of them."""
     members = originals.select("node", "n_shingles", F.explode("buckets").alias("bucket"))
     figures = F.min(F.xxhash64("node")).alias("home"), F.count("*").alias("size")
-    return with_figures(members, ["bucket"], "node", *figures, having="size > 1").drop("size")
+    return with_figures(members, ["bucket"], "node", *figures, having="size > 1")
 
 
 def _homes(members: DataFrame) -> DataFrame:
-    """Each candidate's ``weight``, its ``home``, and the number of ``tiles`` which that takes."""
+    """Each candidate's ``weight`` and ``home``, and that one's ``tiles`` and ``centre``: who has most bucket mates."""
     weight = F.least(F.col("n_shingles") + _DOCUMENT_WEIGHT, F.lit(TILE_SHINGLES // 8))
-    nodes = members.groupBy("node", "n_shingles").agg(F.min("home").alias("home")).withColumn("weight", weight)
+    nodes = members.groupBy("node", "n_shingles").agg(F.min("home").alias("home"), F.sum("size").alias("mates"))
     load = F.sum("weight") / TILE_SHINGLES
-    return with_figures(nodes, ["home"], "node", F.when(load <= 1, 1).otherwise(F.ceil(2 * load)).alias("tiles"))
+    tiles = F.when(load <= 1, 1).otherwise(F.ceil(2 * load)).alias("tiles")
+    centre = F.max_by("node", F.struct("mates", "node")).alias("centre")
+    return with_figures(nodes.withColumn("weight", weight), ["home"], "node", tiles, centre).drop("mates")
 
 
 def _tiles_at_home(homes: DataFrame) -> DataFrame:
     """Two independent deals let every tile of a large home overlap with many others."""
     deals = F.array_distinct(F.array(*[_dealt(F.col("tiles"), deal) for deal in range(2)]))
     dealt = homes.withColumn("number", F.explode(deals))
-    return dealt.selectExpr("struct(home, number) AS tile", "false AS side", "node", "node AS root")
+    seats = dealt.selectExpr("home", "number", "stack(2, node, centre) AS node").distinct()
+    return seats.selectExpr("struct(home, number) AS tile", "false AS side", "node", "node AS root")
 
 
 def _unsettled(members: DataFrame) -> DataFrame:
-    apart = F.expr("min(root) != max(root) AND (min(home) != max(home) OR max(tiles) > 1) AS unsettled")
-    return with_figures(members, ["bucket"], "node", apart, having="unsettled").select("bucket", "node")
+    apart = F.expr("min(root) != max(root) AND (min(home) != max(home) OR max(tiles) > 1) AS apart")
+    return materialize_lookup(with_figures(members, ["bucket"], "node", apart, having="apart").drop("apart"))
 
 
-def _hopeful(nodes: DataFrame, texts: DataFrame, rule: Similarity) -> DataFrame:
-    """The documents that would reach the threshold if one partner held all that they share with any of the others."""
+def _hopeful(members: DataFrame, texts: DataFrame, rule: Similarity) -> DataFrame:
+    """The members that would be linked with the smallest set in their bucket if it held all they share with anyone."""
     hashes = batch_function(partial(_shingle_hashes, rule), "array<bigint>")
-    sets = texts.join(nodes, "node", "left_semi").select("node", hashes("text").alias("hashes"))
+    sets = texts.join(members.select("node").distinct(), "node").select("node", hashes("text").alias("hashes"))
     holders = sets.select("node", F.explode("hashes").alias("shingle")).groupBy("shingle")
     unshared = holders.agg(F.min("node").alias("node"), F.max("node").alias("last")).where("node = last")
-    counted = nodes.join(unshared.groupBy("node").count(), "node", "left")
-    size = F.col("n_shingles")
-    return counted.where(rule.is_reached(size - F.coalesce("count", F.lit(0)), size)).select(nodes.columns)
+    counted = members.join(materialize_lookup(unshared.groupBy("node").count()), "node", "left")
 
+    size, shared = F.col("n_shingles"), F.expr("n_shingles - coalesce(count, 0)")
+    possible = counted.where(rule.is_reached(shared, size))
+    sized = with_figures(possible, ["bucket"], "node", F.min(size).alias("smallest"))
+    return sized.where(rule.is_reached(shared, size + F.col("smallest") - shared)).select(members.columns)
 
-def _tiles_across(unsettled: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Tiles in which any two of ``nodes`` meet that share a bucket but not a root.
+
+def _tiles_across(members: DataFrame) -> DataFrame:
+    """Tiles in which any two ``members`` meet that share a bucket but not a root.
 
     A *party* is a home, or a connected part of it that is too large for a tile and must never meet itself. Two parties
     meet only with their documents in the buckets that they share.
     """
+    nodes = members.select("node", "home", "root", "weight").distinct()
     nodes = with_figures(nodes, ["home", "root"], "node", F.sum("weight").alias("connected"))
     party = F.xxhash64("home", F.when(F.col("connected") > TILE_SHINGLES, F.col("root")))
-    members = materialize_lookup(unsettled.join(nodes.select("node", "root", "weight", party.alias("party")), "node"))
+    members = materialize_lookup(members.join(nodes.select("node", party.alias("party")), "node"))
 
     only_root = F.expr("IF(min(root) = max(root), min(root), NULL) AS only_root")
     present = group_figures(members, ["bucket", "party"], "node", only_root)

@@ -66,9 +66,9 @@ def test_hot_families_and_passages_cost_no_grid_of_tiles(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "_tiles_across", None)
     chance = random.Random(2)
     base, passage = words(chance, 200), words(chance, 60)
-    texts = [edited(chance, base, 1) for _ in range(300)] + [passage + words(chance, 30) for _ in range(300)]
-    groups = near_duplicate_groups(table(spark, numbered(chance, texts)))
-    assert groups.where("kept").count() == 1 + 300
+    family = [base] + [edited(chance, base, chance.randint(1, 7)) for _ in range(300)]
+    rows = numbered(chance, family + [passage + words(chance, 30) for _ in range(300)])
+    assert rows_of(near_duplicate_groups(table(spark, rows))) == brute_force(rows, "0.8")
 
 
 def test_odd_rows_and_a_pair_just_at_the_threshold(spark):
