@@ -1,9 +1,9 @@
-"""DataFrame steps that the corpus operators share. None of them minds a hot key or a caller's column names."""
+"""DataFrame steps that the corpus operators share. None of them minds what a caller's columns are named."""
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 
 from martloom.sources.workspace import materialize_lookup
 
-_SALTS = 64
-
 
 def named(name: str) -> Column:
     """The column with exactly this name, dots and backticks included."""
@@ -56,31 +54,6 @@ def with_results(rows: DataFrame, results: DataFrame, name: str, **key: Column)
     return rows.join(packed, [value.eqNullSafe(F.col(name)[field]) for field, value in key.items()], "left")
 
 
-def group_figures(rows: DataFrame, key: Sequence[str], spread: str, *figures: Column) -> DataFrame:
-    """Aggregate ``rows`` by a non-null ``key``, ready for ``join_figures``. ``spread`` must vary within a group."""
-    salts_in_use = F.expr("bit_or(shiftleft(1L, _salt)) AS _salts")
-    return _salted(rows, spread).groupBy(*key).agg(salts_in_use, *figures)
-
-
-def join_figures(rows: DataFrame, figures: DataFrame, key: Sequence[str], spread: str) -> DataFrame:
-    """Join rows to what is left of their ``group_figures``, with a large group split over many tasks.
-
-    A group's figures are copied only to the salts that its rows have, so small groups pay nothing for this.
-    """
-    salts = F.expr(f"explode(filter(sequence(0, {_SALTS - 1}), salt -> bit_get(_salts, salt) = 1))")
-    copies = figures.withColumn("_salt", salts).drop("_salts").hint("merge")
-    return _salted(rows, spread).join(copies, [*key, "_salt"]).drop("_salt")
-
-
-def with_figures(rows: DataFrame, key: Sequence[str], spread: str, *figures: Column, having: str = "true") -> DataFrame:
-    """The rows of the groups whose ``figures`` meet ``having``, with those figures. ``rows`` is read twice."""
-    return join_figures(rows, group_figures(rows, key, spread, *figures).where(having), key, spread)
-
-
-def _salted(rows: DataFrame, spread: str) -> DataFrame:
-    return rows.withColumn("_salt", F.pmod(F.xxhash64(F.lit("salt"), spread), F.lit(_SALTS)).cast("int"))
-
-
 def sum_over(rows: DataFrame, measure: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
     """The sum of an array of fixed ``shape`` over all batches of ``rows``. Only that one array is collected."""
 

@@ -7,7 +7,8 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martloom.llm.frames import group_figures, join_figures, named, text_of, unused_name, with_derived, with_results
+from martloom.llm.frames import named, text_of, unused_name, with_derived, with_results
+from martloom.operators.groups import group_figures, join_figures
 from martloom.sources.workspace import materialize_lookup
 
 

@@ -22,9 +22,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martloom.llm.components import connected_components
-from martloom.llm.frames import batch_function, group_figures, join_figures, named, text_of, unused_name, with_figures
+from martloom.llm.frames import batch_function, named, text_of, unused_name
 from martloom.llm.minhash import Shingles, Similarity, merge_similar
 from martloom.llm.texts import blocks
+from martloom.operators.groups import group_figures, join_figures, with_figures
 from martloom.sources.workspace import materialize_lookup
 
 # The shingles on one side of a tile, on average. A document weighs a little more than its shingles, which limits
@@ -185,9 +186,8 @@ def _grid(guests: DataFrame) -> DataFrame:
     down = F.expr(f"ceil(sum(weight) FILTER (WHERE NOT side) / {TILE_SHINGLES}) AS down")
     across = F.expr(f"ceil(sum(weight) FILTER (WHERE side) / {TILE_SHINGLES}) AS across")
     sized = with_figures(guests, ["low", "high"], "node", down, across)
-    facing = sized.withColumn("own", _dealt(F.expr("IF(side, across, down)"), 2)).withColumn(
-        "faced", F.expr("explode(sequence(0, IF(side, down, coalesce(across, down)) - 1))")
-    )
+    dealt = sized.withColumn("own", _dealt(F.expr("IF(side, across, down)"), 2))
+    facing = dealt.withColumn("faced", F.expr("explode(sequence(0, IF(side, down, coalesce(across, down)) - 1))"))
     # A party that meets itself has nobody across, and needs only the tiles on and above the diagonal.
     facing = facing.withColumn("side", F.expr("IF(across IS NULL, own > faced, side)"))
     tile = "struct(low, high, IF(side, faced, own) AS line, IF(side, own, faced) AS column) AS tile"

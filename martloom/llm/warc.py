@@ -22,8 +22,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from martloom.llm.frames import group_figures, join_figures, named, with_figures, with_results
+from martloom.llm.frames import named, with_results
 from martloom.llm.warc_format import CHUNK_BYTES, labelled_digest, read_chunks, write_record
+from martloom.operators.groups import group_figures, join_figures, with_figures
 from martloom.sources import files
 from martloom.sources.workspace import materialize_lookup
 
