@@ -79,11 +79,8 @@ def archive_keywords(
     passages = _with_tokens(archive_passages(read_table(spark, inputs, "text_archives", spread=True)), WORDS)
     found = passages.select("archive_id", "reason", F.explode_outer("tokens").alias("word"))
     tally = materialize_lookup(found.groupBy("archive_id", "reason", "word").count())
-    report(
-        tally.where("reason IS NOT NULL").select("archive_id", "reason"),
-        "skipped archives",
-        f"{output}/skipped_archives",
-    )
+    skipped = tally.where("reason IS NOT NULL").select("archive_id", "reason")
+    report(skipped, "skipped archives", f"{output}/skipped_archives")
 
     uses = tally.where("reason IS NULL").drop("reason")
     readable = uses.select("archive_id").distinct().count()
@@ -117,10 +114,8 @@ def archive_text_extract(spark: SparkSession, inputs: Inputs, output: str | None
 
 def _count_and_store(spark: SparkSession, inputs: Inputs, output: str, unit: Unit) -> DataFrame:
     counts, skipped = count_archives(read_table(spark, inputs, "text_archives", spread=True), unit)
-    report(skipped, "skipped archives", f"{output}/skipped_archives")
     leaders = most_frequent_first(counts, unit).limit(REPORTED_UNITS)
-    report(leaders, f"most frequent {unit.column}s", f"{output}/most_frequent")
-    return store_counts(counts, unit, output)
+    return store_counts(counts, unit, output, most_frequent=leaders, skipped_archives=skipped)
 
 
 def _with_tokens(passages: DataFrame, unit: Unit, wanted: Column | bool = True) -> DataFrame:

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Collection
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martloom.functions.text import bigrams, tokens, with_followers, words
+from martloom.session import side_by_side
 from martloom.sources.sinks import report, write_csv
 from martloom.sources.workspace import materialize
 
@@ -106,8 +109,13 @@ def total_of(counts: DataFrame, unit: Unit) -> DataFrame:
     return counts.agg(F.expr("coalesce(sum(count), 0)").alias(unit.total_column))
 
 
-def store_counts(counts: DataFrame, unit: Unit, output: str) -> DataFrame:
-    """Write ``counts``, highest first, and their total as headered CSV. They are read twice."""
-    write_csv(most_frequent_first(counts, unit), f"{output}/counts")
-    report(total_of(counts, unit), f"{unit.column}s counted", f"{output}/{unit.total_folder}")
+def store_counts(counts: DataFrame, unit: Unit, output: str, **reports: DataFrame) -> DataFrame:
+    """Write ``counts``, highest first, their total and any ``reports`` as headered CSV, all at the same time.
+
+    The counts are read several times.
+    """
+    summaries = {unit.total_folder: total_of(counts, unit), **reports}
+    writes = [partial(report, rows, name.replace("_", " "), f"{output}/{name}") for name, rows in summaries.items()]
+    writes.append(partial(write_csv, most_frequent_first(counts, unit), f"{output}/counts"))
+    side_by_side(counts.sparkSession, operator.call, writes)
     return counts
