@@ -7,6 +7,9 @@ import random
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from martloom.llm.tables import CORPUS_COLUMNS
+from martloom.sources.schemas import schema_of
+
 SYLLABLES = {
     "north": "sk ol fj ord ey rin tor ulf by sen gar vik hal dra".split(),
     "south": "ma ri lo sa ñe ci ón pe lla qu ez ta do mí".split(),
@@ -30,6 +33,11 @@ def table(spark: SparkSession, rows: list[tuple], schema: str = "doc_id bigint,
     return spark.createDataFrame(pa.table(columns, schema=fields))
 
 
+def inputs_of(spark: SparkSession, **rows: list[tuple]) -> dict[str, DataFrame]:
+    """All standard tables. Those that are not given are empty."""
+    return {name: table(spark, rows.get(name, []), schema_of(columns)) for name, columns in CORPUS_COLUMNS.items()}
+
+
 def with_clashes(rows: DataFrame, *names: str) -> DataFrame:
     """Add columns with the given names, and with others that working columns are likely to have."""
     likely = ("id", "node", "line", "place", "row", "part", "rank", "_salt", "version", "stratum", "odd.name")

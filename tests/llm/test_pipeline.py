@@ -9,13 +9,8 @@ import pytest
 
 import corpus_pipeline
 from martloom.llm.tables import CORPUS_COLUMNS
-from martloom.sources.schemas import schema_of
 from tests.compare import rows_of
-from tests.llm.corpora import prose, table, with_clashes
-
-
-def inputs_of(spark, **rows):
-    return {name: table(spark, rows.get(name, []), schema_of(columns)) for name, columns in CORPUS_COLUMNS.items()}
+from tests.llm.corpora import inputs_of, prose, with_clashes
 
 
 @pytest.fixture(scope="module")

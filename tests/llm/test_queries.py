@@ -12,9 +12,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from martloom.llm import queries, sql
+from martloom.llm.__main__ import JOBS
 from tests.compare import assert_same, rows_of, run_sql
 from tests.llm import test_quality, test_secret_scan, test_sharding
-from tests.llm.corpora import by_id
+from tests.llm.corpora import by_id, inputs_of
 
 STATEMENTS = {
     queries.near_duplicate_components: sql.NEAR_DUPLICATE_COMPONENTS,
@@ -35,6 +36,14 @@ def test_query_equals_its_sql(spark, medium, query):
     assert_same(query(spark, medium), run_sql(medium, STATEMENTS[query]))
 
 
+@pytest.mark.parametrize("size", [0, 2])
+@pytest.mark.parametrize("query", JOBS, ids=lambda query: query.__name__)
+def test_tables_that_hold_nothing_but_ids_get_a_row_per_id(spark, query, size):
+    widths = {"documents": 4, "labels": 2, "benchmark": 1, "pages": 2}
+    blank = {name: [(number, *[None] * width) for number in range(size)] for name, width in widths.items()}
+    assert [row[0] for row in rows_of(query(spark, inputs_of(spark, **blank)))] == list(range(size))
+
+
 def test_held_out_languages_are_right(spark, medium, documents):
     result = by_id(queries.document_languages(spark, medium))
     held_out = {number for number in documents if zlib.crc32(str(number).encode()) % 4 == 2}
