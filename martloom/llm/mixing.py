@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martloom.llm.classifier import TextClassifier
-from martloom.llm.frames import batch_function, named, sum_over, text_of, uniform, with_derived
+from martloom.llm.frames import named, sum_over, text_of, uniform, with_derived
 from martloom.sources.workspace import materialize_lookup
 
 log = logging.getLogger(__name__)
@@ -48,6 +48,16 @@ class Mixture:
             rates = np.clip(rates + posteriors @ step, 0, self.max_rate)
         return rates
 
+    def rate_column(self, posteriors: Column) -> Column:
+        """``rates`` as an expression, so that a task which classifies and draws needs only one Python worker."""
+
+        def stepped(rate: Column, step: Column) -> Column:
+            moved = sum((posteriors[domain] * step[domain] for domain in range(len(self.wanted))), rate)
+            return F.least(F.greatest(moved, F.lit(0.0)), F.lit(float(self.max_rate)))
+
+        steps = F.lit([step.tolist() for step in self.steps]).cast("array<array<double>>")
+        return F.aggregate(steps, F.lit(self.start), stepped)
+
 
 def with_domains(documents: DataFrame, classifier: TextClassifier, *, text_column: str = "text") -> DataFrame:
     """Add the ``posteriors`` of each whole text over the classifier's labels, and its words as ``n_tokens``.
@@ -118,15 +128,12 @@ def with_copies(members: DataFrame, mixture: Mixture, *, seed: int = 0, id_colum
     The draw depends on the id and the token count, so repeated rows get the same, and rows without an id still differ.
     Input columns with the added names are replaced.
     """
-    rate = batch_function(
-        lambda posteriors: pa.array(mixture.rates(_matrix(posteriors, len(mixture.wanted)))), "double"
-    )
     draw = uniform(f"mixture {seed}", named(id_column), _tokens())
 
     def rounded(value: Column) -> dict[str, Column]:
         return {"rate": value, "copies": F.floor(value + draw).cast("int")}
 
-    return with_derived(members, rate(_posteriors(len(mixture.wanted))), rounded)
+    return with_derived(members, mixture.rate_column(_posteriors(len(mixture.wanted))), rounded)
 
 
 def mix_documents(

@@ -56,8 +56,8 @@ class Bags:
         inside_word = np.stack([room >= size for size in SUBWORD_SIZES], axis=1)
         per_word = sum(np.maximum(lengths - size + 1, 0) for size in SUBWORD_SIZES)
         return cls(
-            row=words.row.astype(np.int32),
-            word=words.ids.astype(np.int32),
+            row=words.row,
+            word=words.ids,
             buckets=np.stack(by_size, axis=1)[inside_word].view(np.int32),
             subwords_per_word=per_word,
             subwords_per_text=words.per_text(len(texts), per_word),
@@ -92,10 +92,11 @@ class Batch:
 
     @classmethod
     def of(cls, texts: pa.Array, labels: np.ndarray) -> Batch:
-        """Prepare texts and the numbers of their labels."""
+        """Prepare texts and the numbers of their labels. All batches are held at once, so in the narrowest types."""
         bags = Bags.of(texts)
         buckets = pa.array(bags.buckets).dictionary_encode()
-        return cls(replace(bags, buckets=buckets.indices.to_numpy()), buckets.dictionary.to_numpy(), labels)
+        row, word, numbers, touched = map(_narrowed, (bags.row, bags.word, buckets.indices, buckets.dictionary))
+        return cls(replace(bags, row=row, word=word, buckets=numbers), touched, labels)
 
 
 @dataclass(frozen=True)
@@ -159,6 +160,11 @@ def train(batches: Sequence[Batch], population: np.ndarray, seed: int) -> Networ
     return replace(network, bias=bias + np.log(population / sampled))
 
 
+def _narrowed(numbers: np.ndarray | pa.Array) -> np.ndarray:
+    numbers = np.asarray(numbers)
+    return numbers.astype(np.min_scalar_type(numbers.max(initial=0)))
+
+
 def _evidence(batches: Sequence[Batch], labels: int) -> np.ndarray:
     """A factor from 0 to 1 on each bucket's step size: how unevenly the labels use it.
 

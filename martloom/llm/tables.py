@@ -13,7 +13,14 @@ CORPUS_COLUMNS: dict[str, dict[str, str]] = {
     "pages": {"page_id": "bigint", "url": "string", "html": "string"},
 }
 
+_BATCH_SETTING, _BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+
 
 def read_corpus_table(spark: SparkSession, inputs: Inputs, name: str, *, spread: bool = False) -> DataFrame:
-    """Read one of these tables from wherever ``read_table`` can."""
+    """Read one of these tables from wherever ``read_table`` can.
+
+    Their rows are long, and the JVM and Python each hold a batch of them several times over. So a session that has not
+    chosen how many bytes go to Python at once is given a smaller number than Spark's own.
+    """
+    spark.conf.set(_BATCH_SETTING, spark.conf.get(_BATCH_SETTING, _BATCH_SIZE))
     return read_table(spark, inputs, name, spread=spread, columns=CORPUS_COLUMNS[name])
