@@ -57,7 +57,7 @@ def balanced_shards(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """
     checksum = F.crc32(F.coalesce("text", F.lit("")))
     documents = read_corpus_table(spark, inputs, "documents")
-    sizes = documents.select("doc_id", text_size().alias("size"), checksum.alias("text_crc32"))
+    sizes = materialize_lookup(documents.select("doc_id", text_size().alias("size"), checksum.alias("text_crc32")))
     return assign_shards(sizes, SHARDS, order_by=["text_crc32", "size", "doc_id"], size=F.col("size")).selectExpr(
         "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "CAST(NULL AS INT) AS grown_shard"
     )
