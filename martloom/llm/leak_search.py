@@ -81,9 +81,6 @@ class ItemIndex:
         words = plain_words(texts)
         spellings = words.vocabulary.dictionary_encode()
         numbers = spellings.indices.to_numpy().astype(np.int64)[words.ids] + 1
-        word_pairs = np.zeros(2**_PAIR_BITS, bool)
-        word_pairs[_pair_slots(numbers)] = True
-
         patterns, classes = [], defaultdict(dict)
         for number, item in enumerate(np.split(numbers, np.cumsum(words.per_text(len(texts))))):
             if len(item) >= tolerance.min_words:
@@ -91,8 +88,11 @@ class ItemIndex:
                 patterns += [Pattern(number, part is not item, part, tolerance.edits(len(part))) for part in parts]
         for number, pattern in enumerate(patterns):
             classes[int(math.log(len(pattern.words), _LENGTH_FACTOR))][number] = pattern.words, pattern.edits
-        random = np.random.default_rng(tolerance.seed)
-        indexes = [WindowIndex.build(classes[size], tolerance.recall, random) for size in sorted(classes, reverse=True)]
+
+        random, word_pairs, indexes = np.random.default_rng(tolerance.seed), np.zeros(2**_PAIR_BITS, np.uint8), []
+        for place, (_, members) in enumerate(sorted(classes.items(), reverse=True)):
+            word_pairs[_pair_slots(np.concatenate([part for part, _ in members.values()]))] |= _class_bit(place)
+            indexes.append(WindowIndex.build(members, tolerance.recall, random))
         return cls(spellings.dictionary, patterns, word_pairs, indexes)
 
     @property
@@ -125,10 +125,11 @@ class ItemIndex:
         """The row, pattern, start and end of the stretches around colliding windows, merged where they overlap.
 
         A window starts at every word. An edit spoils at most two of its word pairs, so one with more pairs than that
-        which no item has is certain to fail, and is not walked.
+        which no pattern of the class has is certain to fail, and is not walked.
         """
-        strange = np.append(0, np.cumsum(~self.word_pairs.take(_pair_slots(numbers)))).astype(np.int32)
-        for index in self.indexes:
+        held_by = self.word_pairs.take(_pair_slots(numbers))
+        for place, index in enumerate(self.indexes):
+            strange = np.append(np.int32(0), np.cumsum(held_by & _class_bit(place) == 0, dtype=np.int32))
             ahead = np.append(strange, strange[-1] + np.arange(1, index.width, dtype=np.int32))[index.width - 1 :]
             starts = np.flatnonzero((ahead - strange)[: len(numbers)] <= 2 * index.edits)
             found, starts = index.candidates(numbers, starts, borders[rows[starts] + 1])
@@ -180,6 +181,11 @@ def _merged(spans: Iterator[tuple[int, int]]) -> Iterator[tuple[int, int]]:
     yield start, end
 
 
+def _class_bit(place: int) -> np.uint8:
+    """Classes that share a bit only let each other's windows through."""
+    return np.uint8(1 << place % 8)
+
+
 def _pair_slots(numbers: np.ndarray) -> np.ndarray:
     pairs = (numbers[:-1] << 32 | numbers[1:]).view(np.uint64)
     return (scramble(pairs) >> np.uint64(64 - _PAIR_BITS)).view(np.int64)
