@@ -1,21 +1,8 @@
 """``python -m martloom.llm <job> [options]``: the corpus queries on the library's command line."""
 
 from martloom.cli import main
-from martloom.llm import queries
+from martloom.llm.queries import JOBS
 from martloom.llm.tables import CORPUS_COLUMNS
 
-JOBS = (
-    queries.document_languages,
-    queries.document_toxicity,
-    queries.document_quality,
-    queries.document_secrets,
-    queries.common_line_removal,
-    queries.near_duplicate_components,
-    queries.benchmark_contamination,
-    queries.domain_mixture,
-    queries.balanced_shards,
-    queries.warc_round_trip,
-)
-
 if __name__ == "__main__":
     main(jobs={job.__name__: job for job in JOBS}, tables=CORPUS_COLUMNS)

@@ -133,3 +133,17 @@ def warc_round_trip(spark: SparkSession, inputs: Inputs, output: str | None = No
 
 def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
+JOBS = (
+    document_languages,
+    document_toxicity,
+    document_quality,
+    document_secrets,
+    common_line_removal,
+    near_duplicate_components,
+    benchmark_contamination,
+    domain_mixture,
+    balanced_shards,
+    warc_round_trip,
+)

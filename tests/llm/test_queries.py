@@ -12,7 +12,6 @@ import pyarrow.parquet as pq
 import pytest
 
 from martloom.llm import queries, sql
-from martloom.llm.__main__ import JOBS
 from tests.compare import assert_same, rows_of, run_sql
 from tests.llm import test_quality, test_secret_scan, test_sharding
 from tests.llm.corpora import by_id, inputs_of
@@ -37,7 +36,7 @@ def test_query_equals_its_sql(spark, medium, query):
 
 
 @pytest.mark.parametrize("size", [0, 2])
-@pytest.mark.parametrize("query", JOBS, ids=lambda query: query.__name__)
+@pytest.mark.parametrize("query", queries.JOBS, ids=lambda query: query.__name__)
 def test_tables_that_hold_nothing_but_ids_get_a_row_per_id(spark, query, size):
     widths = {"documents": 4, "labels": 2, "benchmark": 1, "pages": 2}
     blank = {name: [(number, *[None] * width) for number in range(size)] for name, width in widths.items()}
