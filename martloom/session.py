@@ -14,6 +14,10 @@ STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column operation makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The jobs add no classes to their session. A class loader of its own would only slow down every compilation.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Spark keeps 100 generated classes. A run of several jobs needs more, and would compile the same ones again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
