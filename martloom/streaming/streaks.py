@@ -1,12 +1,13 @@
 """Keeping loyalty and offers current, even when a late row closes a gap in a customer's past.
 
-The state of a customer's month is one number: bit k says that they bought k months earlier. A purchase
+The state of a customer's month is a row of bits: bit k says that they bought k months earlier. A purchase
 sets a bit in its own month and in the following months of a chain, so Spark emits exactly the months that
 it can affect, in whatever order rows come.
 """
 
 from __future__ import annotations
 
+import math
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,8 +25,8 @@ from martloom.sources.upsert_table import UpsertTable
 from martloom.sources.workspace import cached, output_folder
 from martloom.streaming.runs import catch_up, start_batches
 
-HIGHEST_LEVEL = 62
-
+# So many bits are kept in one number, which leaves room to add 1 to it.
+_BITS = 62
 _KEY = ["customer_id", "month"]
 _COLUMNS = [*_KEY, "loyal_months_nr", "customer_loyalty", "offer"]
 _SCHEMA = "customer_id string, month int, loyal_months_nr int, customer_loyalty int, offer int"
@@ -33,15 +34,19 @@ _SCHEMA = "customer_id string, month int, loyal_months_nr int, customer_loyalty
 
 def capped_streaks(feed: DataFrame, level: int) -> DataFrame:
     """The ``streak`` of every buying month, up to ``level``, as one aggregation that also works on a stream."""
-    if checked_level(level) > HIGHEST_LEVEL:
-        raise ValueError(f"a stream keeps chains of up to {HIGHEST_LEVEL} months, not {level}")
+    numbers = [
+        F.expr(f"bit_or(IF(later DIV {_BITS} = {number}, shiftleft(1L, later % {_BITS}), 0L))")
+        for number in range(math.ceil(checked_level(level) / _BITS))
+    ]
+    # Adding one clears exactly the unbroken run of set bits at the low end. A full run goes on in the next number.
+    runs = "transform(bought, bits -> bit_count(bits & ~(bits + 1)))"
+    streak = f"aggregate(reverse({runs}), 0, (older, run) -> IF(run = {_BITS}, run + older, run))"
     reached = dated(feed).selectExpr("customer_id", "month", f"explode(sequence(0, {level - 1})) AS later")
     return (
         reached.groupBy("customer_id", F.expr("month + later AS month"))
-        .agg(F.expr("bit_or(shiftleft(1L, later)) AS bought"))
-        .where("bought & 1 = 1")
-        # Adding one clears exactly the unbroken run of set bits at the low end.
-        .selectExpr(*_KEY, "bit_count(bought & ~(bought + 1)) AS streak")
+        .agg(F.array(*numbers).alias("bought"))
+        .where("bought[0] & 1 = 1")
+        .selectExpr(*_KEY, f"{streak} AS streak")
     )
 
 

@@ -107,6 +107,21 @@ def test_late_rows_revise_later_months_and_the_start_of_the_history(spark, tmp_p
     assert stored() == [("2023-12", 1, 0, 0), ("2024-01", 2, 0, 0), ("2024-02", 3, 1, 1)]
 
 
+def test_a_chain_of_many_years_is_closed_by_one_late_row(spark, tmp_path, customers):
+    start = partial(streaks.start_loyalty_offers, customers=customers, loyalty_level=130)
+    rows = [purchase(month, f"{2010 + month // 12}-{month % 12 + 1:02}-01") for month in range(140)]
+
+    def stored():
+        return [row[2] for row in rows_of(streaks.read_loyalty_offers(spark, str(job.output)))]
+
+    job = Deliveries(spark, tmp_path, "transactions_currency", start)
+    job.deliver(*rows[:62], *rows[63:])
+    assert stored() == [*range(1, 63), *range(1, 78)]
+
+    job.deliver(rows[62])
+    assert stored() == [*range(1, 131), *[130] * 10]
+
+
 def test_a_repeated_batch_is_not_counted_twice(spark, tmp_path):
     job = Deliveries(spark, tmp_path, "corpus_files", counts.start_file_bigram_count)
     job.deliver((1, "f", "a b a b"))
