@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
@@ -15,7 +15,7 @@ SUCCESS_MARKER = "_SUCCESS"
 class DataFile(NamedTuple):
     """A file that Spark would read."""
 
-    name: str
+    path: str
     size: int
 
 
@@ -36,17 +36,24 @@ def data_files(spark: SparkSession, pattern: str) -> Iterator[DataFile]:
 
     def walk(entries: Any, top: bool) -> Iterator[DataFile]:
         for entry in entries:
-            name = entry.getPath().getName()
-            hidden = name.startswith(("_", "."))
+            path = entry.getPath().toString()
+            hidden = path.rpartition("/")[2].startswith(("_", "."))
             if not entry.isDirectory():
                 if not hidden:
-                    yield DataFile(name, entry.getLen())
+                    yield DataFile(path, entry.getLen())
             elif top or not hidden:
                 yield from walk(system.listStatus(entry.getPath()), top=False)
 
     return walk(system.globStatus(location) or [], top=True)
 
 
+def first_bytes(spark: SparkSession, path: str, count: int) -> bytes:
+    """Up to ``count`` bytes from the start of a file."""
+    system, location = _resolve(spark, path)
+    with closing(system.open(location)) as file:
+        return bytes(file.readNBytes(count))
+
+
 def total_size(spark: SparkSession, pattern: str) -> int:
     """The bytes at or below a path or glob."""
     system, location = _resolve(spark, pattern)

@@ -32,6 +32,7 @@ _CATALOG_PREFIX = "table:"
 # What Spark calls a CSV column with a blank header, as an export's row index has.
 _BLANK_HEADER = "_c{}"
 _SUFFIX = re.compile(r"\.(parquet|zip|csv)(\.(gz|bz2|zst|lz4|snappy|deflate))?/?\Z", re.IGNORECASE)
+_PARQUET_SIGNATURE = b"PAR1"
 # The usual size of a Parquet row group, which is the least that one task can read.
 _SPLIT_BYTES = 128 * 2**20
 _SPLITS_PER_BATCH = 4
@@ -139,10 +140,21 @@ def _locate(spark: SparkSession, inputs: Inputs, name: str) -> str | DataFrame:
 
 
 def _file_format(spark: SparkSession, path: str) -> str:
-    """The format named by the path's own suffix, or else by that of a file in it. Parquet if none does."""
-    names = itertools.chain([path], (file.name for file in itertools.islice(files.data_files(spark, path), 100)))
-    suffix = next(filter(None, map(_SUFFIX.search, names)), None)
-    return suffix.group(1).lower() if suffix else "parquet"
+    """The format named by the path's suffix, or else by the suffix or signature of the first file that has either.
+
+    Files that have neither are CSV, and a table without any bytes is an empty one in Parquet.
+    """
+    if suffix := _SUFFIX.search(path):
+        return suffix.group(1).lower()
+    otherwise = "parquet"
+    for file in files.data_files(spark, path):
+        if suffix := _SUFFIX.search(file.path):
+            return suffix.group(1).lower()
+        if file.size:
+            if files.first_bytes(spark, file.path, len(_PARQUET_SIGNATURE)) == _PARQUET_SIGNATURE:
+                return "parquet"
+            otherwise = "csv"
+    return otherwise
 
 
 def _has_splits(spark: SparkSession, path: str, wanted: int) -> bool:

@@ -77,7 +77,7 @@ def replace_months(rows: DataFrame, path: str, months: Sequence[str]) -> DataFra
     old_files = {folder: next(files.data_files(spark, folder), None) for folder in folders}
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("part_month").parquet(path)
     for folder, old_file in old_files.items():
-        if old_file and files.exists(spark, f"{folder}/{old_file.name}"):
+        if old_file and files.exists(spark, old_file.path):
             rows.drop("part_month").limit(0).write.mode("overwrite").parquet(folder)
     return _read_parquet(rows, path).where(F.col("part_month").isin(list(months)))
 

@@ -44,6 +44,22 @@ def test_csv_files_with_their_columns_in_different_orders_are_refused(spark, tmp
         read_table(spark, {name: tmp_path}, name).collect()
 
 
+def test_files_without_a_suffix_are_told_apart_by_their_content(spark, tmp_path):
+    for folder in ("binary", "text", "none"):
+        (tmp_path / folder).mkdir()
+    pq.write_table(arrow_table("articles", [("1", "a")]), tmp_path / "binary" / "000000_0")
+    (tmp_path / "text" / "export 100%").write_text("article_id,product_group_name\n2,b\n")
+    found = {folder.name: rows_of(read_table(spark, {"articles": folder}, "articles")) for folder in tmp_path.iterdir()}
+    assert found == {"binary": [("1", "a")], "text": [("2", "b")], "none": []}
+
+
+def test_an_archive_is_found_among_any_number_of_other_files(spark, tmp_path):
+    for number in range(300):
+        (tmp_path / f"note-{number}.md").write_text("note")
+    (tmp_path / "texts.zip").write_bytes(b"PK")
+    assert read_table(spark, {"text_archives": tmp_path}, "text_archives").count() == 1
+
+
 def test_catalog_tables_and_data_frames_take_the_declared_schema(spark):
     typed = values(spark, "extra, price, article_id, customer_id, t_dat", "(0, 1.50, 7, 'c', DATE '2024-02-01')")
     typed.createOrReplaceTempView("typed_feed")
