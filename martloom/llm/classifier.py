@@ -18,6 +18,7 @@ from martloom.llm.texts import passages
 MOST_LABELS = 1000
 
 _TEXTS_PER_STEP = 32
+_BULKY_SHARE = 1 / 20
 _WEIGHTS = "embeddings array<float>, head array<double>, bias array<double>"
 
 
@@ -25,7 +26,8 @@ _WEIGHTS = "embeddings array<float>, head array<double>, bias array<double>"
 class TrainingSample:
     """The bound on what a classifier is fitted to: at most ``rows`` documents with about ``size`` bytes of text.
 
-    Every label gets an equal part of the rows, as far as it has them. Only ``seed`` and the data decide which.
+    Every label gets an equal part of the rows, as far as it has them. Only ``seed`` and the data decide which. Texts
+    that would each fill over a twentieth of ``size`` get only the room that the others leave.
     """
 
     rows: int = 6000
@@ -75,8 +77,9 @@ def fit_classifier(
 ) -> TextClassifier:
     """Learn to predict ``label``, an expression over the table ``labels``, from the texts of the same ids.
 
-    Rows with a null id or label teach nothing, and copies of a text count once. Without labels the classifier has no
-    outputs. The sample is drawn from the labels, so no text is shuffled but its own, and fitted on an executor.
+    Rows with a null id or label teach nothing, and copies of a text count once. Of different texts that share an id,
+    one at random stands for it. Without labels the classifier has no outputs. The sample is drawn from the labels, so
+    no text is shuffled but its own, and fitted on an executor.
     """
     labelled = labels.select(named(id_column).alias("id"), label.cast("string").alias("label")).dropna()
     counts = dict(sorted(labelled.groupBy("label").count().take(MOST_LABELS + 1)))
@@ -92,8 +95,10 @@ def fit_classifier(
     chosen = labelled.select("id", number.alias("label"), place.alias("place"))
     chosen = chosen.where(F.col("place") < sample.rows / len(counts)).distinct().orderBy("place").limit(sample.rows)
     texts = documents.select(named(id_column).alias("id"), text_of(text_column).alias("text"))
-    examples = texts.join(F.broadcast(chosen), "id").select("text", "label").distinct()
-    shuffled = examples.repartition(1).sortWithinPartitions(F.xxhash64("text", "label", F.lit(sample.seed)))
+    draw = F.xxhash64("text", "label", F.lit(sample.seed))
+    examples = texts.join(F.broadcast(chosen), "id").groupBy("id", "label").agg(F.min_by("text", draw).alias("text"))
+    is_bulky = F.octet_length("text") > _BULKY_SHARE * sample.size
+    shuffled = examples.select("text", "label").distinct().repartition(1).sortWithinPartitions(is_bulky, draw)
     weights = shuffled.mapInArrow(partial(_fit, population=population, sample=sample), _WEIGHTS).toArrow()
     network = _network_of(weights) if weights.num_rows else train([], population, sample.seed)
     return TextClassifier(tuple(counts), tuple(counts.values()), network)

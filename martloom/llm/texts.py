@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import string
 import unicodedata
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
@@ -40,21 +41,27 @@ def blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[pa.Array]:
 
 
 def passages(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[np.ndarray, pa.Array]]:
-    """Like ``blocks``, but a long text is cut too, at spaces if it has any. Each piece comes with its text's row."""
+    """Like ``blocks``, but a long text is cut too, at white space if it has any. Each piece comes with its row."""
     first = 0
     for block in blocks(texts, limit):
         if len(block) != 1:
             yield np.arange(first, first + len(block)), block
         else:
-            text, start = block[0].as_py(), 0
-            while len(text) - start > limit:
-                end = text.rfind(" ", start, start + limit) + 1 or start + limit
-                yield np.array([first]), pa.array([text[start:end]])
-                start = end
-            yield np.array([first]), pa.array([text[start:]])
+            for piece in _pieces(block[0].as_buffer(), limit):
+                yield np.array([first]), pa.array([piece], pa.string())
         first += len(block)
 
 
+def _pieces(text: pa.Buffer, limit: int) -> Iterator[bytes]:
+    """Cut UTF-8 after the last white space within ``limit`` bytes, or failing that after the last whole character."""
+    while len(text) > limit:
+        head = text[:limit].to_pybytes()
+        end = max(map(head.rfind, string.whitespace.encode())) + 1 or len(head.decode(errors="ignore").encode())
+        yield head[:end]
+        text = text[end:]
+    yield text.to_pybytes()
+
+
 def split_words(texts: pa.Array) -> Words:
     """The runs of characters between ASCII white space."""
     pieces = pc.ascii_split_whitespace(texts)

@@ -58,10 +58,11 @@ def test_spreading_gradients_is_the_transpose_of_summing_embeddings():
 
 
 def test_long_texts_are_cut_into_bounded_passages_without_loss():
-    texts = ["short", "word " * 50, "x" * 95, "", "end"]
+    texts = ["short", "word " * 50, "x" * 95, "", "end", "é語😀" * 20, "line-of\n" * 9]
     pieces = [piece for rows, block in passages(pa.array(texts), 20) for piece in zip(rows, block.to_pylist())]
-    assert ["".join(piece for row, piece in pieces if row == number) for number in range(5)] == texts
-    assert max(len(piece) for _, piece in pieces) <= 20
+    assert ["".join(piece for row, piece in pieces if row == number) for number in range(7)] == texts
+    assert max(len(piece.encode()) for _, piece in pieces) <= 20
+    assert all(piece.endswith("\n") for row, piece in pieces if row == 6)
 
 
 def test_unseen_texts_get_their_language_and_are_accepted(spark, language_model):
@@ -145,6 +146,18 @@ def test_a_small_sample_still_sees_a_rare_label_and_keeps_its_prior(spark):
     assert posteriors[0, 0] > 0.9 and posteriors[1, 0] < 0.1
 
 
+@pytest.mark.parametrize(("crowd_ids", "crowd_words"), [([100] * 5000, 20), (range(100, 400), 5000)])
+def test_neither_a_repeated_id_nor_long_texts_crowd_a_label_out_of_the_sample(spark, crowd_ids, crowd_words):
+    chance = random.Random(8)
+    rows = [(number, prose(chance, 20, name), name) for number, name in enumerate(list(SYLLABLES) * 4)]
+    rows += [(number, f"{prose(chance, 20)} " * (crowd_words // 20), "north") for number in crowd_ids]
+    documents = table(spark, rows, WITH_LANGUAGE)
+    labels = documents.select("doc_id", "lang").distinct()
+    classifier = fit_classifier(documents, labels, F.col("lang"), sample=TrainingSample(size=10_000))
+    _, posteriors = classifier.network.read(pa.array([prose(chance, 20, name) for name in classifier.labels]))
+    assert posteriors.argmax(axis=1).tolist() == [0, 1, 2]
+
+
 def test_a_stored_classifier_scores_the_same(spark, toxicity_model, tmp_path):
     toxicity_model.save(spark, str(tmp_path / "model"))
     loaded, texts = TextClassifier.load(spark, str(tmp_path / "model")), pa.array(["skol snorkface", "fjord"])
