@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from martloom.llm.frames import named, text_of, unused_name, with_results
 from martloom.llm.leak_search import ItemIndex, Tolerance
-from martloom.llm.texts import blocks
 from martloom.sources.workspace import materialize_lookup
 
 log = logging.getLogger(__name__)
@@ -106,10 +105,7 @@ def _search_batches(
     batches: Iterable[pa.RecordBatch], index: ItemIndex, item_ids: pa.Array
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found, first = [], 0
-        for block in blocks(batch["text"]):
-            found += [(first + row, *match) for row, *match in index.search(block)]
-            first += len(block)
+        found = index.search(batch["text"])
         rows, items, excerpt, edits, first_word, end_word = np.array(found, np.int64).reshape(-1, 6).T
         holders = {field: batch[field].take(rows) for field in ("id", "version")}
         passages = {"excerpt": excerpt > 0, "edits": edits, "first_word": first_word, "end_word": end_word}

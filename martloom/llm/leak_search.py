@@ -7,6 +7,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -14,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from martloom.llm.cgk import FOREIGN, WindowIndex
-from martloom.llm.texts import plain_words, scramble
+from martloom.llm.texts import BLOCK_BYTES, passages, plain_words, scramble
 
 # Items whose lengths are within this factor share a window width, that of the shortest.
 _LENGTH_FACTOR = 1.3
@@ -66,6 +67,21 @@ class Pattern(NamedTuple):
     edits: int
 
 
+class Stretch(NamedTuple):
+    """The word ``numbers`` of consecutive texts, ``counts`` of them per text, or of one text from ``first_word`` on."""
+
+    first_row: int
+    first_word: int
+    numbers: np.ndarray
+    counts: np.ndarray
+
+    def continued(self, numbers: np.ndarray, overlap: int) -> Stretch:
+        """The next words of the same text, behind the last ``overlap`` of these."""
+        passed = max(len(self.numbers) - overlap, 0)
+        joined = np.concatenate([self.numbers[passed:], numbers])
+        return Stretch(self.first_row, self.first_word + passed, joined, np.array([len(joined)]))
+
+
 @dataclass(frozen=True)
 class ItemIndex:
     """The patterns of a benchmark, and a window index for each class of their lengths, the longest first."""
@@ -100,25 +116,41 @@ class ItemIndex:
         """The lowest recall that was measured for any class of lengths."""
         return min((index.recall for index in self.indexes), default=1.0)
 
-    def search(self, texts: pa.Array) -> list[tuple[int, ...]]:
+    def search(self, texts: pa.Array, limit: int = BLOCK_BYTES) -> list[tuple[int, ...]]:
         """For each row and item that it quotes: whether only an excerpt, and the edits, first word and end word.
 
-        These are of the closest passage, and of one for the whole item if there is any.
+        These are of the closest passage, and of one for the whole item if there is any. About ``limit`` bytes of text
+        are worked on at once, however long a text is.
         """
-        words = plain_words(texts)
-        known = pc.index_in(words.vocabulary, self.vocabulary).fill_null(FOREIGN - 1)
-        numbers = (known.to_numpy().astype(np.int64) + 1)[words.ids]
-        borders = np.append(0, np.cumsum(words.per_text(len(texts))))
         closest = {}
-        for row, pattern, start, end in self._regions(numbers, words.row, borders):
-            earlier = closest.get((row, pattern.item), (True, math.inf))
-            if earlier[:2] < (pattern.is_excerpt, 0):
-                continue
-            if passage := closest_passage(pattern.words.tolist(), numbers[start:end].tolist(), pattern.edits):
-                (edits, first, last), offset = passage, start - int(borders[row])
-                closest[row, pattern.item] = min(earlier, (pattern.is_excerpt, edits, offset + first, offset + last))
+        for first_row, first_word, numbers, counts in self._stretches(texts, limit):
+            borders = np.append(0, np.cumsum(counts))
+            for row, pattern, start, end in self._regions(numbers, np.repeat(np.arange(len(counts)), counts), borders):
+                place = first_row + row, pattern.item
+                earlier = closest.get(place, (True, math.inf))
+                if earlier[:2] < (pattern.is_excerpt, 0):
+                    continue
+                if passage := closest_passage(pattern.words.tolist(), numbers[start:end].tolist(), pattern.edits):
+                    (edits, first, last), offset = passage, first_word + start - int(borders[row])
+                    closest[place] = min(earlier, (pattern.is_excerpt, edits, offset + first, offset + last))
         return [(*place, *match) for place, match in sorted(closest.items())]
 
+    def _stretches(self, texts: pa.Array, limit: int) -> Iterator[Stretch]:
+        """The texts as word numbers. The pieces of a long one overlap by the longest passage that can match."""
+        earlier = None
+        for rows, pieces in passages(texts, limit) if len(texts) else ():
+            words = plain_words(pieces)
+            known = pc.index_in(words.vocabulary, self.vocabulary).fill_null(FOREIGN - 1)
+            numbers = (known.to_numpy().astype(np.int64) + 1)[words.ids]
+            stretch = Stretch(int(rows[0]), 0, numbers, words.per_text(len(pieces)))
+            if earlier and earlier.first_row == stretch.first_row:
+                stretch = earlier.continued(numbers, self._longest_passage)
+            yield (earlier := stretch)
+
+    @cached_property
+    def _longest_passage(self) -> int:
+        return max((len(pattern.words) + pattern.edits for pattern in self.patterns), default=0)
+
     def _regions(
         self, numbers: np.ndarray, rows: np.ndarray, borders: np.ndarray
     ) -> Iterator[tuple[int, Pattern, int, int]]:

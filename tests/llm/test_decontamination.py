@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -125,3 +126,30 @@ def test_odd_documents_and_items(spark):
 def test_empty_tables(spark):
     assert drop_contaminated(table(spark, [(1, QUESTION)]), table(spark, [], ITEMS)).count() == 1
     assert flag_contamination(table(spark, []), table(spark, [(1, QUESTION)], ITEMS)).count() == 0
+
+
+@pytest.mark.parametrize("limit", [64, 333, 2000])
+def test_a_quote_is_found_wherever_a_long_text_is_cut(limit):
+    chance = random.Random(20)
+    item = words(chance, 40)
+    quote = [*item[:20], "inserted", *item[20:]]
+    texts = pa.array(["\n".join(words(chance, lead) + quote + words(chance, 60)) for lead in range(0, 300, 7)])
+    index = ItemIndex.build(pa.array([" ".join(item)]), Tolerance())
+    assert index.search(texts, limit) == [(row, 0, False, 1, 7 * row, 7 * row + 41) for row in range(len(texts))]
+
+
+def test_working_memory_does_not_grow_with_a_text():
+    chance = random.Random(21)
+    item, filler = prose(chance, 30), f"{prose(chance, 10_000)} "
+    index = ItemIndex.build(pa.array([item]), Tolerance())
+
+    def peak(repeats):
+        texts = pa.array([filler * repeats + item])
+        tracemalloc.start()
+        try:
+            assert index.search(texts) == [(0, 0, False, 0, 10_000 * repeats, 10_000 * repeats + 30)]
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert peak(400) < 1.2 * peak(50)
