@@ -34,7 +34,9 @@ _CANDIDATE = r"([A-Za-z0-9+/_-]{16,}={0,2})"
 _EDGE, _FOREIGN, _SYMBOLS = 0, 1, len(_ALPHABET) + 2
 _SYMBOL_OF = np.array([_ALPHABET.find(chr(point)) + 2 for point in range(128)])
 _LEAST_DOUBT = 0.25
-_SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "log_ratio": pa.float64()})
+_SPAN = pa.struct(
+    {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "log_ratio": pa.float64(), "match_start": pa.int64()}
+)
 
 # The samples that are made of each word: from its spelling, and from its hash in hexadecimal, base 64 and base 62.
 # Digits are kept as rare among the ordinary ones as they are in text.
@@ -114,10 +116,13 @@ def find_secrets(
     not overlap and have six characters or more, whatever the model thinks of them. The model adds, as ``random``, every
     run of 16 or more base-64 characters that scores ``min_log_ratio`` per character, unless a match covers it.
 
+    ``start`` is that of the secret itself, which is what gets redacted. ``match_start`` is that of the whole match,
+    which for an assignment begins with the name.
+
     A null or empty text has no secrets. Every row is scanned whole and by itself, so repeated rows stay repeated. An
     input column called ``secrets`` is replaced.
     """
-    spans = "array<struct<kind: string, start: bigint, end: bigint, log_ratio: double>>"
+    spans = "array<struct<kind: string, start: bigint, end: bigint, log_ratio: double, match_start: bigint>>"
     scan = batch_function(partial(_scan, model, min_log_ratio), spans)
     return documents.withColumn("secrets", scan(text_of(text_column)))
 
@@ -150,27 +155,28 @@ def _scan(model: SecretModel, min_log_ratio: float, texts: pa.Array) -> pa.Array
     found = [[] for _ in range(len(texts))]
     known = [(row, kind, *span) for kind, pattern in PATTERNS.items() for row, *span in _matches(texts, pattern, model)]
     odd = [
-        (row, RANDOM_KIND, start, end, log_ratio)
-        for row, start, end, log_ratio in _matches(texts, _CANDIDATE, model)
+        (row, RANDOM_KIND, start, end, log_ratio, match_start)
+        for row, start, end, log_ratio, match_start in _matches(texts, _CANDIDATE, model)
         if log_ratio >= min_log_ratio * (end - start)
     ]
     covered = {}
-    for row, kind, start, end, log_ratio in sorted(known + odd, key=lambda span: span[2]):
+    for row, kind, start, end, log_ratio, match_start in sorted(known + odd, key=lambda span: span[2]):
         if kind != RANDOM_KIND or end > covered.get(row, 0):
-            found[row].append((kind, start, end, log_ratio))
+            found[row].append((kind, start, end, log_ratio, match_start))
             covered[row] = max(end, covered.get(row, 0))
     return pa.array(found, pa.list_(_SPAN))
 
 
-def _matches(texts: pa.Array, pattern: str, model: SecretModel) -> Iterator[tuple[int, int, int, float]]:
-    """The row, start, end and score of each match. Arrow's automaton first picks the few texts that have any."""
+def _matches(texts: pa.Array, pattern: str, model: SecretModel) -> Iterator[tuple[int, int, int, float, int]]:
+    """Each secret's row, start, end, score and match start. Arrow's automaton first picks the texts that have any."""
     expression, places, tokens = re.compile(pattern, re.ASCII), [], []
     for row in pc.indices_nonzero(pc.match_substring_regex(texts, pattern)).to_pylist():
         for match in expression.finditer(texts[row].as_py()):
             if len(token := match.group(expression.groups)) >= SHORTEST_SECRET:
-                places.append((row, *match.span(expression.groups)))
+                places.append((row, *match.span(expression.groups), match.start()))
                 tokens.append(token)
-    return ((*place, score) for place, score in zip(places, model.score(pa.array(tokens, pa.string())).tolist()))
+    scores = model.score(pa.array(tokens, pa.string())).tolist()
+    return ((row, start, end, score, match_start) for (row, start, end, match_start), score in zip(places, scores))
 
 
 def _transitions(tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -61,13 +61,29 @@ def test_held_out_toxic_documents_are_caught(spark, medium, documents):
 def test_secret_digests(spark, medium, documents):
     result = by_id(queries.document_secrets(spark, medium))
     for number, document in documents.items():
-        spans, row = test_secret_scan.base_spans(document["text"]), result[number]
+        spans, row = test_secret_scan.base_spans(document["text"], whole_matches=True), result[number]
         listed = [":".join(map(str, span)) for span in spans]
         assert row["base_sha256"] == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert set(listed) <= set(row["spans"].split(","))
         assert Counter({kind: row[f"n_{kind}"] for kind in ("assign", "access", "hex")}) == Counter(s[0] for s in spans)
 
 
+def test_the_span_of_an_assignment_begins_with_its_name(spark):
+    # These credentials are made up for the test.
+    listed = {
+        f"é😀 Token = '{'ab' * 12}'": "assign:3:36,hex:12:36",
+        f"AKIA{'0' * 16}SECRET:abcdef": "access:0:26,assign:20:33",
+        "\ufeff\x00passwd=short apikey=longer": "assign:15:28",
+        "to\u212aen=abcdef": "",
+        None: "",
+    }
+    inputs = inputs_of(spark, documents=[(number, text, None, None, None) for number, text in enumerate(listed)])
+    result = by_id(queries.document_secrets(spark, inputs))
+    for number, spans in enumerate(listed.values()):
+        assert ",".join(span for span in result[number]["spans"].split(",") if not span.startswith("random")) == spans
+        assert result[number]["base_sha256"] == hashlib.sha256(spans.encode()).hexdigest()
+
+
 def test_quality_counts_and_verdicts(spark, medium, documents):
     result = by_id(queries.document_quality(spark, medium))
     for number, document in documents.items():

@@ -20,11 +20,11 @@ ACCESS = "AKIA" + "MADEUP0123456789"
 RANDOM = "q7Zx9LmK2vB8nT4wYc6RdH1p"
 
 
-def base_spans(text: str | None) -> list[tuple]:
+def base_spans(text: str | None, *, whole_matches: bool = False) -> list[tuple]:
     assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     rules = [("assign", assign, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, pattern, group, shortest in rules
         for match in re.finditer(pattern, text or "")
         if len(match.group(group)) >= shortest
