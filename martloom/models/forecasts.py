@@ -23,10 +23,14 @@ from martloom.functions.attributes import is_active_member, is_offer_ready
 from martloom.functions.dates import month_end
 from martloom.functions.numerals import or_zero
 from martloom.functions.rates import DEFAULT_CURRENCY
+from martloom.operators.shuffles import tasks_for
 from martloom.periods import month_name, month_number
 from martloom.sources.inputs import Inputs, read_table
 from martloom.sources.sinks import report, write_table
-from martloom.sources.workspace import materialize, output_folder
+from martloom.sources.workspace import materialize, materialize_lookup, output_folder
+
+# A task holds all its snapshots in memory, so it gets about this many pairs of a buying month and a snapshot.
+PAIRS_PER_TASK = 500_000
 
 # What is counted of a customer's activity, and over how many months up to the snapshot.
 _ACTIVITY = ("months", "days", "pieces")
@@ -43,9 +47,9 @@ def snapshots(
     ``activity`` has a row per buying month with its ``last_day`` and ``measures``. The ``outcomes`` aggregate
     those rows too, telling them apart by ``ago``: 0 in the snapshot's month, -1 in the one to predict.
     """
+    known = materialize_lookup(activity.where(F.col("month") <= month + 1))
     history = (
-        activity.where(F.col("month") <= month + 1)
-        .repartition("customer_id")
+        known.repartition(tasks_for(known, month + 2 - F.col("month"), PAIRS_PER_TASK), "customer_id")
         .selectExpr("*", f"explode(sequence(month - 1, {month})) AS as_of")
         .withColumn("ago", F.expr("as_of - month"))
         .groupBy("customer_id", "as_of")

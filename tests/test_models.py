@@ -73,6 +73,16 @@ def test_every_month_since_a_first_purchase_is_a_training_row(spark, small):
     assert rows_of(rows.select("as_of", "bought")) == [(month, month == first) for month in range(first, last + 1)]
 
 
+def test_more_customers_make_more_snapshot_tasks_not_larger_ones(spark, small, monkeypatch):
+    monkeypatch.setattr("martloom.models.forecasts.PAIRS_PER_TASK", 1000, raising=False)
+    last, customers = month_number("2024-04-01"), read_table(spark, small, "customers")
+    visit = ["string(id) AS customer_id", f"{last - 8} AS month", "DATE '2023-08-05' AS last_day", "1 AS pieces"]
+    for buyers in (400, 1600):
+        rows = snapshots(spark.range(buyers).selectExpr(*visit), customers, last, ["pieces"], [])
+        per_task = Counter(rows_of(rows.select(F.spark_partition_id())))
+        assert per_task.total() == 9 * buyers and max(per_task.values()) < 1500
+
+
 @pytest.mark.parametrize(
     ("job", "columns"),
     [
