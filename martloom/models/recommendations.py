@@ -4,6 +4,8 @@ An article's score is its number of buyers. In a customer's favourite product gr
 much more than others they buy from it. Both inside and outside that group the order is that of popularity,
 so a customer's best articles are always among the first unbought ones of two rankings: their group's and
 the whole catalogue's. Only those are scored, and the lists equal those from scoring everything.
+
+Customers go through all these steps as short keys, and get their ids back when the lists are stored.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martloom.feeds.purchases import identified, read_purchases
+from martloom.functions.keys import short_key
 from martloom.operators.joins import look_up
 from martloom.operators.ranking import first_free_positions, top_per_group, with_position
 from martloom.periods import parse_day
@@ -27,12 +30,18 @@ _WHOLE_CATALOGUE = "all"
 
 
 def tastes(history: DataFrame) -> DataFrame:
-    """Two rows per customer: the ``factor`` on their favourite group's ``shelf``, and that on the catalogue's."""
+    """Each customer's ``factor`` and articles ``owned`` on their favourite group's ``shelf`` and the catalogue's."""
     general = history.groupBy("shelf").agg(F.expr("count(*) / sum(count(*)) OVER () AS share"))
     own = history.groupBy("customer_id", "shelf").count()
-    favourites = top_per_group(own, ["customer_id"], [F.desc("count"), "shelf"], 1).join(general, "shelf")
-    factors = f"stack(2, shelf, count / share + {PRIOR_ARTICLES}, '{_WHOLE_CATALOGUE}', {PRIOR_ARTICLES}D)"
-    return favourites.selectExpr("customer_id", f"{factors} AS (shelf, factor)")
+    favourites = (
+        own.groupBy("customer_id")
+        .agg(F.expr("min(struct(-count AS rank, shelf, count)) AS best"), F.sum("count").alias("total"))
+        .select("customer_id", "best.shelf", "best.count", "total")
+        .join(general, "shelf")
+    )
+    in_group = f"shelf, count / share + {PRIOR_ARTICLES}, count"
+    overall = f"'{_WHOLE_CATALOGUE}', {PRIOR_ARTICLES}D, total"
+    return favourites.selectExpr("customer_id", f"stack(2, {in_group}, {overall}) AS (shelf, factor, owned)")
 
 
 def unbought_leaders(history: DataFrame, places: int) -> DataFrame:
@@ -42,7 +51,9 @@ def unbought_leaders(history: DataFrame, places: int) -> DataFrame:
     shelves = materialize_lookup(with_position(shelved, ["shelf"], -F.col("buyers"), "article_id"))
     owners = materialize(tastes(history))
     taken = history.drop("shelf").join(shelves, "article_id").join(owners, ["customer_id", "shelf"])
-    free = first_free_positions(owners, taken, places)
+    # Each owned article moves the free places down by one at most, so those further down cannot be in their way.
+    in_the_way = taken.where(F.col("position") <= F.col("owned") + places)
+    free = first_free_positions(owners.drop("owned"), in_the_way, places)
     leaders = look_up(free, shelves, ["shelf", "position"], "customer_id").where("article_id IS NOT NULL")
     return leaders.selectExpr("customer_id", "shelf", "place", "article_id", "buyers * factor AS score")
 
@@ -71,14 +82,18 @@ def recommend_articles(
     """
     day, output = parse_day(part_date), output_folder(spark, output, "article_recommendations")
     group_shelf = "concat_ws(':', 'group', product_group_name) AS shelf"
+    purchases, key = identified(read_purchases(spark, inputs)), short_key("customer_id")
     first_bought = materialize(
-        identified(read_purchases(spark, inputs))
+        purchases.withColumn("customer_id", key)
         .groupBy("customer_id", "article_id")
         .agg((F.min("t_dat") <= day).alias("is_history"))
         .join(read_table(spark, inputs, "articles").selectExpr("article_id", group_shelf), "article_id")
     )
     leaders = materialize(unbought_leaders(first_bought.where("is_history"), places))
-    lists = write_table(personal_lists(leaders, places), f"{output}/lists")
-    hits = count_hits(lists, leaders.where(F.col("shelf") == _WHOLE_CATALOGUE), first_bought.where("NOT is_history"))
+    ids = purchases.select("customer_id").distinct().withColumn("key", key)
+    named = personal_lists(leaders, places).withColumnRenamed("customer_id", "key").join(ids, "key")
+    lists = write_table(named.select("customer_id", "place", "article_id"), f"{output}/lists")
+    best_sellers = leaders.where(F.col("shelf") == _WHOLE_CATALOGUE)
+    hits = count_hits(lists.withColumn("customer_id", key), best_sellers, first_bought.where("NOT is_history"))
     report(hits, f"recommended articles bought after {day}", f"{output}/quality")
     return lists

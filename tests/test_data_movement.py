@@ -5,13 +5,15 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from martloom import standard_runs
 from martloom.marts import sql as marts_sql
 from martloom.marts.features import currency_features
 from martloom.marts.plain import monthly_mart_history
+from martloom.models import recommendations
 from martloom.sources.inputs import read_table
-from tests.compare import assert_same, plan_of, run_sql
+from tests.compare import assert_same, plan_of, rows_of, run_sql
 
 
 def shuffles(result):
@@ -67,3 +69,13 @@ def test_no_price_is_shuffled_to_meet_a_large_catalogue(spark, awkward, configur
 def test_marts_are_the_same_without_broadcasts(spark, awkward, configure, job, statement):
     configure({"spark.sql.autoBroadcastJoinThreshold": -1})
     assert_same(job(spark, awkward), run_sql(awkward, statement))
+
+
+def test_articles_far_down_a_shelf_are_not_searched_for_free_places(spark, monkeypatch):
+    bought = [(buyer, f"hit{n}") for buyer in "ab" for n in range(8)] + [("c", "hit0"), ("c", "hit2"), ("c", "rare")]
+    history = spark.createDataFrame(bought, "customer_id string, article_id string").withColumn("shelf", F.lit("g"))
+    searches = recorded(monkeypatch, recommendations, "first_free_positions")
+    theirs = "customer_id = 'c' AND shelf = 'g'"
+    leaders = recommendations.unbought_leaders(history, 2).where(theirs)
+    assert rows_of(leaders.select("place", "article_id")) == [(1, "hit1"), (2, "hit3")]
+    assert rows_of(searches[0][1].where(theirs).select("position")) == [(1,), (2,)]
