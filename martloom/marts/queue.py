@@ -76,6 +76,8 @@ def queued_loyalty_marts(spark: SparkSession, inputs: Inputs, output: str | None
 def _build(tables: MartTables, wanted: DataFrame, keys: Sequence[MartKey]) -> DataFrame:
     months = {month for key in keys for month in range(key.month - key.level + 1, key.month + 1)}
     features = currency_features(tables.feed, tables.articles, sorted({key.currency for key in keys}), months)
-    rows = with_streak(features, "dm_currency").join(F.broadcast(wanted), ["month", "dm_currency"])
+    # One shuffle by customer serves both the streaks of all currencies and the join with the register.
+    streaks = with_streak(features.repartition("customer_id"), "dm_currency")
+    rows = streaks.join(F.broadcast(wanted), ["month", "dm_currency"])
     marts = with_offer(with_loyalty(rows, F.col("effective_level")), tables.customers)
     return marts.withColumn("part_date", F.col("day").cast("string"))

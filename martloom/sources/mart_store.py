@@ -63,7 +63,9 @@ class MartStore:
         """``write_all`` by way of a staging folder, so that the rows may come from the marts they replace."""
         with files.staging_folder(self.spark, self.root) as staging:
             built = f"{staging}/marts"
-            sinks.write_csv_partitions(marts.selectExpr(*self.schema.names, "folder"), built, "folder")
+            # The marts of one month repeat the same customers.
+            month = F.substring("folder", 1, len("yyyy-MM"))
+            sinks.write_csv_partitions(marts.selectExpr(*self.schema.names, "folder"), built, "folder", together=month)
             side_by_side(self.spark, lambda folder: self._publish(f"{built}/folder={folder}", folder), folders)
 
     def _publish(self, built: str, folder: str) -> None:

@@ -11,7 +11,9 @@ from martloom import standard_runs
 from martloom.marts import sql as marts_sql
 from martloom.marts.features import currency_features
 from martloom.marts.plain import monthly_mart_history
+from martloom.marts.queue import queued_loyalty_marts
 from martloom.models import recommendations
+from martloom.sources import sinks
 from martloom.sources.inputs import read_table
 from tests.compare import assert_same, plan_of, rows_of, run_sql
 
@@ -79,3 +81,13 @@ def test_articles_far_down_a_shelf_are_not_searched_for_free_places(spark, monke
     leaders = recommendations.unbought_leaders(history, 2).where(theirs)
     assert rows_of(leaders.select("place", "article_id")) == [(1, "hit1"), (2, "hit3")]
     assert rows_of(searches[0][1].where(theirs).select("position")) == [(1,), (2,)]
+
+
+def test_a_queue_shuffles_its_marts_once_by_customer_and_once_by_month(spark, awkward, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": 1})
+    writes = recorded(monkeypatch, sinks, "write_csv_partitions")
+    assert_same(queued_loyalty_marts(spark, awkward), run_sql(awkward, marts_sql.QUEUED_LOYALTY_MARTS))
+    marts, *_, together = writes[0]
+    assert sum("transaction_amount" in columns for columns, _ in shuffles(marts)) == 1
+    folders = spark.createDataFrame([("2024-02-15_USD_loyal_nr_1",), ("2024-02-29_EUR_loyal_nr_3",)], "folder string")
+    assert rows_of(folders.select(together).distinct()) == [("2024-02",)]
