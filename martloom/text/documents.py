@@ -5,10 +5,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martloom.functions.text import tokens
+from martloom.operators.shuffles import tasks_for
 from martloom.sources.inputs import Inputs, read_table
 from martloom.text.counting import WORDS, count_units_and_texts, explode_ngrams
+from martloom.text.tallies import tally
+
+# A task adds up about as many n-grams as this much text has words, so that they fit its memory.
+TEXT_BYTES_PER_TASK = 12 * 2**20
 
 
 def document_word_count(spark: SparkSession, inputs: Inputs) -> DataFrame:
@@ -18,11 +24,12 @@ def document_word_count(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 
 def count_ngrams(texts: DataFrame, sizes: Sequence[int]) -> DataFrame:
-    """The ``count`` of every ``ngram`` of each size ``n``, from one pass over the texts."""
+    """The ``count`` of every ``ngram`` of each size ``n``, from one pass over the measured texts."""
     found = explode_ngrams(texts.select(tokens().alias("tokens")), sizes, "ngram").where("ngram IS NOT NULL")
     # Tokens hold no space, so an n-gram tells its own size and the size need not be shuffled with it.
     size = "octet_length(ngram) - octet_length(replace(ngram, ' ')) + 1 AS n"
-    return found.groupBy("ngram").count().selectExpr(size, "ngram", "count")
+    tasks = tasks_for(texts, F.octet_length("text").cast("bigint") * len(set(sizes)), TEXT_BYTES_PER_TASK)
+    return tally(found, "ngram", tasks).selectExpr(size, "ngram", "count")
 
 
 def document_ngram_count(spark: SparkSession, inputs: Inputs, *, sizes: Sequence[int] = (2, 3)) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,6 +16,8 @@ from martloom.marts.queue import queued_loyalty_marts
 from martloom.models import recommendations
 from martloom.sources import sinks
 from martloom.sources.inputs import read_table
+from martloom.text import sql as text_sql
+from martloom.text.documents import count_ngrams, document_ngram_count
 from tests.compare import assert_same, plan_of, rows_of, run_sql
 
 
@@ -91,3 +94,18 @@ def test_a_queue_shuffles_its_marts_once_by_customer_and_once_by_month(spark, aw
     assert sum("transaction_amount" in columns for columns, _ in shuffles(marts)) == 1
     folders = spark.createDataFrame([("2024-02-15_USD_loyal_nr_1",), ("2024-02-29_EUR_loyal_nr_3",)], "folder string")
     assert rows_of(folders.select(together).distinct()) == [("2024-02",)]
+
+
+def test_more_text_makes_more_ngram_tasks_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr("martloom.text.documents.TEXT_BYTES_PER_TASK", 2000, raising=False)
+    text = "'so ' || translate(string(id), '0123456789', 'abcdefghij') || ' on' AS text"
+    for texts in (400, 1600):
+        counts = count_ngrams(spark.range(texts).selectExpr(text), [2, 3])
+        per_task = Counter(rows_of(counts.select(F.spark_partition_id())))
+        assert per_task.total() == 3 * texts and max(per_task.values()) < 500
+
+
+def test_ngrams_add_up_over_blocks_and_tasks(spark, awkward, configure, monkeypatch):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 7})
+    monkeypatch.setattr("martloom.text.tallies.BLOCK_BYTES", 1000)
+    assert_same(document_ngram_count(spark, awkward), run_sql(awkward, text_sql.DOCUMENT_NGRAM_COUNT))
