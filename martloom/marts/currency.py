@@ -106,7 +106,8 @@ def launch_currency_mart(
 def all_currency_marts(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
     """Build every month's mart in every mart currency in one pass, partitioned by month and currency."""
     marts = currency_marts(MartTables.read(spark, inputs), MART_CURRENCIES)
-    return replace_partitions(marts, output_folder(spark, output, "all_currency_marts"), ["part_date", "dm_currency"])
+    path = output_folder(spark, output, "all_currency_marts")
+    return replace_partitions(marts, path, ["part_date", "dm_currency"], together=["part_date"])
 
 
 def _unlisted(keys: Sequence[MartKey], listing: DataFrame) -> list[MartKey]:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from martloom import standard_runs
 from martloom.marts import sql as marts_sql
+from martloom.marts.currency import all_currency_marts
 from martloom.marts.features import currency_features
 from martloom.marts.plain import monthly_mart_history
 from martloom.marts.queue import queued_loyalty_marts
@@ -109,3 +110,10 @@ def test_ngrams_add_up_over_blocks_and_tasks(spark, awkward, configure, monkeypa
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 7})
     monkeypatch.setattr("martloom.text.tallies.BLOCK_BYTES", 1000)
     assert_same(document_ngram_count(spark, awkward), run_sql(awkward, text_sql.DOCUMENT_NGRAM_COUNT))
+
+
+def test_the_currencies_of_a_month_are_shuffled_together_and_stored_apart(spark, awkward, tmp_path, monkeypatch):
+    writes = recorded(monkeypatch, sinks, "_write_parquet")
+    stored = all_currency_marts(spark, awkward, str(tmp_path)).select("part_date", "dm_currency").distinct()
+    assert re.match(r"hashpartitioning\(part_date, \d+\)", shuffles(writes[0][0])[-1][1])
+    assert len(list(tmp_path.glob("part_date=*/dm_currency=*/part-*"))) == stored.count() > 4
