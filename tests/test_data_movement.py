@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
 from martloom import standard_runs
@@ -117,3 +118,12 @@ def test_the_currencies_of_a_month_are_shuffled_together_and_stored_apart(spark,
     stored = all_currency_marts(spark, awkward, str(tmp_path)).select("part_date", "dm_currency").distinct()
     assert re.match(r"hashpartitioning\(part_date, \d+\)", shuffles(writes[0][0])[-1][1])
     assert len(list(tmp_path.glob("part_date=*/dm_currency=*/part-*"))) == stored.count() > 4
+
+
+def test_repeat_purchases_are_learned_in_bounded_tasks_with_the_same_scores(spark, small, monkeypatch):
+    usual = rows_of(standard_runs.repeat_purchase_model(spark, small))
+    monkeypatch.setattr("martloom.models.forecasts.PAIRS_PER_TASK", 8 * len(usual), raising=False)
+    fits = recorded(monkeypatch, LogisticRegression, "fit")
+    divided = rows_of(standard_runs.repeat_purchase_model(spark, small))
+    assert fits[0][1].rdd.getNumPartitions() > spark.sparkContext.defaultParallelism
+    assert divided == [(customer, pytest.approx(score, abs=1e-6), bought) for customer, score, bought in usual]
