@@ -31,6 +31,8 @@ from martloom.sources.workspace import materialize, materialize_lookup, output_f
 
 # A task holds all its snapshots in memory, so it gets about this many pairs of a buying month and a snapshot.
 PAIRS_PER_TASK = 500_000
+# It also holds its part of the register, which may be large although few have bought: up to about this many entries.
+ENTRIES_PER_TASK = 100_000
 
 # What is counted of a customer's activity, and over how many months up to the snapshot.
 _ACTIVITY = ("months", "days", "pieces")
@@ -48,8 +50,11 @@ def snapshots(
     those rows too, telling them apart by ``ago``: 0 in the snapshot's month, -1 in the one to predict.
     """
     known = materialize_lookup(activity.where(F.col("month") <= month + 1))
+    tasks = max(
+        tasks_for(known, month + 2 - F.col("month"), PAIRS_PER_TASK), tasks_for(customers, F.lit(1), ENTRIES_PER_TASK)
+    )
     history = (
-        known.repartition(tasks_for(known, month + 2 - F.col("month"), PAIRS_PER_TASK), "customer_id")
+        known.repartition(tasks, "customer_id")
         .selectExpr("*", f"explode(sequence(month - 1, {month})) AS as_of")
         .withColumn("ago", F.expr("as_of - month"))
         .groupBy("customer_id", "as_of")
@@ -61,7 +66,9 @@ def snapshots(
         .where("last_day IS NOT NULL")
     )
     features = array_to_vector(F.concat("features", _standing()))
-    return with_customer(history, customers).withColumn("features", features).select(*history.columns)
+    # A merge join would sort the snapshots, and so hold them all a second time.
+    described = with_customer(history, customers.hint("shuffle_hash"))
+    return described.withColumn("features", features).select(*history.columns)
 
 
 def ranking_quality(scored: DataFrame) -> DataFrame:

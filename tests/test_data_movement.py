@@ -16,6 +16,8 @@ from martloom.marts.features import currency_features
 from martloom.marts.plain import monthly_mart_history
 from martloom.marts.queue import queued_loyalty_marts
 from martloom.models import recommendations
+from martloom.models.forecasts import snapshots
+from martloom.periods import month_number
 from martloom.sources import sinks
 from martloom.sources.inputs import read_table
 from martloom.text import sql as text_sql
@@ -127,3 +129,27 @@ def test_repeat_purchases_are_learned_in_bounded_tasks_with_the_same_scores(spar
     divided = rows_of(standard_runs.repeat_purchase_model(spark, small))
     assert fits[0][1].rdd.getNumPartitions() > spark.sparkContext.defaultParallelism
     assert divided == [(customer, pytest.approx(score, abs=1e-6), bought) for customer, score, bought in usual]
+
+
+def snapshots_of(spark, buyers, registered):
+    """Three snapshots of each buyer. Buyers and register entries are both numbered from 0."""
+    last = month_number("2024-04-01")
+    visit = ["string(id) AS customer_id", f"{last - 2} AS month", "DATE '2024-02-05' AS last_day", "1 AS pieces"]
+    entry = ["'20' AS age", "'ACTIVE' AS club_member_status", "'Regularly' AS fashion_news_frequency"]
+    customers = spark.range(registered).selectExpr("string(id) AS customer_id", *entry)
+    return snapshots(spark.range(buyers).selectExpr(*visit), customers, last, ["pieces"], [])
+
+
+def test_snapshots_meet_a_large_register_without_being_sorted(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    rows = snapshots_of(spark, buyers=2, registered=1)
+    assert not re.search(r"^\(\d+\) Sort", plan_of(rows), re.MULTILINE)
+    assert not any("features" in columns for columns, _ in shuffles(rows))
+    traits = Counter((row.customer_id, *row.features[-4:]) for row in rows.collect())
+    assert traits == {("0", 1, 1, 1, 0): 3, ("1", 0, 0, 0, 0): 3}
+
+
+def test_a_larger_register_makes_more_snapshot_tasks_although_few_buy(spark, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    monkeypatch.setattr("martloom.models.forecasts.ENTRIES_PER_TASK", 100, raising=False)
+    assert [snapshots_of(spark, 2, registered).rdd.getNumPartitions() for registered in (500, 2000)] == [5, 20]
